@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from stockrisk.columns import DATE, PRODUCT, SERIES, SERIES_DAY, STORE, quoted
+from stockrisk.columns import DATE, PRODUCT, SERIES, STORE, quoted
 from stockrisk.functions.dates import utc_date
 from stockrisk.operators.cleaning import (
     all_present,
+    gather_series,
     has_valid_units,
     keyed_sales,
     parse_dates,
@@ -82,7 +83,7 @@ def cleaning_audit(bronze: DataFrame) -> DataFrame:
 def series_continuity(sales: DataFrame) -> DataFrame:
     """The gaps and repeated dates of each series, either of which shifts its row-based lags."""
     previous = F.lag(DATE).over(Window.partitionBy(*SERIES).orderBy(DATE))
-    days = keyed_sales(sales).groupBy(*SERIES_DAY).count()
+    days = keyed_sales(gather_series(sales)).groupBy(*SERIES, DATE).count()
     return (
         days.withColumn("gap", F.coalesce(F.datediff(DATE, previous) - 1, F.lit(0)))
         .groupBy(*SERIES)

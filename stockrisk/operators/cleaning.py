@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stockrisk.columns import DATE, SERIES_DAY, quoted
+from stockrisk.columns import DATE, SERIES, SERIES_DAY, quoted
 from stockrisk.functions.dates import readable_date
+from stockrisk.operators.groups import Groups
 from stockrisk.operators.selection import keep_greatest
 
 # The label under which sales without a category are reported.
@@ -66,7 +67,13 @@ def keyed_sales(sales: DataFrame) -> DataFrame:
 def corrected_units(sales: DataFrame) -> DataFrame:
     """One figure per series and day: the one loaded last, and among those the highest."""
     reports = keyed_sales(sales).select(*SERIES_DAY, "units", "ingested_at")
-    return keep_greatest(reports, SERIES_DAY, ["ingested_at", "units"])
+    return keep_greatest(reports, [*SERIES, DATE], ["ingested_at", "units"])
+
+
+def gather_series(rows: DataFrame) -> DataFrame:
+    """The rows that have a store and a product, ready for several steps within each series."""
+    keyed = rows.where(all_present(*SERIES))
+    return Groups.measure(keyed, SERIES).gather(keyed)
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from stockrisk.columns import DATE, SERIES, SERIES_DAY, quoted
 from stockrisk.functions.dates import is_weekend
-from stockrisk.operators.cleaning import all_present, corrected_units, drop_incomplete
+from stockrisk.operators.cleaning import all_present, corrected_units, drop_incomplete, gather_series
 from stockrisk.operators.groups import RANK, Groups, with_neighbours
 from stockrisk.operators.selection import keep_greatest
 
@@ -46,7 +46,7 @@ def add_moving_average(
 
 def add_calendar(rows: DataFrame) -> DataFrame:
     """Add ``day_of_week`` (1 is Sunday) and ``month``."""
-    return rows.withColumns({"day_of_week": F.dayofweek(DATE), "month": F.month(DATE)})
+    return rows.withColumns(calendar_columns(F.col(DATE)))
 
 
 def add_weekend_flag(rows: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def calendar_day_features(sales: DataFrame) -> DataFrame:
     window = Window.partitionBy(*SERIES).orderBy(DATE)
     covered_through = F.coalesce(F.date_sub(F.lead(DATE).over(window), 1), F.col(DATE))
     days = (
-        corrected_units(sales)
+        corrected_units(gather_series(sales))
         .select(*SERIES, "units", F.sequence(DATE, covered_through).alias("_days"))
         .select(*SERIES, "units", F.posexplode("_days").alias("_offset", DATE))
     )
@@ -139,6 +139,10 @@ def newest_features(days: DataFrame) -> DataFrame:
     return add_calendar(drop_incomplete(featured.where(F.col("_next").isNull()).drop("_next")))
 
 
+def calendar_columns(day: Column) -> dict[str, Column]:
+    return {"day_of_week": F.dayofweek(day), "month": F.month(day)}
+
+
 def history_columns(window: WindowSpec, lags: Sequence[int] = LAGS) -> dict[str, Column]:
     """The lag and moving-average columns over an ordered series."""
     return {**_lags(window, lags), **_average(window, AVERAGE_ROWS)}

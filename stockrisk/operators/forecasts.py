@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrisk.columns import SERIES_DAY
+from stockrisk.columns import DATE, SERIES, SERIES_DAY
 from stockrisk.functions.numbers import is_finite
 from stockrisk.operators.cleaning import all_present
 from stockrisk.operators.selection import keep_greatest
@@ -12,7 +12,7 @@ from stockrisk.operators.selection import keep_greatest
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:
     """The usable forecast issued last for each series and day; within an issue, the largest."""
     usable = forecasts.where(_is_usable()).select(*SERIES_DAY, "expected_demand", "issued_at")
-    return keep_greatest(usable, SERIES_DAY, ["issued_at", "expected_demand"])
+    return keep_greatest(usable, [*SERIES, DATE], ["issued_at", "expected_demand"])
 
 
 def planned_demand(forecasts: DataFrame) -> DataFrame:

@@ -23,13 +23,13 @@ from stockrisk.sources.scratch import materialize
 GROUP_LIMIT_SETTING = "spark.stockrisk.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 20_000
 
-# Oversized groups are listed as 8-byte hashes, so this bounds their broadcast to about 8 MB.
-MAX_BROADCAST_GROUPS = 1_000_000
+# Lists of oversized groups and of their ranges are broadcast up to this length, and joined beyond.
+MAX_BROADCAST_ROWS = 250_000
 
 RANK = "_rank"
 SIZE = "_size"
 
-_ROWS_PER_RANGE = 2_000_000
+_ROWS_PER_TASK = 4_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
 Order = Sequence[Column | str]
@@ -48,8 +48,9 @@ class Groups:
     """
 
     keys: Sequence[str]
-    oversized: DataFrame | None = None
     n_rows: int | None = None
+    oversized: DataFrame | None = None
+    n_oversized: int = 0
     n_oversized_rows: int = 0
 
     @classmethod
@@ -57,15 +58,20 @@ class Groups:
         """Count the groups in one pass that reads only what it needs to identify them."""
         sizes = rows.groupBy(F.xxhash64(*keys).alias("_group_hash")).count()
         too_large = F.col("count") > group_limit(rows.sparkSession)
-        n_rows, n_groups, n_oversized_rows = sizes.agg(
+        n_rows, n_oversized, n_oversized_rows = sizes.agg(
             F.sum("count"), F.count_if(too_large), F.sum(F.when(too_large, F.col("count")))
         ).first()
-        if n_groups == 0:
-            return cls(keys, n_rows=n_rows or 0)
-        oversized = materialize(sizes.where(too_large).drop("count"))
-        if n_groups <= MAX_BROADCAST_GROUPS:
-            oversized = F.broadcast(oversized)
-        return cls(keys, oversized, n_rows, n_oversized_rows)
+        if n_oversized == 0:
+            return cls(keys, n_rows or 0)
+        hashes = materialize(sizes.where(too_large).drop("count"))
+        return cls(keys, n_rows, _broadcast_if_few(hashes, n_oversized), n_oversized, n_oversized_rows)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Partition by group if none is oversized, so that all steps within groups share one shuffle.
+
+        Otherwise the rows stay where they are, and the next aggregate shrinks them before they move.
+        """
+        return spread(rows, self.keys, self.n_rows) if self.oversized is None else rows
 
     def route(self, rows: DataFrame, whole: Transform, split: Transform) -> DataFrame:
         """Apply ``whole`` to the rows of ordinary groups and ``split`` to all others."""
@@ -76,6 +82,17 @@ class Groups:
         return ordinary.unionByName(split(rows.join(self.oversized, listed, "left_semi")))
 
 
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Partition by ``keys`` over a fixed number of tasks: enough for ``n_rows``, else the session's.
+
+    Adaptive execution sizes tasks by their bytes, which is too few where each row means much work.
+    """
+    spark = rows.sparkSession
+    if n_rows is None:
+        return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_n_tasks(spark, n_rows), *keys)
+
+
 def running(keys: Sequence[str], order: Order) -> WindowSpec:
     """The frame from the start of a group through the current row."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -134,10 +151,12 @@ def with_neighbours(
         def stretch(shift: int) -> Column:
             return quotient(F.greatest(F.col(RANK) - 1 + shift, F.lit(0)), length)
 
+        stretch_key = [*groups.keys, "_stretch"]
+        needed_in = F.explode(F.sequence(stretch(-after), stretch(before)))
+        lent = _rank_in_ranges(part, groups, order, weight=None).withColumn("_stretch", needed_in)
         return (
-            _rank_in_ranges(part, groups, order, weight=None)
-            .withColumn("_stretch", F.explode(F.sequence(stretch(-after), stretch(before))))
-            .withColumns(dict(columns(Window.partitionBy(*groups.keys, "_stretch").orderBy(RANK))))
+            spread(lent, stretch_key, groups.n_oversized_rows)
+            .withColumns(dict(columns(Window.partitionBy(*stretch_key).orderBy(RANK))))
             .where(F.col("_stretch") == stretch(0))
             .drop("_stretch", SIZE)
         )
@@ -154,31 +173,44 @@ def _rank_in_window(
 
 
 def _rank_in_ranges(rows: DataFrame, groups: Groups, order: Order, weight: str | None) -> DataFrame:
-    """Sort into ranges, rank within each, and add the rows of the group's earlier ranges.
+    """Sort into ranges, count along each, and add the rows of the group's earlier ranges.
 
-    A tag lets even identical rows fall into different ranges. Tags depend on input order and
-    ranges on sampling, so both are stored before anything relies on them.
+    The task that a row comes from breaks ties, so a run of identical rows can span ranges too.
+    Range bounds are sampled, so the sorted rows are stored before anything relies on them.
     """
-    n_ranges = max(
-        rows.sparkSession.sparkContext.defaultParallelism,
-        math.ceil(groups.n_oversized_rows / _ROWS_PER_RANGE),
-    )
-    tagged = materialize(rows.withColumn("_tag", F.monotonically_increasing_id()))
+    sort_key = [*groups.keys, *order]
+    n_ranges = _n_tasks(rows.sparkSession, groups.n_oversized_rows)
     ranged = materialize(
-        tagged.repartitionByRange(n_ranges, *groups.keys, *order, "_tag")
-        .withColumn("_range", F.spark_partition_id())
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(n_ranges, *sort_key, "_origin")
+        .sortWithinPartitions(*sort_key)
+        .withColumns({"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
+        .drop("_origin")
     ).withColumn("_group", F.struct(*groups.keys))
-    totals = ranged.groupBy("_group", "_range").agg(_tally(weight).alias("_total"))
-    offsets = _rank_in_window(totals, ["_group"], ["_range"], "_total").select(
-        "_group", "_range", (F.col(RANK) - F.col("_total")).alias("_offset"), SIZE
+
+    run = ["_group", "_range"]
+    runs = ranged.groupBy(*run).agg(_tally(weight).alias("_total"), F.min("_index").alias("_first"))
+    offsets = _rank_in_window(runs, ["_group"], ["_range"], "_total").select(
+        *run, "_first", (F.col(RANK) - F.col("_total")).alias("_offset"), SIZE
     )
-    in_range = _tally(weight).over(running(["_group", "_range"], [*order, "_tag"]))
+    if weight is None:
+        in_run = F.col("_index") - F.col("_first") + 1
+    else:
+        in_run = F.sum(weight).over(running(run, ["_index"]))
     return (
-        ranged.join(offsets, ["_group", "_range"])
-        .withColumn(RANK, F.col("_offset") + in_range)
-        .drop("_group", "_range", "_tag", "_offset")
+        ranged.join(_broadcast_if_few(offsets, groups.n_oversized + n_ranges), run)
+        .withColumn(RANK, F.col("_offset") + in_run)
+        .drop(*run, "_index", "_first", "_offset")
     )
 
 
+def _n_tasks(spark: SparkSession, n_rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
+
+
+def _broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+
+
 def _tally(weight: str | None) -> Column:
     return F.count("*") if weight is None else F.sum(weight)

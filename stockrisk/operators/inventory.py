@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, PRODUCT, SERIES, SERIES_DAY
 from stockrisk.operators.cleaning import all_present, corrected_units, keyed_sales
-from stockrisk.operators.groups import running
+from stockrisk.operators.groups import running, spread
 from stockrisk.operators.risk import daily_risk
 from stockrisk.operators.scenarios import OPENING_STOCK, RiskSettings
 from stockrisk.operators.selection import keep_greatest
@@ -79,7 +79,8 @@ def with_receipts(days: DataFrame, arrivals: DataFrame) -> DataFrame:
     through_date = Window.partitionBy(*SERIES).orderBy(DATE)
     has_begun = F.max("_is_day").over(through_date)
     return (
-        timeline.withColumn("arriving", F.when(has_begun, F.col("arriving")))
+        spread(timeline, SERIES)
+        .withColumn("arriving", F.when(has_begun, F.col("arriving")))
         .withColumn("received_to_date", F.coalesce(F.sum("arriving").over(through_date), F.lit(0)))
         .where("_is_day")
         .drop("_is_day", "arriving")

@@ -14,6 +14,9 @@ from stockrisk.operators.cleaning import all_present, has_valid_units, parse_dat
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 
+# From narrow to wide: each also holds the values of those before it.
+_NUMBER_TYPES = ("int", "bigint", "double")
+
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its typed fields and the first ``reason`` to reject it, if any."""
@@ -45,19 +48,24 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     fields = lines.where(is_header | ~is_blank(text)).select(
         "file_name", "line_no", F.posexplode(split_fields(text)).alias("index", "field")
     )
-    value = F.when(~is_header & (field != ""), field)
-    readers = {kind: parse_number(value, kind) for kind in ("int", "bigint", "double")}
-    readers["date"] = readable_date(value)
-
-    def if_all_fit(kind: str) -> Column:
-        return F.when((F.count(value) > 0) & (F.count(readers[kind]) == F.count(value)), kind)
+    numbers = [F.when(parse_number(field, kind).isNotNull(), kind) for kind in _NUMBER_TYPES]
+    narrowest = F.coalesce(*numbers, F.when(readable_date(field).isNotNull(), "date"), F.lit("string"))
+    tallies = fields.groupBy(
+        "file_name",
+        (F.col("index") + 1).alias("position"),
+        F.when(is_header, field).alias("column_name"),
+        F.when(~is_header & (field != ""), narrowest).alias("kind"),
+    ).count()
 
+    kind = F.col("kind")
+    holds = {name: _NUMBER_TYPES[: index + 1] for index, name in enumerate(_NUMBER_TYPES)} | {"date": ["date"]}
+    fitting = [F.when(F.every(kind.isin(*kinds)), name) for name, kinds in holds.items()]
     return (
-        fields.groupBy("file_name", (F.col("index") + 1).alias("position"))
+        tallies.groupBy("file_name", "position")
         .agg(
-            F.max(F.when(is_header, field)).alias("column_name"),
-            F.coalesce(*map(if_all_fit, readers), F.lit("string")).alias("inferred_type"),
-            F.count(value).alias("n_values"),
+            F.max("column_name").alias("column_name"),
+            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+            F.sum(F.when(kind.isNotNull(), F.col("count")).otherwise(0)).alias("n_values"),
         )
         .where(all_present("column_name"))
     )

@@ -41,12 +41,11 @@ def training_examples(features: DataFrame, inputs: Sequence[str] = FOREST_INPUTS
         math.ceil(series.n_rows / _ROWS_PER_TASK),
         min(series.n_rows // _ROWS_PER_SMALL_TASK + 1, _MAX_SMALL_TASKS),
     )
-    return (
-        add_label(features, series=series)
-        .select(F.xxhash64(*SERIES, SERIES_ROW).alias("example_id"), DATE, *inputs, "label")
-        .repartition(n_tasks, "example_id")
-        .sortWithinPartitions("example_id")
-    )
+    if series.oversized is None:
+        labelled = add_label(features.repartition(n_tasks, *SERIES), series=series)
+    else:
+        labelled = add_label(features, series=series).repartition(n_tasks, *SERIES, SERIES_ROW)
+    return labelled.sortWithinPartitions(*SERIES, SERIES_ROW).select(DATE, *inputs, "label")
 
 
 def assemble_features(rows: DataFrame, inputs: Sequence[str] = FOREST_INPUTS) -> DataFrame:
@@ -56,7 +55,7 @@ def assemble_features(rows: DataFrame, inputs: Sequence[str] = FOREST_INPUTS) ->
 
 def fit_random_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
     forest = RandomForestRegressor(
-        numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed
+        numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed, cacheNodeIds=True
     )
     return Pipeline(stages=[_assembler(FOREST_INPUTS), forest]).fit(train)
 

@@ -26,7 +26,7 @@ EARLIER_DEMAND = "_earlier_demand"
 N_ROWS = "_n_rows"
 
 # Small enough for a slice's matrices to stay in the processor's cache.
-_DRAWS_PER_SLICE = 16_000
+_DRAWS_PER_SLICE = 32_000
 _SHARES = [percent / 100 for percent in DEMAND_PERCENTILES.values()]
 
 

@@ -12,8 +12,7 @@ from stockrisk.operators.features import (
     LAGS,
     MOVING_AVERAGE,
     SERIES_ROW,
-    add_calendar,
-    build_features,
+    calendar_columns,
     last_rows,
 )
 from stockrisk.operators.groups import RANK, SIZE, Groups, rank_rows
@@ -22,9 +21,10 @@ from stockrisk.sources.scratch import materialize
 
 FORECAST_DAYS = 14
 
-_EVERY_LAG = range(1, max(LAGS) + 1)
-# A row's own units followed by those of the rows before it, newest first.
-_RECENT_UNITS = ["units", *(f"lag_{offset}" for offset in _EVERY_LAG)]
+# The lags from which all features of the following days can be worked out.
+EVERY_LAG = tuple(range(1, max(LAGS) + 1))
+
+_RECENT_UNITS = ["units", *(f"lag_{offset}" for offset in EVERY_LAG)]
 _STEPS_PER_PLAN = 14
 
 
@@ -34,31 +34,39 @@ def baseline_forecast(features: DataFrame) -> DataFrame:
     return last_rows(rows, [*SERIES, DATE]).drop(SERIES_ROW)
 
 
-def forecast_future(model: PipelineModel, sales: DataFrame, n_days: int = FORECAST_DAYS) -> DataFrame:
+def forecast_future(model: PipelineModel, features: DataFrame, n_days: int = FORECAST_DAYS) -> DataFrame:
     """Forecast the days after each series' last feature row, feeding predictions back as sales.
 
-    A series' whole state fits in that row, so all steps run in one task without a shuffle. Price
-    and promotion stay as they were.
+    ``features`` must have :data:`EVERY_LAG`. A series' whole state then fits in one row, and all
+    steps run without a shuffle. Price and promotion stay as they were.
     """
     if n_days < 1:
         raise ValueError("At least one day must be forecast")
-    state = [*SERIES_DAY, "unit_price", "on_promo", *_RECENT_UNITS]
-    rows = last_rows(build_features(sales, lags=_EVERY_LAG).select(*state, SERIES_ROW))
-    rows = rows.drop(SERIES_ROW).withColumn("origin", F.col(DATE))
-    average = sum(F.col(name).cast("double") for name in _RECENT_UNITS[:AVERAGE_ROWS]) / AVERAGE_ROWS
-    steps = [f"step_{step}" for step in range(1, n_days + 1)]
-    for done, step in enumerate(steps):
+    fixed = [*SERIES, "unit_price", "on_promo"]
+    start = last_rows(features.select(*fixed, DATE, SERIES_ROW, *_RECENT_UNITS))
+
+    def state(day: Column, recent: list[str], predictions: Column) -> list[Column | str]:
+        units = [F.col(name).cast("double") for name in recent]
+        return [
+            *fixed,
+            day.alias(DATE),
+            *(value.alias(name) for value, name in zip(units, _RECENT_UNITS)),
+            (sum(units[:AVERAGE_ROWS]) / AVERAGE_ROWS).alias(MOVING_AVERAGE),
+            *(value.alias(name) for name, value in calendar_columns(day).items()),
+            predictions.alias("predictions"),
+        ]
+
+    rows = start.select(*state(F.col(DATE), _RECENT_UNITS, F.array().cast("array<double>")))
+    next_day = state(
+        F.date_add(DATE, 1), ["prediction", *_RECENT_UNITS], F.concat("predictions", F.array("prediction"))
+    )
+    for done in range(n_days):
         if done and done % _STEPS_PER_PLAN == 0:
             rows = materialize(rows)
-        rows = score(model, add_calendar(rows.withColumn(MOVING_AVERAGE, average)), step)
-        shifted = dict(zip(_RECENT_UNITS, map(F.col, [step, *_RECENT_UNITS])))
-        rows = rows.withColumns({DATE: F.date_add(DATE, 1), **shifted})
+        rows = model.transform(rows).select(*next_day)
     step = F.col("index") + 1
-    return rows.select(*SERIES, "origin", F.posexplode(F.array(*steps)).alias("index", "demand")).select(
-        *SERIES,
-        step.alias("step"),
-        F.date_add("origin", step).alias("forecast_date"),
-        F.col("demand").alias("expected_demand"),
+    return rows.select(*SERIES, DATE, F.posexplode("predictions").alias("index", "expected_demand")).select(
+        *SERIES, step.alias("step"), F.date_add(DATE, step - n_days).alias("forecast_date"), "expected_demand"
     )
 
 

@@ -5,24 +5,16 @@ out *by* that date. ``demand_p50`` and ``demand_p95`` describe that date's own d
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrisk.columns import DATE, DEMAND_PERCENTILES, PRODUCT, RISK_MEASURES, SCENARIO, SERIES
+from stockrisk.columns import DATE, PRODUCT, RISK_MEASURES, SCENARIO, SERIES
 from stockrisk.functions.noise import Noise, NormalNoise, random_bits, standard_normal
-from stockrisk.operators.groups import RANK, SIZE, Groups, group_limit, rank_rows
-from stockrisk.operators.paths import DRAW, EARLIER_DEMAND, N_ROWS, STOCK, assess_paths
-from stockrisk.operators.scenarios import (
-    RiskSettings,
-    checked_demand,
-    demand_percentiles,
-    drawn_demand,
-    expand_scenarios,
-    forecast_key,
-)
-from stockrisk.sources.scratch import materialize
+from stockrisk.operators.groups import RANK, SIZE, Groups, rank_rows, spread
+from stockrisk.operators.paths import DRAW, N_ROWS, STOCK, assess_paths
+from stockrisk.operators.pieces import assess_in_pieces
+from stockrisk.operators.scenarios import RiskSettings, checked_demand, expand_scenarios, forecast_key
 
 # Planning per product assumes more volatility, and never a deviation of exactly zero.
 PRODUCT_SETTINGS = RiskSettings(volatility=0.2, min_deviation=1e-6)
@@ -41,12 +33,21 @@ def stockout_risk(
     result without first looking for oversized series.
     """
     noise = noise or settings.noise
-    rows = _with_stock(forecast, keys, F.lit(settings.opening_stock))
-    return Groups.measure(forecast, keys).route(
-        rows,
-        whole=partial(_risk_of_whole_series, keys=keys, settings=settings, noise=noise),
-        split=partial(_risk_of_split_series, keys=keys, settings=settings, noise=noise),
-    )
+    series, day = Groups.measure(forecast, keys), [*keys, DATE]
+
+    def with_draw_keys(rows: DataFrame, days: Groups) -> DataFrame:
+        ranked = rank_rows(rows, days, ["expected_demand"])
+        return ranked.withColumn(DRAW, forecast_key(settings.seed, keys, F.col(RANK))).drop(RANK)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        keyed = with_draw_keys(spread(rows, keys, series.n_rows), Groups(day)).drop(SIZE)
+        return assess_paths(keyed, keys, noise, settings.n_scenarios).drop(N_ROWS)
+
+    def split(rows: DataFrame) -> DataFrame:
+        keyed = with_draw_keys(rows, Groups.measure(rows, day))
+        return assess_in_pieces(keyed, keys, noise, settings.n_scenarios, series.n_oversized_rows)
+
+    return series.route(_with_stock(forecast, keys, F.lit(settings.opening_stock)), whole, split)
 
 
 def daily_risk(
@@ -62,8 +63,8 @@ def daily_risk(
     ``stock`` is what a series has had at its disposal up to each row, by default the opening
     stock. The ``keep`` columns pass through.
     """
-    rows = _with_stock(forecast, [*keys, *keep], F.lit(settings.opening_stock) if stock is None else stock)
-    keyed = rows.withColumn(DRAW, forecast_key(settings.seed, keys))
+    stock = F.lit(settings.opening_stock) if stock is None else stock
+    keyed = _with_stock(forecast, [*keys, *keep], stock).withColumn(DRAW, forecast_key(settings.seed, keys))
     risk = assess_paths(keyed, keys, settings.noise, settings.n_scenarios, keep, interpolate)
     return risk.drop(N_ROWS)
 
@@ -71,7 +72,7 @@ def daily_risk(
 def product_risk(forecast: DataFrame, settings: RiskSettings = PRODUCT_SETTINGS) -> DataFrame:
     """Risk per product and date, as if all stores shared one stock; percentiles are interpolated."""
     pooled = forecast.groupBy(PRODUCT, DATE).agg(F.sum(checked_demand()).alias("expected_demand"))
-    risk = daily_risk(pooled, settings, [PRODUCT], interpolate=True)
+    risk = daily_risk(spread(pooled, [PRODUCT]), settings, [PRODUCT], interpolate=True)
     return risk.select(PRODUCT, DATE, *RISK_MEASURES)
 
 
@@ -97,9 +98,7 @@ def risk_sensitivity(
     The forecast has one row per series and date. All cells share one set of draws, so they differ
     by their assumptions alone. Scenario rows are added up as they arise and are never shuffled.
     """
-    # The task count is explicit because the work is a hundred times what the input's size suggests.
-    n_tasks = int(forecast.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = forecast.repartition(n_tasks, *SERIES).select(
+    rows = spread(forecast, SERIES).select(
         *SERIES, checked_demand().alias("expected"), forecast_key(settings.seed, SERIES).alias(DRAW)
     )
     expected = F.col("expected")
@@ -132,119 +131,3 @@ def _with_stock(forecast: DataFrame, columns: Sequence[str], stock: Column) -> D
     return forecast.select(
         DATE, *columns, checked_demand().alias("expected_demand"), stock.cast("double").alias(STOCK)
     )
-
-
-def _with_draw_keys(rows: DataFrame, keys: Sequence[str], days: Groups, seed: int) -> DataFrame:
-    ranked = rank_rows(rows, days, ["expected_demand"])
-    return ranked.withColumn(DRAW, forecast_key(seed, keys, F.col(RANK))).drop(RANK)
-
-
-def _risk_of_whole_series(
-    rows: DataFrame, keys: Sequence[str], settings: RiskSettings, noise: Noise
-) -> DataFrame:
-    # One shuffle by series serves both the numbering within a day and the walk along the series.
-    keyed = _with_draw_keys(rows.repartition(*keys), keys, Groups([*keys, DATE]), settings.seed)
-    return assess_paths(keyed.drop(SIZE), keys, noise, settings.n_scenarios).drop(N_ROWS)
-
-
-def _risk_of_split_series(
-    rows: DataFrame, keys: Sequence[str], settings: RiskSettings, noise: Noise
-) -> DataFrame:
-    """Assess every day on its own, and an oversized day in several pieces.
-
-    Rows of a day are walked in the order of their draw keys, which are uniform, so equal ranges
-    of keys are consecutive pieces of about equal size.
-    """
-    keyed = _with_draw_keys(rows, keys, Groups.measure(rows, [*keys, DATE]), settings.seed)
-    n_pieces = F.ceil(F.col(SIZE) / group_limit(rows.sparkSession))
-    share_of_key_range = (F.shiftright(DRAW, 32) + 2**31) / 2**32
-    pieces = materialize(
-        keyed.select(
-            F.struct(*keys).alias("_series"),
-            F.struct(DATE, F.floor(share_of_key_range * n_pieces).alias("number")).alias("_piece"),
-            DATE,
-            "expected_demand",
-            STOCK,
-            DRAW,
-        )
-    )
-    continued = _with_earlier_demand(pieces, settings.n_scenarios, noise)
-    assessed = materialize(assess_paths(continued, ["_series", "_piece"], noise, settings.n_scenarios))
-
-    def weighted_mean(name: str) -> Column:
-        return (F.sum(F.col(name) * F.col(N_ROWS)) / F.sum(N_ROWS)).alias(name)
-
-    days = assessed.drop(*DEMAND_PERCENTILES).unionByName(
-        _day_percentiles(pieces, assessed, settings.n_scenarios, noise), allowMissingColumns=True
-    )
-    n_draws = F.col(N_ROWS) * settings.n_scenarios
-    risk = days.groupBy(DATE, "_series").agg(
-        (F.sum(F.rint(F.col("stockout_prob") * n_draws)) / F.sum(n_draws)).alias("stockout_prob"),
-        *(F.max(name).alias(name) for name in DEMAND_PERCENTILES),
-        weighted_mean("expected_stock"),
-    )
-    return risk.select(DATE, "_series.*", *RISK_MEASURES)
-
-
-def _with_earlier_demand(pieces: DataFrame, n_scenarios: int, noise: Noise) -> DataFrame:
-    """Give the first row of each piece the demand of all earlier pieces, per scenario."""
-    totals = (
-        expand_scenarios(pieces.repartition("_series", "_piece"), n_scenarios)
-        .groupBy("_series", "_piece", SCENARIO)
-        .agg(F.sum(drawn_demand(noise, F.col(DRAW))).alias("total"), F.min(DRAW).alias("first_draw"))
-    )
-    before = (
-        Window.partitionBy("_series", SCENARIO)
-        .orderBy("_piece")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    earlier = (
-        totals.withColumn("earlier", F.coalesce(F.sum("total").over(before), F.lit(0.0)))
-        .groupBy("_series", "_piece")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(SCENARIO, "earlier")))["earlier"].alias("earlier"),
-            F.min("first_draw").alias("first_draw"),
-        )
-    )
-    return (
-        pieces.join(earlier, ["_series", "_piece"])
-        .withColumn(EARLIER_DEMAND, F.when(F.col(DRAW) == F.col("first_draw"), F.col("earlier")))
-        .drop("earlier", "first_draw")
-    )
-
-
-def _day_percentiles(
-    pieces: DataFrame, assessed: DataFrame, n_scenarios: int, noise: Noise
-) -> DataFrame:
-    """The exact demand percentiles of each day, given those of its pieces.
-
-    A day's percentile lies between the lowest and the highest of its pieces. Draws outside these
-    narrow bands are moved to the next band's edge, which leaves the percentiles as they are and
-    lets nearly all draws collapse into a few counted values before anything is sorted.
-    """
-    day = Window.partitionBy("_series", DATE)
-    names = list(DEMAND_PERCENTILES)
-    bands = assessed.withColumns(
-        {
-            "n_pieces": F.count("*").over(day),
-            **{f"low_{name}": F.min(name).over(day) for name in names},
-            **{f"high_{name}": F.max(name).over(day) for name in names},
-        }
-    )
-    single = bands.where(F.col("n_pieces") == 1).select("_series", DATE, *names)
-    several = bands.where(F.col("n_pieces") > 1).drop(DATE)
-    if several.isEmpty():
-        return single
-
-    demand, clamped = F.col("demand"), F.col(f"high_{names[-1]}")
-    for name in reversed(names):
-        in_reach = demand <= F.col(f"high_{name}")
-        clamped = F.when(in_reach, F.greatest(demand, F.col(f"low_{name}"))).otherwise(clamped)
-    counts = materialize(
-        expand_scenarios(pieces.join(several, ["_series", "_piece"]), n_scenarios)
-        .withColumn("demand", drawn_demand(noise, F.col(DRAW)))
-        .groupBy("_series", DATE, clamped.alias("demand"))
-        .agg(F.count("*").alias("n_draws"))
-    )
-    ranked = rank_rows(counts, Groups.measure(counts, ["_series", DATE]), [demand], weight="n_draws")
-    return single.unionByName(ranked.groupBy("_series", DATE).agg(*demand_percentiles()))

@@ -89,9 +89,8 @@ def usable_scenarios(scenarios: DataFrame) -> DataFrame:
 
 
 def daily_demand(scenarios: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add up the usable rows that share ``keys``, scenario and date."""
-    grouped = usable_scenarios(scenarios).groupBy(DATE, *keys, SCENARIO)
-    return grouped.agg(F.sum("demand").alias("demand"))
+    """Add up the rows that share ``keys``, scenario and date."""
+    return scenarios.groupBy(DATE, *keys, SCENARIO).agg(F.sum("demand").alias("demand"))
 
 
 def cumulative_demand(scenarios: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -110,15 +109,35 @@ def scenario_stock(
     scenarios: DataFrame, keys: Sequence[str] = SERIES, opening_stock: float = OPENING_STOCK
 ) -> DataFrame:
     """Follow demand and stock along each of the planners' scenarios."""
-    return project_stock(cumulative_demand(daily_demand(scenarios, keys), keys), opening_stock)
+    usable = usable_scenarios(scenarios)
+    return _follow(usable, Groups.measure(usable, keys), opening_stock)
+
+
+def scenario_risk(
+    scenarios: DataFrame,
+    keys: Sequence[str] = SERIES,
+    opening_stock: float = OPENING_STOCK,
+    interpolate: bool = False,
+) -> DataFrame:
+    """The risk table of the planners' scenarios; one shuffle unless a series is oversized."""
+    usable = usable_scenarios(scenarios)
+    series = Groups.measure(usable, keys)
+    days = Groups([DATE, *keys]) if series.oversized is None else None
+    return summarize_risk(_follow(usable, series, opening_stock), keys, interpolate, days)
 
 
 def summarize_risk(
-    projected: DataFrame, keys: Sequence[str] = SERIES, interpolate: bool = False
+    projected: DataFrame,
+    keys: Sequence[str] = SERIES,
+    interpolate: bool = False,
+    days: Groups | None = None,
 ) -> DataFrame:
-    """The risk table of projected scenarios, with exact percentiles however many there are."""
+    """The risk table of projected scenarios, with exact percentiles however many there are.
+
+    ``days`` are the groups of date and ``keys``, if the caller has measured them already.
+    """
     day = [DATE, *keys]
-    ranked = rank_rows(projected, Groups.measure(projected, day), ["demand"])
+    ranked = rank_rows(projected, days or Groups.measure(projected, day), ["demand"])
     return ranked.groupBy(*day).agg(
         F.count("*").alias("n_scenarios"),
         F.avg("stockout").alias("stockout_prob"),
@@ -194,6 +213,11 @@ def expected_lost_revenue(
     )
 
 
+def _follow(usable: DataFrame, series: Groups, opening_stock: float) -> DataFrame:
+    demand = daily_demand(series.gather(usable), series.keys)
+    return project_stock(cumulative_demand(demand, series.keys), opening_stock)
+
+
 def _scenario_totals(scenarios: DataFrame) -> DataFrame:
     grouped = usable_scenarios(scenarios).groupBy(*SERIES, SCENARIO)
     return grouped.agg(F.sum("demand").alias("total_demand"), F.min(DATE).alias("first_date"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, SERIES
 from stockrisk.functions.numbers import snap_to_zero
-from stockrisk.operators.cleaning import corrected_units
+from stockrisk.operators.cleaning import corrected_units, gather_series
 from stockrisk.operators.features import AVERAGE_ROWS
 
 
@@ -21,7 +21,7 @@ def fit_trends(sales: DataFrame) -> DataFrame:
     slope = F.when(varies, F.regr_slope(units, day)).otherwise(0.0)
     mean_age = (F.sum(day) - F.count("*") * F.min(day)) / F.count("*")
     return (
-        corrected_units(sales)
+        corrected_units(gather_series(sales))
         .groupBy(*SERIES)
         .agg(
             F.min(DATE).alias("first_date"),
@@ -38,7 +38,7 @@ def smooth_demand(sales: DataFrame, alphas: Sequence[float] = (0.125, 0.25, 0.5)
     """Exponential smoothing per series, with the weight whose one-step errors are smallest."""
     history = F.sort_array(F.collect_list(F.struct(DATE, "units")))["units"]
     series = (
-        corrected_units(sales)
+        corrected_units(gather_series(sales))
         .groupBy(*SERIES)
         .agg(F.count("*").alias("n_days"), history.alias("history"))
         .where(F.col("n_days") >= 2)
@@ -59,7 +59,7 @@ def demand_volatility(sales: DataFrame) -> DataFrame:
     week_before = Window.partitionBy(*SERIES).orderBy(DATE).rowsBetween(-AVERAGE_ROWS, -1)
     forecast = F.when(F.count("*").over(week_before) == AVERAGE_ROWS, F.avg("units").over(week_before))
     return (
-        corrected_units(sales)
+        corrected_units(gather_series(sales))
         .withColumn("ratio", F.try_divide("units", forecast))
         .groupBy(*SERIES)
         .agg(

@@ -1,7 +1,7 @@
 """The jobs that build the layers: landing files to bronze, silver and gold."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from stockrisk.columns import SALES_FIELDS
 from stockrisk.operators.audits import row_audit
 from stockrisk.operators.cleaning import clean_sales, has_valid_units
-from stockrisk.operators.features import build_features
+from stockrisk.operators.features import LAGS, build_features
 from stockrisk.operators.line_checks import LINE_COLUMNS, validate_lines
 from stockrisk.plans.workspace import BRONZE, FEATURES, SILVER, Workspace
 from stockrisk.sources.landing import add_lineage, read_sales_csv, write_landing_files
+from stockrisk.sources.layers import write_layer
 
-ACCEPTED_LINES = "bronze/accepted_lines"
+CHECKED_LINES = "bronze/checked_lines"
 
 log = logging.getLogger(__name__)
 
@@ -44,17 +45,22 @@ def build_silver(workspace: Workspace, bronze: DataFrame, strict: bool = False)
     return silver
 
 
-def build_gold(workspace: Workspace, silver: DataFrame) -> DataFrame:
+def build_gold(workspace: Workspace, silver: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Replace the gold layer with the features of ``silver``."""
-    return workspace.write(FEATURES, build_features(silver))
+    return workspace.write(FEATURES, build_features(silver, lags=lags))
 
 
 def quarantine_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    """Store every data line once: typed if it is valid, otherwise as written with the reason.
+    """Sort the data lines into an accepted and a quarantined folder, and return the quarantined.
 
-    Returns the quarantined lines.
+    One pass writes both, so they always add up. Only quarantined lines keep their text.
     """
-    checked = validate_lines(lines)
-    is_valid = F.col("reason").isNull()
-    workspace.write(ACCEPTED_LINES, checked.where(is_valid).drop("line_text", "reason"))
-    return workspace.set_aside("quarantine", checked.where(~is_valid).select(*LINE_COLUMNS, "reason"))
+    is_bad = F.col("reason").isNotNull()
+    checked = validate_lines(lines).withColumns(
+        {
+            "line_text": F.when(is_bad, F.col("line_text")),
+            "verdict": F.when(is_bad, "quarantined").otherwise("accepted"),
+        }
+    )
+    stored = write_layer(checked, workspace.uri(CHECKED_LINES), partition_by=["verdict"], rebalance=False)
+    return stored.where(F.col("verdict") == "quarantined").select(*LINE_COLUMNS, "reason")

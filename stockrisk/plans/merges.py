@@ -28,7 +28,7 @@ _COMPARED_FEATURES = (*SERIES_DAY, "units", "lag_1", "lag_7", MOVING_AVERAGE)
 
 def weekly_table(workspace: Workspace, name: str) -> VersionedTable:
     """One of the tables above; a change rewrites only the weeks that it touches."""
-    return VersionedTable(workspace.spark, workspace.uri(name), by_period("week"))
+    return VersionedTable(workspace.spark, workspace.uri(name), SERIES_DAY, by_period("week"))
 
 
 def merge_bronze(workspace: Workspace, bronze: DataFrame) -> DataFrame:
@@ -69,21 +69,17 @@ def refresh_features(workspace: Workspace, bronze: DataFrame, batch_id: str) ->
     history = workspace.read(SALES_BATCHES).drop("batch_id")
     table = weekly_table(workspace, LIVE_FEATURES)
     if not table.version:
-        table.replace(batch.select(*SERIES_DAY), build_features(history))
+        table.replace(batch, build_features(history))
         return _feature_changes(table.read().limit(0), table.read())
 
     # Undated rows come first in their series, so a new one shifts all of it.
     first_day = F.min(F.coalesce(F.unix_date(DATE), F.lit(-(2**31))))
     affected = materialize(batch.groupBy(*SERIES).agg(first_day.alias("first_new_day")))
-
-    def from_first_new_day(features: DataFrame) -> DataFrame:
-        joined = features.join(affected, list(SERIES))
-        return joined.where(F.unix_date(DATE) >= F.col("first_new_day")).drop("first_new_day")
-
-    revised = history.join(affected, list(SERIES), "left_semi")
-    fresh = materialize(from_first_new_day(build_features(revised)))
-    stale = from_first_new_day(table.read(touching=fresh))
-    table.replace(fresh.select(*SERIES_DAY).distinct(), fresh)
+    rebuilt = build_features(history.join(affected, list(SERIES), "left_semi")).join(affected, list(SERIES))
+    fresh = materialize(rebuilt.where(F.unix_date(DATE) >= F.col("first_new_day")).drop("first_new_day"))
+    days = fresh.select(*SERIES_DAY).distinct()
+    stale = table.lookup(days)
+    table.replace(days, fresh)
     return _feature_changes(stale, fresh)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, PRODUCT, SERIES_DAY, STORE
+from stockrisk.operators.cleaning import gather_series
 from stockrisk.operators.forecasts import latest_forecasts, planned_demand, unusable_forecasts
 from stockrisk.operators.models import predict_demand
 from stockrisk.operators.prediction import FORECAST_DAYS, forecast_future
@@ -69,15 +70,13 @@ def publish_forecasts(
 def accept_forecasts(workspace: Workspace, forecasts: DataFrame) -> DataFrame:
     """Set the unusable forecasts aside and return the demand that the others plan for."""
     workspace.set_aside("unusable_forecasts", unusable_forecasts(forecasts))
-    return planned_demand(forecasts)
+    return planned_demand(gather_series(forecasts))
 
 
-def publish_future_demand(
-    workspace: Workspace, silver: DataFrame, n_days: int = FORECAST_DAYS
-) -> DataFrame:
-    """Replace the stored forecast of the days after each series' history, using the saved model."""
+def publish_future_demand(workspace: Workspace, n_days: int = FORECAST_DAYS) -> DataFrame:
+    """Replace the stored forecast of future days, from the saved model and a gold layer with every lag."""
     model = load_model(workspace.spark, workspace.uri(FOREST_MODEL))
-    return workspace.write(FUTURE_DEMAND, forecast_future(model, silver, n_days))
+    return workspace.write(FUTURE_DEMAND, forecast_future(model, workspace.read(FEATURES), n_days))
 
 
 def _not_yet_served(rows: DataFrame, table: ServingTable, at: datetime) -> DataFrame:

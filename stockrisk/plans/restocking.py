@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.inventory import expected_arrivals, orders_without_lead_time
+from stockrisk.operators.prediction import EVERY_LAG
 from stockrisk.operators.purchasing import (
     PlanPeriod,
     demand_during,
@@ -47,11 +48,10 @@ def plan_restocking(
         if last_day is None:
             raise ValueError("There are no dated sales to plan from")
         period = PlanPeriod(last_day + timedelta(1))
-    silver = clean_sales(bronze)
-    build_gold(workspace, silver)
+    build_gold(workspace, clean_sales(bronze), EVERY_LAG)
     train_forest(workspace)
-    demand = demand_during(publish_future_demand(workspace, silver), period)
-    arrivals = accept_orders(workspace, restock_orders, supply_terms)
+    demand = demand_during(publish_future_demand(workspace), period)
+    arrivals = materialize(accept_orders(workspace, restock_orders, supply_terms))
     stock = stock_before(period.first_day, bronze, stock_counts, arrivals)
     basis = materialize(planning_basis(demand, stock, supply_terms, period))
     workspace.set_aside("unplanned_series", basis.where(F.col("reason").isNotNull()))

@@ -1,5 +1,6 @@
 """Training demand models on the sales history, judging them, and predicting with them."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from stockrisk.columns import SERIES_DAY
 from stockrisk.operators import models, prediction, splits
 from stockrisk.operators.cleaning import clean_sales
-from stockrisk.operators.features import labelled_features
+from stockrisk.operators.features import LAGS, labelled_features
 from stockrisk.operators.models import FOREST_INPUTS
 from stockrisk.operators.risk import stockout_risk
 from stockrisk.plans.layers import build_gold
@@ -165,9 +166,9 @@ def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_future_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's demand for the 14 days after each series' history."""
-    workspace = _with_gold(spark, data_dir)
+    workspace = _with_gold(spark, data_dir, prediction.EVERY_LAG)
     train_forest(workspace)
-    return publish_future_demand(workspace, _silver(spark, data_dir))
+    return publish_future_demand(workspace)
 
 
 def promo_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +199,9 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sales(read_table(spark, data_dir, "daily_sales"))
 
 
-def _with_gold(spark: SparkSession, data_dir: str) -> Workspace:
+def _with_gold(spark: SparkSession, data_dir: str, lags: Sequence[int] = LAGS) -> Workspace:
     workspace = Workspace.scratch(spark)
-    build_gold(workspace, _silver(spark, data_dir))
+    build_gold(workspace, _silver(spark, data_dir), lags)
     return workspace
 
 

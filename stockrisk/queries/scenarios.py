@@ -18,7 +18,7 @@ SCENARIO_STOCK_SQL = f"WITH {sql.scenario_paths()} SELECT * FROM paths"
 
 def summarize_scenario_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk table per store, product and date, from given scenarios instead of drawn ones."""
-    return scenarios.summarize_risk(project_scenario_stock(spark, data_dir))
+    return scenarios.scenario_risk(read_table(spark, data_dir, "demand_scenarios"))
 
 
 SCENARIO_RISK_SQL = f"""
@@ -32,8 +32,8 @@ FROM paths GROUP BY ALL
 
 def summarize_product_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same risk per product, with all stores drawing on one stock and interpolated percentiles."""
-    projected = scenarios.scenario_stock(read_table(spark, data_dir, "demand_scenarios"), [PRODUCT])
-    risk = scenarios.summarize_risk(projected, [PRODUCT], interpolate=True)
+    given = read_table(spark, data_dir, "demand_scenarios")
+    risk = scenarios.scenario_risk(given, [PRODUCT], interpolate=True)
     return risk.select(PRODUCT, DATE, "n_scenarios", *RISK_MEASURES)
 
 

@@ -40,15 +40,17 @@ def read_layer(spark: SparkSession, uri: str) -> DataFrame:
     return spark.read.parquet(uri)
 
 
-def write_layer(rows: DataFrame, uri: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_layer(
+    rows: DataFrame, uri: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrame:
     """Replace the layer at ``uri`` with ``rows`` and return it as stored.
 
-    With ``partition_by``, rows are first gathered per partition to avoid small files; a partition
-    that is too large for one task is still written by several.
+    ``rebalance`` spends a shuffle on giving a small partition one file and a large one several
+    tasks. It is not worth it when there are only a few partitions.
     """
     spark = rows.sparkSession
     require_replaceable(spark, uri)
-    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    gathered = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
     gathered.write.parquet(uri, mode="overwrite", partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(uri)
 

@@ -6,16 +6,20 @@ Untouched partitions are neither read nor copied. One job may write to a table a
 """
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockrisk.columns import DATE, SERIES, quoted
+from stockrisk.columns import DATE, SERIES
 from stockrisk.sources import files
 
+# Up to this many changed keys are broadcast, so that stored rows are copied without a shuffle.
+MAX_BROADCAST_KEYS = 500_000
+
 _PARTITION = "_partition"
 
 
@@ -29,12 +33,25 @@ def by_series(n_buckets: int = 16) -> Column:
     return F.pmod(F.xxhash64(*SERIES), F.lit(n_buckets))
 
 
+class _Overlap(NamedTuple):
+    """The partitions that some keys touch, with their stored rows that match a key and the others."""
+
+    partitions: set[str]
+    matching: DataFrame
+    others: DataFrame
+    is_shuffled: bool
+
+
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
-    """A table at ``uri``. ``partition`` gives a row's partition: a date or a number, never null."""
+    """A table at ``uri``, whose rows are replaced by ``keys``; several rows may share one.
+
+    Keys are never null. ``partition`` maps them to a date or a small number.
+    """
 
     spark: SparkSession
     uri: str
+    keys: Sequence[str]
     partition: Column
 
     @property
@@ -43,71 +60,75 @@ class VersionedTable:
         names = files.list_names(self.spark, files.join(self.uri, "versions"))
         return max((int(name.removesuffix(".json")) for name in names if name[0] != "."), default=0)
 
-    def read(self, touching: DataFrame | None = None) -> DataFrame:
-        """The current version, which later changes leave intact.
+    def read(self) -> DataFrame:
+        """The current version, which later changes leave intact."""
+        return self._read(self.version)
 
-        With ``touching``, only the partitions into which those rows fall.
-        """
-        partitions = None if touching is None else self._partitions_of(touching)
-        return self._read(self.version, partitions)
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that share their key with a row of ``wanted``."""
+        return self._overlap(self.version, wanted).matching
 
     def merge(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Fold in a batch that is already reduced; ``reduce`` settles it with the stored rows."""
         self._change(batch, batch, lambda stored: reduce(stored.unionByName(batch)))
 
-    def replace(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Swap the stored rows that match a row of ``groups`` for ``rows``, which lie in them."""
-
-        def swap(stored: DataFrame) -> DataFrame:
-            return rows.unionByName(stored.join(groups, groups.columns, "left_anti"))
-
-        self._change(groups, rows, swap)
+    def replace(self, revised: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only ones of the keys in ``revised``; a key without any is removed."""
+        self._change(revised, rows, lambda stored: rows)
 
     def superseded(self) -> list[str]:
         """The partition folders that the current version no longer uses, for a retention job."""
         in_use = set(self._contents(self.version)["folders"].values())
-        written = (
-            files.join("data", change, name)
-            for change in files.list_names(self.spark, files.join(self.uri, "data"))
-            for name in files.list_names(self.spark, files.join(self.uri, "data", change))
-            if name.startswith(_PARTITION)
-        )
-        return sorted(files.join(self.uri, folder) for folder in written if folder not in in_use)
+        changes = files.list_names(self.spark, files.join(self.uri, "data"))
+        written = {folder for change in changes for folder in self._folders_of(change).values()}
+        return sorted(files.join(self.uri, folder) for folder in written - in_use)
 
-    def _change(
-        self, touching: DataFrame, if_new: DataFrame, update: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        version, rows, folders = self.version, if_new, {}
+    def _change(self, revised: DataFrame, if_new: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
+        version = self.version
         if version:
-            touched = self._partitions_of(touching)
-            stored = self._read(version, touched)
-            rows = update(stored).select(*map(quoted, stored.columns))
+            overlap = self._overlap(version, revised)
+            if overlap.is_shuffled:
+                rows = self._gathered(overlap.others.unionByName(update(overlap.matching)))
+            else:
+                copied = overlap.others.withColumn(_PARTITION, self.partition)
+                rows = copied.unionByName(self._gathered(update(overlap.matching)))
             earlier = self._contents(version)["folders"]
-            folders = {name: folder for name, folder in earlier.items() if name not in touched}
-        contents = {"schema": rows.schema.jsonValue(), "folders": folders | self._write(rows)}
+            kept = {name: folder for name, folder in earlier.items() if name not in overlap.partitions}
+        else:
+            rows, kept = self._gathered(if_new), {}
+        change = uuid.uuid4().hex
+        rows.write.partitionBy(_PARTITION).parquet(files.join(self.uri, "data", change))
+        contents = {"schema": rows.drop(_PARTITION).schema.jsonValue(), "folders": kept | self._folders_of(change)}
         files.publish_json(self.spark, self._version_uri(version + 1), contents)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = files.join("data", uuid.uuid4().hex)
-        uri = files.join(self.uri, folder)
-        # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
-        partitioned = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
-        partitioned.write.partitionBy(_PARTITION).parquet(uri)
-        names = (name for name in files.list_names(self.spark, uri) if name.startswith(_PARTITION))
-        return {name.partition("=")[2]: files.join(folder, name) for name in names}
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and a large one several tasks."""
+        return rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+
+    def _overlap(self, version: int, rows: DataFrame) -> _Overlap:
+        partitions, n_keys = rows.agg(F.collect_set(self.partition).cast("array<string>"), F.count("*")).first()
+        is_shuffled = n_keys > MAX_BROADCAST_KEYS
+        keys = rows.select(*self.keys) if is_shuffled else F.broadcast(rows.select(*self.keys))
+        stored = self._read(version, partitions)
+        matching, others = (
+            stored.join(keys, list(self.keys), how).select(stored["*"]) for how in ("left_semi", "left_anti")
+        )
+        return _Overlap(set(partitions), matching, others, is_shuffled)
 
-    def _read(self, version: int, partitions: Collection[str] | None) -> DataFrame:
+    def _read(self, version: int, partitions: Collection[str] | None = None) -> DataFrame:
         contents = self._contents(version)
-        paths = [
-            files.join(self.uri, folder)
-            for name, folder in contents["folders"].items()
-            if partitions is None or name in partitions
-        ]
+        folders = contents["folders"]
+        wanted = folders.keys() if partitions is None else folders.keys() & partitions
+        paths = [files.join(self.uri, folders[name]) for name in sorted(wanted)]
         return self.spark.read.schema(StructType.fromJson(contents["schema"])).parquet(*paths)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        """The calendar or the bucket count bounds how many there can be."""
-        return set(rows.agg(F.collect_set(self.partition).cast("array<string>")).first()[0])
+    def _folders_of(self, change: str) -> dict[str, str]:
+        names = files.list_names(self.spark, files.join(self.uri, "data", change))
+        return {
+            name.partition("=")[2]: files.join("data", change, name)
+            for name in names
+            if name.startswith(_PARTITION)
+        }
 
     def _contents(self, version: int) -> dict:
         if not version:

@@ -44,10 +44,15 @@ def start(writer: DataStreamWriter, progress: str, interval: str | None) -> Stre
 
 
 def fold_stream(
-    stream: DataFrame, root: str, partition: Column, reduce: Transform, interval: str | None = None
+    stream: DataFrame,
+    root: str,
+    keys: Sequence[str],
+    partition: Column,
+    reduce: Transform,
+    interval: str | None = None,
 ) -> LiveTable:
-    """Keep ``reduce`` of everything that has arrived in a table under ``root``."""
-    table = VersionedTable(stream.sparkSession, files.join(root, "current"), partition)
+    """Keep ``reduce`` of everything that has arrived, which works per key, in a table under ``root``."""
+    table = VersionedTable(stream.sparkSession, files.join(root, "current"), keys, partition)
     query = _each_batch(stream, root, reduce, lambda batch: table.merge(batch, reduce), interval)
     return LiveTable(query, table)
 
@@ -55,26 +60,25 @@ def fold_stream(
 def derive_from_stream(
     stream: DataFrame,
     root: str,
+    keys: Sequence[str],
     partition: Column,
     reduce: Transform,
     derive: Transform,
-    keys: Sequence[str],
     admit: Transform | None = None,
     interval: str | None = None,
 ) -> LiveTable:
     """Keep ``reduce`` of the stream as a ledger, and ``derive`` of the ledger as the live table.
 
-    ``derive`` works per value of ``keys``, and only the values in a batch are derived again.
-    ``admit`` takes the place of ``reduce`` for incoming batches, to drop rows that never matter.
+    Both work per key, and only the keys in a batch are reduced and derived again. ``admit`` takes
+    the place of ``reduce`` for incoming batches, to drop rows that can never matter.
     """
-    ledger = VersionedTable(stream.sparkSession, files.join(root, "ledger"), partition)
-    table = VersionedTable(stream.sparkSession, files.join(root, "current"), partition)
+    ledger = VersionedTable(stream.sparkSession, files.join(root, "ledger"), keys, partition)
+    table = VersionedTable(stream.sparkSession, files.join(root, "current"), keys, partition)
 
     def apply(batch: DataFrame) -> None:
         ledger.merge(batch, reduce)
         revised = batch.select(*keys).distinct()
-        entries = ledger.read(revised).join(revised, list(keys), "left_semi") if table.version else ledger.read()
-        table.replace(revised, derive(entries))
+        table.replace(revised, derive(ledger.lookup(revised) if table.version else ledger.read()))
 
     return LiveTable(_each_batch(stream, root, admit or reduce, apply, interval), table)
 

@@ -27,7 +27,7 @@ def live_sales(sales: DataFrame, root: str, interval: str | None = None) -> Live
         return keep_greatest(rows, SERIES_DAY, ["ingested_at", "units", "unit_price", "revenue"])
 
     figures = _keyed(sales, "unit_price", "revenue", "ingested_at")
-    return fold_stream(figures, root, by_period(), latest, interval)
+    return fold_stream(figures, root, SERIES_DAY, by_period(), latest, interval)
 
 
 def live_daily_totals(sales: DataFrame, root: str, interval: str | None = None) -> LiveTable:
@@ -43,10 +43,10 @@ def live_daily_totals(sales: DataFrame, root: str, interval: str | None = None)
     return derive_from_stream(
         _keyed(sales, "revenue"),
         root,
-        by_period(),
+        keys=[STORE, DATE],
+        partition=by_period(),
         reduce=lambda rows: rows.distinct(),
         derive=totals,
-        keys=[STORE, DATE],
         interval=interval,
     )
 
@@ -56,10 +56,10 @@ def live_features(sales: DataFrame, root: str, interval: str | None = None) -> L
     return derive_from_stream(
         _keyed(sales, "ingested_at"),
         root,
-        by_series(),
+        keys=SERIES,
+        partition=by_series(),
         reduce=recent_days,
         derive=newest_features,
-        keys=SERIES,
         interval=interval,
     )
 
@@ -75,11 +75,11 @@ def live_alerts(
     return derive_from_stream(
         _keyed(sales, "ingested_at"),
         root,
-        by_series(),
+        keys=SERIES,
+        partition=by_series(),
         admit=lambda rows: units_since_count(rows, counts),
         reduce=corrected_units,
         derive=lambda days: stockout_alerts(days, counts),
-        keys=SERIES,
         interval=interval,
     )
 
@@ -94,10 +94,10 @@ def live_risk(
     return derive_from_stream(
         forecasts,
         root,
-        by_series(),
+        keys=SERIES,
+        partition=by_series(),
         reduce=latest_forecasts,
         derive=lambda current: horizon_risk(planned_demand(current), settings),
-        keys=SERIES,
         interval=interval,
     )
 
