@@ -18,6 +18,12 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted tuples of ``columns``, or the plain values if there is only one."""
+    ordered = [tuple(row) for row in rows.select(*columns).coalesce(1).orderBy(*columns).collect()]
+    return [row[0] for row in ordered] if len(columns) == 1 else ordered
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order; doubles agree to nine digits."""
     actual, expected = _canonical(actual), _canonical(expected)
