@@ -1,5 +1,8 @@
 """Column names that the tables have in common."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import AtomicType, VariantType
+
 DATE = "sale_date"
 STORE = "store_id"
 PRODUCT = "product_id"
@@ -9,6 +12,10 @@ SCENARIO = "scenario_id"
 SERIES = (STORE, PRODUCT)
 SERIES_DAY = (DATE, STORE, PRODUCT)
 
+# A row's position in its series. Later steps order by it, because the order of identical rows
+# could not be recovered from their values.
+SERIES_ROW = "series_row"
+
 # The fields of a sales file, in file order, with their types in the bronze layer.
 SALES_FIELDS = {
     DATE: "string",
@@ -29,3 +36,12 @@ RISK_MEASURES = ("stockout_prob", *DEMAND_PERCENTILES, "expected_stock")
 def quoted(name: str) -> str:
     """Quote a column name that came with the data and may contain dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def plain_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold single values, which can be sorted and hashed."""
+    return [
+        field.name
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]

@@ -4,9 +4,8 @@ A draw is a pure function of the seed, the forecast row and the scenario: the XX
 values, mapped to a distribution. Unlike ``randn`` it does not depend on partitioning, so retried
 tasks, reruns and differently sized clusters all see the same scenarios.
 
-A noise model states its mapping twice: as a Spark column, for tables with one row per scenario,
-and over a NumPy matrix, for the risk job, which never builds those rows. The two give the same
-demand up to the last bits of ``log`` and ``cos``.
+Normal noise is stated twice: as a Spark column, for tables with one row per scenario, and over a
+NumPy matrix, for the risk jobs, which never build those rows. The two agree up to rounding.
 """
 
 import math
@@ -61,12 +60,17 @@ def standard_normal(bits: Column) -> Column:
     return radius * F.cos((bits.bitwiseAND(_LOW_HALF) + 0.5) * (math.pi * _TO_UNIT))
 
 
+def standard_normal_matrix(bits: np.ndarray) -> np.ndarray:
+    """:func:`standard_normal` of every element."""
+    radius = np.sqrt(-2.0 * np.log(((bits >> 32) + 0.5) * _TO_UNIT))
+    # The cosine by way of the half angle: NumPy's tangent is several times faster.
+    tangent = np.tan(((bits & _LOW_HALF) + 0.5) * (math.pi / 2 * _TO_UNIT))
+    return radius * (2.0 / (1.0 + tangent * tangent) - 1.0)
+
+
 class Noise(Protocol):
     """Turns expected demand and random bits into demand that is never negative."""
 
-    def column(self, expected: Column, bits: Column) -> Column:
-        """The demand of one scenario."""
-
     def matrix(self, expected: np.ndarray, bits: np.ndarray) -> np.ndarray:
         """The demand of every scenario; ``expected`` has one column, ``bits`` one per scenario."""
 
@@ -78,19 +82,14 @@ class NormalNoise:
     volatility: float
     min_deviation: float = 0.0
 
-    def shifted(self, expected: Column, z: Column) -> Column:
+    def column(self, expected: Column, z: Column) -> Column:
         """The demand that lies ``z`` deviations above the forecast."""
         deviation = F.greatest(expected * self.volatility, F.lit(self.min_deviation))
         return F.greatest(expected + deviation * z, F.lit(0.0))
 
-    def column(self, expected: Column, bits: Column) -> Column:
-        return self.shifted(expected, standard_normal(bits))
-
     def matrix(self, expected: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        radius = np.sqrt(-2.0 * np.log(((bits >> 32) + 0.5) * _TO_UNIT))
-        z = radius * np.cos(((bits & _LOW_HALF) + 0.5) * (math.pi * _TO_UNIT))
         deviation = np.maximum(expected * self.volatility, self.min_deviation)
-        return np.maximum(expected + deviation * z, 0.0)
+        return np.maximum(expected + deviation * standard_normal_matrix(bits), 0.0)
 
 
 @dataclass(frozen=True, eq=False)
@@ -103,17 +102,11 @@ class ResampledErrors:
 
     errors: np.ndarray
 
-    def column(self, expected: Column, bits: Column) -> Column:
-        n_levels, n_errors = self.errors.shape
-        table = F.from_json(F.lit(str(self.errors.tolist())), "array<array<double>>")
-        level = F.least(demand_level(expected), F.lit(n_levels - 1))
-        pick = (F.shiftrightunsigned(bits, 1) % n_errors).cast("int")
-        return F.greatest(expected + table[level][pick], F.lit(0.0))
-
     def matrix(self, expected: np.ndarray, bits: np.ndarray) -> np.ndarray:
         n_levels, n_errors = self.errors.shape
-        level = np.clip(np.frexp(np.maximum(expected, 1.0))[1] - 1, 0, n_levels - 1)
-        return np.maximum(expected + self.errors[level, (bits >> 1) % n_errors], 0.0)
+        level = np.minimum(np.frexp(np.maximum(expected, 1.0))[1] - 1, n_levels - 1)
+        pick = (((bits >> 32) * n_errors) >> 32).view(np.int64)
+        return np.maximum(expected + self.errors.take(level * n_errors + pick), 0.0)
 
 
 def demand_level(expected: Column) -> Column:

@@ -3,23 +3,21 @@
 Offsets count rows, not days: gaps stretch them and repeated dates each take a place.
 :func:`calendar_day_features` is the variant over true calendar days.
 
-The window operators add ``series_row``, a row's position in its series. Later steps order by it,
-because the order of identical rows could not be recovered from their values.
+The window operators add ``series_row``, a row's position in its series, and follow it where the
+input already has it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
-from stockrisk.columns import DATE, SERIES, SERIES_DAY, quoted
+from stockrisk.columns import DATE, SERIES, SERIES_DAY, SERIES_ROW, plain_columns, quoted
 from stockrisk.functions.dates import is_weekend
 from stockrisk.operators.cleaning import all_present, corrected_units, drop_incomplete, gather_series
-from stockrisk.operators.groups import RANK, Groups, with_neighbours
+from stockrisk.operators.groups import RANK, Groups, WindowColumns, with_neighbours, with_numbered_neighbours
 from stockrisk.operators.selection import keep_greatest
 
-SERIES_ROW = "series_row"
 LAGS = (1, 7)
 AVERAGE_ROWS = 7
 MOVING_AVERAGE = f"moving_avg_{AVERAGE_ROWS}"
@@ -161,28 +159,17 @@ def _keys(series: Series) -> Sequence[str]:
 
 
 def _along_series(
-    rows: DataFrame,
-    series: Series,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    before: int = 0,
-    after: int = 0,
+    rows: DataFrame, series: Series, columns: WindowColumns, before: int = 0, after: int = 0
 ) -> DataFrame:
     groups = series if isinstance(series, Groups) else Groups.measure(rows, series)
     if SERIES_ROW in rows.columns:
-        return with_neighbours(rows, groups, [SERIES_ROW], columns, before, after).drop(RANK)
-    order = _series_order(rows, groups.keys)
-    numbered = with_neighbours(rows, groups, order, columns, before, after)
+        return with_numbered_neighbours(rows, groups, SERIES_ROW, columns, before, after)
+    numbered = with_neighbours(rows, groups, _series_order(rows, groups.keys), columns, before, after)
     return numbered.withColumnRenamed(RANK, SERIES_ROW)
 
 
 def _series_order(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """Date, then load time, then every other plain column, so that input order never matters."""
     leading = [name for name in (DATE, "ingested_at") if name in rows.columns]
-    others = [
-        field.name
-        for field in rows.schema
-        if field.name not in (*keys, *leading)
-        and isinstance(field.dataType, AtomicType)
-        and not isinstance(field.dataType, VariantType)
-    ]
+    others = [name for name in plain_columns(rows) if name not in (*keys, *leading)]
     return [quoted(name) for name in (*leading, *others)]

@@ -16,6 +16,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockrisk.columns import plain_columns, quoted
 from stockrisk.functions.numbers import quotient
 from stockrisk.sources.scratch import materialize
 
@@ -33,6 +34,7 @@ _ROWS_PER_TASK = 4_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
 Order = Sequence[Column | str]
+WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -64,7 +66,7 @@ class Groups:
         if n_oversized == 0:
             return cls(keys, n_rows or 0)
         hashes = materialize(sizes.where(too_large).drop("count"))
-        return cls(keys, n_rows, _broadcast_if_few(hashes, n_oversized), n_oversized, n_oversized_rows)
+        return cls(keys, n_rows, broadcast_if_few(hashes, n_oversized), n_oversized, n_oversized_rows)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition by group if none is oversized, so that all steps within groups share one shuffle.
@@ -93,6 +95,11 @@ def spread(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> D
     return rows.repartition(_n_tasks(spark, n_rows), *keys)
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast a table of narrow rows if ``max_rows``, a proven bound on its length, is small."""
+    return F.broadcast(rows) if max_rows <= MAX_BROADCAST_ROWS else rows
+
+
 def running(keys: Sequence[str], order: Order) -> WindowSpec:
     """The frame from the start of a group through the current row."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -128,12 +135,7 @@ def percentile_of_ranked(value: Column, percent: int, interpolate: bool = False)
 
 
 def with_neighbours(
-    rows: DataFrame,
-    groups: Groups,
-    order: Order,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    before: int = 0,
-    after: int = 0,
+    rows: DataFrame, groups: Groups, order: Order, columns: WindowColumns, before: int = 0, after: int = 0
 ) -> DataFrame:
     """Add ``RANK`` and window ``columns`` that look up to ``before`` rows back and ``after`` ahead.
 
@@ -146,24 +148,62 @@ def with_neighbours(
         return part.withColumns({RANK: F.row_number().over(window).cast("long"), **columns(window)})
 
     def split(part: DataFrame) -> DataFrame:
-        length = group_limit(part.sparkSession)
+        first, last = (_stretch(part, F.col(RANK) + shift) for shift in (-after, before))
+        ranked = _rank_in_ranges(part, groups, order, weight=None).drop(SIZE)
+        lent = ranked.withColumn("_stretch", F.explode(F.sequence(first, last)))
+        return _within_stretches(lent, groups, RANK, columns)
+
+    return groups.route(rows, whole, split)
+
 
-        def stretch(shift: int) -> Column:
-            return quotient(F.greatest(F.col(RANK) - 1 + shift, F.lit(0)), length)
+def with_numbered_neighbours(
+    rows: DataFrame, groups: Groups, position: str, columns: WindowColumns, before: int = 0, after: int = 0
+) -> DataFrame:
+    """:func:`with_neighbours` for rows that already have a unique ``position`` in their group.
+
+    Nothing needs ranking. Positions may have gaps, so a stretch finds the rows to borrow among the
+    few at the edges of the others.
+    """
+
+    def whole(part: DataFrame) -> DataFrame:
+        return part.withColumns(dict(columns(Window.partitionBy(*groups.keys).orderBy(position))))
 
-        stretch_key = [*groups.keys, "_stretch"]
-        needed_in = F.explode(F.sequence(stretch(-after), stretch(before)))
-        lent = _rank_in_ranges(part, groups, order, weight=None).withColumn("_stretch", needed_in)
+    def edge_rows(placed: DataFrame, direction: Column, reach: int) -> DataFrame:
+        depth = F.row_number().over(Window.partitionBy(*groups.keys, "_stretch").orderBy(direction))
+        in_reach = Window.partitionBy(*groups.keys).orderBy(direction).rowsBetween(-reach, -1)
         return (
-            spread(lent, stretch_key, groups.n_oversized_rows)
-            .withColumns(dict(columns(Window.partitionBy(*stretch_key).orderBy(RANK))))
-            .where(F.col("_stretch") == stretch(0))
-            .drop("_stretch", SIZE)
+            placed.withColumn("_depth", depth)
+            .where(F.col("_depth") <= reach)
+            .withColumn("_borrowers", F.collect_set("_stretch").over(in_reach))
+            .withColumn("_stretch", F.explode(F.array_remove("_borrowers", F.col("_stretch"))))
+            .drop("_depth", "_borrowers")
         )
 
+    def split(part: DataFrame) -> DataFrame:
+        lent = placed = part.withColumn("_stretch", _stretch(part, F.col(position)))
+        for direction, reach in ((F.desc(position), before), (F.asc(position), after)):
+            if reach:
+                lent = lent.unionByName(edge_rows(placed, direction, reach))
+        return _within_stretches(lent, groups, position, columns)
+
     return groups.route(rows, whole, split)
 
 
+def _stretch(rows: DataFrame, position: Column) -> Column:
+    return quotient(F.greatest(position - 1, F.lit(0)), group_limit(rows.sparkSession))
+
+
+def _within_stretches(lent: DataFrame, groups: Groups, position: str, columns: WindowColumns) -> DataFrame:
+    """Compute ``columns`` per stretch, then drop the rows that were only borrowed."""
+    stretch = [*groups.keys, "_stretch"]
+    return (
+        spread(lent, stretch, groups.n_oversized_rows)
+        .withColumns(dict(columns(Window.partitionBy(*stretch).orderBy(position))))
+        .where(F.col("_stretch") == _stretch(lent, F.col(position)))
+        .drop("_stretch")
+    )
+
+
 def _rank_in_window(
     rows: DataFrame, keys: Sequence[str], order: Order, weight: str | None
 ) -> DataFrame:
@@ -175,17 +215,19 @@ def _rank_in_window(
 def _rank_in_ranges(rows: DataFrame, groups: Groups, order: Order, weight: str | None) -> DataFrame:
     """Sort into ranges, count along each, and add the rows of the group's earlier ranges.
 
-    The task that a row comes from breaks ties, so a run of identical rows can span ranges too.
+    Row ids break ties, so a run of identical rows can span ranges too. They are given in an order
+    that follows from the rows' values, which makes a retried task send each row to the same range.
     Range bounds are sampled, so the sorted rows are stored before anything relies on them.
     """
     sort_key = [*groups.keys, *order]
     n_ranges = _n_tasks(rows.sparkSession, groups.n_oversized_rows)
     ranged = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(n_ranges, *sort_key, "_origin")
+        rows.sortWithinPartitions(F.xxhash64(*map(quoted, plain_columns(rows))))
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .repartitionByRange(n_ranges, *sort_key, "_row_id")
         .sortWithinPartitions(*sort_key)
         .withColumns({"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
-        .drop("_origin")
+        .drop("_row_id")
     ).withColumn("_group", F.struct(*groups.keys))
 
     run = ["_group", "_range"]
@@ -198,7 +240,7 @@ def _rank_in_ranges(rows: DataFrame, groups: Groups, order: Order, weight: str |
     else:
         in_run = F.sum(weight).over(running(run, ["_index"]))
     return (
-        ranged.join(_broadcast_if_few(offsets, groups.n_oversized + n_ranges), run)
+        ranged.join(broadcast_if_few(offsets, groups.n_oversized + n_ranges), run)
         .withColumn(RANK, F.col("_offset") + in_run)
         .drop(*run, "_index", "_first", "_offset")
     )
@@ -208,9 +250,5 @@ def _n_tasks(spark: SparkSession, n_rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
 
 
-def _broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
-
-
 def _tally(weight: str | None) -> Column:
     return F.count("*") if weight is None else F.sum(weight)

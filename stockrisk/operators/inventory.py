@@ -48,13 +48,12 @@ def orders_without_lead_time(restock_orders: DataFrame, supply_terms: DataFrame)
 
 
 def expected_arrivals(restock_orders: DataFrame, supply_terms: DataFrame) -> DataFrame:
-    """The units ``arriving`` per series and date, with the day on which they were ordered."""
-    per_day = placed_orders(restock_orders).groupBy(*SERIES, "ordered_on")
+    """The units ``arriving`` per series and date."""
     arrives_on = F.date_from_unix_date(F.try_add(F.unix_date("ordered_on"), F.col("lead_days")))
     return (
-        per_day.agg(F.sum("units").alias("arriving"))
+        _daily_orders(restock_orders)
         .join(lead_times(supply_terms), PRODUCT)
-        .select(arrives_on.alias(DATE), *SERIES, "ordered_on", "arriving")
+        .select(arrives_on.alias(DATE), *SERIES, F.col("ordered").alias("arriving"))
         .where(all_present(DATE))
     )
 
@@ -183,15 +182,14 @@ def suggest_orders(
         .join(latest_counts(stock_counts), list(SERIES))
         .join(lead_times(supply_terms).where(all_present("lead_days")), PRODUCT)
     )
-    events = demand.unionByName(expected_arrivals(restock_orders, supply_terms), allowMissingColumns=True)
-    day = F.datediff(DATE, "first_date")
-    expected = F.when(day <= F.col("lead_days"), F.col("expected_demand"))
-    in_transit = (F.col("ordered_on") < F.col("first_date")) & (day >= 0)
+    events = demand.unionByName(_daily_orders(restock_orders), allowMissingColumns=True)
+    expected = F.when(F.datediff(DATE, "first_date") <= F.col("lead_days"), F.col("expected_demand"))
+    in_transit = F.datediff("first_date", "ordered_on").between(1, F.col("lead_days"))
     needs = (
         events.join(periods, list(SERIES))
         .groupBy(*SERIES, "supplier_id", "on_hand")
         .agg(
-            F.sum(F.when(in_transit, F.col("arriving")).otherwise(0)).alias("on_order"),
+            F.sum(F.when(in_transit, F.col("ordered")).otherwise(0)).alias("on_order"),
             high_demand(F.sum(expected), F.sum(expected * expected), volatility).alias("lead_demand_p95"),
         )
     )
@@ -216,3 +214,7 @@ def stockout_alerts(days: DataFrame, counts: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "counted_on", "on_hand")
         .agg(F.min(DATE).alias("stockout_date"), F.min("units_sold").alias("units_sold"))
     )
+
+
+def _daily_orders(restock_orders: DataFrame) -> DataFrame:
+    return placed_orders(restock_orders).groupBy(*SERIES, "ordered_on").agg(F.sum("units").alias("ordered"))

@@ -10,8 +10,8 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrisk.columns import DATE, SERIES, SERIES_DAY
-from stockrisk.operators.features import MOVING_AVERAGE, SERIES_ROW, add_label
+from stockrisk.columns import DATE, SERIES, SERIES_DAY, SERIES_ROW
+from stockrisk.operators.features import MOVING_AVERAGE, add_label
 from stockrisk.operators.groups import Groups
 
 # What each model sees, in the order of its input vector.
@@ -73,7 +73,7 @@ def score(model: PipelineModel, rows: DataFrame, output: str = "prediction") ->
 
 def predict_demand(model: PipelineModel, features: DataFrame) -> DataFrame:
     """The ``expected_demand`` after each feature row, dated by the row it was predicted from."""
-    return score(model, features, "expected_demand").select(*SERIES_DAY, "expected_demand")
+    return score(model, features, "expected_demand").select(*SERIES_DAY, SERIES_ROW, "expected_demand")
 
 
 def feature_importance(model: PipelineModel) -> dict[str, float]:

@@ -4,18 +4,20 @@ With a row per scenario, Spark would sort a hundred times the forecast, twice. H
 sorts the forecast alone and marks where paths and days end; each task then treats a slice of
 rows as a matrix with one column per scenario. The figures are those of the operators in
 :mod:`stockrisk.operators.scenarios`.
+
+Input rows carry a date, an ``expected_demand`` and a ``DRAW`` key.
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from stockrisk.columns import DATE, DEMAND_PERCENTILES, RISK_MEASURES
 from stockrisk.functions.noise import Noise, random_bits_matrix
@@ -27,16 +29,34 @@ N_ROWS = "_n_rows"
 
 # Small enough for a slice's matrices to stay in the processor's cache.
 _DRAWS_PER_SLICE = 32_000
-_SHARES = [percent / 100 for percent in DEMAND_PERCENTILES.values()]
+_PERCENTS = np.array(list(DEMAND_PERCENTILES.values()))
+
+Batches = Iterable[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class Draws:
+    """How many demand scenarios there are, and the noise that they follow."""
+
+    noise: Noise
+    n_scenarios: int
+
+    @property
+    def rows_per_slice(self) -> int:
+        return max(1, _DRAWS_PER_SLICE // self.n_scenarios)
+
+    def demand(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """A matrix with one row per forecast row and one column per scenario."""
+        keys, expected = _values(rows, DRAW), _values(rows, "expected_demand")[:, None]
+        demand = np.empty((len(rows), self.n_scenarios))
+        for start in range(0, len(rows), self.rows_per_slice):
+            part = slice(start, start + self.rows_per_slice)
+            demand[part] = self.noise.matrix(expected[part], random_bits_matrix(keys[part], self.n_scenarios))
+        return demand
 
 
 def assess_paths(
-    rows: DataFrame,
-    path: Sequence[str],
-    noise: Noise,
-    n_scenarios: int,
-    keep: Sequence[str] = (),
-    interpolate: bool = False,
+    rows: DataFrame, path: Sequence[str], draws: Draws, keep: Sequence[str] = (), interpolate: bool = False
 ) -> DataFrame:
     """The risk measures per ``path`` and date, pooling the ``N_ROWS`` rows that share both.
 
@@ -44,41 +64,76 @@ def assess_paths(
     ``STOCK``. A row may bring ``EARLIER_DEMAND``, one value per scenario, to continue a path that
     began in another task. The ``keep`` columns are taken from a date's first row.
     """
+    labels = [DATE, *path, *keep]
+
+    def assess(batches: Batches) -> Batches:
+        so_far = np.zeros(draws.n_scenarios)
+        for batch in batches:
+            measures = []
+            for part in _slices(batch, draws.rows_per_slice):
+                demand = draws.demand(part)
+                cumulative = _accumulate(part, demand, so_far)
+                so_far = cumulative[-1]
+                measures.append(_summarize(part, demand, cumulative, interpolate))
+            starts, sizes = _days(batch)
+            columns = [*batch.select(labels).take(starts).columns, *np.hstack(measures), sizes]
+            yield pa.RecordBatch.from_arrays(columns, names=[*labels, *RISK_MEASURES, N_ROWS])
+
+    added = ", ".join([*(f"{name} double" for name in RISK_MEASURES), f"{N_ROWS} bigint"])
+    return _map_days(rows, path, assess, _schema(rows, labels, added))
+
+
+def total_demand(rows: DataFrame, path: Sequence[str], draws: Draws) -> DataFrame:
+    """Per ``path`` and date, the first ``DRAW`` key and ``totals``, the demand of each scenario."""
+    labels = [DATE, *path, DRAW]
+
+    def add_up(batches: Batches) -> Batches:
+        for batch in batches:
+            parts = _slices(batch, draws.rows_per_slice)
+            totals = [np.add.reduceat(draws.demand(part), _days(part)[0]) for part in parts]
+            days = batch.select(labels).take(_days(batch)[0])
+            yield days.append_column("totals", pa.array(list(np.vstack(totals))))
+
+    return _map_days(rows, path, add_up, _schema(rows, labels, "totals array<double>"))
+
+
+def count_demand_in_bands(rows: DataFrame, piece: Sequence[str], draws: Draws) -> DataFrame:
+    """How often (``n_draws``) each ``demand`` is drawn in a piece, which must fit in one task.
+
+    The rows bring ``bands``, an ascending array of ``low`` and ``high`` bounds. Demand outside them
+    counts as the nearest bound above it, or as the last, so only values inside stay distinct.
+    """
+
+    def count(part: pa.Table) -> pa.Table:
+        bands = part["bands"][0].as_py()
+        demand = draws.demand(part).ravel()
+        clamped = np.full_like(demand, bands[-1]["high"])
+        for band in reversed(bands):
+            np.maximum(demand, band["low"], out=clamped, where=demand <= band["high"])
+        values, counts = np.unique(clamped, return_counts=True)
+        labels = part.select([DATE, *piece]).take(np.zeros(len(values), int))
+        return labels.append_column("demand", [values]).append_column("n_draws", [counts])
+
+    schema = _schema(rows, [DATE, *piece], "demand double, n_draws bigint")
+    return rows.groupBy(*piece).applyInArrow(count, schema)
+
+
+def _map_days(
+    rows: DataFrame, path: Sequence[str], work: Callable[[Batches], Batches], schema: StructType
+) -> DataFrame:
+    """Run ``work`` over sorted batches that hold whole days and say where paths and days end."""
     window = Window.partitionBy(*path).orderBy(DATE, DRAW)
-    same_day_follows = F.lead(DRAW).over(window).isNotNull() & (
-        F.lead(DATE).over(window).eqNullSafe(F.col(DATE))
-    )
+    is_last = F.lead(DRAW).over(window).isNull()
+    date_changes = ~F.lead(DATE).over(window).eqNullSafe(F.col(DATE))
     marked = rows.withColumns(
-        {"_opens_path": F.row_number().over(window) == 1, "_closes_day": ~same_day_follows}
+        {"_opens_path": F.row_number().over(window) == 1, "_closes_day": is_last | date_changes}
     )
-    labels = [DATE, *path, *keep]
-    schema = StructType(
-        [rows.schema[name] for name in labels]
-        + [StructField(name, DoubleType()) for name in RISK_MEASURES]
-        + [StructField(N_ROWS, LongType())]
-    )
-    method = "linear" if interpolate else "inverted_cdf"
-    assess = partial(_assess, labels=labels, noise=noise, n_scenarios=n_scenarios, method=method)
-    return marked.sortWithinPartitions(*path, DATE, DRAW).mapInArrow(assess, schema)
-
-
-def _assess(
-    batches: Iterable[pa.RecordBatch], labels: list[str], noise: Noise, n_scenarios: int, method: str
-) -> Iterator[pa.RecordBatch]:
-    so_far = np.zeros(n_scenarios)
-    for batch in _whole_days(batches):
-        measures = []
-        for rows in _slices(batch, max(1, _DRAWS_PER_SLICE // n_scenarios)):
-            bits = random_bits_matrix(_values(rows, DRAW), n_scenarios)
-            demand = noise.matrix(_values(rows, "expected_demand")[:, None], bits)
-            cumulative = _accumulate(rows, demand, so_far)
-            so_far = cumulative[-1]
-            measures.append(_summarize(rows, demand, cumulative, method))
-        starts, sizes = _days(batch)
-        yield pa.RecordBatch.from_arrays(
-            [*batch.select(labels).take(starts).columns, *np.hstack(measures), sizes],
-            names=[*labels, *RISK_MEASURES, N_ROWS],
-        )
+    ordered = marked.sortWithinPartitions(*path, DATE, DRAW)
+    return ordered.mapInArrow(lambda batches: work(_whole_days(batches)), schema)
+
+
+def _schema(rows: DataFrame, labels: Sequence[str], added: str) -> StructType:
+    return StructType([*(rows.schema[name] for name in labels), *StructType.fromDDL(added)])
 
 
 def _accumulate(rows: pa.RecordBatch, demand: np.ndarray, so_far: np.ndarray) -> np.ndarray:
@@ -96,22 +151,33 @@ def _accumulate(rows: pa.RecordBatch, demand: np.ndarray, so_far: np.ndarray) ->
     return cumulative
 
 
-def _summarize(
-    rows: pa.RecordBatch, demand: np.ndarray, cumulative: np.ndarray, method: str
-) -> np.ndarray:
+def _summarize(rows: pa.RecordBatch, demand: np.ndarray, cumulative: np.ndarray, interpolate: bool) -> np.ndarray:
     """One row per risk measure, one column per day."""
     starts, sizes = _days(rows)
+    percentiles = np.empty((len(starts), len(_PERCENTS)))
+    for size in np.unique(sizes):
+        days = np.flatnonzero(sizes == size)
+        pooled = demand[starts[days, None] + np.arange(size)].reshape(len(days), -1)
+        percentiles[days] = _percentiles(pooled, interpolate)
+
+    def daily_mean(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values.sum(axis=1), starts) / (sizes * demand.shape[1])
+
     stock = _values(rows, STOCK)[:, None] - cumulative
-    n_draws = sizes * demand.shape[1]
-    percentiles = np.quantile(demand[starts], _SHARES, axis=1, method=method)
-    for day in np.flatnonzero(sizes > 1):
-        pooled = demand[starts[day] : starts[day] + sizes[day]]
-        percentiles[:, day] = np.quantile(pooled, _SHARES, method=method)
-    stockout_prob = np.add.reduceat((stock < 0).sum(axis=1), starts) / n_draws
-    return np.vstack([stockout_prob, percentiles, np.add.reduceat(stock.sum(axis=1), starts) / n_draws])
+    return np.vstack([daily_mean(stock < 0), percentiles.T, daily_mean(stock)])
+
+
+def _percentiles(demand: np.ndarray, interpolate: bool) -> np.ndarray:
+    """Of each matrix row; sorting such short rows is ten times faster than ``np.quantile``."""
+    ordered, n = np.sort(demand), demand.shape[1]
+    if not interpolate:
+        return ordered[:, (n * _PERCENTS - 1) // 100]
+    index, hundredths = np.divmod((n - 1) * _PERCENTS, 100)
+    below, above = ordered[:, index], ordered[:, np.minimum(index + 1, n - 1)]
+    return below + (above - below) * (hundredths / 100)
 
 
-def _whole_days(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_days(batches: Batches) -> Batches:
     """Move the rows of an unfinished day to the next batch."""
     unfinished = []
     for batch in batches:
@@ -137,7 +203,7 @@ def _days(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return ends - sizes, sizes
 
 
-def _values(rows: pa.RecordBatch, name: str) -> np.ndarray:
+def _values(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return rows[name].to_numpy(zero_copy_only=False)
 
 

@@ -10,42 +10,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, DEMAND_PERCENTILES, RISK_MEASURES, SCENARIO
-from stockrisk.functions.noise import Noise
-from stockrisk.operators.groups import SIZE, Groups, group_limit, rank_rows, spread
-from stockrisk.operators.paths import DRAW, EARLIER_DEMAND, N_ROWS, STOCK, assess_paths
-from stockrisk.operators.scenarios import demand_percentiles, drawn_demand, expand_scenarios
+from stockrisk.operators.groups import Groups, broadcast_if_few, group_limit, rank_rows, spread
+from stockrisk.operators.paths import (
+    DRAW,
+    EARLIER_DEMAND,
+    N_ROWS,
+    Draws,
+    assess_paths,
+    count_demand_in_bands,
+    total_demand,
+)
+from stockrisk.operators.scenarios import demand_percentiles
 from stockrisk.sources.scratch import materialize
 
-# Both are structs, which match in a join even where an id or the date is null.
+# ``_series`` and ``_piece`` are structs, which match in a join even where an id or the date is null.
 _PIECE = ["_series", "_piece"]
 _DAY = ["_series", DATE]
 
 
-def assess_in_pieces(
-    rows: DataFrame, keys: Sequence[str], noise: Noise, n_scenarios: int, n_rows: int
-) -> DataFrame:
-    """The risk table of about ``n_rows`` rows that carry a draw key and the ``SIZE`` of their day.
+def assess_in_pieces(rows: DataFrame, keys: Sequence[str], draws: Draws, n_rows: int) -> DataFrame:
+    """The risk table of at most ``n_rows`` forecast rows that carry their stock and draw key."""
+    named = materialize(rows.withColumn("_series", F.struct(*keys)).drop(*keys))
+    pieces = spread(_cut(named, n_rows), _PIECE, n_rows)
+    assessed = materialize(assess_paths(_with_earlier_demand(pieces, draws), _PIECE, draws))
 
-    A day's rows are walked in the order of their draw keys, which are uniform, so equal ranges of
-    keys are consecutive pieces of about equal size.
-    """
-    n_pieces = F.ceil(F.col(SIZE) / group_limit(rows.sparkSession))
-    share_of_key_range = (F.shiftright(DRAW, 32) + 2**31) / 2**32
-    cut = rows.select(
-        F.struct(*keys).alias("_series"),
-        F.struct(DATE, F.floor(share_of_key_range * n_pieces).alias("number")).alias("_piece"),
-        DATE,
-        "expected_demand",
-        STOCK,
-        DRAW,
-    )
-    pieces = spread(materialize(cut), _PIECE, n_rows)
-    continued = _with_earlier_demand(pieces, noise, n_scenarios)
-    assessed = materialize(assess_paths(continued, _PIECE, noise, n_scenarios))
-
-    percentiles = _day_percentiles(pieces, assessed, noise, n_scenarios)
+    percentiles = _day_percentiles(pieces, assessed, draws)
     parts = assessed.drop(*DEMAND_PERCENTILES).unionByName(percentiles, allowMissingColumns=True)
-    n_draws = F.col(N_ROWS) * n_scenarios
+    n_draws = F.col(N_ROWS) * draws.n_scenarios
     risk = parts.groupBy(*_DAY).agg(
         (F.sum(F.rint(F.col("stockout_prob") * n_draws)) / F.sum(n_draws)).alias("stockout_prob"),
         *(F.max(name).alias(name) for name in DEMAND_PERCENTILES),
@@ -54,22 +45,34 @@ def assess_in_pieces(
     return risk.select(DATE, "_series.*", *RISK_MEASURES)
 
 
-def _with_earlier_demand(pieces: DataFrame, noise: Noise, n_scenarios: int) -> DataFrame:
+def _cut(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Add ``_piece``: the date, and a number that divides an oversized day.
+
+    A day's rows are walked in the order of their draw keys, which are uniform, so equal ranges of
+    keys are consecutive pieces of about equal size.
+    """
+    limit = group_limit(rows.sparkSession)
+    dated = rows.withColumn("_day", F.struct(*_DAY))
+    large_days = materialize(dated.groupBy("_day").count().where(F.col("count") > limit))
+    n_pieces = F.coalesce(F.ceil(F.col("count") / limit), F.lit(1))
+    share_of_key_range = (F.shiftright(DRAW, 32) + 2**31) / 2**32
+    piece = F.struct(DATE, F.floor(share_of_key_range * n_pieces).alias("number"))
+    sized = dated.join(broadcast_if_few(large_days, n_rows // limit), "_day", "left")
+    return sized.select(*rows.columns, piece.alias("_piece"))
+
+
+def _with_earlier_demand(pieces: DataFrame, draws: Draws) -> DataFrame:
     """Give the first row of each piece the demand of all earlier pieces, per scenario."""
-    totals = (
-        expand_scenarios(pieces, n_scenarios)
-        .groupBy(*_PIECE, SCENARIO)
-        .agg(F.sum(drawn_demand(noise, F.col(DRAW))).alias("total"), F.min(DRAW).alias("first_draw"))
+    totals = total_demand(pieces, _PIECE, draws).select(
+        *_PIECE, F.col(DRAW).alias("first_draw"), F.posexplode("totals").alias(SCENARIO, "total")
     )
     path = Window.partitionBy("_series", SCENARIO).orderBy("_piece")
     before = F.sum("total").over(path.rowsBetween(Window.unboundedPreceding, -1))
+    by_scenario = F.sort_array(F.collect_list(F.struct(SCENARIO, "earlier")))["earlier"]
     earlier = (
         totals.withColumn("earlier", F.coalesce(before, F.lit(0.0)))
-        .groupBy(*_PIECE)
-        .agg(
-            F.sort_array(F.collect_list(F.struct(SCENARIO, "earlier")))["earlier"].alias("earlier"),
-            F.min("first_draw").alias("first_draw"),
-        )
+        .groupBy(*_PIECE, "first_draw")
+        .agg(by_scenario.alias("earlier"))
     )
     return (
         pieces.join(earlier, _PIECE)
@@ -78,36 +81,23 @@ def _with_earlier_demand(pieces: DataFrame, noise: Noise, n_scenarios: int) -> D
     )
 
 
-def _day_percentiles(pieces: DataFrame, assessed: DataFrame, noise: Noise, n_scenarios: int) -> DataFrame:
+def _day_percentiles(pieces: DataFrame, assessed: DataFrame, draws: Draws) -> DataFrame:
     """The exact demand percentiles of each day, given those of its pieces.
 
-    A day's percentile lies between the lowest and the highest of its pieces. Draws outside these
-    narrow bands are moved to the next band's edge, which leaves the percentiles as they are and
-    lets nearly all draws collapse into a few counted values before anything is sorted.
+    A day's percentile lies between the lowest and the highest of its pieces. Moving the draws
+    outside these narrow bands to their edges leaves the percentiles as they are, and lets nearly
+    all draws collapse into a few counted values before they are shuffled.
     """
     day = Window.partitionBy(*_DAY)
-    names = list(DEMAND_PERCENTILES)
-    bands = assessed.withColumns(
-        {
-            "n_pieces": F.count("*").over(day),
-            **{f"low_{name}": F.min(name).over(day) for name in names},
-            **{f"high_{name}": F.max(name).over(day) for name in names},
-        }
-    )
-    single = bands.where(F.col("n_pieces") == 1).select(*_DAY, *names)
-    several = bands.where(F.col("n_pieces") > 1).drop(DATE)
+    bands = [
+        F.struct(F.min(name).over(day).alias("low"), F.max(name).over(day).alias("high"))
+        for name in DEMAND_PERCENTILES
+    ]
+    banded = assessed.withColumns({"n_pieces": F.count("*").over(day), "bands": F.array(*bands)})
+    single = banded.where(F.col("n_pieces") == 1).select(*_DAY, *DEMAND_PERCENTILES)
+    several = banded.where(F.col("n_pieces") > 1).select(*_PIECE, "bands")
     if several.isEmpty():
         return single
-
-    demand, clamped = F.col("demand"), F.col(f"high_{names[-1]}")
-    for name in reversed(names):
-        in_reach = demand <= F.col(f"high_{name}")
-        clamped = F.when(in_reach, F.greatest(demand, F.col(f"low_{name}"))).otherwise(clamped)
-    counts = materialize(
-        expand_scenarios(pieces.join(several, _PIECE), n_scenarios)
-        .withColumn("demand", drawn_demand(noise, F.col(DRAW)))
-        .groupBy(*_DAY, clamped.alias("demand"))
-        .agg(F.count("*").alias("n_draws"))
-    )
-    ranked = rank_rows(counts, Groups.measure(counts, _DAY), [demand], weight="n_draws")
+    counts = materialize(count_demand_in_bands(pieces.join(several, _PIECE), _PIECE, draws))
+    ranked = rank_rows(counts, Groups.measure(counts, _DAY), ["demand"], weight="n_draws")
     return single.unionByName(ranked.groupBy(*_DAY).agg(*demand_percentiles()))

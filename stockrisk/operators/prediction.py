@@ -5,16 +5,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrisk.columns import DATE, SERIES, SERIES_DAY
+from stockrisk.columns import DATE, SERIES, SERIES_DAY, SERIES_ROW
 from stockrisk.functions.noise import ResampledErrors, demand_level
-from stockrisk.operators.features import (
-    AVERAGE_ROWS,
-    LAGS,
-    MOVING_AVERAGE,
-    SERIES_ROW,
-    calendar_columns,
-    last_rows,
-)
+from stockrisk.operators.features import AVERAGE_ROWS, LAGS, MOVING_AVERAGE, calendar_columns, last_rows
 from stockrisk.operators.groups import RANK, SIZE, Groups, rank_rows
 from stockrisk.operators.models import FOREST_INPUTS, score
 from stockrisk.sources.scratch import materialize

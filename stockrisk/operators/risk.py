@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrisk.columns import DATE, PRODUCT, RISK_MEASURES, SCENARIO, SERIES
+from stockrisk.columns import DATE, PRODUCT, RISK_MEASURES, SCENARIO, SERIES, SERIES_ROW
 from stockrisk.functions.noise import Noise, NormalNoise, random_bits, standard_normal
-from stockrisk.operators.groups import RANK, SIZE, Groups, rank_rows, spread
-from stockrisk.operators.paths import DRAW, N_ROWS, STOCK, assess_paths
+from stockrisk.operators.groups import RANK, Groups, rank_rows, spread
+from stockrisk.operators.paths import DRAW, N_ROWS, STOCK, Draws, assess_paths
 from stockrisk.operators.pieces import assess_in_pieces
 from stockrisk.operators.scenarios import RiskSettings, checked_demand, expand_scenarios, forecast_key
 
@@ -28,26 +28,21 @@ def stockout_risk(
 ) -> DataFrame:
     """The risk table of any forecast: one row per series and date.
 
-    Rows that repeat a date all consume stock, and their scenarios are pooled. ``noise`` replaces
-    the normal noise of ``settings``. If dates cannot repeat, :func:`daily_risk` gives the same
-    result without first looking for oversized series.
+    Rows that repeat a date all consume stock, and their scenarios are pooled. They are told apart
+    by ``series_row`` or, without that column, ranked first. ``noise`` replaces the normal noise of
+    ``settings``. If dates cannot repeat, :func:`daily_risk` saves the search for oversized series.
     """
-    noise = noise or settings.noise
-    series, day = Groups.measure(forecast, keys), [*keys, DATE]
-
-    def with_draw_keys(rows: DataFrame, days: Groups) -> DataFrame:
-        ranked = rank_rows(rows, days, ["expected_demand"])
-        return ranked.withColumn(DRAW, forecast_key(settings.seed, keys, F.col(RANK))).drop(RANK)
-
-    def whole(rows: DataFrame) -> DataFrame:
-        keyed = with_draw_keys(spread(rows, keys, series.n_rows), Groups(day)).drop(SIZE)
-        return assess_paths(keyed, keys, noise, settings.n_scenarios).drop(N_ROWS)
-
-    def split(rows: DataFrame) -> DataFrame:
-        keyed = with_draw_keys(rows, Groups.measure(rows, day))
-        return assess_in_pieces(keyed, keys, noise, settings.n_scenarios, series.n_oversized_rows)
-
-    return series.route(_with_stock(forecast, keys, F.lit(settings.opening_stock)), whole, split)
+    draws = Draws(noise or settings.noise, settings.n_scenarios)
+    series = Groups.measure(forecast, keys)
+    if SERIES_ROW not in forecast.columns:
+        days = Groups([*keys, DATE]) if series.oversized is None else Groups.measure(forecast, [*keys, DATE])
+        forecast = rank_rows(series.gather(forecast), days, ["expected_demand"]).withColumnRenamed(RANK, SERIES_ROW)
+    key = forecast_key(settings.seed, keys, F.col(SERIES_ROW))
+    return series.route(
+        _prepared(forecast, keys, F.lit(settings.opening_stock), key),
+        whole=lambda rows: assess_paths(spread(rows, keys, series.n_rows), keys, draws).drop(N_ROWS),
+        split=lambda rows: assess_in_pieces(rows, keys, draws, series.n_oversized_rows),
+    )
 
 
 def daily_risk(
@@ -64,9 +59,8 @@ def daily_risk(
     stock. The ``keep`` columns pass through.
     """
     stock = F.lit(settings.opening_stock) if stock is None else stock
-    keyed = _with_stock(forecast, [*keys, *keep], stock).withColumn(DRAW, forecast_key(settings.seed, keys))
-    risk = assess_paths(keyed, keys, settings.noise, settings.n_scenarios, keep, interpolate)
-    return risk.drop(N_ROWS)
+    rows = _prepared(forecast, [*keys, *keep], stock, forecast_key(settings.seed, keys))
+    return assess_paths(rows, keys, Draws(settings.noise, settings.n_scenarios), keep, interpolate).drop(N_ROWS)
 
 
 def product_risk(forecast: DataFrame, settings: RiskSettings = PRODUCT_SETTINGS) -> DataFrame:
@@ -109,7 +103,7 @@ def risk_sensitivity(
         .agg(
             F.sum(expected).alias("total_demand"),
             F.array(
-                *(F.sum(NormalNoise(v).shifted(expected, F.col("z"))) for v in volatilities)
+                *(F.sum(NormalNoise(v).column(expected, F.col("z"))) for v in volatilities)
             ).alias("totals"),
         )
     )
@@ -127,7 +121,7 @@ def risk_sensitivity(
     return grid.select(*SERIES, F.inline("cells"))
 
 
-def _with_stock(forecast: DataFrame, columns: Sequence[str], stock: Column) -> DataFrame:
+def _prepared(forecast: DataFrame, columns: Sequence[str], stock: Column, key: Column) -> DataFrame:
     return forecast.select(
-        DATE, *columns, checked_demand().alias("expected_demand"), stock.cast("double").alias(STOCK)
+        DATE, *columns, checked_demand().alias("expected_demand"), stock.cast("double").alias(STOCK), key.alias(DRAW)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, DEMAND_PERCENTILES, SCENARIO, SERIES, SERIES_DAY
-from stockrisk.functions.noise import Noise, NormalNoise, draw_key, random_bits
+from stockrisk.functions.noise import NormalNoise, draw_key, random_bits, standard_normal
 from stockrisk.functions.numbers import is_finite
 from stockrisk.operators.cleaning import all_present, keyed_sales
 from stockrisk.operators.groups import Groups, percentile_of_ranked, rank_rows, running
@@ -65,11 +65,6 @@ def checked_demand() -> Column:
     return F.when(is_finite(expected), expected).otherwise(failure)
 
 
-def drawn_demand(noise: Noise, key: Column) -> Column:
-    """The demand of a row of :func:`expand_scenarios`."""
-    return noise.column(checked_demand(), random_bits(key, F.col(SCENARIO)))
-
-
 def perturb_demand(
     scenarios: DataFrame, settings: RiskSettings = RiskSettings(), keys: Sequence[str] = SERIES
 ) -> DataFrame:
@@ -77,9 +72,8 @@ def perturb_demand(
 
     These are the scenarios behind the figures of the risk operators, for the same settings.
     """
-    return scenarios.withColumn(
-        "demand", drawn_demand(settings.noise, forecast_key(settings.seed, keys))
-    )
+    z = standard_normal(random_bits(forecast_key(settings.seed, keys), F.col(SCENARIO)))
+    return scenarios.withColumn("demand", settings.noise.column(checked_demand(), z))
 
 
 def usable_scenarios(scenarios: DataFrame) -> DataFrame:
@@ -200,9 +194,11 @@ def expected_lost_revenue(
         .agg(F.avg(shortfall).alias("lost_units"), F.min("first_date").alias("first_date"))
     )
     price = F.col("unit_price")
-    priced = keyed_sales(sales).where(is_finite(price) & (price > 0))
+    priced = keyed_sales(sales).where(is_finite(price) & (price > 0)).select(*SERIES_DAY, "ingested_at", price)
+    # All days before the earliest scenario share one key, so most of the history is never shuffled.
+    earliest = usable_scenarios(scenarios).agg(F.min(DATE)).scalar()
     daily_prices = keep_greatest(
-        priced.select(*SERIES_DAY, "ingested_at", price), SERIES_DAY, ["ingested_at", "unit_price"]
+        priced.withColumn("period", F.greatest(DATE, earliest)), [*SERIES, "period"], [DATE, "ingested_at", "unit_price"]
     )
     known_since = F.when(F.col(DATE) <= F.col("first_date"), F.col(DATE))
     return (

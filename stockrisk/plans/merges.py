@@ -26,9 +26,13 @@ LATEST_RISK = "gold/latest_risk"
 _COMPARED_FEATURES = (*SERIES_DAY, "units", "lag_1", "lag_7", MOVING_AVERAGE)
 
 
-def weekly_table(workspace: Workspace, name: str) -> VersionedTable:
-    """One of the tables above; a change rewrites only the weeks that it touches."""
-    return VersionedTable(workspace.spark, workspace.uri(name), SERIES_DAY, by_period("week"))
+def keyed_table(workspace: Workspace, name: str) -> VersionedTable:
+    """One of the tables above; a change rewrites only the periods that it touches.
+
+    A risk run covers a few weeks, whereas late sales reach back over months.
+    """
+    period = "week" if name == LATEST_RISK else "month"
+    return VersionedTable(workspace.spark, workspace.uri(name), SERIES_DAY, by_period(period))
 
 
 def merge_bronze(workspace: Workspace, bronze: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def merge_landing(
 def merge_risk(workspace: Workspace, batch: DataFrame, batch_id: str) -> DataFrame:
     """Upsert served risk rows into a table that holds only the newest per series and day."""
     workspace.set_aside(f"risk_without_key/batch_id={batch_id}", batch.where(~all_present(*SERIES_DAY)))
-    table = weekly_table(workspace, LATEST_RISK)
+    table = keyed_table(workspace, LATEST_RISK)
     table.merge(current_risk(batch), current_risk)
     return table.read()
 
@@ -67,7 +71,7 @@ def refresh_features(workspace: Workspace, bronze: DataFrame, batch_id: str) ->
     """
     batch = workspace.write(f"{SALES_BATCHES}/batch_id={batch_id}", clean_sales(bronze))
     history = workspace.read(SALES_BATCHES).drop("batch_id")
-    table = weekly_table(workspace, LIVE_FEATURES)
+    table = keyed_table(workspace, LIVE_FEATURES)
     if not table.version:
         table.replace(batch, build_features(history))
         return _feature_changes(table.read().limit(0), table.read())
@@ -89,7 +93,7 @@ def _placeable(bronze: DataFrame) -> DataFrame:
 
 def _upsert_sales(workspace: Workspace, winners: DataFrame) -> DataFrame:
     """Rows remember the versions that inserted and last wrote them, which yields ``action``."""
-    table = weekly_table(workspace, KEYED_SALES)
+    table = keyed_table(workspace, KEYED_SALES)
     version = F.lit(table.version + 1)
 
     def newest(rows: DataFrame) -> DataFrame:

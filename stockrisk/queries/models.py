@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockrisk.columns import SERIES_DAY
+from stockrisk.columns import SERIES_DAY, SERIES_ROW
 from stockrisk.operators import models, prediction, splits
 from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.features import LAGS, labelled_features
@@ -159,9 +159,7 @@ def tune_demand_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's next-day demand for every feature row."""
-    workspace = _with_gold(spark, data_dir)
-    train_forest(workspace)
-    return models.predict_demand(load_model(spark, workspace.uri(FOREST_MODEL)), workspace.read(FEATURES))
+    return _forest_forecast(spark, data_dir).drop(SERIES_ROW)
 
 
 def forecast_future_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +178,7 @@ def promo_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_to_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """From loaded sales through the forest to the risk table, without publishing anything."""
-    return stockout_risk(predict_demand(spark, data_dir))
+    return stockout_risk(_forest_forecast(spark, data_dir))
 
 
 def risk_from_observed_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +203,12 @@ def _with_gold(spark: SparkSession, data_dir: str, lags: Sequence[int] = LAGS) -
     return workspace
 
 
+def _forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    workspace = _with_gold(spark, data_dir)
+    train_forest(workspace)
+    return models.predict_demand(load_model(spark, workspace.uri(FOREST_MODEL)), workspace.read(FEATURES))
+
+
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     columns = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=columns.names), columns)

@@ -23,7 +23,7 @@ MAX_BROADCAST_KEYS = 500_000
 _PARTITION = "_partition"
 
 
-def by_period(period: str = "week") -> Column:
+def by_period(period: str = "month") -> Column:
     """Partition by ``day``, ``week`` or ``month``, for tables whose batches cover recent dates."""
     return F.col(DATE) if period == "day" else F.trunc(DATE, period)
 
