@@ -10,6 +10,7 @@ NumPy matrix, for the risk jobs, which never build those rows. The two agree up
 
 import math
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -26,8 +27,13 @@ _PRIME_4 = 0x85EBCA77C2B2AE63
 _PRIME_5 = 0x27D4EB2F165667C5
 _HASH_SEED = 42
 
-_LOW_HALF = 2**32 - 1
-_TO_UNIT = 2.0**-32
+# Radius and angle of a normal draw each take this many values, few enough to look them up instead
+# of computing a logarithm and a cosine per draw. Draws reach 4.85 deviations, or one in a million.
+_STEP_BITS = 16
+_STEPS = 2**_STEP_BITS
+
+# Gives the demand of every scenario from a column of expected demand and a matrix of random bits.
+Sampler = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def draw_key(seed: int, *identity: Column | str) -> Column:
@@ -55,24 +61,16 @@ def _rotate(bits: np.ndarray, places: int) -> np.ndarray:
 
 
 def standard_normal(bits: Column) -> Column:
-    """A standard normal value from the two halves of ``bits`` (Box and Muller, 1958)."""
-    radius = F.sqrt(-2.0 * F.log((F.shiftrightunsigned(bits, 32) + 0.5) * _TO_UNIT))
-    return radius * F.cos((bits.bitwiseAND(_LOW_HALF) + 0.5) * (math.pi * _TO_UNIT))
-
-
-def standard_normal_matrix(bits: np.ndarray) -> np.ndarray:
-    """:func:`standard_normal` of every element."""
-    radius = np.sqrt(-2.0 * np.log(((bits >> 32) + 0.5) * _TO_UNIT))
-    # The cosine by way of the half angle: NumPy's tangent is several times faster.
-    tangent = np.tan(((bits & _LOW_HALF) + 0.5) * (math.pi / 2 * _TO_UNIT))
-    return radius * (2.0 / (1.0 + tangent * tangent) - 1.0)
+    """A standard normal value from the two ends of ``bits`` (Box and Muller, 1958)."""
+    radius = F.sqrt(-2.0 * F.log((F.shiftrightunsigned(bits, 64 - _STEP_BITS) + 0.5) / _STEPS))
+    return radius * F.cos((bits.bitwiseAND(_STEPS - 1) + 0.5) / _STEPS * math.pi)
 
 
 class Noise(Protocol):
     """Turns expected demand and random bits into demand that is never negative."""
 
-    def matrix(self, expected: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        """The demand of every scenario; ``expected`` has one column, ``bits`` one per scenario."""
+    def sampler(self) -> Sampler:
+        """Prepare for drawing; a task does so once."""
 
 
 @dataclass(frozen=True)
@@ -87,9 +85,17 @@ class NormalNoise:
         deviation = F.greatest(expected * self.volatility, F.lit(self.min_deviation))
         return F.greatest(expected + deviation * z, F.lit(0.0))
 
-    def matrix(self, expected: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        deviation = np.maximum(expected * self.volatility, self.min_deviation)
-        return np.maximum(expected + deviation * standard_normal_matrix(bits), 0.0)
+    def sampler(self) -> Sampler:
+        steps = (np.arange(_STEPS) + 0.5) / _STEPS
+        radii, cosines = np.sqrt(-2.0 * np.log(steps)), np.cos(steps * math.pi)
+
+        def sample(expected: np.ndarray, bits: np.ndarray) -> np.ndarray:
+            radius = radii.take((bits >> (64 - _STEP_BITS)).view(np.int64))
+            z = radius * cosines.take(bits.view(np.int64) & (_STEPS - 1))
+            deviation = np.maximum(expected * self.volatility, self.min_deviation)
+            return np.maximum(expected + deviation * z, 0.0)
+
+        return sample
 
 
 @dataclass(frozen=True, eq=False)
@@ -102,11 +108,15 @@ class ResampledErrors:
 
     errors: np.ndarray
 
-    def matrix(self, expected: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    def sampler(self) -> Sampler:
         n_levels, n_errors = self.errors.shape
-        level = np.minimum(np.frexp(np.maximum(expected, 1.0))[1] - 1, n_levels - 1)
-        pick = (((bits >> 32) * n_errors) >> 32).view(np.int64)
-        return np.maximum(expected + self.errors.take(level * n_errors + pick), 0.0)
+
+        def sample(expected: np.ndarray, bits: np.ndarray) -> np.ndarray:
+            level = np.minimum(np.frexp(np.maximum(expected, 1.0))[1] - 1, n_levels - 1)
+            pick = (((bits >> 32) * n_errors) >> 32).view(np.int64)
+            return np.maximum(expected + self.errors.take(level * n_errors + pick), 0.0)
+
+        return sample
 
 
 def demand_level(expected: Column) -> Column:

@@ -14,9 +14,12 @@ from stockrisk.operators.cleaning import all_present, has_valid_units, parse_dat
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 
-# From narrow to wide: each also holds the values of those before it.
+# From narrow to wide.
 _NUMBER_TYPES = ("int", "bigint", "double")
 
+# The types that a column can get, in order of preference, and the kinds of values that each holds.
+_HOLDS = {"int": ["int"], "bigint": ["int", "bigint"], "double": list(_NUMBER_TYPES), "date": ["date"]}
+
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its typed fields and the first ``reason`` to reject it, if any."""
@@ -58,8 +61,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     ).count()
 
     kind = F.col("kind")
-    holds = {name: _NUMBER_TYPES[: index + 1] for index, name in enumerate(_NUMBER_TYPES)} | {"date": ["date"]}
-    fitting = [F.when(F.every(kind.isin(*kinds)), name) for name, kinds in holds.items()]
+    fitting = [F.when(F.every(kind.isin(*kinds)), name) for name, kinds in _HOLDS.items()]
     return (
         tallies.groupBy("file_name", "position")
         .agg(

@@ -45,14 +45,19 @@ class Draws:
     def rows_per_slice(self) -> int:
         return max(1, _DRAWS_PER_SLICE // self.n_scenarios)
 
-    def demand(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """A matrix with one row per forecast row and one column per scenario."""
-        keys, expected = _values(rows, DRAW), _values(rows, "expected_demand")[:, None]
-        demand = np.empty((len(rows), self.n_scenarios))
-        for start in range(0, len(rows), self.rows_per_slice):
-            part = slice(start, start + self.rows_per_slice)
-            demand[part] = self.noise.matrix(expected[part], random_bits_matrix(keys[part], self.n_scenarios))
-        return demand
+    def sampler(self) -> Callable[[pa.RecordBatch | pa.Table], np.ndarray]:
+        """A function that draws demand: one row per forecast row and one column per scenario."""
+        sample = self.noise.sampler()
+
+        def draw(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+            keys, expected = _values(rows, DRAW), _values(rows, "expected_demand")[:, None]
+            demand = np.empty((len(rows), self.n_scenarios))
+            for start in range(0, len(rows), self.rows_per_slice):
+                part = slice(start, start + self.rows_per_slice)
+                demand[part] = sample(expected[part], random_bits_matrix(keys[part], self.n_scenarios))
+            return demand
+
+        return draw
 
 
 def assess_paths(
@@ -67,11 +72,11 @@ def assess_paths(
     labels = [DATE, *path, *keep]
 
     def assess(batches: Batches) -> Batches:
-        so_far = np.zeros(draws.n_scenarios)
+        draw, so_far = draws.sampler(), np.zeros(draws.n_scenarios)
         for batch in batches:
             measures = []
             for part in _slices(batch, draws.rows_per_slice):
-                demand = draws.demand(part)
+                demand = draw(part)
                 cumulative = _accumulate(part, demand, so_far)
                 so_far = cumulative[-1]
                 measures.append(_summarize(part, demand, cumulative, interpolate))
@@ -88,9 +93,10 @@ def total_demand(rows: DataFrame, path: Sequence[str], draws: Draws) -> DataFram
     labels = [DATE, *path, DRAW]
 
     def add_up(batches: Batches) -> Batches:
+        draw = draws.sampler()
         for batch in batches:
             parts = _slices(batch, draws.rows_per_slice)
-            totals = [np.add.reduceat(draws.demand(part), _days(part)[0]) for part in parts]
+            totals = [np.add.reduceat(draw(part), _days(part)[0]) for part in parts]
             days = batch.select(labels).take(_days(batch)[0])
             yield days.append_column("totals", pa.array(list(np.vstack(totals))))
 
@@ -106,7 +112,7 @@ def count_demand_in_bands(rows: DataFrame, piece: Sequence[str], draws: Draws) -
 
     def count(part: pa.Table) -> pa.Table:
         bands = part["bands"][0].as_py()
-        demand = draws.demand(part).ravel()
+        demand = draws.sampler()(part).ravel()
         clamped = np.full_like(demand, bands[-1]["high"])
         for band in reversed(bands):
             np.maximum(demand, band["low"], out=clamped, where=demand <= band["high"])
@@ -151,7 +157,9 @@ def _accumulate(rows: pa.RecordBatch, demand: np.ndarray, so_far: np.ndarray) ->
     return cumulative
 
 
-def _summarize(rows: pa.RecordBatch, demand: np.ndarray, cumulative: np.ndarray, interpolate: bool) -> np.ndarray:
+def _summarize(
+    rows: pa.RecordBatch, demand: np.ndarray, cumulative: np.ndarray, interpolate: bool
+) -> np.ndarray:
     """One row per risk measure, one column per day."""
     starts, sizes = _days(rows)
     percentiles = np.empty((len(starts), len(_PERCENTS)))

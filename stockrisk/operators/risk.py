@@ -35,8 +35,8 @@ def stockout_risk(
     draws = Draws(noise or settings.noise, settings.n_scenarios)
     series = Groups.measure(forecast, keys)
     if SERIES_ROW not in forecast.columns:
-        days = Groups([*keys, DATE]) if series.oversized is None else Groups.measure(forecast, [*keys, DATE])
-        forecast = rank_rows(series.gather(forecast), days, ["expected_demand"]).withColumnRenamed(RANK, SERIES_ROW)
+        ranked = rank_rows(series.gather(forecast), series.divide(forecast, DATE), ["expected_demand"])
+        forecast = ranked.withColumnRenamed(RANK, SERIES_ROW)
     key = forecast_key(settings.seed, keys, F.col(SERIES_ROW))
     return series.route(
         _prepared(forecast, keys, F.lit(settings.opening_stock), key),
@@ -60,7 +60,8 @@ def daily_risk(
     """
     stock = F.lit(settings.opening_stock) if stock is None else stock
     rows = _prepared(forecast, [*keys, *keep], stock, forecast_key(settings.seed, keys))
-    return assess_paths(rows, keys, Draws(settings.noise, settings.n_scenarios), keep, interpolate).drop(N_ROWS)
+    draws = Draws(settings.noise, settings.n_scenarios)
+    return assess_paths(rows, keys, draws, keep, interpolate).drop(N_ROWS)
 
 
 def product_risk(forecast: DataFrame, settings: RiskSettings = PRODUCT_SETTINGS) -> DataFrame:
@@ -122,6 +123,5 @@ def risk_sensitivity(
 
 
 def _prepared(forecast: DataFrame, columns: Sequence[str], stock: Column, key: Column) -> DataFrame:
-    return forecast.select(
-        DATE, *columns, checked_demand().alias("expected_demand"), stock.cast("double").alias(STOCK), key.alias(DRAW)
-    )
+    expected = checked_demand().alias("expected_demand")
+    return forecast.select(DATE, *columns, expected, stock.cast("double").alias(STOCK), key.alias(DRAW))

@@ -116,8 +116,8 @@ def scenario_risk(
     """The risk table of the planners' scenarios; one shuffle unless a series is oversized."""
     usable = usable_scenarios(scenarios)
     series = Groups.measure(usable, keys)
-    days = Groups([DATE, *keys]) if series.oversized is None else None
-    return summarize_risk(_follow(usable, series, opening_stock), keys, interpolate, days)
+    projected = _follow(usable, series, opening_stock)
+    return summarize_risk(projected, keys, interpolate, series.divide(projected, DATE))
 
 
 def summarize_risk(
@@ -194,12 +194,12 @@ def expected_lost_revenue(
         .agg(F.avg(shortfall).alias("lost_units"), F.min("first_date").alias("first_date"))
     )
     price = F.col("unit_price")
-    priced = keyed_sales(sales).where(is_finite(price) & (price > 0)).select(*SERIES_DAY, "ingested_at", price)
+    precedence = [DATE, "ingested_at", "unit_price"]
+    priced = keyed_sales(sales).where(is_finite(price) & (price > 0)).select(*SERIES, *precedence)
     # All days before the earliest scenario share one key, so most of the history is never shuffled.
     earliest = usable_scenarios(scenarios).agg(F.min(DATE)).scalar()
-    daily_prices = keep_greatest(
-        priced.withColumn("period", F.greatest(DATE, earliest)), [*SERIES, "period"], [DATE, "ingested_at", "unit_price"]
-    )
+    periods = priced.withColumn("period", F.greatest(DATE, earliest))
+    daily_prices = keep_greatest(periods, [*SERIES, "period"], precedence)
     known_since = F.when(F.col(DATE) <= F.col("first_date"), F.col(DATE))
     return (
         losses.join(daily_prices, list(SERIES), "left")

@@ -83,7 +83,9 @@ class VersionedTable:
         written = {folder for change in changes for folder in self._folders_of(change).values()}
         return sorted(files.join(self.uri, folder) for folder in written - in_use)
 
-    def _change(self, revised: DataFrame, if_new: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
+    def _change(
+        self, revised: DataFrame, if_new: DataFrame, update: Callable[[DataFrame], DataFrame]
+    ) -> None:
         version = self.version
         if version:
             overlap = self._overlap(version, revised)
@@ -98,7 +100,8 @@ class VersionedTable:
             rows, kept = self._gathered(if_new), {}
         change = uuid.uuid4().hex
         rows.write.partitionBy(_PARTITION).parquet(files.join(self.uri, "data", change))
-        contents = {"schema": rows.drop(_PARTITION).schema.jsonValue(), "folders": kept | self._folders_of(change)}
+        schema = rows.drop(_PARTITION).schema.jsonValue()
+        contents = {"schema": schema, "folders": kept | self._folders_of(change)}
         files.publish_json(self.spark, self._version_uri(version + 1), contents)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
@@ -106,7 +109,8 @@ class VersionedTable:
         return rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
 
     def _overlap(self, version: int, rows: DataFrame) -> _Overlap:
-        partitions, n_keys = rows.agg(F.collect_set(self.partition).cast("array<string>"), F.count("*")).first()
+        touched = F.collect_set(self.partition).cast("array<string>")
+        partitions, n_keys = rows.agg(touched, F.count("*")).first()
         is_shuffled = n_keys > MAX_BROADCAST_KEYS
         keys = rows.select(*self.keys) if is_shuffled else F.broadcast(rows.select(*self.keys))
         stored = self._read(version, partitions)

@@ -14,13 +14,17 @@ from tests.made_up import write_odd_tables, write_regular_tables
 def spark(tmp_path_factory) -> SparkSession:
     """A session far from UTC, so that a result which depends on the time zone shows."""
     folder = tmp_path_factory.mktemp("session")
+    # The tests run thousands of tiny plans, each too short to repay the optimising compiler.
+    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
     session = (
         SparkSession.builder.master("local[4,2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+        .config("spark.checkpoint.dir", str(folder / "shared"))
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder}")
+        .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -45,6 +49,12 @@ def regular_dir(tmp_path_factory) -> str:
     return write_regular_tables(tmp_path_factory.mktemp("regular"))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """Run a test twice: on the sample tables, and on the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))

@@ -176,9 +176,11 @@ def write_odd_tables(folder: Path) -> str:
         ]
     )
     odd_numbers = ["3.5", "+3", " 3", "1e3", "NaN", "8,73", "$9.50", "007", "2147483648", ".5", "5.", "-"]
-    odd_lines = ["", "  ", "SUBTOTAL", "#,S1,P1,1", ",,,,,,,", '"","","",1,,,"",', f"{day(1)},S1,P1,1,1,1,c,1,x"]
+    odd_lines = ["", "  ", "SUBTOTAL", "#,S1,P1,1", ",,,,,,,", '"","","",1,,,"",']
+    odd_lines += [f"{day(1)},S1,P1,1,1,1,c,1,surplus"]
     lines = [("only header.csv", 1, HEADER, instant(40)), ("no header.csv", 7, "a,b,c,4", instant(40))]
-    lines += [("wide.csv", 1, 'a,"b,""c""",,d', instant(40)), ("wide.csv", 2, f"{2**40},{2**70},{day(0)}", instant(40))]
+    lines += [("wide.csv", 1, 'a,"b,""c""",,d', instant(40))]
+    lines += [("wide.csv", 2, f"{2**40},{2**70},{day(0)}", instant(40))]
     for name, arrival in [("b.csv", 40), ("a b+ñ%20.csv", 41), ("_x=../y.csv", 41), ("007", 39), ("", 42)]:
         texts = [
             csv_line((*row[:3], *(mostly(value, *odd_numbers) for value in row[3:6]), *row[6:8]))
