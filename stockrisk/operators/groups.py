@@ -110,6 +110,11 @@ def running(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
+def tally(weight: str | None) -> Column:
+    """Aggregate: the number of rows, each standing for ``weight`` rows if that is given."""
+    return F.count("*") if weight is None else F.sum(weight)
+
+
 def rank_rows(
     rows: DataFrame, groups: Groups, order: Order, weight: str | None = None
 ) -> DataFrame:
@@ -214,7 +219,7 @@ def _rank_in_window(
 ) -> DataFrame:
     frame = running(keys, order)
     everything = frame.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns({RANK: _tally(weight).over(frame), SIZE: _tally(weight).over(everything)})
+    return rows.withColumns({RANK: tally(weight).over(frame), SIZE: tally(weight).over(everything)})
 
 
 def _rank_in_ranges(rows: DataFrame, groups: Groups, order: Order, weight: str | None) -> DataFrame:
@@ -236,7 +241,7 @@ def _rank_in_ranges(rows: DataFrame, groups: Groups, order: Order, weight: str |
     ).withColumn("_group", F.struct(*groups.keys))
 
     run = ["_group", "_range"]
-    runs = ranged.groupBy(*run).agg(_tally(weight).alias("_total"), F.min("_index").alias("_first"))
+    runs = ranged.groupBy(*run).agg(tally(weight).alias("_total"), F.min("_index").alias("_first"))
     offsets = _rank_in_window(runs, ["_group"], ["_range"], "_total").select(
         *run, "_first", (F.col(RANK) - F.col("_total")).alias("_offset"), SIZE
     )
@@ -253,7 +258,3 @@ def _rank_in_ranges(rows: DataFrame, groups: Groups, order: Order, weight: str |
 
 def _n_tasks(spark: SparkSession, n_rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
-
-
-def _tally(weight: str | None) -> Column:
-    return F.count("*") if weight is None else F.sum(weight)

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from stockrisk.columns import DATE, SERIES, SERIES_DAY, SERIES_ROW
 from stockrisk.operators.features import MOVING_AVERAGE, add_label
@@ -18,6 +17,9 @@ from stockrisk.operators.groups import Groups
 FOREST_INPUTS = ("unit_price", "on_promo", "lag_1", "lag_7", MOVING_AVERAGE, "day_of_week", "month")
 LINEAR_INPUTS = ("day_of_week", "is_weekend", "month", "lag_1", MOVING_AVERAGE)
 
+# MLlib refuses to fit infinite values. A tree only compares, so very large ones serve as well.
+_FINITE_STAND_INS = {math.inf: 1e300, -math.inf: -1e300}
+
 _ROWS_PER_TASK = 1_000_000
 _ROWS_PER_SMALL_TASK = 25_000
 _MAX_SMALL_TASKS = 8
@@ -54,10 +56,12 @@ def assemble_features(rows: DataFrame, inputs: Sequence[str] = FOREST_INPUTS) ->
 
 
 def fit_random_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
+    """Fit a forest to the ``label`` of :func:`training_examples`; the model assembles its own inputs."""
     forest = RandomForestRegressor(
         numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed, cacheNodeIds=True
     )
-    return Pipeline(stages=[_assembler(FOREST_INPUTS), forest]).fit(train)
+    finite = train.replace(_FINITE_STAND_INS, subset=["unit_price"])
+    return Pipeline(stages=[_assembler(FOREST_INPUTS), forest]).fit(finite)
 
 
 def fit_linear(train: DataFrame, inputs: Sequence[str] = LINEAR_INPUTS) -> PipelineModel:
@@ -91,34 +95,5 @@ def linear_coefficients(model: PipelineModel) -> dict[str, float]:
     return {"intercept": regression.intercept, **dict(slopes)}
 
 
-def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Row count, RMSE, MAE and R² of ``prediction`` in one pass; R² is null for constant labels."""
-    return scored.groupBy(*by).agg(*_error_measures(F.col("prediction")))
-
-
-def baseline_metrics(split_rows: DataFrame) -> DataFrame:
-    """The test errors of three forecasts that need no model, as the bar for a trained one."""
-    train_mean = split_rows.where(F.col("split") == "train").agg(F.avg("label")).scalar()
-    methods = {"last_units": "units", MOVING_AVERAGE: MOVING_AVERAGE, "train_mean": "train_mean"}
-    results = [
-        F.struct(F.lit(method).alias("method"), *_error_measures(F.col(column)))
-        for method, column in methods.items()
-    ]
-    test = split_rows.where(F.col("split") == "test").withColumn("train_mean", train_mean)
-    return test.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def _error_measures(prediction: Column) -> list[Column]:
-    label = F.col("label")
-    error = prediction - label
-    mean_squared = F.avg(error * error)
-    return [
-        F.count("*").alias("n_test"),
-        F.sqrt(mean_squared).alias("rmse"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.when(F.min(label) < F.max(label), 1 - mean_squared / F.var_pop(label)).alias("r2"),
-    ]
-
-
 def _assembler(inputs: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol="features")

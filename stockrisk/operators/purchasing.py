@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, PRODUCT, SERIES, SERIES_DAY
 from stockrisk.functions.dates import utc_date
-from stockrisk.operators.cleaning import keyed_sales
+from stockrisk.operators.cleaning import corrected_units, keyed_sales
 from stockrisk.operators.groups import running
 from stockrisk.operators.inventory import (
     high_demand,
@@ -43,19 +43,34 @@ def last_sales_day(bronze: DataFrame) -> date | None:
     return plausible.agg(F.max(DATE)).first()[0]
 
 
-def demand_during(future: DataFrame, period: PlanPeriod) -> DataFrame:
-    """Stretch a forecast of at least a week over ``period`` by repeating its last week.
+def usual_demand(sales: DataFrame, day: date, n_days: int = 8 * _WEEK) -> DataFrame:
+    """Each series' ``usual_units``: its mean corrected units in the ``n_days`` before ``day``."""
+    recent = keyed_sales(sales).where(F.datediff(F.lit(day), DATE).between(1, n_days))
+    return corrected_units(recent).groupBy(*SERIES).agg(F.avg("units").alias("usual_units"))
 
-    A series whose forecast ends before the period has stopped selling and is left out.
+
+def demand_during(future: DataFrame, usual: DataFrame, period: PlanPeriod) -> DataFrame:
+    """Stretch a forecast of at least a week over ``period``.
+
+    Later days repeat the pattern of its last week at the level of :func:`usual_demand`. Otherwise a
+    running promotion, or the drift of a model that feeds on its own predictions, would be bought
+    for months. A series whose forecast ends before the period has stopped selling and is left out.
     """
-    day, ends = F.col("forecast_date"), F.col("forecast_ends")
-    repeats_until = F.when(F.datediff(ends, day) < _WEEK, F.lit(period.last_day))
+    series = Window.partitionBy(*SERIES)
+    day, ends, expected = F.col("forecast_date"), F.col("forecast_ends"), F.col("expected_demand")
+    in_last_week = F.datediff(ends, day) < _WEEK
+    pattern = F.coalesce(F.try_divide(expected, F.avg(F.when(in_last_week, expected)).over(series)), F.lit(1))
+    repeats_until = F.when(in_last_week, F.lit(period.last_day))
     dates = F.sequence(day, F.greatest(day, repeats_until), F.expr(f"INTERVAL {_WEEK} DAYS"))
+    later = F.when(F.col(DATE) > ends, F.col("pattern") * F.col("usual_units"))
     return (
-        future.withColumn("forecast_ends", F.max(day).over(Window.partitionBy(*SERIES)))
+        future.join(usual, list(SERIES), "left")
+        .withColumn("forecast_ends", F.max(day).over(series))
+        .withColumn("pattern", pattern)
         .where(ends >= period.first_day)
-        .select(F.explode(dates).alias(DATE), *SERIES, "expected_demand")
+        .withColumn(DATE, F.explode(dates))
         .where(F.col(DATE).between(period.first_day, period.last_day))
+        .select(*SERIES_DAY, F.coalesce(later, expected).alias("expected_demand"))
     )
 
 

@@ -1,6 +1,5 @@
 """Splitting labelled rows by date, so that a model is never tested on days it has seen."""
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE
 from stockrisk.operators.cleaning import all_present
-from stockrisk.operators.groups import RANK, SIZE, Groups, rank_rows
+from stockrisk.operators.groups import RANK, SIZE, Groups, rank_rows, tally
 
 TRAIN_FRACTION = 0.8
 
@@ -16,25 +15,34 @@ TRAIN_FRACTION = 0.8
 _SKETCH_ACCURACY = 20_000
 
 
+def split_by_day(rows: DataFrame, fraction: float, *measures: Column, weight: str | None = None) -> DataFrame:
+    """One row per date: its ``n_rows``, whether it ``trains``, and the aggregates ``measures``.
+
+    Dates train up to the first with ``fraction`` of the dated rows on or before it. Only this small
+    table is ever sorted. With ``weight``, a row stands for that many rows.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError("The training fraction must be above 0 and at most 1")
+    days = rows.where(all_present(DATE)).groupBy(DATE).agg(tally(weight).alias("n_rows"), *measures)
+    trains = F.col(RANK) - F.col("n_rows") < F.col(SIZE) * F.lit(Decimal(str(fraction)))
+    return rank_rows(days, Groups(()), [DATE], weight="n_rows").withColumn("trains", trains).drop(RANK, SIZE)
+
+
 def date_cutoff(rows: DataFrame, fraction: float = TRAIN_FRACTION, exact: bool = True) -> DataFrame:
     """One row: the earliest date with ``fraction`` of the dated rows on or before it.
 
     ``n_train`` and ``n_test`` count the rows on either side, exactly, also when the date itself
     comes from a quantile sketch. Without rows the date is null and the counts are 0.
     """
-    if not 0 < fraction <= 1:
-        raise ValueError("The training fraction must be above 0 and at most 1")
-    dated = rows.where(all_present(DATE))
-    days = rank_rows(dated.groupBy(DATE).count(), Groups(()), [DATE], weight="count")
-    if exact:
-        trains = F.col(RANK) - F.col("count") < F.col(SIZE) * F.lit(Decimal(str(fraction)))
-    else:
-        trains = F.col(DATE) <= dated.agg(F.percentile_approx(DATE, fraction, _SKETCH_ACCURACY)).scalar()
+    days = split_by_day(rows, fraction)
+    if not exact:
+        estimate = rows.agg(F.percentile_approx(DATE, fraction, _SKETCH_ACCURACY)).scalar()
+        days = days.withColumn("trains", F.col(DATE) <= estimate)
 
     def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+        return F.coalesce(F.sum(F.when(condition, F.col("n_rows"))), F.lit(0))
 
-    return days.withColumn("trains", trains).agg(
+    return days.agg(
         F.max(F.when(F.col("trains"), F.col(DATE))).alias("cutoff_date"),
         rows_where(F.lit(True)).alias("n_rows"),
         rows_where(F.col("trains")).alias("n_train"),
@@ -47,23 +55,3 @@ def temporal_split(rows: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFra
     cutoff = date_cutoff(rows, fraction).select("cutoff_date").scalar()
     side = F.when(F.col(DATE) <= F.col("cutoff_date"), "train").otherwise("test")
     return rows.withColumn("cutoff_date", cutoff).withColumn("split", side)
-
-
-def feature_drift(split_rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Mean and deviation of each feature on both sides, and the ``shift`` in training deviations."""
-
-    def moments(name: str, side: str) -> list[Column]:
-        value = F.when(F.col("split") == side, F.col(name).cast("double"))
-        deviation = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
-        return [F.avg(value).alias(f"{side}_mean"), deviation.alias(f"{side}_std")]
-
-    profiles = [
-        F.struct(F.lit(name).alias("feature"), *moments(name, "train"), *moments(name, "test"))
-        for name in features
-    ]
-    shift = F.try_divide(F.col("test_mean") - F.col("train_mean"), F.col("train_std"))
-    return (
-        split_rows.agg(F.array(*profiles).alias("profiles"))
-        .select(F.inline("profiles"))
-        .withColumn("shift", shift)
-    )

@@ -15,6 +15,7 @@ from stockrisk.operators.purchasing import (
     plan_orders,
     planning_basis,
     stock_before,
+    usual_demand,
 )
 from stockrisk.operators.scenarios import RiskSettings
 from stockrisk.plans.layers import build_gold
@@ -50,7 +51,8 @@ def plan_restocking(
         period = PlanPeriod(last_day + timedelta(1))
     build_gold(workspace, clean_sales(bronze), EVERY_LAG)
     train_forest(workspace)
-    demand = demand_during(publish_future_demand(workspace), period)
+    usual = materialize(usual_demand(bronze, period.first_day))
+    demand = demand_during(publish_future_demand(workspace), usual, period)
     arrivals = materialize(accept_orders(workspace, restock_orders, supply_terms))
     stock = stock_before(period.first_day, bronze, stock_counts, arrivals)
     basis = materialize(planning_basis(demand, stock, supply_terms, period))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE
+from stockrisk.operators.evaluation import regression_metrics
 from stockrisk.operators.features import MOVING_AVERAGE, add_weekend_flag
 from stockrisk.operators.models import (
     FOREST_INPUTS,
@@ -23,7 +24,6 @@ from stockrisk.operators.models import (
     fit_linear,
     fit_random_forest,
     linear_coefficients,
-    regression_metrics,
     score,
     training_examples,
 )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockrisk.columns import SERIES_DAY, SERIES_ROW
-from stockrisk.operators import models, prediction, splits
+from stockrisk.operators import evaluation, models, prediction, splits
 from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.features import LAGS, labelled_features
 from stockrisk.operators.models import FOREST_INPUTS
@@ -55,7 +55,7 @@ def approx_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of simple forecasts; a model that does no better is not worth running."""
-    return models.baseline_metrics(label_and_split(spark, data_dir))
+    return evaluation.baseline_metrics(labelled_features(_silver(spark, data_dir)))
 
 
 _ERRORS = """count(*) AS n_test, sqrt(avg((label - guess) ** 2)) AS rmse, avg(abs(label - guess)) AS mae,
@@ -72,7 +72,7 @@ FROM (SELECT label, (SELECT avg(label) FROM split_rows WHERE split = 'train') AS
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model inputs look different in the test period than in the one it learned from."""
-    return splits.feature_drift(label_and_split(spark, data_dir), [*FOREST_INPUTS, "label"])
+    return evaluation.feature_drift(labelled_features(_silver(spark, data_dir)), [*FOREST_INPUTS, "label"])
 
 
 def _drift_of(feature: str) -> str:

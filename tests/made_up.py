@@ -101,6 +101,13 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_csv(folder: Path, name: str, *lines: str) -> str:
+    """Put a sales file into a landing folder, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_text("\n".join([HEADER, *lines]) + "\n")
+    return str(folder)
+
+
 def csv_line(values: tuple) -> str:
     line = io.StringIO()
     csv.writer(line, lineterminator="").writerow(values)
