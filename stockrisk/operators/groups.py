@@ -68,9 +68,9 @@ class Groups:
         hashes = materialize(sizes.where(too_large).drop("count"))
         return cls(keys, n_rows, broadcast_if_few(hashes, n_oversized), n_oversized, n_oversized_rows)
 
-    def divide(self, rows: DataFrame, key: str) -> "Groups":
-        """The finer groups with one more ``key``. They need counting only if these are too large."""
-        keys = [*self.keys, key]
+    def refine(self, rows: DataFrame, *more_keys: str) -> "Groups":
+        """The groups of fewer rows or of more keys, which need counting only if these are too large."""
+        keys = [*self.keys, *more_keys]
         return Groups(keys, self.n_rows) if self.oversized is None else Groups.measure(rows, keys)
 
     def gather(self, rows: DataFrame) -> DataFrame:

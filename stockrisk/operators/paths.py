@@ -9,8 +9,9 @@ Input rows carry a date, an ``expected_demand`` and a ``DRAW`` key.
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,16 @@ STOCK = "_stock"
 EARLIER_DEMAND = "_earlier_demand"
 N_ROWS = "_n_rows"
 
+# A pool is the consecutive rows that give one result row: a day of a path, or a whole path.
+_OPENS_PATH, _CLOSES_POOL = "_opens_path", "_closes_pool"
+_TASK_INPUTS = ("expected_demand", DRAW, STOCK, EARLIER_DEMAND, _OPENS_PATH, _CLOSES_POOL)
+
 # Small enough for a slice's matrices to stay in the processor's cache.
 _DRAWS_PER_SLICE = 32_000
 _PERCENTS = np.array(list(DEMAND_PERCENTILES.values()))
 
 Batches = Iterable[pa.RecordBatch]
+Arrays = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -45,14 +51,14 @@ class Draws:
     def rows_per_slice(self) -> int:
         return max(1, _DRAWS_PER_SLICE // self.n_scenarios)
 
-    def sampler(self) -> Callable[[pa.RecordBatch | pa.Table], np.ndarray]:
+    def sampler(self) -> Callable[[Arrays], np.ndarray]:
         """A function that draws demand: one row per forecast row and one column per scenario."""
         sample = self.noise.sampler()
 
-        def draw(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-            keys, expected = _values(rows, DRAW), _values(rows, "expected_demand")[:, None]
-            demand = np.empty((len(rows), self.n_scenarios))
-            for start in range(0, len(rows), self.rows_per_slice):
+        def draw(rows: Arrays) -> np.ndarray:
+            keys, expected = rows[DRAW], rows["expected_demand"][:, None]
+            demand = np.empty((len(keys), self.n_scenarios))
+            for start in range(0, len(keys), self.rows_per_slice):
                 part = slice(start, start + self.rows_per_slice)
                 demand[part] = sample(expected[part], random_bits_matrix(keys[part], self.n_scenarios))
             return demand
@@ -66,41 +72,53 @@ def assess_paths(
     """The risk measures per ``path`` and date, pooling the ``N_ROWS`` rows that share both.
 
     Demand accumulates along a path by date and ``DRAW`` key, and is set against each row's
-    ``STOCK``. A row may bring ``EARLIER_DEMAND``, one value per scenario, to continue a path that
-    began in another task. The ``keep`` columns are taken from a date's first row.
+    ``STOCK``. A path's first row may bring ``EARLIER_DEMAND``, one value per scenario, to continue
+    from where another task ended. The ``keep`` columns are taken from a date's first row.
     """
     labels = [DATE, *path, *keep]
 
     def assess(batches: Batches) -> Batches:
         draw, so_far = draws.sampler(), np.zeros(draws.n_scenarios)
         for batch in batches:
-            measures = []
-            for part in _slices(batch, draws.rows_per_slice):
+            arrays, measures = _arrays(batch), []
+            starts, sizes = _pools(arrays)
+            cuts = starts[np.unique(starts // draws.rows_per_slice, return_index=True)[1]]
+            for part in _slices(arrays, cuts):
                 demand = draw(part)
                 cumulative = _accumulate(part, demand, so_far)
                 so_far = cumulative[-1]
                 measures.append(_summarize(part, demand, cumulative, interpolate))
-            starts, sizes = _days(batch)
             columns = [*batch.select(labels).take(starts).columns, *np.hstack(measures), sizes]
             yield pa.RecordBatch.from_arrays(columns, names=[*labels, *RISK_MEASURES, N_ROWS])
 
-    added = ", ".join([*(f"{name} double" for name in RISK_MEASURES), f"{N_ROWS} bigint"])
-    return _map_days(rows, path, assess, _schema(rows, labels, added))
+    added = [*(f"{name} double" for name in RISK_MEASURES), f"{N_ROWS} bigint"]
+    return _map_pools(rows, path, assess, _schema(rows, labels, added), per_date=True)
+
 
+def total_demand(rows: DataFrame, path: Sequence[str], variants: Mapping[str, Draws]) -> DataFrame:
+    """Per ``path``, its last date, its first ``DRAW`` key, and the whole demand of every scenario.
 
-def total_demand(rows: DataFrame, path: Sequence[str], draws: Draws) -> DataFrame:
-    """Per ``path`` and date, the first ``DRAW`` key and ``totals``, the demand of each scenario."""
-    labels = [DATE, *path, DRAW]
+    Each of the ``variants`` gives an array column of that name with one total per scenario.
+    """
 
     def add_up(batches: Batches) -> Batches:
-        draw = draws.sampler()
+        samplers = {name: draws.sampler() for name, draws in variants.items()}
         for batch in batches:
-            parts = _slices(batch, draws.rows_per_slice)
-            totals = [np.add.reduceat(draw(part), _days(part)[0]) for part in parts]
-            days = batch.select(labels).take(_days(batch)[0])
-            yield days.append_column("totals", pa.array(list(np.vstack(totals))))
-
-    return _map_days(rows, path, add_up, _schema(rows, labels, "totals array<double>"))
+            arrays = _arrays(batch)
+            starts, sizes = _pools(arrays)
+            arrays["pool"] = np.repeat(np.arange(len(starts)), sizes)
+            paths = batch.select([DATE, *path]).take(starts + sizes - 1)
+            paths = paths.append_column(DRAW, batch[DRAW].take(starts))
+            for name, draws in variants.items():
+                totals = np.zeros((len(starts), draws.n_scenarios))
+                for part in _slices(arrays, range(0, len(batch), draws.rows_per_slice)):
+                    pools, first_rows = np.unique(part["pool"], return_index=True)
+                    totals[pools] += np.add.reduceat(samplers[name](part), first_rows)
+                paths = paths.append_column(name, pa.array(list(totals)))
+            yield paths
+
+    schema = _schema(rows, [DATE, *path, DRAW], [f"{name} array<double>" for name in variants])
+    return _map_pools(rows, path, add_up, schema, per_date=False)
 
 
 def count_demand_in_bands(rows: DataFrame, piece: Sequence[str], draws: Draws) -> DataFrame:
@@ -112,7 +130,7 @@ def count_demand_in_bands(rows: DataFrame, piece: Sequence[str], draws: Draws) -
 
     def count(part: pa.Table) -> pa.Table:
         bands = part["bands"][0].as_py()
-        demand = draws.sampler()(part).ravel()
+        demand = draws.sampler()(_arrays(part)).ravel()
         clamped = np.full_like(demand, bands[-1]["high"])
         for band in reversed(bands):
             np.maximum(demand, band["low"], out=clamped, where=demand <= band["high"])
@@ -120,64 +138,63 @@ def count_demand_in_bands(rows: DataFrame, piece: Sequence[str], draws: Draws) -
         labels = part.select([DATE, *piece]).take(np.zeros(len(values), int))
         return labels.append_column("demand", [values]).append_column("n_draws", [counts])
 
-    schema = _schema(rows, [DATE, *piece], "demand double, n_draws bigint")
+    schema = _schema(rows, [DATE, *piece], ["demand double", "n_draws bigint"])
     return rows.groupBy(*piece).applyInArrow(count, schema)
 
 
-def _map_days(
-    rows: DataFrame, path: Sequence[str], work: Callable[[Batches], Batches], schema: StructType
+def _map_pools(
+    rows: DataFrame,
+    path: Sequence[str],
+    work: Callable[[Batches], Batches],
+    schema: StructType,
+    per_date: bool,
 ) -> DataFrame:
-    """Run ``work`` over sorted batches that hold whole days and say where paths and days end."""
+    """Run ``work`` over sorted batches that hold whole pools and say where paths and pools end."""
     window = Window.partitionBy(*path).orderBy(DATE, DRAW)
-    is_last = F.lead(DRAW).over(window).isNull()
-    date_changes = ~F.lead(DATE).over(window).eqNullSafe(F.col(DATE))
-    marked = rows.withColumns(
-        {"_opens_path": F.row_number().over(window) == 1, "_closes_day": is_last | date_changes}
-    )
+    closes_pool = F.lead(DRAW).over(window).isNull()
+    if per_date:
+        closes_pool |= ~F.lead(DATE).over(window).eqNullSafe(F.col(DATE))
+    marked = rows.withColumns({_OPENS_PATH: F.row_number().over(window) == 1, _CLOSES_POOL: closes_pool})
     ordered = marked.sortWithinPartitions(*path, DATE, DRAW)
-    return ordered.mapInArrow(lambda batches: work(_whole_days(batches)), schema)
+    return ordered.mapInArrow(lambda batches: work(_whole_pools(batches)), schema)
 
 
-def _schema(rows: DataFrame, labels: Sequence[str], added: str) -> StructType:
-    return StructType([*(rows.schema[name] for name in labels), *StructType.fromDDL(added)])
+def _schema(rows: DataFrame, labels: Sequence[str], added: Sequence[str]) -> StructType:
+    return StructType([*(rows.schema[name] for name in labels), *StructType.fromDDL(", ".join(added))])
 
 
-def _accumulate(rows: pa.RecordBatch, demand: np.ndarray, so_far: np.ndarray) -> np.ndarray:
+def _accumulate(rows: Arrays, demand: np.ndarray, so_far: np.ndarray) -> np.ndarray:
     """Running demand per path; the first continues from ``so_far`` unless it opens here."""
-    opens_path = _values(rows, "_opens_path")
     cumulative = demand.copy()
-    if not opens_path[0]:
-        cumulative[0] += so_far
-    if EARLIER_DEMAND in rows.column_names:
-        earlier = rows[EARLIER_DEMAND]
-        brought = earlier.flatten().to_numpy().reshape(-1, demand.shape[1])
-        cumulative[earlier.is_valid().to_numpy(zero_copy_only=False)] += brought
-    for path in np.split(cumulative, np.flatnonzero(opens_path)):
-        np.cumsum(path, axis=0, out=path)
+    for start, end in pairwise([0, *np.flatnonzero(rows[_OPENS_PATH][1:]) + 1, len(demand)]):
+        if not rows[_OPENS_PATH][start]:
+            cumulative[start] += so_far
+        elif EARLIER_DEMAND in rows:
+            cumulative[start] += rows[EARLIER_DEMAND][start]
+        np.cumsum(cumulative[start:end], axis=0, out=cumulative[start:end])
     return cumulative
 
 
-def _summarize(
-    rows: pa.RecordBatch, demand: np.ndarray, cumulative: np.ndarray, interpolate: bool
-) -> np.ndarray:
+def _summarize(rows: Arrays, demand: np.ndarray, cumulative: np.ndarray, interpolate: bool) -> np.ndarray:
     """One row per risk measure, one column per day."""
-    starts, sizes = _days(rows)
+    starts, sizes = _pools(rows)
     percentiles = np.empty((len(starts), len(_PERCENTS)))
-    for size in np.unique(sizes):
+    for size in set(sizes.tolist()):
         days = np.flatnonzero(sizes == size)
         pooled = demand[starts[days, None] + np.arange(size)].reshape(len(days), -1)
+        pooled.sort()
         percentiles[days] = _percentiles(pooled, interpolate)
 
     def daily_mean(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values.sum(axis=1), starts) / (sizes * demand.shape[1])
 
-    stock = _values(rows, STOCK)[:, None] - cumulative
+    stock = rows[STOCK][:, None] - cumulative
     return np.vstack([daily_mean(stock < 0), percentiles.T, daily_mean(stock)])
 
 
-def _percentiles(demand: np.ndarray, interpolate: bool) -> np.ndarray:
-    """Of each matrix row; sorting such short rows is ten times faster than ``np.quantile``."""
-    ordered, n = np.sort(demand), demand.shape[1]
+def _percentiles(ordered: np.ndarray, interpolate: bool) -> np.ndarray:
+    """Of each sorted matrix row; sorting such short rows is much faster than ``np.quantile``."""
+    n = ordered.shape[1]
     if not interpolate:
         return ordered[:, (n * _PERCENTS - 1) // 100]
     index, hundredths = np.divmod((n - 1) * _PERCENTS, 100)
@@ -185,34 +202,31 @@ def _percentiles(demand: np.ndarray, interpolate: bool) -> np.ndarray:
     return below + (above - below) * (hundredths / 100)
 
 
-def _whole_days(batches: Batches) -> Batches:
-    """Move the rows of an unfinished day to the next batch."""
+def _whole_pools(batches: Batches) -> Batches:
+    """Move the rows of an unfinished pool to the next batch."""
     unfinished = []
     for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        n_finished = _days(rows)[1].sum()
+        n_finished = _pools(_arrays(batch.select([_CLOSES_POOL])))[1].sum()
         if n_finished:
-            yield rows[:n_finished]
-        unfinished = [rows[n_finished:]]
+            yield pa.concat_batches([*unfinished, batch[:n_finished]])
+            unfinished = []
+        unfinished.append(batch[n_finished:])
 
 
-def _slices(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between days into slices of about ``length`` rows."""
-    starts = _days(batch)[0]
-    cuts = starts[np.unique(starts // length, return_index=True)[1]]
-    for start, end in zip(cuts, [*cuts[1:], len(batch)]):
-        yield batch[start:end]
+def _pools(rows: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """The first row and the number of rows of every finished pool."""
+    bounds = np.append(0, np.flatnonzero(rows[_CLOSES_POOL]) + 1)
+    return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
-def _days(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The first row and the number of rows of every finished day."""
-    ends = np.flatnonzero(_values(rows, "_closes_day")) + 1
-    sizes = np.diff(ends, prepend=0)
-    return ends - sizes, sizes
+def _slices(rows: Arrays, starts: Iterable[int]) -> Iterator[Arrays]:
+    for start, end in pairwise([*starts, None]):
+        yield {name: values[start:end] for name, values in rows.items()}
 
 
-def _values(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
-    return rows[name].to_numpy(zero_copy_only=False)
+def _arrays(rows: pa.RecordBatch | pa.Table) -> Arrays:
+    present = [name for name in _TASK_INPUTS if name in rows.column_names]
+    return {name: rows[name].to_numpy(zero_copy_only=False) for name in present}
 
 
 # Tasks receive this module's code with their closure, so executors need not install the package.

@@ -63,7 +63,7 @@ def _cut(rows: DataFrame, n_rows: int) -> DataFrame:
 
 def _with_earlier_demand(pieces: DataFrame, draws: Draws) -> DataFrame:
     """Give the first row of each piece the demand of all earlier pieces, per scenario."""
-    totals = total_demand(pieces, _PIECE, draws).select(
+    totals = total_demand(pieces, _PIECE, {"totals": draws}).select(
         *_PIECE, F.col(DRAW).alias("first_draw"), F.posexplode("totals").alias(SCENARIO, "total")
     )
     path = Window.partitionBy("_series", SCENARIO).orderBy("_piece")

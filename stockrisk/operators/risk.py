@@ -4,21 +4,24 @@ Stock is set against all demand up to a date, so ``stockout_prob`` is the chance
 out *by* that date. ``demand_p50`` and ``demand_p95`` describe that date's own demand.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrisk.columns import DATE, PRODUCT, RISK_MEASURES, SCENARIO, SERIES, SERIES_ROW
-from stockrisk.functions.noise import Noise, NormalNoise, random_bits, standard_normal
+from stockrisk.columns import DATE, PRODUCT, RISK_MEASURES, SERIES, SERIES_ROW
+from stockrisk.functions.noise import Noise, NormalNoise
 from stockrisk.operators.groups import RANK, Groups, rank_rows, spread
-from stockrisk.operators.paths import DRAW, N_ROWS, STOCK, Draws, assess_paths
+from stockrisk.operators.paths import DRAW, N_ROWS, STOCK, Draws, assess_paths, total_demand
 from stockrisk.operators.pieces import assess_in_pieces
-from stockrisk.operators.scenarios import RiskSettings, checked_demand, expand_scenarios, forecast_key
+from stockrisk.operators.scenarios import RiskSettings, checked_demand, forecast_key
 
 # Planning per product assumes more volatility, and never a deviation of exactly zero.
 PRODUCT_SETTINGS = RiskSettings(volatility=0.2, min_deviation=1e-6)
 
+# The single scenario in which demand is exactly what was forecast.
+_AS_FORECAST = "as_forecast"
+
 
 def stockout_risk(
     forecast: DataFrame,
@@ -35,11 +38,11 @@ def stockout_risk(
     draws = Draws(noise or settings.noise, settings.n_scenarios)
     series = Groups.measure(forecast, keys)
     if SERIES_ROW not in forecast.columns:
-        ranked = rank_rows(series.gather(forecast), series.divide(forecast, DATE), ["expected_demand"])
+        ranked = rank_rows(series.gather(forecast), series.refine(forecast, DATE), ["expected_demand"])
         forecast = ranked.withColumnRenamed(RANK, SERIES_ROW)
     key = forecast_key(settings.seed, keys, F.col(SERIES_ROW))
     return series.route(
-        _prepared(forecast, keys, F.lit(settings.opening_stock), key),
+        _prepared(forecast, keys, key).withColumn(STOCK, F.lit(float(settings.opening_stock))),
         whole=lambda rows: assess_paths(spread(rows, keys, series.n_rows), keys, draws).drop(N_ROWS),
         split=lambda rows: assess_in_pieces(rows, keys, draws, series.n_oversized_rows),
     )
@@ -59,7 +62,8 @@ def daily_risk(
     stock. The ``keep`` columns pass through.
     """
     stock = F.lit(settings.opening_stock) if stock is None else stock
-    rows = _prepared(forecast, [*keys, *keep], stock, forecast_key(settings.seed, keys))
+    stocked = forecast.withColumn(STOCK, stock.cast("double"))
+    rows = _prepared(stocked, [*keys, *keep, STOCK], forecast_key(settings.seed, keys))
     draws = Draws(settings.noise, settings.n_scenarios)
     return assess_paths(rows, keys, draws, keep, interpolate).drop(N_ROWS)
 
@@ -73,12 +77,14 @@ def product_risk(forecast: DataFrame, settings: RiskSettings = PRODUCT_SETTINGS)
 
 def horizon_risk(forecast: DataFrame, settings: RiskSettings = RiskSettings()) -> DataFrame:
     """Each series' risk on its last date, given one forecast row per series and date."""
-    risk = daily_risk(forecast.withColumn("planned", checked_demand()), settings, keep=["planned"])
-    return risk.groupBy(*SERIES).agg(
-        F.max(DATE).alias("last_date"),
-        F.sum("planned").alias("total_demand"),
-        F.max_by("stockout_prob", DATE).alias("stockout_prob"),
-        F.max_by("expected_stock", DATE).alias("expected_stock"),
+    totals = _series_totals(forecast, settings.seed, {"drawn": Draws(settings.noise, settings.n_scenarios)})
+    mean_demand = F.aggregate("drawn", F.lit(0.0), lambda total, value: total + value) / F.size("drawn")
+    return totals.select(
+        *SERIES,
+        F.col(DATE).alias("last_date"),
+        "total_demand",
+        _share_above("drawn", settings.opening_stock).alias("stockout_prob"),
+        (settings.opening_stock - mean_demand).alias("expected_stock"),
     )
 
 
@@ -91,37 +97,36 @@ def risk_sensitivity(
     """Each series' final stock-out probability for every volatility and opening stock.
 
     The forecast has one row per series and date. All cells share one set of draws, so they differ
-    by their assumptions alone. Scenario rows are added up as they arise and are never shuffled.
+    by their assumptions alone; ``settings`` gives the seed and the number of scenarios.
     """
-    rows = spread(forecast, SERIES).select(
-        *SERIES, checked_demand().alias("expected"), forecast_key(settings.seed, SERIES).alias(DRAW)
-    )
-    expected = F.col("expected")
-    totals = (
-        expand_scenarios(rows, settings.n_scenarios)
-        .withColumn("z", standard_normal(random_bits(F.col(DRAW), F.col(SCENARIO))))
-        .groupBy(*SERIES, SCENARIO)
-        .agg(
-            F.sum(expected).alias("total_demand"),
-            F.array(
-                *(F.sum(NormalNoise(v).column(expected, F.col("z"))) for v in volatilities)
-            ).alias("totals"),
-        )
-    )
+    names = {volatility: f"drawn_{index}" for index, volatility in enumerate(volatilities) if volatility}
+    variants = {
+        name: Draws(NormalNoise(volatility), settings.n_scenarios) for volatility, name in names.items()
+    }
     cells = [
         F.struct(
             F.lit(volatility).cast("decimal(3,2)").alias("volatility"),
             F.lit(stock).alias("opening_stock"),
-            F.max("total_demand").alias("total_demand"),
-            F.avg((F.col("totals")[index] > stock).cast("int")).alias("stockout_prob"),
+            "total_demand",
+            _share_above(names.get(volatility, _AS_FORECAST), stock).alias("stockout_prob"),
         )
-        for index, volatility in enumerate(volatilities)
+        for volatility in volatilities
         for stock in opening_stocks
     ]
-    grid = totals.groupBy(*SERIES).agg(F.array(*cells).alias("cells"))
-    return grid.select(*SERIES, F.inline("cells"))
+    return _series_totals(forecast, settings.seed, variants).select(*SERIES, F.inline(F.array(*cells)))
+
+
+def _series_totals(forecast: DataFrame, seed: int, variants: Mapping[str, Draws]) -> DataFrame:
+    """Per series, the totals of all scenarios and ``total_demand``, that of the forecast itself."""
+    rows = _prepared(forecast, SERIES, forecast_key(seed, SERIES))
+    totals = total_demand(rows, SERIES, {**variants, _AS_FORECAST: Draws(NormalNoise(0.0), 1)})
+    return totals.withColumn("total_demand", F.col(_AS_FORECAST)[0])
+
+
+def _share_above(totals: str, stock: float) -> Column:
+    return F.size(F.filter(totals, lambda total: total > stock)) / F.size(totals)
 
 
-def _prepared(forecast: DataFrame, columns: Sequence[str], stock: Column, key: Column) -> DataFrame:
+def _prepared(forecast: DataFrame, columns: Sequence[str], key: Column) -> DataFrame:
     expected = checked_demand().alias("expected_demand")
-    return forecast.select(DATE, *columns, expected, stock.cast("double").alias(STOCK), key.alias(DRAW))
+    return forecast.select(DATE, *columns, expected, key.alias(DRAW))

@@ -117,7 +117,7 @@ def scenario_risk(
     usable = usable_scenarios(scenarios)
     series = Groups.measure(usable, keys)
     projected = _follow(usable, series, opening_stock)
-    return summarize_risk(projected, keys, interpolate, series.divide(projected, DATE))
+    return summarize_risk(projected, keys, interpolate, series.refine(projected, DATE))
 
 
 def summarize_risk(
@@ -174,7 +174,8 @@ def stock_for_service_level(
     totals = _scenario_totals(scenarios).drop("first_date")
     total = F.col("total_demand")
     required = F.ceil(percentile_of_ranked(total, percent))
-    ranked = rank_rows(totals, Groups.measure(totals, SERIES), [total])
+    series = Groups.measure(usable_scenarios(scenarios), SERIES).refine(totals)
+    ranked = rank_rows(totals, series, [total])
     return ranked.groupBy(*SERIES).agg(
         F.count("*").alias("n_scenarios"),
         required.alias("required_stock"),

@@ -6,6 +6,7 @@ Untouched partitions are neither read nor copied. One job may write to a table a
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -56,9 +57,15 @@ class VersionedTable:
 
     @property
     def version(self) -> int:
-        """The number of changes published so far."""
-        names = files.list_names(self.spark, files.join(self.uri, "versions"))
-        return max((int(name.removesuffix(".json")) for name in names if name[0] != "."), default=0)
+        """The number of changes published so far; a long-running stream makes too many to list."""
+
+        def is_unpublished(version: int) -> bool:
+            return not files.exists(self.spark, self._version_uri(version))
+
+        limit = 1
+        while not is_unpublished(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_unpublished)
 
     def read(self) -> DataFrame:
         """The current version, which later changes leave intact."""

@@ -36,7 +36,6 @@ def test_row_by_row_work_needs_no_shuffle(explain, query):
         sales.smooth_series_demand,
         scenarios.summarize_scenario_risk,
         scenarios.first_stockout_dates,
-        risk.risk_sensitivity_grid,
     ],
 )
 def test_steps_within_a_series_share_one_shuffle_and_stay_in_the_jvm(explain, query):
@@ -45,9 +44,13 @@ def test_steps_within_a_series_share_one_shuffle_and_stay_in_the_jvm(explain, qu
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-@pytest.mark.parametrize("query", [risk.stockout_risk, risk.baseline_sales_to_risk])
+@pytest.mark.parametrize(
+    "query", [risk.stockout_risk, risk.baseline_sales_to_risk, risk.risk_sensitivity_grid]
+)
 def test_scenarios_are_drawn_after_the_only_shuffle(explain, query):
-    assert re.findall("MapInArrow|Exchange|Generate", explain(query)) == ["MapInArrow", "Exchange"]
+    afterwards, before = explain(query).split("MapInArrow")
+    assert "Exchange" not in afterwards
+    assert re.findall("Exchange|Generate", before) == ["Exchange"]
 
 
 def test_filters_and_projections_reach_the_scan(explain):

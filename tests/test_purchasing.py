@@ -12,6 +12,7 @@ from stockrisk.operators.purchasing import (
     plan_orders,
     planning_basis,
     stock_before,
+    usual_demand,
 )
 from stockrisk.operators.scenarios import RiskSettings
 from stockrisk.queries.inventory import plan_restocking_from_sales

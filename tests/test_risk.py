@@ -207,11 +207,27 @@ def test_arriving_orders_add_to_the_stock(spark, data_dir):
     assert_near_normal(rows, 500 + rows.received_to_date)
 
 
+def last_dates(forecast, settings):
+    """Each series' total forecast beside its last row of the risk table."""
+    totals = forecast.groupBy(*SERIES).agg(
+        F.max(DATE).alias(DATE), F.sum("expected_demand").alias("total_demand")
+    )
+    return totals.join(daily_risk(forecast, settings), list(SERIES_DAY)).withColumnRenamed(DATE, "last_date")
+
+
+def test_horizon_risk_is_the_last_row_of_the_risk_table(spark, odd_dir, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    forecast, settings = planned_demand(read_table(spark, odd_dir, "demand_forecasts")), RiskSettings(7000)
+    final = horizon_risk(forecast, settings)
+    assert_same_rows(final, last_dates(forecast, settings).select(final.columns))
+
+
 def test_each_cell_of_the_grid_is_the_risk_under_its_assumptions(spark, odd_dir):
     grid = queries.risk_sensitivity_grid(spark, odd_dir)
     forecast = planned_demand(read_table(spark, odd_dir, "demand_forecasts"))
+    compared = [*SERIES, "total_demand", "stockout_prob"]
     assert set(values(grid.groupBy(*SERIES).count(), "count")) == {9}
     for volatility, stock in [(0.0, 1000), (0.15, 250), (0.2, 500)]:
         cell = grid.where((F.col("volatility") == volatility) & (F.col("opening_stock") == stock))
-        alone = horizon_risk(forecast, RiskSettings(volatility=volatility, opening_stock=stock))
-        assert_same_rows(cell.drop("volatility", "opening_stock"), alone.drop("last_date", "expected_stock"))
+        alone = last_dates(forecast, RiskSettings(volatility=volatility, opening_stock=stock))
+        assert_same_rows(cell.select(compared), alone.select(compared))
