@@ -11,6 +11,11 @@ _NUMBER_FORMS = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "double": _PLAIN
 _FLOAT_NOISE = 1e-9
 
 
+def is_plain_number(text: Column) -> Column:
+    """True for digits with an optional minus and optional decimals, such as ``-3`` or ``12.50``."""
+    return text.rlike(_PLAIN_NUMBER)
+
+
 def parse_number(text: Column, kind: str) -> Column:
     """``text`` as an ``int``, ``bigint`` or ``double``; null unless it is written plainly and fits.
 

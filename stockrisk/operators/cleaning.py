@@ -43,6 +43,7 @@ def fill_category(sales: DataFrame, default: str = DEFAULT_CATEGORY) -> DataFram
 
 
 def keep_valid_units(sales: DataFrame) -> DataFrame:
+    """Drop net returns and rows whose units are unknown."""
     return sales.where(has_valid_units())
 
 

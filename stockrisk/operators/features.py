@@ -48,6 +48,7 @@ def add_calendar(rows: DataFrame) -> DataFrame:
 
 
 def add_weekend_flag(rows: DataFrame) -> DataFrame:
+    """Add ``is_weekend``: 1 on Saturday and Sunday, otherwise 0."""
     return rows.withColumn("is_weekend", is_weekend(F.col(DATE)))
 
 
@@ -138,6 +139,7 @@ def newest_features(days: DataFrame) -> DataFrame:
 
 
 def calendar_columns(day: Column) -> dict[str, Column]:
+    """The calendar features of any date, by name."""
     return {"day_of_week": F.dayofweek(day), "month": F.month(day)}
 
 

@@ -38,6 +38,7 @@ WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
 def group_limit(spark: SparkSession) -> int:
+    """The session's limit on the rows of one group in one task."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 

@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from stockrisk.columns import DATE, SALES_FIELDS, SERIES
 from stockrisk.functions.csv_fields import is_blank, split_fields, typed_fields
 from stockrisk.functions.dates import readable_date
-from stockrisk.functions.numbers import parse_number
+from stockrisk.functions.numbers import is_plain_number
 from stockrisk.operators.cleaning import all_present, has_valid_units, parse_dates
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 
-# From narrow to wide.
-_NUMBER_TYPES = ("int", "bigint", "double")
-
 # The types that a column can get, in order of preference, and the kinds of values that each holds.
-_HOLDS = {"int": ["int"], "bigint": ["int", "bigint"], "double": list(_NUMBER_TYPES), "date": ["date"]}
+_HOLDS = {"int": ["int"], "bigint": ["int", "bigint"], "double": ["int", "bigint", "double"], "date": ["date"]}
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -51,13 +48,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     fields = lines.where(is_header | ~is_blank(text)).select(
         "file_name", "line_no", F.posexplode(split_fields(text)).alias("index", "field")
     )
-    numbers = [F.when(parse_number(field, kind).isNotNull(), kind) for kind in _NUMBER_TYPES]
-    narrowest = F.coalesce(*numbers, F.when(readable_date(field).isNotNull(), "date"), F.lit("string"))
     tallies = fields.groupBy(
         "file_name",
         (F.col("index") + 1).alias("position"),
         F.when(is_header, field).alias("column_name"),
-        F.when(~is_header & (field != ""), narrowest).alias("kind"),
+        F.when(~is_header & (field != ""), _narrowest_type(field)).alias("kind"),
     ).count()
 
     kind = F.col("kind")
@@ -71,3 +66,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         )
         .where(all_present("column_name"))
     )
+
+
+def _narrowest_type(text: Column) -> Column:
+    return (
+        F.when(~is_plain_number(text), F.when(readable_date(text).isNull(), "string").otherwise("date"))
+        .when(text.contains("."), "double")
+        .when(text.try_cast("int").isNotNull(), "int")
+        .when(text.try_cast("bigint").isNotNull(), "bigint")
+        .otherwise("double")
+    )

@@ -27,6 +27,8 @@ _MAX_SMALL_TASKS = 8
 
 @dataclass(frozen=True, order=True)
 class ForestSettings:
+    """The size of a forest and the seed of its sampling; smaller forests sort first."""
+
     num_trees: int = 20
     max_depth: int = 5
     seed: int = 42

@@ -88,15 +88,14 @@ def observed_errors(scored: DataFrame, n_errors: int = 1000) -> ResampledErrors:
     without held-out rows borrows the errors of the nearest one.
     """
     prediction = F.col("prediction")
-    errors = scored.select(
-        demand_level(prediction).alias("level"), (F.col("label") - prediction).alias("error")
-    )
-    ranked = rank_rows(errors, Groups.measure(errors, ["level"]), ["error"])
+    level, error = demand_level(prediction).alias("level"), (F.col("label") - prediction).alias("error")
+    errors = materialize(scored.groupBy(level, error).count())
+    ranked = rank_rows(errors, Groups.measure(errors, ["level"]), ["error"], weight="count")
 
     def slots_through(rank: Column) -> Column:
         return F.floor(rank * n_errors / F.col(SIZE) + 0.5)
 
-    n_slots = slots_through(F.col(RANK)) - slots_through(F.col(RANK) - 1)
+    n_slots = slots_through(F.col(RANK)) - slots_through(F.col(RANK) - F.col("count"))
     chosen = ranked.select("level", "error", n_slots.alias("n_slots")).where("n_slots > 0").toArrow()
     if not chosen:
         raise ValueError("There are no held-out predictions to take errors from")

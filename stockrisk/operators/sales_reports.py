@@ -22,6 +22,7 @@ def daily_totals(sales: DataFrame) -> DataFrame:
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
+    """Units and revenue per product; sales without a product share a row with a null id."""
     return keep_valid_units(sales).groupBy(PRODUCT).agg(*_totals())
 
 

@@ -53,10 +53,12 @@ def misfits(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def risk_report(risk: DataFrame, at: datetime | None = None) -> DataFrame:
+    """The risk table as the serving table holds it."""
     return to_report(risk, RISK_REPORT, at)
 
 
 def forecast_report(forecast: DataFrame, at: datetime | None = None) -> DataFrame:
+    """A forecast as the serving table holds it."""
     return to_report(forecast, FORECAST_REPORT, at)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockrisk.columns import DATE, SALES_FIELDS, SERIES, SERIES_DAY
 from stockrisk.operators.cleaning import all_present, clean_sales
 from stockrisk.operators.features import MOVING_AVERAGE, build_features
+from stockrisk.operators.refresh import changed_features, monthly_counts, restart_points
 from stockrisk.operators.risk_reports import current_risk
 from stockrisk.operators.selection import keep_greatest
 from stockrisk.plans.workspace import Workspace
@@ -20,6 +21,7 @@ from stockrisk.sources.versioned import VersionedTable, by_period
 
 KEYED_SALES = "silver/keyed_sales"
 SALES_BATCHES = "silver/batches"
+BATCH_COUNTS = "silver/batch_counts"
 LIVE_FEATURES = "gold/live_features"
 LATEST_RISK = "gold/latest_risk"
 
@@ -65,22 +67,20 @@ def merge_risk(workspace: Workspace, batch: DataFrame, batch_id: str) -> DataFra
 def refresh_features(workspace: Workspace, bronze: DataFrame, batch_id: str) -> DataFrame:
     """Add a batch of sales to the stored history and bring the live feature layer up to date.
 
-    Only series in the batch are recomputed, and only rows from their earliest new date on are
-    replaced. A batch that comes again under the same id changes nothing. Returns the feature rows
-    whose number of copies changed, with the difference as ``n_change``.
+    Only series in the batch are recomputed, and only from their earliest new date on. A batch that
+    comes again under the same id changes nothing. Returns the feature rows whose number of copies
+    changed, with the difference as ``n_change``.
     """
     batch = workspace.write(f"{SALES_BATCHES}/batch_id={batch_id}", clean_sales(bronze))
+    new_counts = workspace.write(f"{BATCH_COUNTS}/batch_id={batch_id}", monthly_counts(batch))
     history = workspace.read(SALES_BATCHES).drop("batch_id")
     table = keyed_table(workspace, LIVE_FEATURES)
     if not table.version:
         table.replace(batch, build_features(history))
         return _feature_changes(table.read().limit(0), table.read())
 
-    # Undated rows come first in their series, so a new one shifts all of it.
-    first_day = F.min(F.coalesce(F.unix_date(DATE), F.lit(-(2**31))))
-    affected = materialize(batch.groupBy(*SERIES).agg(first_day.alias("first_new_day")))
-    rebuilt = build_features(history.join(affected, list(SERIES), "left_semi")).join(affected, list(SERIES))
-    fresh = materialize(rebuilt.where(F.unix_date(DATE) >= F.col("first_new_day")).drop("first_new_day"))
+    restarts = materialize(restart_points(workspace.read(BATCH_COUNTS), new_counts))
+    fresh = materialize(changed_features(history, restarts))
     days = fresh.select(*SERIES_DAY).distinct()
     stale = table.lookup(days)
     table.replace(days, fresh)

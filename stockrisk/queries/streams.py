@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockrisk.plans.layers import replay_landing
-from stockrisk.plans.workspace import SILVER, Workspace
+from stockrisk.plans.workspace import Workspace
 from stockrisk.queries import shared_sql as sql
 from stockrisk.sources.layers import read_table, stream_table
 from stockrisk.sources.scratch import new_folder
@@ -14,8 +14,8 @@ from stockrisk.streaming.landing import follow_landing
 def stream_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver layer that grows as landing files arrive, without reloading earlier ones."""
     workspace = Workspace.scratch(spark)
-    follow_landing(workspace, replay_landing(workspace, read_table(spark, data_dir, "landing_lines")))
-    return workspace.read(SILVER).drop("ingested_at")
+    landing = replay_landing(workspace, read_table(spark, data_dir, "landing_lines"))
+    return follow_landing(workspace, landing).silver().drop("ingested_at")
 
 
 LANDED_SILVER_SQL = f"WITH {sql.LANDED_SILVER} SELECT * EXCLUDE (arrived_at, line_no) FROM landed_silver"

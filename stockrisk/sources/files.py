@@ -15,6 +15,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file or folder at ``uri``."""
     system, path = _locate(spark, uri)
     return system.exists(path)
 

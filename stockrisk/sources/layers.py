@@ -19,6 +19,7 @@ def table_uri(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the input tables."""
     return spark.read.parquet(table_uri(data_dir, name))
 
 

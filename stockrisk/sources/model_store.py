@@ -26,6 +26,7 @@ def persist_model(spark: SparkSession, model: PipelineModel, uri: str) -> None:
 
 
 def load_model(spark: SparkSession, uri: str) -> PipelineModel:
+    """Load what :func:`persist_model` saved."""
     if not files.exists(spark, uri):
         raise FileNotFoundError(f"There is no model at {uri}; train one first")
     return PipelineModel.load(uri)

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VarcharType
 
+from stockrisk.columns import DATE
 from stockrisk.sources import files
 from stockrisk.sources.scratch import materialize
 
+_CONNECTIONS = "16"
 _COMMIT_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
@@ -77,7 +79,15 @@ class JdbcTable:
         self._write(self.spark.range(0).select(*columns), self.name)
 
     def read(self) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.name, properties=dict(self.options))
+        """Read ranges of dates over several connections."""
+        with closing(self._connect()) as connection:
+            day, statement = _identifier(connection, DATE), connection.createStatement()
+            span = statement.executeQuery(f"SELECT MIN({day}), MAX({day}) FROM {self.name}")
+            span.next()
+            first, last = span.getString(1), span.getString(2)
+        ranges = dict(partitionColumn=DATE, lowerBound=first, upperBound=last, numPartitions=_CONNECTIONS)
+        properties = {**(ranges if first else {}), **self.options}
+        return self.spark.read.jdbc(self.url, self.name, properties=properties)
 
     def append(self, rows: DataFrame) -> None:
         """Load a staging table in parallel, then move it over in one statement.
@@ -93,8 +103,7 @@ class JdbcTable:
         try:
             self._write(numbered, staging)
             with closing(self._connect()) as connection:
-                quote = connection.getMetaData().getIdentifierQuoteString()
-                names = ", ".join(f"{quote}{name}{quote}" for name in self.schema.names)
+                names = ", ".join(_identifier(connection, name) for name in self.schema.names)
                 connection.createStatement().executeUpdate(
                     f"INSERT INTO {self.name} ({names}) "
                     f"SELECT {names} FROM (SELECT DISTINCT * FROM {staging}) staged"
@@ -122,10 +131,15 @@ def write_jdbc(
     mode: str = "append",
 ) -> None:
     """Write to a database table in batches, by default over at most 16 connections."""
-    properties = {"numPartitions": "16", "batchsize": "10000", **(options or {})}
+    properties = {"numPartitions": _CONNECTIONS, "batchsize": "10000", **(options or {})}
     rows.write.jdbc(url, table, mode, properties)
 
 
+def _identifier(connection: JavaObject, name: str) -> str:
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return f"{quote}{name}{quote}"
+
+
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
 

@@ -6,9 +6,10 @@ Untouched partitions are neither read nor copied. One job may write to a table a
 """
 
 import uuid
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,19 +36,23 @@ def by_series(n_buckets: int = 16) -> Column:
 
 
 class _Overlap(NamedTuple):
-    """The partitions that some keys touch, with their stored rows that match a key and the others."""
+    """The partitions that some keys touch, and their stored rows.
 
-    partitions: set[str]
+    Rows that match no key are ``unmoved`` if they were told apart during the scan, else ``shuffled``.
+    """
+
+    partitions: Collection[str]
     matching: DataFrame
-    others: DataFrame
-    is_shuffled: bool
+    unmoved: DataFrame
+    shuffled: DataFrame
 
 
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
     """A table at ``uri``, whose rows are replaced by ``keys``; several rows may share one.
 
-    Keys are never null. ``partition`` maps them to a date or a small number.
+    Keys are never null. ``partition`` maps them to a date or a small number, so that the list of
+    partitions stays short however large the table grows.
     """
 
     spark: SparkSession
@@ -96,11 +101,8 @@ class VersionedTable:
         version = self.version
         if version:
             overlap = self._overlap(version, revised)
-            if overlap.is_shuffled:
-                rows = self._gathered(overlap.others.unionByName(update(overlap.matching)))
-            else:
-                copied = overlap.others.withColumn(_PARTITION, self.partition)
-                rows = copied.unionByName(self._gathered(update(overlap.matching)))
+            moved = self._gathered(overlap.shuffled.unionByName(update(overlap.matching)))
+            rows = overlap.unmoved.withColumn(_PARTITION, self.partition).unionByName(moved)
             earlier = self._contents(version)["folders"]
             kept = {name: folder for name, folder in earlier.items() if name not in overlap.partitions}
         else:
@@ -116,15 +118,23 @@ class VersionedTable:
         return rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
 
     def _overlap(self, version: int, rows: DataFrame) -> _Overlap:
-        touched = F.collect_set(self.partition).cast("array<string>")
-        partitions, n_keys = rows.agg(touched, F.count("*")).first()
-        is_shuffled = n_keys > MAX_BROADCAST_KEYS
-        keys = rows.select(*self.keys) if is_shuffled else F.broadcast(rows.select(*self.keys))
-        stored = self._read(version, partitions)
-        matching, others = (
-            stored.join(keys, list(self.keys), how).select(stored["*"]) for how in ("left_semi", "left_anti")
-        )
-        return _Overlap(set(partitions), matching, others, is_shuffled)
+        """Late rows touch many old partitions lightly, so each partition chooses its own join."""
+        name = self.partition.cast("string")
+        counts = dict(rows.groupBy(name).count().collect())
+        touched = sorted(counts, key=counts.get)
+        n_light = bisect_right(list(accumulate(map(counts.get, touched))), MAX_BROADCAST_KEYS)
+        light, heavy = touched[:n_light], touched[n_light:]
+
+        def divide(partitions: list[str], hint: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+            stored = self._read(version, partitions)
+            keys = hint(rows.where(name.isin(partitions)).select(*self.keys))
+            return [stored.join(keys, list(self.keys), how).select(stored["*"]) for how in ("semi", "anti")]
+
+        matching, unmoved = divide(light, F.broadcast)
+        if not heavy:
+            return _Overlap(touched, matching, unmoved, unmoved.limit(0))
+        more_matching, shuffled = divide(heavy, lambda keys: keys)
+        return _Overlap(touched, matching.unionByName(more_matching), unmoved, shuffled)
 
     def _read(self, version: int, partitions: Collection[str] | None = None) -> DataFrame:
         contents = self._contents(version)

@@ -1,9 +1,11 @@
 """Loading and cleaning landing files as they arrive."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stockrisk.columns import SALES_FIELDS
 from stockrisk.operators.cleaning import clean_sales
@@ -12,12 +14,25 @@ from stockrisk.sources.landing import add_lineage, stream_sales_csv
 from stockrisk.streaming.live_table import start
 
 
+@dataclass(frozen=True)
+class LiveLayers:
+    """The two queries that append to a workspace's bronze and silver layers."""
+
+    workspace: Workspace
+    queries: tuple[StreamingQuery, StreamingQuery]
+    silver_schema: StructType
+
+    def silver(self) -> DataFrame:
+        """The silver layer so far, which is empty until the first file has landed."""
+        return self.workspace.spark.read.schema(self.silver_schema).parquet(self.workspace.uri(SILVER))
+
+
 def follow_landing(
     workspace: Workspace,
     landing: str,
     fields: Mapping[str, str] = SALES_FIELDS,
     interval: str | None = None,
-) -> list[StreamingQuery]:
+) -> LiveLayers:
     """Append new landing files to the bronze layer, and new bronze rows, cleaned, to silver.
 
     Spark's file source and file sink log what they have done, so each file is loaded exactly once
@@ -34,5 +49,5 @@ def follow_landing(
 
     sales = add_lineage(stream_sales_csv(workspace.spark, landing, fields))
     loading = append(sales, BRONZE)
-    bronze = workspace.spark.readStream.schema(sales.schema).parquet(workspace.uri(BRONZE))
-    return [loading, append(clean_sales(bronze), SILVER)]
+    cleaned = clean_sales(workspace.spark.readStream.schema(sales.schema).parquet(workspace.uri(BRONZE)))
+    return LiveLayers(workspace, (loading, append(cleaned, SILVER)), cleaned.schema)

@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from stockrisk.operators import refresh
 from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.features import build_features
 from stockrisk.plans.merges import (
@@ -64,3 +66,23 @@ def test_a_late_row_leaves_other_series_and_earlier_months_alone(spark, workspac
     assert sum(values(changes, "n_change")) == 1
     assert [folder[-10:] for folder in stored.superseded()] == ["2025-02-01"]
     assert_same_rows(stored.read(), build_features(clean_sales(table(spark, "daily_sales", history + late))))
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 2, 100])
+def test_only_the_months_that_new_rows_depend_on_are_read_again(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(refresh, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    old = [sale(n, n, product=name) for name in ("daily", "late", "undated", "quiet") for n in range(150)]
+    old += [sale(n, n, product="sparse") for n in range(0, 150, 10)]
+    first_new = {"daily": 150, "late": 70, "sparse": 150, "new": 150}
+    new = [sale(offset, 1, product=name) for name, offset in first_new.items()]
+    new += [sale(0, 1, product="undated", sale_date=None)]
+    history, batch = (clean_sales(table(spark, "daily_sales", rows)) for rows in (old + new, new))
+    restarts = refresh.restart_points(refresh.monthly_counts(history), refresh.monthly_counts(batch))
+
+    read_from = refresh.needed_sales(history, restarts).groupBy("product_id").agg(F.min("sale_date"))
+    starts = {"daily": 92, "late": 30, "sparse": 30, "new": 150, "undated": 0}
+    assert dict(read_from.collect()) == {name: day(offset) for name, offset in starts.items()}
+    changed = F.col("product_id") == "undated"
+    for name, offset in first_new.items():
+        changed |= (F.col("product_id") == name) & (F.col("sale_date") >= day(offset))
+    assert_same_rows(refresh.changed_features(history, restarts), build_features(history).where(changed))

@@ -186,8 +186,20 @@ def test_resampled_errors_are_those_made_at_the_same_level(spark, any_group_size
     ]
 
 
-@pytest.mark.parametrize("query", [queries.sales_to_risk, queries.risk_from_observed_errors])
-def test_model_risk_covers_every_gold_date(spark, regular_dir, gold, query):
-    risk = query(spark, regular_dir)
+def test_model_risk_runs_the_stock_down_by_the_predictions(spark, regular_dir, fit, gold):
+    risk = queries.sales_to_risk(spark, regular_dir)
     assert_risk_laws(risk)
     assert values(risk, *SERIES_DAY) == sorted(set(gold[list(SERIES_DAY)].itertuples(index=False)))
+    rows = gold.assign(demand=[predict(fit, row) for _, row in gold.iterrows()])
+    rows["consumed"] = rows.groupby(list(SERIES)).demand.cumsum()
+    rows = rows.drop_duplicates(list(SERIES_DAY), keep=False).merge(risk.toArrow().to_pandas())
+    np.testing.assert_allclose(rows.demand_p50, rows.demand, rtol=0.1)
+    np.testing.assert_allclose(500 - rows.expected_stock, rows.consumed, rtol=0.06)
+
+
+def test_resampled_errors_give_bands_that_hold_on_the_test_period(spark, regular_dir, examples):
+    risk = queries.risk_from_observed_errors(spark, regular_dir)
+    assert_risk_laws(risk)
+    test = divide(examples, 80)[1].merge(risk.toArrow().to_pandas())
+    assert (test.label <= test.demand_p50).mean() == pytest.approx(0.5, abs=0.08)
+    assert (test.label <= test.demand_p95).mean() == pytest.approx(0.95, abs=0.04)

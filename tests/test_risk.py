@@ -7,6 +7,7 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -145,6 +146,19 @@ def test_only_the_seed_changes_the_draws(spark, configure):
     assert_same_rows(stockout_risk(frame(spark, FORECAST, UNEVEN[::-1]).repartition(3)), risk)
 
 
+def test_tasks_that_fail_and_run_again_change_no_figure(spark, any_group_size):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("The executor is gone")
+
+    def unreliable(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    forecast = frame(spark, FORECAST, UNEVEN).withColumn(SERIES_ROW, F.monotonically_increasing_id())
+    assert_same_rows(unreliable(stockout_risk(unreliable(forecast))), stockout_risk(forecast))
+
+
 @pytest.mark.parametrize("demand", [None, nan])
 def test_a_missing_forecast_is_an_error_rather_than_no_risk(spark, demand):
     with pytest.raises(Exception, match="expected_demand must be a finite number"):

@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 from math import nan
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,12 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert Path(new_folder(spark, "anything")).is_relative_to(shared)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        new_folder(cluster, "anything")
+
+
 @pytest.fixture
 def database_table(spark, tmp_path) -> JdbcTable:
     """A table in a database that is embedded in the session's own process."""
@@ -161,7 +168,7 @@ def monthly(spark, tmp_path) -> VersionedTable:
     return stored
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+@pytest.mark.parametrize("max_broadcast_keys", [0, 1, 100])
 def test_a_merge_rewrites_only_the_months_it_touches(spark, monthly, monkeypatch, max_broadcast_keys):
     monkeypatch.setattr(versioned, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     before = monthly.read()
