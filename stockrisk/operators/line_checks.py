@@ -15,7 +15,12 @@ from stockrisk.operators.cleaning import all_present, has_valid_units, parse_dat
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 
 # The types that a column can get, in order of preference, and the kinds of values that each holds.
-_HOLDS = {"int": ["int"], "bigint": ["int", "bigint"], "double": ["int", "bigint", "double"], "date": ["date"]}
+_HOLDS = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "date": ["date"],
+}
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:

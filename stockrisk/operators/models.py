@@ -20,9 +20,8 @@ LINEAR_INPUTS = ("day_of_week", "is_weekend", "month", "lag_1", MOVING_AVERAGE)
 # MLlib refuses to fit infinite values. A tree only compares, so very large ones serve as well.
 _FINITE_STAND_INS = {math.inf: 1e300, -math.inf: -1e300}
 
-_ROWS_PER_TASK = 1_000_000
-_ROWS_PER_SMALL_TASK = 25_000
-_MAX_SMALL_TASKS = 8
+_MAX_ROWS_PER_TASK = 1_000_000
+_ROWS_FOR_ONE_TASK = 4_000
 
 
 @dataclass(frozen=True, order=True)
@@ -41,10 +40,7 @@ def training_examples(features: DataFrame, inputs: Sequence[str] = FOREST_INPUTS
     alone, so the same features give the same model on any cluster and after any task retry.
     """
     series = Groups.measure(features, SERIES)
-    n_tasks = max(
-        math.ceil(series.n_rows / _ROWS_PER_TASK),
-        min(series.n_rows // _ROWS_PER_SMALL_TASK + 1, _MAX_SMALL_TASKS),
-    )
+    n_tasks = _n_training_tasks(series.n_rows)
     if series.oversized is None:
         labelled = add_label(features.repartition(n_tasks, *SERIES), series=series)
     else:
@@ -97,5 +93,11 @@ def linear_coefficients(model: PipelineModel) -> dict[str, float]:
     return {"intercept": regression.intercept, **dict(slopes)}
 
 
+def _n_training_tasks(n_rows: int) -> int:
+    """Twice the tasks for four times the rows, since a fit pays for every task in every pass."""
+    doublings = int(math.log(max(n_rows / _ROWS_FOR_ONE_TASK, 1), 4))
+    return max(2**doublings, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+
+
 def _assembler(inputs: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol="features")

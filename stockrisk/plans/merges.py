@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockrisk.columns import DATE, SALES_FIELDS, SERIES, SERIES_DAY
+from stockrisk.columns import SALES_FIELDS, SERIES_DAY
 from stockrisk.operators.cleaning import all_present, clean_sales
 from stockrisk.operators.features import MOVING_AVERAGE, build_features
 from stockrisk.operators.refresh import changed_features, monthly_counts, restart_points

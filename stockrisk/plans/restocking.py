@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockrisk.columns import DATE
 from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.inventory import expected_arrivals, orders_without_lead_time
 from stockrisk.operators.prediction import EVERY_LAG
@@ -42,14 +43,15 @@ def plan_restocking(
 ) -> DataFrame:
     """Replace the stored purchase plan, by default for the 13 weeks after the last sales.
 
-    Series that lack a count or a workable lead time are set aside instead of being guessed at.
+    Only sales dated before the period are learned from. Series that lack a count or a workable lead
+    time are set aside instead of being guessed at.
     """
     if period is None:
         last_day = last_sales_day(bronze)
         if last_day is None:
             raise ValueError("There are no dated sales to plan from")
         period = PlanPeriod(last_day + timedelta(1))
-    build_gold(workspace, clean_sales(bronze), EVERY_LAG)
+    build_gold(workspace, clean_sales(bronze).where(F.col(DATE) < period.first_day), EVERY_LAG)
     train_forest(workspace)
     usual = materialize(usual_demand(bronze, period.first_day))
     demand = demand_during(publish_future_demand(workspace), usual, period)

@@ -20,9 +20,10 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return system.exists(path)
 
 
-def absolute(spark: SparkSession, uri: str) -> str:
-    """``uri`` with its scheme and its full path."""
+def ensure_folder(spark: SparkSession, uri: str) -> str:
+    """Create a folder if it is missing, and return its URI with scheme and full path."""
     system, path = _locate(spark, uri)
+    system.mkdirs(path)
     return system.makeQualified(path).toString()
 
 

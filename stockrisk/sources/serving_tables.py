@@ -48,7 +48,7 @@ class CatalogTable:
         arguments = {"name": self.name}
         if self.location is not None:
             statement += " LOCATION :location"
-            arguments["location"] = files.absolute(self.spark, self.location)
+            arguments["location"] = files.ensure_folder(self.spark, self.location)
         self.spark.sql(statement, arguments)
 
     def read(self) -> DataFrame:

@@ -16,6 +16,7 @@ from stockrisk.operators.inventory import latest_counts, stockout_alerts, units_
 from stockrisk.operators.risk import horizon_risk
 from stockrisk.operators.scenarios import RiskSettings
 from stockrisk.operators.selection import keep_greatest
+from stockrisk.sources.scratch import materialize
 from stockrisk.sources.versioned import by_period, by_series
 from stockrisk.streaming.live_table import LiveTable, derive_from_stream, fold_stream
 
@@ -71,7 +72,7 @@ def live_alerts(
 
     The counts are fixed for the life of ``root``, as only the sales after them are kept.
     """
-    counts = latest_counts(stock_counts)
+    counts = materialize(latest_counts(stock_counts))
     return derive_from_stream(
         _keyed(sales, "ingested_at"),
         root,

@@ -41,7 +41,7 @@ UNEVEN = [
 
 
 def from_scenario_rows(forecast, settings, keys=SERIES, interpolate=False):
-    """The risk table the long way round, with a row for every scenario."""
+    """The risk table by brute force, with a row for every scenario."""
     expanded = scenarios.expand_scenarios(forecast, settings.n_scenarios)
     paths = scenarios.cumulative_demand(scenarios.perturb_demand(expanded, settings, keys), keys)
     projected = scenarios.project_stock(paths, settings.opening_stock)
