@@ -18,7 +18,9 @@ FORECAST_DAYS = 14
 EVERY_LAG = tuple(range(1, max(LAGS) + 1))
 
 _RECENT_UNITS = ["units", *(f"lag_{offset}" for offset in EVERY_LAG)]
-_STEPS_PER_PLAN = 14
+
+# Lineage is cut after this many steps; a longer chain is slow to plan and too large to compile well.
+_STEPS_PER_PLAN = 7
 
 
 def baseline_forecast(features: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockrisk.columns import plain_columns, quoted
 from stockrisk.sources import files
 
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|_.*|\..*\.crc|\.spark-staging.*|.+=.*|metadata|stages")
 _ENTRIES_TO_INSPECT = 100
+_SALTS_PER_PARTITION = 8
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -46,16 +49,25 @@ def write_layer(
 ) -> DataFrame:
     """Replace the layer at ``uri`` with ``rows`` and return it as stored.
 
-    ``rebalance`` spends a shuffle on giving a small partition one file and a large one several
-    tasks. It is not worth it when there are only a few partitions.
+    ``rebalance`` spends a shuffle on :func:`balance_for_writing`, which is not worth it when there
+    are only a few partitions.
     """
     spark = rows.sparkSession
     require_replaceable(spark, uri)
-    gathered = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
+    gathered = balance_for_writing(rows, partition_by) if partition_by and rebalance else rows
     gathered.write.parquet(uri, mode="overwrite", partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(uri)
 
 
+def balance_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle so that a small partition gets few files and a large one many tasks.
+
+    The salt evens out a handful of unequal partitions; adaptive execution splits what is still large.
+    """
+    salt = F.pmod(F.xxhash64(*map(quoted, plain_columns(rows))), F.lit(_SALTS_PER_PARTITION))
+    return rows.withColumn("_salt", salt).hint("rebalance", *partition_by, "_salt").drop("_salt")
+
+
 def require_replaceable(spark: SparkSession, uri: str) -> None:
     """Fail unless ``uri`` is unused or holds a Spark job's output, so a typo destroys nothing."""
     for name in islice(files.list_names(spark, uri), _ENTRIES_TO_INSPECT):

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from stockrisk.columns import DATE, SERIES
 from stockrisk.sources import files
+from stockrisk.sources.layers import balance_for_writing
 
 # Up to this many changed keys are broadcast, so that stored rows are copied without a shuffle.
 MAX_BROADCAST_KEYS = 500_000
@@ -114,8 +115,7 @@ class VersionedTable:
         files.publish_json(self.spark, self._version_uri(version + 1), contents)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and a large one several tasks."""
-        return rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+        return balance_for_writing(rows.withColumn(_PARTITION, self.partition), [_PARTITION])
 
     def _overlap(self, version: int, rows: DataFrame) -> _Overlap:
         """Late rows touch many old partitions lightly, so each partition chooses its own join."""
