@@ -36,3 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where the loss of an executor cannot change them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table: readers prune its columns and Spark knows its size."""
+    spark = rows.sparkSession
+    uri = new_folder(spark, "table")
+    rows.write.parquet(uri)
+    return spark.read.schema(rows.schema).parquet(uri)
