@@ -51,6 +51,30 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def run_lengths(*columns: np.ndarray) -> np.ndarray:
+    """The length of each run that :func:`run_starts` finds."""
+    return np.diff(run_starts(*columns), append=len(columns[0]))
+
+
+def tally(chunks: Iterable[np.ndarray], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted distinct values with their counts, for every ``limit`` or so values of a stream."""
+
+    def flush() -> tuple[np.ndarray, np.ndarray]:
+        values = np.concatenate(pending)
+        pending.clear()
+        values.sort()
+        starts = run_starts(values)
+        return values[starts], np.diff(starts, append=len(values))
+
+    pending = []
+    for chunk in chunks:
+        pending.append(chunk)
+        if sum(map(len, pending)) >= limit:
+            yield flush()
+    if pending:
+        yield flush()
+
+
 def locate(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which ``values`` occur in the sorted array ``known``, and the indexes there of those that do."""
     places = np.searchsorted(known, values)
@@ -65,6 +89,11 @@ def slices(weights: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(weights)])]
 
 
+def numbers(batch: pa.RecordBatch | pa.Table, *columns: str) -> list[np.ndarray]:
+    """Columns without nulls as NumPy arrays."""
+    return [batch[column].to_numpy(zero_copy_only=False) for column in columns]
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Slices of whole texts with about ``limit`` bytes each."""
     return slices(pc.binary_length(texts).to_numpy(), limit)
@@ -77,11 +106,11 @@ def by_text_size(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.Reco
             yield batch[part]
 
 
-def whole_runs(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
-    """Regroup batches so that no run of equal numbers in ``column`` is cut."""
+def whole_runs(batches: Batches, *columns: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches so that no run of rows with equal numbers in ``columns`` is cut."""
     pending = []
     for batch in batches:
-        last_run = int(run_starts(batch[column].to_numpy()).max(initial=0))
+        last_run = int(run_starts(*numbers(batch, *columns)).max(initial=0))
         if last_run > 0:
             yield pa.concat_batches([*pending, batch[:last_run]])
             pending = []

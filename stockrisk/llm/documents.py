@@ -60,6 +60,11 @@ def annotate(docs: DataFrame, notes: DataFrame, columns: Mapping[str, Column]) -
     return joined.select("_row.*", *(column.alias(name) for name, column in columns.items()))
 
 
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose ``KEY`` is not among ``keys``."""
+    return docs.select(*key_columns(), packed(docs)).join(keys, KEY, "left_anti").select("_row.*")
+
+
 def keep_chosen(docs: DataFrame, choices: DataFrame) -> DataFrame:
     """Reduce groups of documents to their chosen member.
 
@@ -69,10 +74,10 @@ def keep_chosen(docs: DataFrame, choices: DataFrame) -> DataFrame:
     per_key = choices.groupBy(*KEY).agg(F.max("chosen").alias("chosen"), F.count("*").alias("n_rows"))
     affected = store(per_key.where(~F.col("chosen") | (F.col("n_rows") > 1)))
     n_affected, n_repeated = affected.agg(F.count("*"), F.count_if("chosen")).first()
-    rows = docs.select(*key_columns(), packed(docs))
-    kept = rows.join(broadcast_if_few(affected, n_affected), KEY, "left_anti")
-    if n_repeated:
-        repeated = rows.join(broadcast_if_few(affected.where("chosen"), n_repeated), KEY, "left_semi")
-        one_each = F.min_by("_row", F.xxhash64(F.to_json("_row"))).alias("_row")
-        kept = kept.unionByName(repeated.groupBy(*KEY).agg(one_each))
-    return kept.select("_row.*")
+    unaffected = without(docs, broadcast_if_few(affected, n_affected))
+    if not n_repeated:
+        return unaffected
+    repeated = broadcast_if_few(affected.where("chosen"), n_repeated)
+    rows = docs.select(*key_columns(), packed(docs)).join(repeated, KEY, "left_semi")
+    one_each = rows.groupBy(*KEY).agg(F.min_by("_row", F.xxhash64(F.to_json("_row"))).alias("_row"))
+    return unaffected.union(one_each.select("_row.*"))

@@ -5,10 +5,22 @@ Each ``*_SQL`` constant states the result of the query before it for DuckDB, and
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrisk.llm import exact_dedup, html_text, packing, sharding, tokens
+from stockrisk.llm import (
+    decontamination,
+    exact_dedup,
+    html_text,
+    language_id,
+    language_model,
+    near_dedup,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    tokens,
+)
 from stockrisk.llm.documents import text_bytes
 from stockrisk.sources.layers import read_table
 from stockrisk.sources.scratch import store
@@ -16,6 +28,8 @@ from stockrisk.sources.scratch import store
 N_SHARDS = 40
 RECORD_OVERHEAD = 16
 
+QUALITY_THRESHOLD = 0.3
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT_ID = 2
 SEQUENCE_LENGTH = 4096
@@ -27,6 +41,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every 200-byte string that occurs twice out of the documents, and report what each one loses."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), window=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 40 shards of near-equal bytes, with equal texts side by side."""
     docs = sharding.measure_documents(read_table(spark, data_dir, "documents"), RECORD_OVERHEAD)
@@ -42,6 +67,24 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents that share at least 80% of their five-word shingles, and name each one's component."""
+    return near_dedup.link_near_copies(read_table(spark, data_dir, "documents"), threshold=0.8, n_words=5)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The quality classifier, fitted without the labels of the held-out fifth of the documents."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
+    return quality.fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document with a classifier that is trained on the labelled ones."""
+    scored = quality.score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    accepted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", accepted.alias("predicted"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in white space, and name the one of each group that stays."""
     content = exact_dedup.without_white_space()
@@ -60,6 +103,35 @@ WINDOW ranked AS (PARTITION BY content ORDER BY n_points DESC, doc_id)
 """
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a bigram model of six sevenths of the corpus, and a unigram baseline."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = language_model.fit_language_model(docs.where(~held_out), order=2)
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold a passage of a benchmark item, even with a few words replaced."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = decontamination.flag_contaminated(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", F.size("overlaps").alias("n_items"), "overlaps")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the main language of every document with a word tagger trained on two thirds of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    tagged = language_id.identify_languages(docs, language_id.fit_language_tagger(docs.where(~held_out)))
+    return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The token ids of documents, in pieces of at most one sequence.
 
@@ -74,3 +146,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = token_pieces(read_table(spark, data_dir, "documents"))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack_pieces(digests, SEQUENCE_LENGTH)
+
+
+def _in_fold(remainder: int, of: int) -> Column:
+    """Whether a document belongs to one of several folds that its id alone decides. A null id is in none."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % of).eqNullSafe(remainder)
