@@ -1,9 +1,9 @@
 """A quality classifier over learned subword embeddings (Joulin, Grave, Bojanowski and Mikolov, 2017).
 
 A word's vector is the mean of the vectors of the word itself and of its character n-grams. A document's
-vector is the mean over its words, its word pairs, and a marker for each word triple that it has used
-before. A softmax layer turns that into the probability of good quality. Features are hashed, so the
-model has a fixed size.
+vector is the mean over its words and its word pairs. All pairs of a word with itself share one vector,
+so that stuttering is recognised in unseen words too. A softmax layer turns the document's vector into
+the probability of good quality. Features are hashed, so the model has a fixed size.
 """
 
 from collections.abc import Iterator
@@ -14,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrisk.llm.arrays import GOLDEN, run_starts
 from stockrisk.llm.documents import map_texts, text_or_empty
 from stockrisk.llm.examples import draw_lots, fetch_examples
 from stockrisk.llm.words import Vocabulary, Words, hash_pattern, split_words
 
 _BUCKET_BITS = 19
 _NGRAM_SIZES = (3, 4, 5)
-_REPETITION_BUCKET = 1 << _BUCKET_BITS
+_STUTTER_BUCKET = 1 << _BUCKET_BITS
 
 
 @dataclass(frozen=True)
@@ -85,7 +84,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
 def descend(texts: pa.Array, labels: list[int], training: QualityTraining) -> QualityModel:
     """Stochastic gradient descent on the cross-entropy, one example at a time, with a falling rate."""
     random = np.random.default_rng(training.seed)
-    embeddings = np.zeros((_REPETITION_BUCKET + 1, training.dimensions), dtype=np.float32)
+    embeddings = np.zeros((_STUTTER_BUCKET + 1, training.dimensions), dtype=np.float32)
     output = random.normal(0, (2 * training.dimensions) ** -0.5, (2, training.dimensions)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
     bags = [_bag_of_features(texts[row : row + 1]) for row in range(len(texts))]
@@ -113,10 +112,10 @@ def _bag_of_features(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(text)
     vocabulary = words.vocabulary()
     entries, subwords = map(np.concatenate, zip(*_subword_buckets(vocabulary)))
-    _, phrases = _phrase_buckets(words)
+    _, pairs = _pair_buckets(words)
     subword_weights = (np.bincount(vocabulary.codes) / np.bincount(entries))[entries]
-    buckets, which = np.unique(np.concatenate([subwords, phrases]), return_inverse=True)
-    weights = np.bincount(which, np.concatenate([subword_weights, np.ones(len(phrases))]))
+    buckets, which = np.unique(np.concatenate([subwords, pairs]), return_inverse=True)
+    weights = np.bincount(which, np.concatenate([subword_weights, np.ones(len(pairs))]))
     return buckets.astype(np.int32), (weights / max(weights.sum(), 1)).astype(np.float32)
 
 
@@ -128,11 +127,11 @@ def _mean_per_text(texts: pa.Array, values: np.ndarray) -> np.ndarray:
     for entries, buckets in _subword_buckets(vocabulary):
         sums += np.bincount(entries, values[buckets], len(vocabulary))
         counts += np.bincount(entries, minlength=len(vocabulary))
-    phrase_owners, phrases = _phrase_buckets(words)
+    pair_owners, pairs = _pair_buckets(words)
     of_words = np.bincount(words.owners, (sums / counts)[vocabulary.codes], len(texts))
-    of_phrases = np.bincount(phrase_owners, values[phrases], len(texts))
-    n_vectors = words.counts + np.bincount(phrase_owners, minlength=len(texts))
-    return (of_words + of_phrases) / np.maximum(n_vectors, 1)
+    of_pairs = np.bincount(pair_owners, values[pairs], len(texts))
+    n_vectors = words.counts + np.bincount(pair_owners, minlength=len(texts))
+    return (of_words + of_pairs) / np.maximum(n_vectors, 1)
 
 
 def _subword_buckets(vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -142,16 +141,12 @@ def _subword_buckets(vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.nd
         yield entries, _buckets(hashes)
 
 
-def _phrase_buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of (text, bucket) for all word pairs and all repeated word triples."""
-    owners = words.owners
-    pairs, triples = (np.flatnonzero(owners[:-reach] == owners[reach:]) for reach in (1, 2))
-    in_text = hash_pattern(words.hashes, range(3))[triples] + owners[triples].view(np.uint64) * GOLDEN
-    order = in_text.argsort()
-    repeated = triples[np.delete(order, run_starts(in_text[order]))]
-    pair_buckets = _buckets(hash_pattern(words.hashes, range(2))[pairs])
-    markers = np.full(len(repeated), _REPETITION_BUCKET)
-    return owners[np.concatenate([pairs, repeated])], np.concatenate([pair_buckets, markers])
+def _pair_buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the bucket of every two consecutive words."""
+    owners, stutters = words.owners, words.hashes[:-1] == words.hashes[1:]
+    buckets = np.where(stutters, _STUTTER_BUCKET, _buckets(hash_pattern(words.hashes, range(2))))
+    within_text = owners[:-1] == owners[1:]
+    return owners[1:][within_text], buckets[within_text]
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -12,7 +14,9 @@ def ids_of(docs) -> set[int]:
 
 
 def test_planted_documents_go_and_their_clean_originals_are_packed(spark, sample_dir, tmp_path):
-    tables = {name: read_table(spark, sample_dir, name) for name in ("documents", "labels", "benchmark")}
+    # The smallest tables label too few bad documents to learn every kind from.
+    folder = str(Path(sample_dir).with_name("sf0.01"))
+    tables = {name: read_table(spark, folder, name) for name in ("documents", "labels", "benchmark")}
     good = tables["documents"].join(tables["labels"].where("quality = 1"), "doc_id").orderBy("doc_id").collect()
     # Made up for the test: fresh texts from every seventh word of good ones, and spoiled versions of them.
     words = " ".join(row.text for row in good).split()
