@@ -133,7 +133,8 @@ class _LineReader(HTMLParser):
         self._leave("")
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
-        role = _role(tag, attributes)
+        # By the HTML standard, an article within an article is a comment on it or a related one.
+        role = "furniture" if tag == "article" and self._n_open[tag] else _role(tag, attributes)
         hides = tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if tag not in _BLOCKS:
             # Within running text or code, a name such as "comment" is only styling.

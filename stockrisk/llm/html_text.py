@@ -6,6 +6,7 @@ with a Gaussian kernel, and a threshold divides the lines into a dense and a spa
 
 Smoothing blurs the edges of a region: it would lose a short first paragraph and gain the footer. So
 the dense lines vote for the element that holds them, and the content region is cut at its borders.
+Other boxes inside the region keep only their dense lines.
 """
 
 from collections import Counter
@@ -55,7 +56,13 @@ def main_text(html: str, smoothing: float = 1.5, threshold: float = 1.0) -> str:
     smoothed = gaussian_smooth(ratios, smoothing)
     dense = smoothed >= min(threshold * smoothed.std(), smoothed[ratios > 0].max())
 
-    region = _enclosed(_content_elements(lines, elements, weights * dense), len(lines))
+    core = _densest_holder(lines, weights * dense)
+    content = _content_elements(core, elements)
+    own = np.array([not _in_other_box(line, core) for line in lines])
+    if content[0].tag != "article":
+        # Where the markup does not vouch for other boxes, their lines must be dense in their own right.
+        dense &= ratios >= np.average(ratios, weights=weights * own) / 2
+    region = _enclosed(content, len(lines)) & (own | dense)
     return "\n".join(
         line.text
         for line, inside, in_header in zip(lines, region & ~furniture, header)
@@ -95,7 +102,7 @@ def _declared_surroundings(elements: list[Element], prose: np.ndarray) -> tuple[
 def _prominence(lines: list[Line], elements: list[Element], prose: np.ndarray) -> np.ndarray:
     declared = [element for element in elements if element.tag in ("article", "main")]
     headlines = [line for line, n_chars in zip(lines, prose) if n_chars and line.element.tag == "h1"]
-    beside_headline = _enclosed([_holder(line) for line in headlines[:1]], len(lines))
+    beside_headline = _enclosed([_holder(line) for line in headlines], len(lines))
     return _PROMINENCE ** (_enclosed(declared, len(lines)).astype(int) + beside_headline)
 
 
@@ -107,20 +114,34 @@ def _holder(line: Line) -> Element:
     return element.container
 
 
-def _content_elements(lines: list[Line], elements: list[Element], weights: np.ndarray) -> list[Element]:
-    """The element with the most dense text: with the <article> around it, else with siblings of its kind."""
+def _densest_holder(lines: list[Line], weights: np.ndarray) -> Element:
     votes = Counter()
     for index in np.flatnonzero(weights):
         votes[_holder(lines[index])] += weights[index]
-    winner = ancestor = max(votes, key=votes.get)
+    return max(votes, key=votes.get)
+
+
+def _content_elements(core: Element, elements: list[Element]) -> list[Element]:
+    """The <article> around the core, or else the core with its title and the siblings of its kind."""
+    ancestor = core
     while ancestor is not None:
         if ancestor.tag == "article":
             return [ancestor]
         ancestor = ancestor.parent
-    siblings = [element for element in elements if element.parent is winner.parent]
-    titles = [other for other in siblings if other.tag in HEADINGS and other.stop == winner.start]
-    alike = [other for other in siblings if (other.tag, other.classes) == (winner.tag, winner.classes)]
-    return [winner, *titles, *(alike if winner.classes or winner.tag == "section" else [])]
+    siblings = [other for other in elements if other.parent is core.parent]
+    titles = [other for other in siblings if other.tag in HEADINGS and other.stop == core.start]
+    parts = [other for other in siblings if _alike(other, core) and (core.classes or core.tag == "section")]
+    return [core, *titles, *parts]
+
+
+def _alike(one: Element, other: Element) -> bool:
+    return (one.tag, one.classes) == (other.tag, other.classes)
+
+
+def _in_other_box(line: Line, core: Element) -> bool:
+    """Whether a line is running text in a <div> unlike the core. Titles, lists and the like never are."""
+    box = _holder(line)
+    return box.tag == "div" and not _alike(box, core) and line.element.tag in ("p", "div")
 
 
 def _is_navigation(line: Line) -> bool:

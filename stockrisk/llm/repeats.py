@@ -30,7 +30,6 @@ from stockrisk.llm.arrays import (
     eight_bytes,
     expand_ranges,
     mix,
-    numbers,
     offsets_of,
     owners_of,
     run_lengths,

@@ -30,6 +30,10 @@ LAYOUTS = {
     "no hints": f"""<div class="a">{NOTICE}</div><div class="b">{MENU}</div>
         <div class="c"><h1>Title</h1>{PARAGRAPHS}{MENU}</div>
         <div class="d">{COMMENTS}</div><div class="e">{SMALL_PRINT}</div>""",
+    "all in the body": f"""<div>{MENU}</div><div class="a">{SMALL_PRINT}</div><h1>Title</h1>{PARAGRAPHS}
+        <div>{COMMENTS}</div><div class="e">{SMALL_PRINT}</div>""",
+    "comments as articles": f"""<article><h1>Title</h1><div class="lead"><p>{BLOCKS[0]}</p></div>
+        <div class="text">{"<p>".join(["", *BLOCKS[1:]])}</div><article><p>{NOTICE}</p></article></article>""",
     "layout table": f"""<table><tr><td>{MENU}<td><h2>Title</h2>{"<br><br>".join(BLOCKS)}
         <tr><td colspan=2>{SMALL_PRINT}</table>""",
     "a form around everything": f"""<form>{MENU}<div><h1>Title</h1>
