@@ -1,39 +1,32 @@
 """Repeatable random demand around a forecast.
 
-A draw is a pure function of the seed, the forecast row and the scenario: the XXH64 hash of those
-values, mapped to a distribution. Unlike ``randn`` it does not depend on partitioning, so retried
+A draw is a pure function of the seed, the forecast row and the scenario: Spark's ``xxhash64`` of
+those values, mapped to a distribution. Unlike ``randn`` it does not depend on partitioning, so retried
 tasks, reruns and differently sized clusters all see the same scenarios.
 
-Normal noise is stated twice: as a Spark column, for tables with one row per scenario, and over a
-NumPy matrix, for the risk jobs, which never build those rows. The two agree up to rounding.
+The mapping to normal noise is stated twice: as a Spark column, for tables with one row per scenario,
+and over a NumPy matrix, for the risk jobs, which never build those rows. The two agree up to rounding.
 """
 
 import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Protocol
 
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The five primes of the XXH64 specification, and the seed with which ``xxhash64`` is defined.
-_PRIME_1 = 0x9E3779B185EBCA87
-_PRIME_2 = 0xC2B2AE3D27D4EB4F
-_PRIME_3 = 0x165667B19E3779F9
-_PRIME_4 = 0x85EBCA77C2B2AE63
-_PRIME_5 = 0x27D4EB2F165667C5
-_HASH_SEED = 42
+# Array columns that samplers read: the random bits of every scenario, and errors to choose from.
+BITS, ERRORS = "_bits", "_errors"
 
-# Radius and angle of a normal draw each take this many values, few enough to look them up instead
-# of computing a logarithm and a cosine per draw. Draws reach 4.85 deviations, or one in a million.
-_STEP_BITS = 16
-_STEPS = 2**_STEP_BITS
+# The radius and the angle of a normal draw each take half of the 64 random bits.
+_HALF = 32
+_STEPS = 2**_HALF
 
-# Gives the demand of every scenario from a column of expected demand and a matrix of random bits.
-Sampler = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Gives a matrix of demand, with a row per forecast row and a column per scenario, from columns by name.
+Sampler = Callable[[Mapping[str, np.ndarray]], np.ndarray]
 
 
 def draw_key(seed: int, *identity: Column | str) -> Column:
@@ -46,31 +39,16 @@ def random_bits(key: Column, scenario: Column) -> Column:
     return F.xxhash64(key.bitwiseXOR(scenario))
 
 
-def random_bits_matrix(keys: np.ndarray, n_scenarios: int) -> np.ndarray:
-    """:func:`random_bits` with one row per key and one column per scenario."""
-    bits = keys.view(np.uint64)[:, None] ^ np.arange(n_scenarios, dtype=np.uint64)
-    bits = _rotate(bits * _PRIME_2, 31) * _PRIME_1
-    bits = _rotate(bits ^ (_HASH_SEED + _PRIME_5 + 8), 27) * _PRIME_1 + _PRIME_4
-    bits = (bits ^ (bits >> 33)) * _PRIME_2
-    bits = (bits ^ (bits >> 29)) * _PRIME_3
-    return bits ^ (bits >> 32)
-
-
-def _rotate(bits: np.ndarray, places: int) -> np.ndarray:
-    return (bits << places) | (bits >> (64 - places))
+def scenario_bits(key: Column, n_scenarios: int) -> Column:
+    """The :func:`random_bits` of all scenarios as an array."""
+    scenarios = F.sequence(F.lit(0).cast("long"), F.lit(n_scenarios - 1))
+    return F.transform(scenarios, lambda scenario: random_bits(key, scenario))
 
 
 def standard_normal(bits: Column) -> Column:
-    """A standard normal value from the two ends of ``bits`` (Box and Muller, 1958)."""
-    radius = F.sqrt(-2.0 * F.log((F.shiftrightunsigned(bits, 64 - _STEP_BITS) + 0.5) / _STEPS))
-    return radius * F.cos((bits.bitwiseAND(_STEPS - 1) + 0.5) / _STEPS * math.pi)
-
-
-class Noise(Protocol):
-    """Turns expected demand and random bits into demand that is never negative."""
-
-    def sampler(self) -> Sampler:
-        """Prepare for drawing; a task does so once."""
+    """A standard normal value from the two halves of ``bits`` (Box and Muller, 1958)."""
+    radius = F.sqrt(-2.0 * F.log((F.shiftrightunsigned(bits, _HALF) + 0.5) / _STEPS))
+    return radius * F.cos((bits.bitwiseAND(_STEPS - 1) + 0.5) * (math.pi / _STEPS))
 
 
 @dataclass(frozen=True)
@@ -85,43 +63,23 @@ class NormalNoise:
         deviation = F.greatest(expected * self.volatility, F.lit(self.min_deviation))
         return F.greatest(expected + deviation * z, F.lit(0.0))
 
-    def sampler(self) -> Sampler:
-        steps = (np.arange(_STEPS) + 0.5) / _STEPS
-        radii, cosines = np.sqrt(-2.0 * np.log(steps)), np.cos(steps * math.pi)
-
-        def sample(expected: np.ndarray, bits: np.ndarray) -> np.ndarray:
-            radius = radii.take((bits >> (64 - _STEP_BITS)).view(np.int64))
-            z = radius * cosines.take(bits.view(np.int64) & (_STEPS - 1))
-            deviation = np.maximum(expected * self.volatility, self.min_deviation)
-            return np.maximum(expected + deviation * z, 0.0)
-
-        return sample
+    def sample(self, rows: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The :data:`Sampler` of this noise."""
+        expected, bits = rows["expected_demand"][:, None], rows[BITS]
+        radius = np.sqrt(-2.0 * np.log((((bits >> _HALF) & (_STEPS - 1)) + 0.5) / _STEPS))
+        z = radius * np.cos(((bits & (_STEPS - 1)) + 0.5) * (math.pi / _STEPS))
+        deviation = np.maximum(expected * self.volatility, self.min_deviation)
+        return np.maximum(expected + deviation * z, 0.0)
 
 
-@dataclass(frozen=True, eq=False)
-class ResampledErrors:
-    """The forecast plus one of the errors that the model really made, floored at zero.
+def resample_errors(rows: Mapping[str, np.ndarray]) -> np.ndarray:
+    """A :data:`Sampler`: the forecast plus any one of the row's ``ERRORS``, floored at zero.
 
-    Errors grow with the forecast, so they are kept per :func:`demand_level`: ``errors`` has one
-    row per level, holding equally likely errors. Higher levels use the last row.
+    Rows with fewer errors than others have theirs followed by NaN.
     """
-
-    errors: np.ndarray
-
-    def sampler(self) -> Sampler:
-        n_levels, n_errors = self.errors.shape
-
-        def sample(expected: np.ndarray, bits: np.ndarray) -> np.ndarray:
-            level = np.minimum(np.frexp(np.maximum(expected, 1.0))[1] - 1, n_levels - 1)
-            pick = (((bits >> 32) * n_errors) >> 32).view(np.int64)
-            return np.maximum(expected + self.errors.take(level * n_errors + pick), 0.0)
-
-        return sample
-
-
-def demand_level(expected: Column) -> Column:
-    """0 below two units, then one level for every doubling."""
-    return F.length(F.bin(F.floor(F.greatest(expected, F.lit(1.0))))) - 1
+    n_errors = np.count_nonzero(~np.isnan(rows[ERRORS]), axis=1, keepdims=True)
+    picks = (rows[BITS] & (_STEPS - 1)) * n_errors >> _HALF
+    return np.maximum(rows["expected_demand"][:, None] + np.take_along_axis(rows[ERRORS], picks, axis=1), 0.0)
 
 
 # Tasks receive this module's code with their closure, so executors need not install the package.

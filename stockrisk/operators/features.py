@@ -22,6 +22,9 @@ LAGS = (1, 7)
 AVERAGE_ROWS = 7
 MOVING_AVERAGE = f"moving_avg_{AVERAGE_ROWS}"
 
+# Stored beside the features: the label of a row, or null for the last one of a series.
+NEXT_UNITS = "next_units"
+
 # The key columns of a series, or their measured groups to save another counting pass.
 Series = Sequence[str] | Groups
 
@@ -79,17 +82,25 @@ def add_label(features: DataFrame, horizon: int = 1, series: Series = SERIES) ->
     """Add ``label``, the units ``horizon`` rows later, and drop the rows that have none."""
     if horizon < 1:
         raise ValueError("The label must lie ahead: the moving average includes the current row")
+    return _add_later_units(features, "label", horizon, series).where(all_present("label"))
+
+
+def gold_features(sales: DataFrame, lags: Sequence[int] = LAGS, optional: Sequence[str] = ()) -> DataFrame:
+    """:func:`build_features` with ``NEXT_UNITS``, in one shuffle. ``optional`` columns may be null."""
+    keyed = sales.where(all_present(*SERIES))
+    series = Groups.measure(keyed, SERIES)
+    required = [*keyed.drop(*optional).columns, *(f"lag_{offset}" for offset in lags)]
+    return _add_later_units(build_features(keyed, series, lags, required), NEXT_UNITS, 1, series)
 
-    def label(window: WindowSpec) -> dict[str, Column]:
-        return {"label": F.lead("units", horizon).over(window).cast("double")}
 
-    return _along_series(features, series, label, after=horizon).where(all_present("label"))
+def labelled(gold: DataFrame) -> DataFrame:
+    """The rows of :func:`gold_features` that have a next row, with its units as ``label``."""
+    return gold.where(all_present(NEXT_UNITS)).withColumn("label", F.col(NEXT_UNITS)).drop(NEXT_UNITS)
 
 
 def labelled_features(sales: DataFrame) -> DataFrame:
-    """Features and next-row labels straight from cleaned sales, sharing one shuffle."""
-    series = Groups.measure(sales.where(all_present(*SERIES)), SERIES)
-    return add_label(build_features(sales, series), series=series)
+    """Features and next-row labels straight from cleaned sales."""
+    return labelled(gold_features(sales))
 
 
 def last_rows(features: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -156,6 +167,13 @@ def _average(window: WindowSpec, size: int) -> dict[str, Column]:
     return {f"moving_avg_{size}": F.avg("units").over(window.rowsBetween(1 - size, 0))}
 
 
+def _add_later_units(rows: DataFrame, name: str, horizon: int, series: Series) -> DataFrame:
+    def later(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lead("units", horizon).over(window).cast("double")}
+
+    return _along_series(rows, series, later, after=horizon)
+
+
 def _keys(series: Series) -> Sequence[str]:
     return series.keys if isinstance(series, Groups) else series
 

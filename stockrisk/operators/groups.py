@@ -69,6 +69,12 @@ class Groups:
         hashes = materialize(sizes.where(too_large).drop("count"))
         return cls(keys, n_rows, broadcast_if_few(hashes, n_oversized), n_oversized, n_oversized_rows)
 
+    @classmethod
+    def of_numbered(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Self:
+        """:meth:`measure` for rows with a unique ``position`` in their group, mostly from that alone."""
+        n_rows, span = rows.agg(F.count("*"), F.max(position) - F.min(position)).first()
+        return cls(keys, n_rows) if (span or 0) < group_limit(rows.sparkSession) else cls.measure(rows, keys)
+
     def refine(self, rows: DataFrame, *more_keys: str) -> "Groups":
         """The groups of fewer rows or of more keys, which need counting only if these are too large."""
         keys = [*self.keys, *more_keys]

@@ -176,17 +176,14 @@ def suggest_orders(
 
     Only series with a count and a lead time get a suggestion.
     """
-    periods = (
-        demand.groupBy(*SERIES)
-        .agg(F.min(DATE).alias("first_date"))
-        .join(latest_counts(stock_counts), list(SERIES))
-        .join(lead_times(supply_terms).where(all_present("lead_days")), PRODUCT)
-    )
+    terms = latest_counts(stock_counts).join(lead_times(supply_terms).where(all_present("lead_days")), PRODUCT)
     events = demand.unionByName(_daily_orders(restock_orders), allowMissingColumns=True)
+    events = events.withColumn("first_date", F.min(DATE).over(Window.partitionBy(*SERIES)))
     expected = F.when(F.datediff(DATE, "first_date") <= F.col("lead_days"), F.col("expected_demand"))
     in_transit = F.datediff("first_date", "ordered_on").between(1, F.col("lead_days"))
     needs = (
-        events.join(periods, list(SERIES))
+        events.where(all_present("first_date"))
+        .join(terms, list(SERIES))
         .groupBy(*SERIES, "supplier_id", "on_hand")
         .agg(
             F.sum(F.when(in_transit, F.col("ordered")).otherwise(0)).alias("on_order"),

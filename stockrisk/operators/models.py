@@ -8,10 +8,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, SERIES, SERIES_DAY, SERIES_ROW
-from stockrisk.operators.features import MOVING_AVERAGE, add_label
-from stockrisk.operators.groups import Groups
+from stockrisk.operators.features import MOVING_AVERAGE, labelled
 
 # What each model sees, in the order of its input vector.
 FOREST_INPUTS = ("unit_price", "on_promo", "lag_1", "lag_7", MOVING_AVERAGE, "day_of_week", "month")
@@ -33,19 +33,16 @@ class ForestSettings:
     seed: int = 42
 
 
-def training_examples(features: DataFrame, inputs: Sequence[str] = FOREST_INPUTS) -> DataFrame:
-    """The date, inputs and label of every labelled row, laid out for a repeatable fit.
+def training_examples(gold: DataFrame, inputs: Sequence[str] = FOREST_INPUTS) -> DataFrame:
+    """The date, inputs and label of every labelled row of a stored gold layer, laid out for a repeatable fit.
 
     A seeded forest still samples by partition and row order. Both are derived here from the data
-    alone, so the same features give the same model on any cluster and after any task retry.
+    alone, so the same features give the same model on any cluster, under any settings and after any
+    task retry. Rows are dealt one by one, so the size of a series does not matter.
     """
-    series = Groups.measure(features, SERIES)
-    n_tasks = _n_training_tasks(series.n_rows)
-    if series.oversized is None:
-        labelled = add_label(features.repartition(n_tasks, *SERIES), series=series)
-    else:
-        labelled = add_label(features, series=series).repartition(n_tasks, *SERIES, SERIES_ROW)
-    return labelled.sortWithinPartitions(*SERIES, SERIES_ROW).select(DATE, *inputs, "label")
+    row = [*SERIES, SERIES_ROW]
+    dealt = labelled(gold).repartition(_n_training_tasks(gold.count()), *row)
+    return dealt.sortWithinPartitions(F.xxhash64(*row), *row).select(DATE, *inputs, "label")
 
 
 def assemble_features(rows: DataFrame, inputs: Sequence[str] = FOREST_INPUTS) -> DataFrame:

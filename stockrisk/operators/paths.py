@@ -5,7 +5,8 @@ sorts the forecast alone and marks where paths and days end; each task then trea
 rows as a matrix with one column per scenario. The figures are those of the operators in
 :mod:`stockrisk.operators.scenarios`.
 
-Input rows carry a date, an ``expected_demand`` and a ``DRAW`` key.
+Input rows carry a date, an ``expected_demand``, a ``DRAW`` key and a ``TURN``, which orders the rows
+of one date. Spark derives the random bits from the key after the sort, so they are never shuffled.
 """
 
 import sys
@@ -21,16 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockrisk.columns import DATE, DEMAND_PERCENTILES, RISK_MEASURES
-from stockrisk.functions.noise import Noise, random_bits_matrix
+from stockrisk.functions.noise import BITS, ERRORS, Sampler, scenario_bits
 
 DRAW = "_draw"
+TURN = "_turn"
 STOCK = "_stock"
+OTHER_STOCK = "_other_stock"
 EARLIER_DEMAND = "_earlier_demand"
 N_ROWS = "_n_rows"
 
 # A pool is the consecutive rows that give one result row: a day of a path, or a whole path.
 _OPENS_PATH, _CLOSES_POOL = "_opens_path", "_closes_pool"
-_TASK_INPUTS = ("expected_demand", DRAW, STOCK, EARLIER_DEMAND, _OPENS_PATH, _CLOSES_POOL)
+_TASK_INPUTS = ("expected_demand", STOCK, OTHER_STOCK, EARLIER_DEMAND, _OPENS_PATH, _CLOSES_POOL)
 
 # Small enough for a slice's matrices to stay in the processor's cache.
 _DRAWS_PER_SLICE = 32_000
@@ -42,28 +45,18 @@ Arrays = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Draws:
-    """How many demand scenarios there are, and the noise that they follow."""
+    """How many demand scenarios there are, and how they are sampled."""
 
-    noise: Noise
+    sample: Sampler
     n_scenarios: int
 
     @property
     def rows_per_slice(self) -> int:
         return max(1, _DRAWS_PER_SLICE // self.n_scenarios)
 
-    def sampler(self) -> Callable[[Arrays], np.ndarray]:
-        """A function that draws demand: one row per forecast row and one column per scenario."""
-        sample = self.noise.sampler()
-
-        def draw(rows: Arrays) -> np.ndarray:
-            keys, expected = rows[DRAW], rows["expected_demand"][:, None]
-            demand = np.empty((len(keys), self.n_scenarios))
-            for start in range(0, len(keys), self.rows_per_slice):
-                part = slice(start, start + self.rows_per_slice)
-                demand[part] = sample(expected[part], random_bits_matrix(keys[part], self.n_scenarios))
-            return demand
-
-        return draw
+    def demand(self, rows: Arrays) -> np.ndarray:
+        """One row per forecast row and one column per scenario."""
+        return self.sample(rows | {BITS: rows[BITS][:, : self.n_scenarios]})
 
 
 def assess_paths(
@@ -71,28 +64,30 @@ def assess_paths(
 ) -> DataFrame:
     """The risk measures per ``path`` and date, pooling the ``N_ROWS`` rows that share both.
 
-    Demand accumulates along a path by date and ``DRAW`` key, and is set against each row's
+    Demand accumulates along a path by date and ``TURN``, and is set against each row's
     ``STOCK``. A path's first row may bring ``EARLIER_DEMAND``, one value per scenario, to continue
-    from where another task ended. The ``keep`` columns are taken from a date's first row.
+    from where another task ended. The ``keep`` columns are taken from a date's first row. If the
+    rows have an ``OTHER_STOCK``, its risk in the same scenarios is added as ``other_stockout_prob``.
     """
     labels = [DATE, *path, *keep]
+    names = [*RISK_MEASURES, *(["other_stockout_prob"] if OTHER_STOCK in rows.columns else [])]
 
     def assess(batches: Batches) -> Batches:
-        draw, so_far = draws.sampler(), np.zeros(draws.n_scenarios)
+        so_far = np.zeros(draws.n_scenarios)
         for batch in batches:
             arrays, measures = _arrays(batch), []
             starts, sizes = _pools(arrays)
             cuts = starts[np.unique(starts // draws.rows_per_slice, return_index=True)[1]]
             for part in _slices(arrays, cuts):
-                demand = draw(part)
+                demand = draws.demand(part)
                 cumulative = _accumulate(part, demand, so_far)
                 so_far = cumulative[-1]
                 measures.append(_summarize(part, demand, cumulative, interpolate))
             columns = [*batch.select(labels).take(starts).columns, *np.hstack(measures), sizes]
-            yield pa.RecordBatch.from_arrays(columns, names=[*labels, *RISK_MEASURES, N_ROWS])
+            yield pa.RecordBatch.from_arrays(columns, names=[*labels, *names, N_ROWS])
 
-    added = [*(f"{name} double" for name in RISK_MEASURES), f"{N_ROWS} bigint"]
-    return _map_pools(rows, path, assess, _schema(rows, labels, added), per_date=True)
+    added = [*(f"{name} double" for name in names), f"{N_ROWS} bigint"]
+    return _map_pools(rows, path, draws.n_scenarios, assess, _schema(rows, labels, added), per_date=True)
 
 
 def total_demand(rows: DataFrame, path: Sequence[str], variants: Mapping[str, Draws]) -> DataFrame:
@@ -102,7 +97,6 @@ def total_demand(rows: DataFrame, path: Sequence[str], variants: Mapping[str, Dr
     """
 
     def add_up(batches: Batches) -> Batches:
-        samplers = {name: draws.sampler() for name, draws in variants.items()}
         for batch in batches:
             arrays = _arrays(batch)
             starts, sizes = _pools(arrays)
@@ -113,12 +107,13 @@ def total_demand(rows: DataFrame, path: Sequence[str], variants: Mapping[str, Dr
                 totals = np.zeros((len(starts), draws.n_scenarios))
                 for part in _slices(arrays, range(0, len(batch), draws.rows_per_slice)):
                     pools, first_rows = np.unique(part["pool"], return_index=True)
-                    totals[pools] += np.add.reduceat(samplers[name](part), first_rows)
+                    totals[pools] += np.add.reduceat(draws.demand(part), first_rows)
                 paths = paths.append_column(name, pa.array(list(totals)))
             yield paths
 
     schema = _schema(rows, [DATE, *path, DRAW], [f"{name} array<double>" for name in variants])
-    return _map_pools(rows, path, add_up, schema, per_date=False)
+    n_scenarios = max(draws.n_scenarios for draws in variants.values())
+    return _map_pools(rows, path, n_scenarios, add_up, schema, per_date=False)
 
 
 def count_demand_in_bands(rows: DataFrame, piece: Sequence[str], draws: Draws) -> DataFrame:
@@ -128,35 +123,42 @@ def count_demand_in_bands(rows: DataFrame, piece: Sequence[str], draws: Draws) -
     counts as the nearest bound above it, or as the last, so only values inside stay distinct.
     """
 
-    def count(part: pa.Table) -> pa.Table:
+    def count(part: pa.RecordBatch) -> pa.RecordBatch:
         bands = part["bands"][0].as_py()
-        demand = draws.sampler()(_arrays(part)).ravel()
+        demand = draws.demand(_arrays(part)).ravel()
         clamped = np.full_like(demand, bands[-1]["high"])
         for band in reversed(bands):
             np.maximum(demand, band["low"], out=clamped, where=demand <= band["high"])
         values, counts = np.unique(clamped, return_counts=True)
         labels = part.select([DATE, *piece]).take(np.zeros(len(values), int))
-        return labels.append_column("demand", [values]).append_column("n_draws", [counts])
+        return labels.append_column("demand", pa.array(values)).append_column("n_draws", pa.array(counts))
+
+    def count_each(batches: Batches) -> Batches:
+        for batch in batches:
+            for start, size in zip(*_pools(_arrays(batch))):
+                yield count(batch.slice(start, size))
 
     schema = _schema(rows, [DATE, *piece], ["demand double", "n_draws bigint"])
-    return rows.groupBy(*piece).applyInArrow(count, schema)
+    return _map_pools(rows, piece, draws.n_scenarios, count_each, schema, per_date=False)
 
 
 def _map_pools(
     rows: DataFrame,
     path: Sequence[str],
+    n_scenarios: int,
     work: Callable[[Batches], Batches],
     schema: StructType,
     per_date: bool,
 ) -> DataFrame:
     """Run ``work`` over sorted batches that hold whole pools and say where paths and pools end."""
-    window = Window.partitionBy(*path).orderBy(DATE, DRAW)
+    window = Window.partitionBy(*path).orderBy(DATE, TURN)
     closes_pool = F.lead(DRAW).over(window).isNull()
     if per_date:
         closes_pool |= ~F.lead(DATE).over(window).eqNullSafe(F.col(DATE))
     marked = rows.withColumns({_OPENS_PATH: F.row_number().over(window) == 1, _CLOSES_POOL: closes_pool})
-    ordered = marked.sortWithinPartitions(*path, DATE, DRAW)
-    return ordered.mapInArrow(lambda batches: work(_whole_pools(batches)), schema)
+    ordered = marked.sortWithinPartitions(*path, DATE, TURN)
+    drawn = ordered.withColumn(BITS, scenario_bits(F.col(DRAW), n_scenarios))
+    return drawn.mapInArrow(lambda batches: work(_whole_pools(batches)), schema)
 
 
 def _schema(rows: DataFrame, labels: Sequence[str], added: Sequence[str]) -> StructType:
@@ -189,7 +191,8 @@ def _summarize(rows: Arrays, demand: np.ndarray, cumulative: np.ndarray, interpo
         return np.add.reduceat(values.sum(axis=1), starts) / (sizes * demand.shape[1])
 
     stock = rows[STOCK][:, None] - cumulative
-    return np.vstack([daily_mean(stock < 0), percentiles.T, daily_mean(stock)])
+    other_risk = [daily_mean(rows[OTHER_STOCK][:, None] < cumulative)] if OTHER_STOCK in rows else []
+    return np.vstack([daily_mean(stock < 0), percentiles.T, daily_mean(stock), *other_risk])
 
 
 def _percentiles(ordered: np.ndarray, interpolate: bool) -> np.ndarray:
@@ -224,9 +227,13 @@ def _slices(rows: Arrays, starts: Iterable[int]) -> Iterator[Arrays]:
         yield {name: values[start:end] for name, values in rows.items()}
 
 
-def _arrays(rows: pa.RecordBatch | pa.Table) -> Arrays:
-    present = [name for name in _TASK_INPUTS if name in rows.column_names]
-    return {name: rows[name].to_numpy(zero_copy_only=False) for name in present}
+def _arrays(rows: pa.RecordBatch) -> Arrays:
+    """The columns that tasks work on; those of equally long arrays become matrices."""
+    present = set(rows.column_names)
+    arrays = {name: rows[name].to_numpy(zero_copy_only=False) for name in present.intersection(_TASK_INPUTS)}
+    for name in present.intersection([BITS, ERRORS]):
+        arrays[name] = rows[name].flatten().to_numpy().reshape(len(rows), -1)
+    return arrays
 
 
 # Tasks receive this module's code with their closure, so executors need not install the package.

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, DEMAND_PERCENTILES, RISK_MEASURES, SCENARIO
-from stockrisk.operators.groups import Groups, broadcast_if_few, group_limit, rank_rows, spread
+from stockrisk.functions.numbers import quotient
+from stockrisk.operators.groups import Groups, group_limit, rank_rows, spread
 from stockrisk.operators.paths import (
     DRAW,
     EARLIER_DEMAND,
     N_ROWS,
+    TURN,
     Draws,
     assess_paths,
     count_demand_in_bands,
@@ -29,9 +31,11 @@ _DAY = ["_series", DATE]
 
 
 def assess_in_pieces(rows: DataFrame, keys: Sequence[str], draws: Draws, n_rows: int) -> DataFrame:
-    """The risk table of at most ``n_rows`` forecast rows that carry their stock and draw key."""
-    named = materialize(rows.withColumn("_series", F.struct(*keys)).drop(*keys))
-    pieces = spread(_cut(named, n_rows), _PIECE, n_rows)
+    """The risk table of at most ``n_rows`` forecast rows that carry their stock, draw key and turn."""
+    # No two rows of a day share a turn, so equal ranges of turns are consecutive pieces of bounded size.
+    piece = F.struct(DATE, quotient(F.col(TURN), group_limit(rows.sparkSession)).alias("number"))
+    named = materialize(rows.withColumns({"_series": F.struct(*keys), "_piece": piece}).drop(*keys))
+    pieces = spread(named, _PIECE, n_rows)
     assessed = materialize(assess_paths(_with_earlier_demand(pieces, draws), _PIECE, draws))
 
     percentiles = _day_percentiles(pieces, assessed, draws)
@@ -45,22 +49,6 @@ def assess_in_pieces(rows: DataFrame, keys: Sequence[str], draws: Draws, n_rows:
     return risk.select(DATE, "_series.*", *RISK_MEASURES)
 
 
-def _cut(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Add ``_piece``: the date, and a number that divides an oversized day.
-
-    A day's rows are walked in the order of their draw keys, which are uniform, so equal ranges of
-    keys are consecutive pieces of about equal size.
-    """
-    limit = group_limit(rows.sparkSession)
-    dated = rows.withColumn("_day", F.struct(*_DAY))
-    large_days = materialize(dated.groupBy("_day").count().where(F.col("count") > limit))
-    n_pieces = F.coalesce(F.ceil(F.col("count") / limit), F.lit(1))
-    share_of_key_range = (F.shiftright(DRAW, 32) + 2**31) / 2**32
-    piece = F.struct(DATE, F.floor(share_of_key_range * n_pieces).alias("number"))
-    sized = dated.join(broadcast_if_few(large_days, n_rows // limit), "_day", "left")
-    return sized.select(*rows.columns, piece.alias("_piece"))
-
-
 def _with_earlier_demand(pieces: DataFrame, draws: Draws) -> DataFrame:
     """Give the first row of each piece the demand of all earlier pieces, per scenario."""
     totals = total_demand(pieces, _PIECE, {"totals": draws}).select(

@@ -1,14 +1,11 @@
-"""Putting a fitted demand model to use: future days, promotions and its own errors."""
+"""Putting a fitted demand model to use: future days and promotions."""
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, SERIES, SERIES_DAY, SERIES_ROW
-from stockrisk.functions.noise import ResampledErrors, demand_level
 from stockrisk.operators.features import AVERAGE_ROWS, LAGS, MOVING_AVERAGE, calendar_columns, last_rows
-from stockrisk.operators.groups import RANK, SIZE, Groups, rank_rows
 from stockrisk.operators.models import FOREST_INPUTS, score
 from stockrisk.sources.scratch import materialize
 
@@ -80,29 +77,3 @@ def promo_what_if(model: PipelineModel, features: DataFrame) -> DataFrame:
         "demand_promo",
         (F.col("demand_promo") - F.col("demand_regular")).alias("extra_units"),
     )
-
-
-def observed_errors(scored: DataFrame, n_errors: int = 1000) -> ResampledErrors:
-    """The errors of held-out predictions as a noise model.
-
-    Per demand level, all errors are ranked and ``n_errors`` evenly spaced ones stand for them, so
-    the table that tasks receive has a fixed size: whole units span at most 31 levels. A level
-    without held-out rows borrows the errors of the nearest one.
-    """
-    prediction = F.col("prediction")
-    level, error = demand_level(prediction).alias("level"), (F.col("label") - prediction).alias("error")
-    errors = materialize(scored.groupBy(level, error).count())
-    ranked = rank_rows(errors, Groups.measure(errors, ["level"]), ["error"], weight="count")
-
-    def slots_through(rank: Column) -> Column:
-        return F.floor(rank * n_errors / F.col(SIZE) + 0.5)
-
-    n_slots = slots_through(F.col(RANK)) - slots_through(F.col(RANK) - F.col("count"))
-    chosen = ranked.select("level", "error", n_slots.alias("n_slots")).where("n_slots > 0").toArrow()
-    if not chosen:
-        raise ValueError("There are no held-out predictions to take errors from")
-    chosen = chosen.sort_by([("level", "ascending"), ("error", "ascending")])
-    table = np.repeat(chosen["error"].to_numpy(), chosen["n_slots"].to_numpy()).reshape(-1, n_errors)
-    levels = np.unique(chosen["level"].to_numpy())
-    nearest = np.abs(np.arange(levels[-1] + 1)[:, None] - levels).argmin(axis=1)
-    return ResampledErrors(table[nearest])

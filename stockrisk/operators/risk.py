@@ -10,10 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, PRODUCT, RISK_MEASURES, SERIES, SERIES_ROW
-from stockrisk.functions.noise import Noise, NormalNoise
+from stockrisk.functions.noise import NormalNoise, resample_errors
 from stockrisk.operators.groups import RANK, Groups, rank_rows, spread
-from stockrisk.operators.paths import DRAW, N_ROWS, STOCK, Draws, assess_paths, total_demand
+from stockrisk.operators.paths import (
+    DRAW,
+    N_ROWS,
+    OTHER_STOCK,
+    STOCK,
+    TURN,
+    Draws,
+    assess_paths,
+    total_demand,
+)
 from stockrisk.operators.pieces import assess_in_pieces
+from stockrisk.operators.resampling import ObservedErrors
 from stockrisk.operators.scenarios import RiskSettings, checked_demand, forecast_key
 
 # Planning per product assumes more volatility, and never a deviation of exactly zero.
@@ -27,24 +37,31 @@ def stockout_risk(
     forecast: DataFrame,
     settings: RiskSettings = RiskSettings(),
     keys: Sequence[str] = SERIES,
-    noise: Noise | None = None,
+    errors: ObservedErrors | None = None,
 ) -> DataFrame:
     """The risk table of any forecast: one row per series and date.
 
-    Rows that repeat a date all consume stock, and their scenarios are pooled. They are told apart
-    by ``series_row`` or, without that column, ranked first. ``noise`` replaces the normal noise of
-    ``settings``. If dates cannot repeat, :func:`daily_risk` saves the search for oversized series.
+    Rows that repeat a date all consume stock, and their scenarios are pooled. They take turns in
+    the order of ``series_row`` or, without that column, of their demand. With ``errors``, scenarios
+    resample these instead of following normal noise. If dates cannot repeat, :func:`daily_risk`
+    saves the search for oversized series.
     """
-    draws = Draws(noise or settings.noise, settings.n_scenarios)
-    series = Groups.measure(forecast, keys)
-    if SERIES_ROW not in forecast.columns:
+    if SERIES_ROW in forecast.columns:
+        series = Groups.of_numbered(forecast, keys, SERIES_ROW)
+    else:
+        series = Groups.measure(forecast, keys)
         ranked = rank_rows(series.gather(forecast), series.refine(forecast, DATE), ["expected_demand"])
         forecast = ranked.withColumnRenamed(RANK, SERIES_ROW)
-    key = forecast_key(settings.seed, keys, F.col(SERIES_ROW))
+    rows = _prepared(forecast, keys, settings.seed, turn=F.col(SERIES_ROW))
+    draws = Draws(settings.noise.sample if errors is None else resample_errors, settings.n_scenarios)
+
+    def dealt(part: DataFrame) -> DataFrame:
+        return part if errors is None else errors.deal(part, F.col(DRAW))
+
     return series.route(
-        _prepared(forecast, keys, key).withColumn(STOCK, F.lit(float(settings.opening_stock))),
-        whole=lambda rows: assess_paths(spread(rows, keys, series.n_rows), keys, draws).drop(N_ROWS),
-        split=lambda rows: assess_in_pieces(rows, keys, draws, series.n_oversized_rows),
+        rows.withColumn(STOCK, F.lit(float(settings.opening_stock))),
+        whole=lambda part: assess_paths(dealt(spread(part, keys, series.n_rows)), keys, draws).drop(N_ROWS),
+        split=lambda part: assess_in_pieces(dealt(part), keys, draws, series.n_oversized_rows),
     )
 
 
@@ -55,16 +72,18 @@ def daily_risk(
     stock: Column | None = None,
     keep: Sequence[str] = (),
     interpolate: bool = False,
+    other_stock: Column | None = None,
 ) -> DataFrame:
     """The risk table of a forecast with one row per series and date.
 
     ``stock`` is what a series has had at its disposal up to each row, by default the opening
-    stock. The ``keep`` columns pass through.
+    stock. An ``other_stock`` is set against the same scenarios and gives ``other_stockout_prob``.
+    The ``keep`` columns pass through.
     """
-    stock = F.lit(settings.opening_stock) if stock is None else stock
-    stocked = forecast.withColumn(STOCK, stock.cast("double"))
-    rows = _prepared(stocked, [*keys, *keep, STOCK], forecast_key(settings.seed, keys))
-    draws = Draws(settings.noise, settings.n_scenarios)
+    stocks = {STOCK: F.lit(settings.opening_stock) if stock is None else stock, OTHER_STOCK: other_stock}
+    stocks = {name: units.cast("double") for name, units in stocks.items() if units is not None}
+    rows = _prepared(forecast.withColumns(stocks), keys, settings.seed, carried=[*keep, *stocks])
+    draws = Draws(settings.noise.sample, settings.n_scenarios)
     return assess_paths(rows, keys, draws, keep, interpolate).drop(N_ROWS)
 
 
@@ -77,7 +96,8 @@ def product_risk(forecast: DataFrame, settings: RiskSettings = PRODUCT_SETTINGS)
 
 def horizon_risk(forecast: DataFrame, settings: RiskSettings = RiskSettings()) -> DataFrame:
     """Each series' risk on its last date, given one forecast row per series and date."""
-    totals = _series_totals(forecast, settings.seed, {"drawn": Draws(settings.noise, settings.n_scenarios)})
+    draws = Draws(settings.noise.sample, settings.n_scenarios)
+    totals = _series_totals(forecast, settings.seed, {"drawn": draws})
     mean_demand = F.aggregate("drawn", F.lit(0.0), lambda total, value: total + value) / F.size("drawn")
     return totals.select(
         *SERIES,
@@ -101,7 +121,8 @@ def risk_sensitivity(
     """
     names = {volatility: f"drawn_{index}" for index, volatility in enumerate(volatilities) if volatility}
     variants = {
-        name: Draws(NormalNoise(volatility), settings.n_scenarios) for volatility, name in names.items()
+        name: Draws(NormalNoise(volatility).sample, settings.n_scenarios)
+        for volatility, name in names.items()
     }
     cells = [
         F.struct(
@@ -118,8 +139,8 @@ def risk_sensitivity(
 
 def _series_totals(forecast: DataFrame, seed: int, variants: Mapping[str, Draws]) -> DataFrame:
     """Per series, the totals of all scenarios and ``total_demand``, that of the forecast itself."""
-    rows = _prepared(forecast, SERIES, forecast_key(seed, SERIES))
-    totals = total_demand(rows, SERIES, {**variants, _AS_FORECAST: Draws(NormalNoise(0.0), 1)})
+    rows = _prepared(forecast, SERIES, seed)
+    totals = total_demand(rows, SERIES, {**variants, _AS_FORECAST: Draws(NormalNoise(0.0).sample, 1)})
     return totals.withColumn("total_demand", F.col(_AS_FORECAST)[0])
 
 
@@ -127,6 +148,8 @@ def _share_above(totals: str, stock: float) -> Column:
     return F.size(F.filter(totals, lambda total: total > stock)) / F.size(totals)
 
 
-def _prepared(forecast: DataFrame, columns: Sequence[str], key: Column) -> DataFrame:
-    expected = checked_demand().alias("expected_demand")
-    return forecast.select(DATE, *columns, expected, key.alias(DRAW))
+def _prepared(
+    forecast: DataFrame, keys: Sequence[str], seed: int, turn: Column | int = 1, carried: Sequence[str] = ()
+) -> DataFrame:
+    expected, key = checked_demand().alias("expected_demand"), forecast_key(seed, keys, turn).alias(DRAW)
+    return forecast.select(DATE, *keys, *carried, expected, key, F.lit(turn).alias(TURN))

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from stockrisk.columns import DATE
 from stockrisk.operators.cleaning import all_present
 from stockrisk.operators.groups import RANK, SIZE, Groups, rank_rows, tally
+from stockrisk.sources.scratch import store
 
 TRAIN_FRACTION = 0.8
 
-# The approximate cutoff is off by at most one row in this many.
-_SKETCH_ACCURACY = 20_000
-
 
 def split_by_day(rows: DataFrame, fraction: float, *measures: Column, weight: str | None = None) -> DataFrame:
     """One row per date: its ``n_rows``, whether it ``trains``, and the aggregates ``measures``.
@@ -28,21 +26,17 @@ def split_by_day(rows: DataFrame, fraction: float, *measures: Column, weight: st
     return rank_rows(days, Groups(()), [DATE], weight="n_rows").withColumn("trains", trains).drop(RANK, SIZE)
 
 
-def date_cutoff(rows: DataFrame, fraction: float = TRAIN_FRACTION, exact: bool = True) -> DataFrame:
+def date_cutoff(rows: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """One row: the earliest date with ``fraction`` of the dated rows on or before it.
 
-    ``n_train`` and ``n_test`` count the rows on either side, exactly, also when the date itself
-    comes from a quantile sketch. Without rows the date is null and the counts are 0.
+    ``n_train`` and ``n_test`` count the rows on either side. Without rows the date is null and the
+    counts are 0.
     """
-    days = split_by_day(rows, fraction)
-    if not exact:
-        estimate = rows.agg(F.percentile_approx(DATE, fraction, _SKETCH_ACCURACY)).scalar()
-        days = days.withColumn("trains", F.col(DATE) <= estimate)
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("n_rows"))), F.lit(0))
 
-    return days.agg(
+    return split_by_day(rows, fraction).agg(
         F.max(F.when(F.col("trains"), F.col(DATE))).alias("cutoff_date"),
         rows_where(F.lit(True)).alias("n_rows"),
         rows_where(F.col("trains")).alias("n_train"),
@@ -51,7 +45,11 @@ def date_cutoff(rows: DataFrame, fraction: float = TRAIN_FRACTION, exact: bool =
 
 
 def temporal_split(rows: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Add ``cutoff_date`` and ``split``: ``train`` on or before that date, ``test`` after it."""
-    cutoff = date_cutoff(rows, fraction).select("cutoff_date").scalar()
-    side = F.when(F.col(DATE) <= F.col("cutoff_date"), "train").otherwise("test")
-    return rows.withColumn("cutoff_date", cutoff).withColumn("split", side)
+    """Add ``cutoff_date`` and ``split``: ``train`` on or before that date, ``test`` after it.
+
+    The cutoff depends on all rows, so they are stored instead of being computed twice.
+    """
+    stored = store(rows)
+    cutoff = F.lit(date_cutoff(stored, fraction).first().cutoff_date).cast("date")
+    side = F.when(F.col(DATE) <= cutoff, "train").otherwise("test")
+    return stored.withColumns({"cutoff_date": cutoff, "split": side})

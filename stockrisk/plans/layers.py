@@ -4,13 +4,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stockrisk.columns import SALES_FIELDS
-from stockrisk.operators.audits import row_audit
+from stockrisk.columns import DATE, SALES_FIELDS
 from stockrisk.operators.cleaning import clean_sales, has_valid_units
-from stockrisk.operators.features import LAGS, build_features
+from stockrisk.operators.features import LAGS, gold_features
 from stockrisk.operators.line_checks import LINE_COLUMNS, validate_lines
 from stockrisk.plans.workspace import BRONZE, FEATURES, SILVER, Workspace
 from stockrisk.sources.landing import add_lineage, read_sales_csv, write_landing_files
@@ -38,16 +37,24 @@ def load_bronze(
 
 
 def build_silver(workspace: Workspace, bronze: DataFrame, strict: bool = False) -> DataFrame:
-    """Replace the silver layer with the cleaned ``bronze``; ``strict`` fails on malformed dates."""
-    silver = workspace.write(SILVER, clean_sales(bronze, strict))
-    counts = row_audit(bronze, has_valid_units()).first()
-    log.info("Cleaning kept %d of %d rows", counts.n_after, counts.n_before)
+    """Replace the silver layer with the cleaned ``bronze``, and log the row counts before and after.
+
+    ``strict`` fails on a malformed date, and does so before the stored layer is touched.
+    """
+    if strict:
+        clean_sales(bronze, strict=True).agg(F.max(DATE)).collect()
+    counts = Observation()
+    observed = bronze.observe(counts, F.count("*").alias("before"), F.count_if(has_valid_units()).alias("after"))
+    silver = workspace.write(SILVER, clean_sales(observed))
+    log.info("Cleaning kept %(after)d of %(before)d rows", counts.get)
     return silver
 
 
-def build_gold(workspace: Workspace, silver: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
-    """Replace the gold layer with the features of ``silver``."""
-    return workspace.write(FEATURES, build_features(silver, lags=lags))
+def build_gold(
+    workspace: Workspace, silver: DataFrame, lags: Sequence[int] = LAGS, optional: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the gold layer with the features of ``silver``; a null in ``optional`` columns costs no row."""
+    return workspace.write(FEATURES, gold_features(silver, lags, optional))
 
 
 def quarantine_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from stockrisk.operators import evaluation, models, prediction, splits
 from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.features import LAGS, labelled_features
 from stockrisk.operators.models import FOREST_INPUTS
+from stockrisk.operators.resampling import observed_errors
 from stockrisk.operators.risk import stockout_risk
 from stockrisk.plans.layers import build_gold
 from stockrisk.plans.publishing import publish_future_demand
@@ -24,8 +25,8 @@ from stockrisk.sources.model_store import load_model
 
 def label_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples that models learn from and are tested on, with the date that divides them."""
-    columns = [*SERIES_DAY, "units", *FOREST_INPUTS, "label", "cutoff_date", "split"]
-    return splits.temporal_split(labelled_features(_silver(spark, data_dir))).select(*columns)
+    examples = labelled_features(_silver(spark, data_dir))
+    return splits.temporal_split(examples.select(*SERIES_DAY, "units", *FOREST_INPUTS, "label"))
 
 
 LABELLED_SPLIT_SQL = f"""
@@ -49,8 +50,11 @@ FROM split_rows
 
 
 def approx_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dividing date according to a quantile sketch, with the exact sizes of its split."""
-    return splits.date_cutoff(labelled_features(_silver(spark, data_dir)), exact=False)
+    """The dividing date for callers who would accept an estimate, with the exact sizes of its split.
+
+    Those sizes need the rows counted per date, and from these counts the exact date costs nothing more.
+    """
+    return date_cutoff(spark, data_dir)
 
 
 def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +193,8 @@ def risk_from_observed_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = _with_gold(spark, data_dir)
     fit = train_forest(workspace)
-    errors = prediction.observed_errors(models.score(fit.model, fit.holdout.test))
-    return stockout_risk(models.predict_demand(fit.model, workspace.read(FEATURES)), noise=errors)
+    errors = observed_errors(models.score(fit.model, fit.holdout.test))
+    return stockout_risk(models.predict_demand(fit.model, workspace.read(FEATURES)), errors=errors)
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.linalg import Vectors
 
 from stockrisk.columns import SERIES, SERIES_DAY, SERIES_ROW
+from stockrisk.operators import groups
 from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.evaluation import regression_metrics
+from stockrisk.operators.groups import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
 from stockrisk.operators.models import FOREST_INPUTS, LINEAR_INPUTS, feature_importance, score
-from stockrisk.operators.prediction import observed_errors
+from stockrisk.operators.resampling import observed_errors
 from stockrisk.operators.risk import stockout_risk
 from stockrisk.operators.scenarios import RiskSettings
 from stockrisk.plans.layers import build_gold
@@ -112,6 +114,17 @@ def test_an_infinite_price_does_not_stop_training(spark, workspace, any_group_si
     assert train_forest(workspace).errors.r2 > 0
 
 
+def test_oversized_series_do_not_change_the_forest(spark, configure):
+    sales, predictions = clean_sales(table(spark, "daily_sales", regular_sales(60, 300))), []
+    for limit in (DEFAULT_GROUP_LIMIT, 3):
+        configure(GROUP_LIMIT_SETTING, limit)
+        workspace = Workspace.scratch(spark)
+        features, fitted = build_gold(workspace, sales), train_forest(workspace)
+        assert fitted.holdout.train.rdd.getNumPartitions() > 1
+        predictions.append(values(score(fitted.model, features), *SERIES, SERIES_ROW, "prediction"))
+    assert predictions[0] == predictions[1]
+
+
 def test_the_reloaded_model_scores_every_feature_row(spark, regular_dir, fit, gold):
     expected = [(*row[list(SERIES_DAY)], predict(fit, row)) for _, row in gold.iterrows()]
     forecast = queries.predict_demand(spark, regular_dir)
@@ -177,7 +190,7 @@ def test_resampled_errors_are_those_made_at_the_same_level(spark, any_group_size
     held_out = [(2.0, 2.0 + error) for error in (-1, 0, 0, 3)] + [(100.0, 90.0)] * 9 + [(100.0, 150.0)]
     errors = observed_errors(frame(spark, "prediction double, label double", held_out))
     forecast = frame(spark, FORECAST, [(day(0), "S1", f"P{m:04}", float(m)) for m in (0, 3, 110, 5000)])
-    risk = stockout_risk(forecast, RiskSettings(5000, opening_stock=120), noise=errors)
+    risk = stockout_risk(forecast, RiskSettings(5000, opening_stock=120), errors=errors)
     assert values(risk, "demand_p50", "demand_p95", "stockout_prob") == [
         (0, 3, 0),
         (3, 6, 0),
@@ -186,6 +199,16 @@ def test_resampled_errors_are_those_made_at_the_same_level(spark, any_group_size
     ]
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 10_000])
+def test_one_huge_error_in_thousands_is_drawn_at_its_true_rate(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    held_out = [(10.0, 10.0 + n % 3) for n in range(4_999)] + [(10.0, 9_000.0)]
+    errors = observed_errors(frame(spark, "prediction double, label double", held_out))
+    forecast = frame(spark, FORECAST, [(day(0), "S1", f"P{n}", 10.0) for n in range(20_000)])
+    chances = values(stockout_risk(forecast, errors=errors), "stockout_prob")
+    assert np.mean(chances) == pytest.approx(1 / 5_000, rel=0.2)
+
+
 def test_model_risk_runs_the_stock_down_by_the_predictions(spark, regular_dir, fit, gold):
     risk = queries.sales_to_risk(spark, regular_dir)
     assert_risk_laws(risk)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from stockrisk.queries import dashboards, inventory, layers, quality, risk, sales, scenarios, steps
+from stockrisk.queries import dashboards, inventory, layers, models, quality, risk, sales, scenarios, steps
 
 
 @pytest.fixture
@@ -53,6 +53,11 @@ def test_scenarios_are_drawn_after_the_only_shuffle(explain, query):
     assert re.findall("Exchange|Generate", before) == ["Exchange"]
 
 
+def test_splits_build_their_features_once(explain):
+    assert explain(models.approx_split_cutoff).count("daily_sales") == 1
+    assert not re.search("daily_sales|Window|Subquery", explain(models.label_and_split))
+
+
 def test_filters_and_projections_reach_the_scan(explain):
     plan = explain(sales.top_products)
     assert "GreaterThanOrEqual(units,0)" in plan

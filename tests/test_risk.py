@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, PRODUCT, SCENARIO, SERIES, SERIES_DAY, SERIES_ROW
-from stockrisk.functions.noise import NormalNoise, random_bits, random_bits_matrix, standard_normal
+from stockrisk.functions.noise import BITS, NormalNoise, random_bits, scenario_bits, standard_normal
 from stockrisk.operators import scenarios
 from stockrisk.operators.forecasts import planned_demand
 from stockrisk.operators.groups import GROUP_LIMIT_SETTING, Groups
@@ -93,9 +93,18 @@ def test_many_scenarios_approach_the_exact_figures(spark):
     assert third[-3:] == pytest.approx((10, NormalDist(10, 1.5).inv_cdf(0.95), 0), abs=0.05)
 
 
-def test_draws_are_standard_normal_and_independent():
-    bits = random_bits_matrix(np.random.default_rng(1).integers(-(2**63), 2**63, 10_000), 100)
-    z = NormalNoise(0.01).sampler()(np.full((10_000, 1), 100.0), bits) - 100
+def deviations(bits: np.ndarray) -> np.ndarray:
+    return NormalNoise(0.01).sample({"expected_demand": np.full(len(bits), 100.0), BITS: bits}) - 100
+
+
+def test_all_64_bits_count_and_draws_reach_far_into_the_tails():
+    z = deviations(np.array([[0, 2**32 - 1, 2**32, 2**31, 2**31 + 1]]))[0]
+    assert z[:2] == pytest.approx([6.7637, -6.7637], abs=1e-4) and len(set(z)) == 5
+
+
+def test_draws_are_standard_normal_and_independent(spark):
+    bits = spark.range(10_000).select(scenario_bits(F.xxhash64("id"), 100)).toArrow()[0]
+    z = deviations(np.stack(bits.to_numpy()))
     shares = [0.001, 0.05, 0.25, 0.5, 0.75, 0.95, 0.999]
     assert np.quantile(z, shares) == pytest.approx([NormalDist().inv_cdf(p) for p in shares], abs=0.03)
     assert np.abs(np.corrcoef(z.T) - np.eye(100)).max() < 0.05
@@ -127,7 +136,7 @@ def test_rows_that_share_a_date_all_use_stock_and_are_pooled(spark, configure, a
     forecast = frame(spark, f"{FORECAST}, {SERIES_ROW} bigint", numbered)
     key = scenarios.forecast_key(42, SERIES, F.col(SERIES_ROW))
     z = standard_normal(random_bits(key, F.col(SCENARIO)))
-    path = Window.partitionBy(*SERIES, SCENARIO).orderBy(DATE, key)
+    path = Window.partitionBy(*SERIES, SCENARIO).orderBy(DATE, SERIES_ROW)
     paths = (
         scenarios.expand_scenarios(forecast)
         .withColumn("demand", F.greatest(F.col("expected_demand") * (1 + 0.15 * z), F.lit(0.0)))
@@ -137,6 +146,15 @@ def test_rows_that_share_a_date_all_use_stock_and_are_pooled(spark, configure, a
     assert_same_rows(stockout_risk(forecast), expected.drop("n_scenarios"))
 
 
+@pytest.mark.parametrize("seed", [42, 44])
+def test_rows_of_one_date_use_stock_in_series_order(spark, any_group_size, seed):
+    demands = [(0, 0.0), (1, 10.0), (1, 600.0), (2, 0.0)]
+    rows = [(day(n), "S1", name, m, turn) for name in "abcdefgh" for turn, (n, m) in enumerate(demands, 1)]
+    forecast = frame(spark, f"{FORECAST}, {SERIES_ROW} bigint", rows)
+    risk = stockout_risk(forecast, RiskSettings(volatility=0, seed=seed)).where(F.col(DATE) == day(1))
+    assert values(risk, "stockout_prob", "expected_stock") == [(0.5, 190)] * 8
+
+
 def test_only_the_seed_changes_the_draws(spark, configure):
     forecast = frame(spark, FORECAST, UNEVEN)
     risk = stockout_risk(forecast).toArrow()
