@@ -124,6 +124,7 @@ def _add_run_options(run: ArgumentParser) -> None:
     option("--single-csv-file", action="store_true", help="export one file; only for small results")
     option("--table", default="stockout_risk", help="name of the serving table")
     option("--jdbc-url", help="serve from this database instead of Spark's catalog")
+    option("--jdbc-driver", help="class name of the JDBC driver, needed for a connector given with --jars")
 
 
 def _session() -> SparkSession:
@@ -136,4 +137,5 @@ def _serving_table(spark: SparkSession, options: Namespace) -> ServingTable:
         location = Workspace(spark, options.root).uri("serving", options.table)
         return CatalogTable(spark, options.table, RISK_REPORT, location)
     login = {key: os.environ[name] for key, name in _JDBC_VARIABLES.items() if name in os.environ}
-    return JdbcTable(spark, options.jdbc_url, options.table, RISK_REPORT, login)
+    driver = {"driver": options.jdbc_driver} if options.jdbc_driver else {}
+    return JdbcTable(spark, options.jdbc_url, options.table, RISK_REPORT, login | driver)

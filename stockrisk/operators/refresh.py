@@ -1,8 +1,8 @@
 """Rebuilding only the features that new and late sales can change.
 
 A new row shifts the features after it, and those depend on no more than a week of rows before it.
-Monthly row counts say how far back that reaches in each series, so the older history is never
-shuffled. Days are numbered here, with undated rows before all others as in the series themselves.
+Monthly row counts say how far back that reaches in each series, so the older months are not even
+read. Days are numbered here, with undated rows before all others as in the series themselves.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,16 +14,23 @@ from stockrisk.operators.features import AVERAGE_ROWS, LAGS, build_features
 from stockrisk.operators.groups import MAX_BROADCAST_ROWS, RANK, Groups, broadcast_if_few, rank_rows, running
 from stockrisk.sources.scratch import materialize
 
+# The column by which the history is partitioned: the number of a month's first day.
+MONTH = "month_start"
+
 _UNDATED = -(2**31)
 _CONTEXT_ROWS = max(*LAGS, AVERAGE_ROWS - 1)
 
 
+def with_month(sales: DataFrame) -> DataFrame:
+    """Add ``MONTH`` to cleaned sales."""
+    return sales.withColumn(MONTH, _day_number(F.trunc(DATE, "month")))
+
+
 def monthly_counts(sales: DataFrame) -> DataFrame:
     """The ``n_rows`` and ``first_day`` of cleaned sales per series and ``month``."""
-    month = _day_number(F.trunc(DATE, "month")).alias("month")
     return (
-        sales.where(all_present(*SERIES))
-        .groupBy(*SERIES, month)
+        with_month(sales.where(all_present(*SERIES)))
+        .groupBy(*SERIES, F.col(MONTH).alias("month"))
         .agg(F.count("*").alias("n_rows"), F.min(_day_number(F.col(DATE))).alias("first_day"))
     )
 
@@ -50,24 +57,28 @@ def restart_points(counts: DataFrame, new_counts: DataFrame) -> DataFrame:
 
 
 def needed_sales(history: DataFrame, restarts: DataFrame) -> DataFrame:
-    """The rows of ``history`` from each series' entry in :func:`restart_points` on.
+    """The rows of ``history``, which is partitioned by ``MONTH``, from each series' restart point on.
 
-    Nearly all series restart in the last months, and one date bound covers them. The few that reach
-    further back, as many as can be broadcast, are picked out during the scan. Only then is the
-    exact bound of every series joined in.
+    Months before the earliest restart are pruned. Nearly all series restart in the last months, and
+    one bound covers them. The few that reach further back, as many as can be broadcast, are picked out
+    during the scan. Only then is the exact bound of every series joined in.
     """
-    read_from, day = F.col("read_from"), _day_number(F.col(DATE))
+    read_from, month = F.col("read_from"), F.col(MONTH)
     bounds = restarts.select(*SERIES, read_from)
     months = rank_rows(bounds.groupBy(read_from).count(), Groups(()), [read_from], weight="count")
     few_reach_further = F.col(RANK) - F.col("count") <= MAX_BROADCAST_ROWS
-    common_start, n_series = months.agg(F.max(F.when(few_reach_further, read_from)), F.sum("count")).first()
+    earliest, common_start, n_series = months.agg(
+        F.min(read_from), F.max(F.when(few_reach_further, read_from)), F.sum("count")
+    ).first()
     return (
-        history.join(F.broadcast(bounds.where(read_from < common_start)), list(SERIES), "left")
-        .where(day >= F.coalesce(read_from, F.lit(common_start)))
+        history.where(month >= F.lit(earliest))
+        .join(F.broadcast(bounds.where(read_from < common_start)), list(SERIES), "left")
+        .where(month >= F.coalesce(read_from, F.lit(common_start)))
         .drop("read_from")
         .join(broadcast_if_few(bounds, n_series or 0), list(SERIES))
-        .where(day >= read_from)
+        .where(month >= read_from)
         .select(history["*"])
+        .drop(MONTH)
     )
 
 

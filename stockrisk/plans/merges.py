@@ -8,16 +8,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockrisk.columns import SALES_FIELDS, SERIES_DAY
+from stockrisk.columns import SALES_FIELDS, SERIES_DAY, quoted
 from stockrisk.operators.cleaning import all_present, clean_sales
 from stockrisk.operators.features import MOVING_AVERAGE, build_features
-from stockrisk.operators.refresh import changed_features, monthly_counts, restart_points
+from stockrisk.operators.refresh import MONTH, changed_features, monthly_counts, restart_points, with_month
 from stockrisk.operators.risk_reports import current_risk
 from stockrisk.operators.selection import keep_greatest
 from stockrisk.plans.workspace import Workspace
 from stockrisk.sources.landing import add_lineage, delivery_order, read_sales_csv
-from stockrisk.sources.scratch import materialize
-from stockrisk.sources.versioned import VersionedTable, by_period
+from stockrisk.sources.layers import write_layer
+from stockrisk.sources.scratch import store
+from stockrisk.sources.versioned import DerivedTable, VersionedTable, by_period
 
 KEYED_SALES = "silver/keyed_sales"
 SALES_BATCHES = "silver/batches"
@@ -28,19 +29,20 @@ LATEST_RISK = "gold/latest_risk"
 _COMPARED_FEATURES = (*SERIES_DAY, "units", "lag_1", "lag_7", MOVING_AVERAGE)
 
 
-def keyed_table(workspace: Workspace, name: str) -> VersionedTable:
-    """One of the tables above; a change rewrites only the periods that it touches.
-
-    A risk run covers a few weeks, whereas late sales reach back over months.
-    """
-    period = "week" if name == LATEST_RISK else "month"
-    return VersionedTable(workspace.spark, workspace.uri(name), SERIES_DAY, by_period(period))
+def live_features(workspace: Workspace) -> DerivedTable:
+    """The feature layer that :func:`refresh_features` keeps current."""
+    return DerivedTable(workspace.spark, workspace.uri(LIVE_FEATURES), SERIES_DAY, by_period())
 
 
 def merge_bronze(workspace: Workspace, bronze: DataFrame) -> DataFrame:
-    """Upsert loaded sales into the keyed silver table; per series and day the latest load wins."""
+    """Upsert loaded sales into the keyed silver table; per series and day the latest load wins.
+
+    That holds in whatever order batches are merged. A load time in the future counts as now, so
+    that a wrong clock cannot block later corrections.
+    """
     winners = keep_greatest(_placeable(bronze), SERIES_DAY, ["ingested_at"])
-    return _upsert_sales(workspace, winners.drop("ingested_at"))
+    loaded_at = F.least(F.col("ingested_at").cast("timestamp"), F.current_timestamp())
+    return _upsert_sales(workspace, winners.withColumn("ingested_at", loaded_at))
 
 
 def merge_landing(
@@ -53,14 +55,16 @@ def merge_landing(
     """
     sales = read_sales_csv(workspace.spark, landing, fields).withColumn("delivered", delivery_order())
     winners = keep_greatest(_placeable(add_lineage(sales)), SERIES_DAY, ["delivered"])
-    return _upsert_sales(workspace, materialize(winners.drop("ingested_at", "delivered")))
+    return _upsert_sales(workspace, winners.drop("delivered"))
 
 
 def merge_risk(workspace: Workspace, batch: DataFrame, batch_id: str) -> DataFrame:
     """Upsert served risk rows into a table that holds only the newest per series and day."""
     workspace.set_aside(f"risk_without_key/batch_id={batch_id}", batch.where(~all_present(*SERIES_DAY)))
-    table = keyed_table(workspace, LATEST_RISK)
-    table.merge(current_risk(batch), current_risk)
+    table = VersionedTable(
+        workspace.spark, workspace.uri(LATEST_RISK), SERIES_DAY, by_period("week"), current_risk
+    )
+    table.merge(current_risk(batch))
     return table.read()
 
 
@@ -71,19 +75,19 @@ def refresh_features(workspace: Workspace, bronze: DataFrame, batch_id: str) ->
     comes again under the same id changes nothing. Returns the feature rows whose number of copies
     changed, with the difference as ``n_change``.
     """
-    batch = workspace.write(f"{SALES_BATCHES}/batch_id={batch_id}", clean_sales(bronze))
+    batch_uri = workspace.uri(SALES_BATCHES, f"batch_id={batch_id}")
+    batch = write_layer(with_month(clean_sales(bronze)), batch_uri, partition_by=[MONTH])
     new_counts = workspace.write(f"{BATCH_COUNTS}/batch_id={batch_id}", monthly_counts(batch))
-    history = workspace.read(SALES_BATCHES).drop("batch_id")
-    table = keyed_table(workspace, LIVE_FEATURES)
+    history = workspace.spark.read.schema(batch.schema).parquet(workspace.uri(SALES_BATCHES)).drop("batch_id")
+    table = live_features(workspace)
     if not table.version:
-        table.replace(batch, build_features(history))
+        table.replace(build_features(history.drop(MONTH)))
         return _feature_changes(table.read().limit(0), table.read())
 
-    restarts = materialize(restart_points(workspace.read(BATCH_COUNTS), new_counts))
-    fresh = materialize(changed_features(history, restarts))
-    days = fresh.select(*SERIES_DAY).distinct()
-    stale = table.lookup(days)
-    table.replace(days, fresh)
+    restarts = store(restart_points(workspace.read(BATCH_COUNTS), new_counts))
+    fresh = store(changed_features(history, restarts))
+    stale = table.lookup(fresh)
+    table.replace(fresh)
     return _feature_changes(stale, fresh)
 
 
@@ -93,21 +97,22 @@ def _placeable(bronze: DataFrame) -> DataFrame:
 
 def _upsert_sales(workspace: Workspace, winners: DataFrame) -> DataFrame:
     """Rows remember the versions that inserted and last wrote them, which yields ``action``."""
-    table = keyed_table(workspace, KEYED_SALES)
+    table = VersionedTable(workspace.spark, workspace.uri(KEYED_SALES), SERIES_DAY, by_period(), _latest_loads)
     version = F.lit(table.version + 1)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        row = F.max_by(F.struct(*winners.columns, "written_in"), "written_in")
-        merged = rows.groupBy(*SERIES_DAY).agg(row.alias("row"), F.min("inserted_in").alias("inserted_in"))
-        return merged.select("row.*", "inserted_in")
-
-    table.merge(winners.withColumns({"written_in": version, "inserted_in": version}), newest)
+    table.merge(winners.withColumns({"written_in": version, "inserted_in": version}))
     action = (
         F.when(F.col("inserted_in") == version, "inserted")
         .when(F.col("written_in") == version, "updated")
         .otherwise("kept")
     )
-    return table.read().withColumn("action", action).drop("written_in", "inserted_in")
+    return table.read().withColumn("action", action).drop("ingested_at", "written_in", "inserted_in")
+
+
+def _latest_loads(rows: DataFrame) -> DataFrame:
+    whole_row = F.struct(*map(quoted, rows.drop("inserted_in").columns))
+    latest = F.max_by(whole_row, F.struct("ingested_at", "written_in")).alias("row")
+    merged = rows.groupBy(*SERIES_DAY).agg(latest, F.min("inserted_in").alias("inserted_in"))
+    return merged.select("row.*", "inserted_in")
 
 
 def _feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The jobs that hand results to their readers: risk layer, CSV export and serving tables."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +36,17 @@ def publish_risk(
     """Score the gold layer with the saved model and publish the risk; return the risk layer.
 
     The risk is computed once and the other outputs are fed from the stored layer. ``at`` identifies
-    the run: repeating the job with the same time serves no row twice.
+    the run: repeating the job with the same time serves no row twice. Only such a repetition has to
+    read the serving table.
     """
     model = load_model(workspace.spark, workspace.uri(FOREST_MODEL))
     forecast = predict_demand(model, workspace.read(FEATURES))
     risk = workspace.write(RISK, stockout_risk(forecast, settings))
     export_risk(workspace, risk, single_file)
-    serve(workspace, serving, _not_yet_served(risk, serving, at), at, "risk")
+    journal = workspace.journal(f"serving-{_run_name(at)}")
+    pending = _not_yet_served(risk, serving, at) if journal.attempts("risk") else risk
+    journal.start("risk")
+    serve(workspace, serving, pending, at, "risk")
     return risk
 
 
@@ -53,9 +57,9 @@ def export_risk(workspace: Workspace, risk: DataFrame, single_file: bool = True)
 
 
 def serve(workspace: Workspace, table: ServingTable, rows: DataFrame, at: datetime, name: str) -> None:
-    """Append the rows that fit the table's types, and set the others aside under ``name``."""
+    """Append the rows that fit the table's types, and set the others aside under ``name`` and ``run``."""
     table.create_if_missing()
-    workspace.set_aside(f"unserved_{name}", misfits(rows, table.schema))
+    workspace.set_aside(f"unserved_{name}/run={_run_name(at)}", misfits(rows, table.schema))
     table.append(to_report(rows, table.schema, at))
 
 
@@ -79,6 +83,10 @@ def publish_future_demand(workspace: Workspace, n_days: int = FORECAST_DAYS) ->
     return workspace.write(FUTURE_DEMAND, forecast_future(model, workspace.read(FEATURES), n_days))
 
 
+def _run_name(at: datetime) -> str:
+    return f"{at.astimezone(UTC):%Y%m%dT%H%M%S.%fZ}"
+
+
 def _not_yet_served(rows: DataFrame, table: ServingTable, at: datetime) -> DataFrame:
     table.create_if_missing()
     served = table.read().where(F.col(PROCESSED_AT) == at)

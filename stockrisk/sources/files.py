@@ -36,6 +36,12 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def read_json(spark: SparkSession, uri: str) -> Any:
     system, path = _locate(spark, uri)
     stream = system.open(path)

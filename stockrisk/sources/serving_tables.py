@@ -1,8 +1,8 @@
 """The SQL tables that dashboards read: in Spark's catalog, or in a database over JDBC."""
 
 import secrets
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -56,13 +56,17 @@ class CatalogTable:
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
-        with _own_commit_folder(rows.sparkSession):
-            rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
+        """Write through a commit folder of its own, or the files of a killed append would be served too."""
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name}).collect()
+        location = next(row.data_type for row in details if row.col_name == "Location")
+        writer = rows.to(self.spark.table(self.name).schema).write.mode("append")
+        writer.option(_COMMIT_ATTEMPT_SETTING, secrets.randbelow(2**31 - 1) + 1).parquet(location)
+        self.spark.catalog.refreshTable(self.name)
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A table in a database; ``options`` are Spark's JDBC options, such as user and password."""
+    """A table in a database; ``options`` are Spark's JDBC options, such as user, password and driver."""
 
     spark: SparkSession
     url: str
@@ -117,6 +121,10 @@ class JdbcTable:
         write_jdbc(rows, self.url, table, options, mode)
 
     def _connect(self) -> JavaObject:
+        if "driver" in self.options:
+            # A connector given with --jars is visible only to Spark's own class loader.
+            registry = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
+            getattr(self.spark._jvm, registry).register(self.options["driver"])
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
@@ -142,13 +150,3 @@ def _identifier(connection: JavaObject, name: str) -> str:
 
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
-
-
-@contextmanager
-def _own_commit_folder(spark: SparkSession) -> Iterator[None]:
-    """Keep an append's files apart from those of a killed one, which it would otherwise commit too."""
-    spark.conf.set(_COMMIT_ATTEMPT_SETTING, str(secrets.randbelow(2**31 - 1) + 1))
-    try:
-        yield
-    finally:
-        spark.conf.unset(_COMMIT_ATTEMPT_SETTING)

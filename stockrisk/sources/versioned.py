@@ -1,29 +1,29 @@
-"""Parquet tables that take upserts without ever being half updated.
+"""Parquet tables that take upserts at the cost of the batch, without ever being half updated.
 
-A change writes the partitions it touches into a new folder, and then publishes a small file that
-says which folder holds each partition. Until that file exists, readers see the version before.
-Untouched partitions are neither read nor copied. One job may write to a table at a time.
+A change writes its own rows into a new folder, and then publishes a small file that lists the folders
+of each partition. Until that file exists, readers see the version before. Readers settle which rows
+win, and a partition that has gathered many folders is compacted. One job may write to a table at a time.
 """
 
 import uuid
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockrisk.columns import DATE, SERIES
+from stockrisk.columns import DATE, SERIES, quoted
 from stockrisk.sources import files
 from stockrisk.sources.layers import balance_for_writing
 
-# Up to this many changed keys are broadcast, so that stored rows are copied without a shuffle.
-MAX_BROADCAST_KEYS = 500_000
+MAX_FOLDERS_PER_PARTITION = 8
+DEFAULT_BUCKETS = 16
 
 _PARTITION = "_partition"
+_REVISION, _IS_MARK = "_revision", "_is_mark"
 
 
 def by_period(period: str = "month") -> Column:
@@ -31,35 +31,25 @@ def by_period(period: str = "month") -> Column:
     return F.col(DATE) if period == "day" else F.trunc(DATE, period)
 
 
-def by_series(n_buckets: int = 16) -> Column:
+def by_series(n_buckets: int = DEFAULT_BUCKETS) -> Column:
     """Partition by a hash of the series, for tables that are read and replaced series by series."""
     return F.pmod(F.xxhash64(*SERIES), F.lit(n_buckets))
 
 
-class _Overlap(NamedTuple):
-    """The partitions that some keys touch, and their stored rows.
-
-    Rows that match no key are ``unmoved`` if they were told apart during the scan, else ``shuffled``.
-    """
-
-    partitions: Collection[str]
-    matching: DataFrame
-    unmoved: DataFrame
-    shuffled: DataFrame
-
-
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
-    """A table at ``uri``, whose rows are replaced by ``keys``; several rows may share one.
+    """A table at ``uri`` that holds ``reduce`` of all batches merged so far.
 
-    Keys are never null. ``partition`` maps them to a date or a small number, so that the list of
-    partitions stays short however large the table grows.
+    ``reduce`` works per value of ``keys``, keeps the columns, and gives the same result for any order
+    and grouping of its input. Keys are never null. ``partition`` maps them to a date or a small
+    number, so that the list of partitions stays short however large the table grows.
     """
 
     spark: SparkSession
     uri: str
     keys: Sequence[str]
     partition: Column
+    reduce: Callable[[DataFrame], DataFrame]
 
     @property
     def version(self) -> int:
@@ -74,74 +64,61 @@ class VersionedTable:
         return bisect_left(range(1, limit), True, key=is_unpublished)
 
     def read(self) -> DataFrame:
-        """The current version, which later changes leave intact."""
-        return self._read(self.version)
+        """The current version, which later changes leave intact. Settled partitions are only scanned."""
+        schema, partitions = self._contents(self.version)
+        settled = self._scan(schema, (folders for folders in partitions.values() if len(folders) == 1))
+        changed = [folders for folders in partitions.values() if len(folders) > 1]
+        return settled.unionByName(self.reduce(self._scan(schema, changed))) if changed else settled
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that share their key with a row of ``wanted``."""
-        return self._overlap(self.version, wanted).matching
-
-    def merge(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold in a batch that is already reduced; ``reduce`` settles it with the stored rows."""
-        self._change(batch, batch, lambda stored: reduce(stored.unionByName(batch)))
-
-    def replace(self, revised: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only ones of the keys in ``revised``; a key without any is removed."""
-        self._change(revised, rows, lambda stored: rows)
+        """The current rows that share their key with a row of ``wanted``, in one scan of their partitions."""
+        schema, partitions = self._contents(self.version)
+        touched = wanted.select(self.partition.cast("string")).distinct().collect()
+        stored = self._scan(schema, (partitions.get(name, []) for (name,) in touched))
+        keys = wanted.select(*self.keys).distinct()
+        return self.reduce(stored.join(keys, list(self.keys), "left_semi").select(stored["*"]))
+
+    def merge(self, batch: DataFrame) -> None:
+        """Add a batch that is already reduced. Stored rows are read only when a compaction is due."""
+        version = self.version
+        partitions = self._contents(version)[1] if version else {}
+        for name, folder in self._write(batch).items():
+            partitions.setdefault(name, []).append(folder)
+
+        crowded = (name for name, folders in partitions.items() if len(folders) > MAX_FOLDERS_PER_PARTITION)
+        if due := {name: self._worth_compacting(partitions[name]) for name in crowded}:
+            compacted = self._write(self.reduce(self._scan(batch.schema, due.values())))
+            for name, folders in due.items():
+                partitions[name][-len(folders) :] = [compacted[name]] if name in compacted else []
+        contents = {"schema": batch.schema.jsonValue(), "partitions": partitions}
+        files.publish_json(self.spark, self._version_uri(version + 1), contents)
 
     def superseded(self) -> list[str]:
         """The partition folders that the current version no longer uses, for a retention job."""
-        in_use = set(self._contents(self.version)["folders"].values())
+        in_use = set(chain(*self._contents(self.version)[1].values()))
         changes = files.list_names(self.spark, files.join(self.uri, "data"))
         written = {folder for change in changes for folder in self._folders_of(change).values()}
         return sorted(files.join(self.uri, folder) for folder in written - in_use)
 
-    def _change(
-        self, revised: DataFrame, if_new: DataFrame, update: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        version = self.version
-        if version:
-            overlap = self._overlap(version, revised)
-            moved = self._gathered(overlap.shuffled.unionByName(update(overlap.matching)))
-            rows = overlap.unmoved.withColumn(_PARTITION, self.partition).unionByName(moved)
-            earlier = self._contents(version)["folders"]
-            kept = {name: folder for name, folder in earlier.items() if name not in overlap.partitions}
-        else:
-            rows, kept = self._gathered(if_new), {}
+    def _worth_compacting(self, folders: list[str]) -> list[str]:
+        """The newer half, and older folders that are no larger than all after them together.
+
+        A large folder is thus copied only when as much has been added since, which keeps the number
+        of times that a row is written logarithmic.
+        """
+        sizes = [files.total_bytes(self.spark, files.join(self.uri, folder)) for folder in folders]
+        half = len(folders) // 2
+        return folders[next((age for age in range(half) if sizes[age] <= sum(sizes[age + 1 :])), half) :]
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         change = uuid.uuid4().hex
-        rows.write.partitionBy(_PARTITION).parquet(files.join(self.uri, "data", change))
-        schema = rows.drop(_PARTITION).schema.jsonValue()
-        contents = {"schema": schema, "folders": kept | self._folders_of(change)}
-        files.publish_json(self.spark, self._version_uri(version + 1), contents)
+        gathered = balance_for_writing(rows.withColumn(_PARTITION, self.partition), [_PARTITION])
+        gathered.write.partitionBy(_PARTITION).parquet(files.join(self.uri, "data", change))
+        return self._folders_of(change)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        return balance_for_writing(rows.withColumn(_PARTITION, self.partition), [_PARTITION])
-
-    def _overlap(self, version: int, rows: DataFrame) -> _Overlap:
-        """Late rows touch many old partitions lightly, so each partition chooses its own join."""
-        name = self.partition.cast("string")
-        counts = dict(rows.groupBy(name).count().collect())
-        touched = sorted(counts, key=counts.get)
-        n_light = bisect_right(list(accumulate(map(counts.get, touched))), MAX_BROADCAST_KEYS)
-        light, heavy = touched[:n_light], touched[n_light:]
-
-        def divide(partitions: list[str], hint: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
-            stored = self._read(version, partitions)
-            keys = hint(rows.where(name.isin(partitions)).select(*self.keys))
-            return [stored.join(keys, list(self.keys), how).select(stored["*"]) for how in ("semi", "anti")]
-
-        matching, unmoved = divide(light, F.broadcast)
-        if not heavy:
-            return _Overlap(touched, matching, unmoved, unmoved.limit(0))
-        more_matching, shuffled = divide(heavy, lambda keys: keys)
-        return _Overlap(touched, matching.unionByName(more_matching), unmoved, shuffled)
-
-    def _read(self, version: int, partitions: Collection[str] | None = None) -> DataFrame:
-        contents = self._contents(version)
-        folders = contents["folders"]
-        wanted = folders.keys() if partitions is None else folders.keys() & partitions
-        paths = [files.join(self.uri, folders[name]) for name in sorted(wanted)]
-        return self.spark.read.schema(StructType.fromJson(contents["schema"])).parquet(*paths)
+    def _scan(self, schema: StructType, partitions: Iterable[list[str]]) -> DataFrame:
+        paths = [files.join(self.uri, folder) for folder in chain(*partitions)]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _folders_of(self, change: str) -> dict[str, str]:
         names = files.list_names(self.spark, files.join(self.uri, "data", change))
@@ -151,10 +128,45 @@ class VersionedTable:
             if name.startswith(_PARTITION)
         }
 
-    def _contents(self, version: int) -> dict:
+    def _contents(self, version: int) -> tuple[StructType, dict[str, list[str]]]:
+        """The schema of a version, and the folders of each partition from old to new."""
         if not version:
             raise FileNotFoundError(f"Nothing has been stored in {self.uri} yet")
-        return files.read_json(self.spark, self._version_uri(version))
+        contents = files.read_json(self.spark, self._version_uri(version))
+        return StructType.fromJson(contents["schema"]), contents["partitions"]
 
     def _version_uri(self, version: int) -> str:
         return files.join(self.uri, "versions", f"{version:010d}.json")
+
+
+class DerivedTable:
+    """A versioned table of results, in which each revision of a key replaces all its earlier rows."""
+
+    def __init__(self, spark: SparkSession, uri: str, keys: Sequence[str], partition: Column):
+        self.revisions = VersionedTable(spark, uri, keys, partition, self._last_revisions)
+
+    @property
+    def version(self) -> int:
+        return self.revisions.version
+
+    def read(self) -> DataFrame:
+        return _without_marks(self.revisions.read())
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        return _without_marks(self.revisions.lookup(wanted))
+
+    def replace(self, rows: DataFrame, revised: DataFrame | None = None) -> None:
+        """Make ``rows`` the only ones of their keys. Keys in ``revised`` that have none are removed."""
+        batch = rows.withColumn(_IS_MARK, F.lit(False))
+        if revised is not None:
+            marks = revised.select(*self.revisions.keys, F.lit(True).alias(_IS_MARK)).distinct()
+            batch = batch.unionByName(marks, allowMissingColumns=True)
+        self.revisions.merge(batch.withColumn(_REVISION, F.lit(self.version + 1)))
+
+    def _last_revisions(self, rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(*self.revisions.keys).agg(F.max(_REVISION).alias(_REVISION))
+        return rows.join(last, last.columns, "left_semi").select(*map(quoted, rows.columns))
+
+
+def _without_marks(revisions: DataFrame) -> DataFrame:
+    return revisions.where(~F.col(_IS_MARK)).drop(_IS_MARK, _REVISION)

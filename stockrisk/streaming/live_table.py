@@ -1,8 +1,8 @@
 """Tables that a stream keeps current.
 
 Sales may be corrected months later, so there is no watermark after which state could be dropped.
-The state therefore lives in stored tables instead of on the executors, and a micro-batch rewrites
-only the partitions it touches. Batches are reduced with ordinary aggregates first, which keeps a
+The state therefore lives in stored tables instead of on the executors, and a micro-batch writes
+only its own rows and results. Batches are reduced with ordinary aggregates first, which keeps a
 flood of re-sent rows away from any single task.
 
 Every ``reduce`` function here gives the same result for any order, grouping or repetition of its
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockrisk.sources import files
-from stockrisk.sources.versioned import VersionedTable
+from stockrisk.sources.versioned import DerivedTable, VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -26,7 +26,7 @@ class LiveTable:
     """A running query and the table that it maintains."""
 
     query: StreamingQuery
-    table: VersionedTable
+    table: VersionedTable | DerivedTable
 
     def result(self) -> DataFrame:
         """Wait until the query ends, then read the table."""
@@ -52,9 +52,8 @@ def fold_stream(
     interval: str | None = None,
 ) -> LiveTable:
     """Keep ``reduce`` of everything that has arrived, which works per key, in a table under ``root``."""
-    table = VersionedTable(stream.sparkSession, files.join(root, "current"), keys, partition)
-    query = _each_batch(stream, root, reduce, lambda batch: table.merge(batch, reduce), interval)
-    return LiveTable(query, table)
+    table = VersionedTable(stream.sparkSession, files.join(root, "current"), keys, partition, reduce)
+    return LiveTable(_each_batch(stream, root, reduce, table.merge, interval), table)
 
 
 def derive_from_stream(
@@ -72,13 +71,15 @@ def derive_from_stream(
     Both work per key, and only the keys in a batch are reduced and derived again. ``admit`` takes
     the place of ``reduce`` for incoming batches, to drop rows that can never matter.
     """
-    ledger = VersionedTable(stream.sparkSession, files.join(root, "ledger"), keys, partition)
-    table = VersionedTable(stream.sparkSession, files.join(root, "current"), keys, partition)
+    ledger = VersionedTable(stream.sparkSession, files.join(root, "ledger"), keys, partition, reduce)
+    table = DerivedTable(stream.sparkSession, files.join(root, "current"), keys, partition)
 
     def apply(batch: DataFrame) -> None:
-        ledger.merge(batch, reduce)
-        revised = batch.select(*keys).distinct()
-        table.replace(revised, derive(ledger.lookup(revised) if table.version else ledger.read()))
+        ledger.merge(batch)
+        if table.version:
+            table.replace(derive(ledger.lookup(batch)), revised=batch)
+        else:
+            table.replace(derive(ledger.read()))
 
     return LiveTable(_each_batch(stream, root, admit or reduce, apply, interval), table)
 

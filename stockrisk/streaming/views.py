@@ -2,6 +2,7 @@
 
 Each takes a streaming DataFrame and a ``root`` folder for its tables and progress. Starting it
 again on the same folder resumes it. No row is too late, and arrival order does not matter.
+The tables are partitioned by ``period`` or into ``n_buckets``, which must not change for one ``root``.
 """
 
 from pyspark.sql import DataFrame
@@ -17,21 +18,23 @@ from stockrisk.operators.risk import horizon_risk
 from stockrisk.operators.scenarios import RiskSettings
 from stockrisk.operators.selection import keep_greatest
 from stockrisk.sources.scratch import materialize
-from stockrisk.sources.versioned import by_period, by_series
+from stockrisk.sources.versioned import DEFAULT_BUCKETS, by_period, by_series
 from stockrisk.streaming.live_table import LiveTable, derive_from_stream, fold_stream
 
 
-def live_sales(sales: DataFrame, root: str, interval: str | None = None) -> LiveTable:
+def live_sales(sales: DataFrame, root: str, interval: str | None = None, period: str = "month") -> LiveTable:
     """The figures loaded last for every series and day."""
 
     def latest(rows: DataFrame) -> DataFrame:
         return keep_greatest(rows, SERIES_DAY, ["ingested_at", "units", "unit_price", "revenue"])
 
     figures = _keyed(sales, "unit_price", "revenue", "ingested_at")
-    return fold_stream(figures, root, SERIES_DAY, by_period(), latest, interval)
+    return fold_stream(figures, root, SERIES_DAY, by_period(period), latest, interval)
 
 
-def live_daily_totals(sales: DataFrame, root: str, interval: str | None = None) -> LiveTable:
+def live_daily_totals(
+    sales: DataFrame, root: str, interval: str | None = None, period: str = "month"
+) -> LiveTable:
     """Units and revenue per store and day, counting a row that is sent again only once."""
 
     def totals(rows: DataFrame) -> DataFrame:
@@ -45,20 +48,22 @@ def live_daily_totals(sales: DataFrame, root: str, interval: str | None = None)
         _keyed(sales, "revenue"),
         root,
         keys=[STORE, DATE],
-        partition=by_period(),
+        partition=by_period(period),
         reduce=lambda rows: rows.distinct(),
         derive=totals,
         interval=interval,
     )
 
 
-def live_features(sales: DataFrame, root: str, interval: str | None = None) -> LiveTable:
+def live_features(
+    sales: DataFrame, root: str, interval: str | None = None, n_buckets: int = DEFAULT_BUCKETS
+) -> LiveTable:
     """Each series' newest lags and moving average, from a ledger of eight days per series."""
     return derive_from_stream(
         _keyed(sales, "ingested_at"),
         root,
         keys=SERIES,
-        partition=by_series(),
+        partition=by_series(n_buckets),
         reduce=recent_days,
         derive=newest_features,
         interval=interval,
@@ -66,7 +71,11 @@ def live_features(sales: DataFrame, root: str, interval: str | None = None) -> L
 
 
 def live_alerts(
-    sales: DataFrame, stock_counts: DataFrame, root: str, interval: str | None = None
+    sales: DataFrame,
+    stock_counts: DataFrame,
+    root: str,
+    interval: str | None = None,
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> LiveTable:
     """The series that have sold more than was counted; corrections may move or withdraw an alert.
 
@@ -77,7 +86,7 @@ def live_alerts(
         _keyed(sales, "ingested_at"),
         root,
         keys=SERIES,
-        partition=by_series(),
+        partition=by_series(n_buckets),
         admit=lambda rows: units_since_count(rows, counts),
         reduce=corrected_units,
         derive=lambda days: stockout_alerts(days, counts),
@@ -90,13 +99,14 @@ def live_risk(
     root: str,
     settings: RiskSettings = RiskSettings(),
     interval: str | None = None,
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> LiveTable:
     """Each series' risk at the end of its forecast, assessed again whenever that is revised."""
     return derive_from_stream(
         forecasts,
         root,
         keys=SERIES,
-        partition=by_series(),
+        partition=by_series(n_buckets),
         reduce=latest_forecasts,
         derive=lambda current: horizon_risk(planned_demand(current), settings),
         interval=interval,

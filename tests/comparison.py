@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -24,6 +25,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in ordered] if len(columns) == 1 else ordered
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows of all Parquet files below a folder, whether or not they are still in use."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order; doubles agree to nine digits."""
     actual, expected = _canonical(actual), _canonical(expected)

@@ -11,17 +11,18 @@ from stockrisk.columns import DATE, PRODUCT, SERIES_DAY, STORE
 from stockrisk.operators.serving import PROCESSED_AT, RISK_REPORT, risk_report
 from stockrisk.plans import flow
 from stockrisk.plans.flow import STAGES, FlowSettings, run_flow
-from stockrisk.plans.layers import load_bronze
+from stockrisk.plans.layers import build_silver, load_bronze
 from stockrisk.plans.workspace import FEATURES, RISK, RISK_EXPORT, SILVER
 from stockrisk.queries import publishing
 from stockrisk.queries import shared_sql as sql
 from stockrisk.queries.catalog import all_queries
 from stockrisk.queries.sales import TOP_PRODUCTS_SQL
 from stockrisk.sources.exports import read_export
+from stockrisk.sources.scratch import store
 from stockrisk.sources.serving_tables import CatalogTable, JdbcTable
 from tests.comparison import assert_same_rows, run_sql, values
 from tests.laws import assert_risk_laws
-from tests.made_up import csv_line, day, regular_sales, write_csv
+from tests.made_up import csv_line, day, regular_sales, sale, table, write_csv
 
 
 @pytest.fixture
@@ -73,6 +74,22 @@ def test_nothing_starts_after_a_final_failure(spark, workspace, tmp_path, servin
     assert [workspace.journal("night").attempts(stage) for stage in STAGES] == [1, 2, 0, 0, 0]
 
 
+def test_cleaning_reports_its_counts_and_a_failed_strict_run_spares_the_layer(spark, workspace, caplog):
+    caplog.set_level("INFO", logger="stockrisk")
+    build_silver(workspace, table(spark, "daily_sales", [sale(0, 0), sale(1, 4), sale(2, -1), sale(3, None)]))
+    assert "Cleaning kept 2 of 4 rows" in caplog.messages
+    with pytest.raises(Exception, match="Malformed sale_date"):
+        build_silver(workspace, store(table(spark, "daily_sales", [sale(0, 1, sale_date="?")])), strict=True)
+    assert values(workspace.read(SILVER), "units") == [0, 4]
+
+
+def test_a_first_attempt_reads_no_earlier_run(spark, workspace, landing, serving, monkeypatch):
+    with monkeypatch.context() as unreadable:
+        unreadable.delattr(CatalogTable, "read")
+        run_flow(spark, landing, workspace.root, serving, settings=FlowSettings(retries=0))
+    assert serving.read().count() == 4 * 23
+
+
 def test_unknown_stages_are_refused(spark, workspace, landing, serving):
     with pytest.raises(ValueError, match="Unknown stages"):
         run_flow(spark, landing, workspace.root, serving, stages=["deploy"])
@@ -81,6 +98,7 @@ def test_unknown_stages_are_refused(spark, workspace, landing, serving):
 def test_stages_started_apart_publish_the_same_figures_everywhere(spark, workspace, landing, capsys):
     url = "jdbc:derby:memory:dashboards;create=true"
     command = ["run", landing, workspace.root, "--jdbc-url", url, "--opening-stock", "80"]
+    command += ["--jdbc-driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver"]
     main([*command, "--stages", "ingest", "clean", "features", "train"])
     main([*command, "--stages", "risk", "--single-csv-file"])
 

@@ -1,6 +1,8 @@
 """The incremental batch jobs can be repeated, and end where a full rebuild would."""
 
 import os
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.features import build_features
 from stockrisk.plans.merges import (
     LIVE_FEATURES,
-    keyed_table,
+    SALES_BATCHES,
+    live_features,
     merge_bronze,
     merge_landing,
     merge_risk,
@@ -19,7 +22,7 @@ from stockrisk.plans.merges import (
 from stockrisk.queries import shared_sql as sql
 from stockrisk.queries.publishing import LATEST_RISK_SQL
 from stockrisk.sources.layers import read_table
-from tests.comparison import assert_same_rows, run_sql, values
+from tests.comparison import assert_same_rows, rows_on_disk, run_sql, values
 from tests.made_up import day, instant, regular_sales, sale, table, write_csv
 
 
@@ -38,6 +41,15 @@ def test_the_last_line_of_the_last_delivery_replaces_the_stored_row(spark, works
     assert_same_rows(merge_landing(workspace, landing).drop("action"), merged.drop("action"))
 
 
+def test_an_older_load_never_wins_and_a_future_one_blocks_nothing(spark, workspace, tmp_path):
+    newer = [sale(0, 9, ingested_at=instant(9)), sale(1, 9, ingested_at=instant(90_000))]
+    merge_bronze(workspace, table(spark, "daily_sales", newer))
+    merged = merge_bronze(workspace, table(spark, "daily_sales", [sale(0, 2, ingested_at=instant(2))]))
+    assert values(merged, "units", "action") == [(9, "kept"), (9, "kept")]
+    corrected = merge_landing(workspace, write_csv(tmp_path / "landing", "a.csv", f"{day(1)},S1,P1,4"))
+    assert values(corrected, "sale_date", "units") == [(day(0), 9), (day(1), 4)]
+
+
 def test_repeated_and_older_risk_batches_change_nothing(spark, odd_dir, workspace):
     history = read_table(spark, odd_dir, "risk_history")
     is_recent = F.col("processed_at") > instant(10)
@@ -54,17 +66,23 @@ def test_refreshed_features_equal_a_full_rebuild(spark, odd_dir, workspace):
     for name, batch in batches.items():
         refresh_features(workspace, batch, name)
     assert refresh_features(workspace, batches["day1"], "day1").count() == 0
-    assert_same_rows(keyed_table(workspace, LIVE_FEATURES).read(), build_features(clean_sales(sales)))
+    assert_same_rows(live_features(workspace).read(), build_features(clean_sales(sales)))
 
 
 def test_a_late_row_leaves_other_series_and_earlier_months_alone(spark, workspace):
     history, late = regular_sales(3, 120), [sale(100, 77, "S1", "P1", ingested_at=instant(130))]
     refresh_features(workspace, table(spark, "daily_sales", history), "first")
+    # Made-up damage: these months can only be pruned, not read.
+    for month in (date(2024, 11, 1), date(2024, 12, 1)):
+        folder = Path(workspace.uri(SALES_BATCHES), "batch_id=first")
+        for path in (folder / f"{refresh.MONTH}={(month - date(1970, 1, 1)).days}").iterdir():
+            path.write_text("damaged")
+    before = rows_on_disk(workspace.uri(LIVE_FEATURES))
     changes = refresh_features(workspace, table(spark, "daily_sales", late), "late")
-    stored = keyed_table(workspace, LIVE_FEATURES)
+    stored = live_features(workspace)
     assert set(values(changes, "product_id")) == {"P1"}
     assert sum(values(changes, "n_change")) == 1
-    assert [folder[-10:] for folder in stored.superseded()] == ["2025-02-01"]
+    assert rows_on_disk(workspace.uri(LIVE_FEATURES)) - before == 21
     assert_same_rows(stored.read(), build_features(clean_sales(table(spark, "daily_sales", history + late))))
 
 
@@ -78,11 +96,12 @@ def test_only_the_months_that_new_rows_depend_on_are_read_again(spark, monkeypat
     new += [sale(0, 1, product="undated", sale_date=None)]
     history, batch = (clean_sales(table(spark, "daily_sales", rows)) for rows in (old + new, new))
     restarts = refresh.restart_points(refresh.monthly_counts(history), refresh.monthly_counts(batch))
+    by_month = refresh.with_month(history)
 
-    read_from = refresh.needed_sales(history, restarts).groupBy("product_id").agg(F.min("sale_date"))
+    read_from = refresh.needed_sales(by_month, restarts).groupBy("product_id").agg(F.min("sale_date"))
     starts = {"daily": 92, "late": 30, "sparse": 30, "new": 150, "undated": 0}
     assert dict(read_from.collect()) == {name: day(offset) for name, offset in starts.items()}
     changed = F.col("product_id") == "undated"
     for name, offset in first_new.items():
         changed |= (F.col("product_id") == name) & (F.col("sale_date") >= day(offset))
-    assert_same_rows(refresh.changed_features(history, restarts), build_features(history).where(changed))
+    assert_same_rows(refresh.changed_features(by_month, restarts), build_features(history).where(changed))

@@ -2,6 +2,7 @@
 
 import csv
 import os
+from dataclasses import replace
 from decimal import Decimal
 from math import nan
 from pathlib import Path
@@ -23,8 +24,8 @@ from stockrisk.sources.landing import read_landing_lines, read_sales_csv, write_
 from stockrisk.sources.layers import read_layer, read_table, write_layer
 from stockrisk.sources.scratch import CHECKPOINT_SETTING, materialize, new_folder
 from stockrisk.sources.serving_tables import CatalogTable, JdbcTable, write_jdbc
-from stockrisk.sources.versioned import VersionedTable, by_period
-from tests.comparison import assert_same_rows, run_sql, values
+from stockrisk.sources.versioned import DerivedTable, VersionedTable, by_period
+from tests.comparison import assert_same_rows, rows_on_disk, run_sql, values
 from tests.made_up import FORECAST, HEADER, ODD_PRODUCTS, day, frame, instant, table, write_csv
 
 
@@ -134,8 +135,14 @@ def test_runs_are_appended_in_fixed_types_and_misfits_set_aside(spark, workspace
     assert serving.read().count() == 4
     first_run = serving.read().where(F.col("processed_at") == instant(0))
     assert values(first_run, "expected_demand") == [Decimal("-2.0001"), Decimal("999999.9999")]
-    reasons = values(workspace.read("set_aside/unserved_forecasts"), "reason")
-    assert reasons == ["expected_demand", "expected_demand", PRODUCT]
+    per_run = workspace.read("set_aside/unserved_forecasts").groupBy("run")
+    reasons = values(per_run.agg(F.sort_array(F.collect_list("reason")).alias("reasons")), "reasons")
+    assert reasons == [["expected_demand", "expected_demand", PRODUCT]] * 2
+
+
+def test_a_named_driver_class_is_loaded(database_table):
+    with pytest.raises(Exception, match="ClassNotFoundException: no.such.Driver"):
+        replace(database_table, options={"driver": "no.such.Driver"}).read()
 
 
 def test_a_database_gets_each_row_once_when_tasks_run_twice(spark, database_table, monkeypatch):
@@ -149,12 +156,14 @@ def test_a_database_gets_each_row_once_when_tasks_run_twice(spark, database_tabl
     assert database_table.read().count() == 3
 
 
-def test_the_leftovers_of_a_killed_append_are_not_served(spark, catalog_table):
+def test_the_leftovers_of_a_killed_append_are_not_served(spark, catalog_table, configure):
+    configure("mapreduce.job.application.attempt.id", 0)
     report = forecast_report(frame(spark, FORECAST, [(day(0), "S1", "P1", 1.0)]))
     catalog_table.create_if_missing()
     report.write.parquet(f"{catalog_table.location}/_temporary/0/task_0_0001_m_000000")
     catalog_table.append(report)
     assert catalog_table.read().count() == 1
+    assert spark.conf.get("mapreduce.job.application.attempt.id") == "0"
 
 
 def highest(rows):
@@ -163,30 +172,52 @@ def highest(rows):
 
 @pytest.fixture
 def monthly(spark, tmp_path) -> VersionedTable:
-    stored = VersionedTable(spark, str(tmp_path), SERIES_DAY, by_period())
-    stored.merge(frame(spark, FORECAST, [(day(offset), "S1", "P1", 1.0) for offset in (0, 40, 41)]), highest)
+    stored = VersionedTable(spark, str(tmp_path), SERIES_DAY, by_period(), highest)
+    stored.merge(frame(spark, FORECAST, [(day(offset), "S1", "P1", 1.0) for offset in (0, 40, 41)]))
     return stored
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 1, 100])
-def test_a_merge_rewrites_only_the_months_it_touches(spark, monthly, monkeypatch, max_broadcast_keys):
-    monkeypatch.setattr(versioned, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+def test_a_merge_writes_only_its_own_rows(spark, monthly):
     before = monthly.read()
-    monthly.merge(frame(spark, FORECAST, [(day(41), "S1", "P1", 2.0), (day(70), "S1", "P1", 3.0)]), highest)
+    monthly.merge(frame(spark, FORECAST, [(day(41), "S1", "P1", 2.0), (day(70), "S1", "P1", 3.0)]))
     assert values(monthly.read(), "expected_demand") == [1, 1, 2, 3]
     assert values(before, "expected_demand") == [1, 1, 1]
-    assert [folder[-10:] for folder in monthly.superseded()] == ["2024-12-01"]
+    assert rows_on_disk(monthly.uri) == 5 and monthly.superseded() == []
+
+
+def test_a_lookup_reads_only_the_months_of_its_keys(spark, monthly):
+    found = monthly.lookup(frame(spark, FORECAST, [(day(41), "S1", "P1", None)] * 2))
+    assert values(found, DATE) == [day(41)]
+    assert all("2024-12-01" in path for path in found.inputFiles())
+
+
+def test_small_changes_are_compacted_without_the_bulk_of_their_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 2)
+    stored = VersionedTable(spark, str(tmp_path), SERIES_DAY, by_period(), highest)
+    stored.merge(frame(spark, FORECAST, [(day(0), "S1", f"P{number}", 1.0) for number in range(5_000)]))
+    for demand in (3.0, 4.0, 2.0):
+        stored.merge(frame(spark, FORECAST, [(day(0), "S1", "P1", demand)]))
+    assert values(stored.read(), "expected_demand") == [1] * 4_999 + [4]
+    assert rows_on_disk(stored.uri) == 5_005 and len(stored.superseded()) == 4
+
 
+def test_a_revision_replaces_all_rows_of_its_keys_even_with_nothing(spark, tmp_path, monkeypatch):
+    def forecast(*rows):
+        return frame(spark, FORECAST, [(day(0), "S1", *row) for row in rows])
 
-def test_replacing_a_key_with_nothing_removes_it(monthly):
-    monthly.replace(monthly.read(), monthly.read().limit(0))
-    assert monthly.read().count() == 0
+    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 2)
+    results = DerivedTable(spark, str(tmp_path), SERIES_DAY, by_period())
+    results.replace(forecast(("a", 1.0), ("a", 2.0), ("b", 3.0), ("c", 4.0)))
+    results.replace(forecast(("a", 5.0)), revised=forecast(("a", None), ("b", None)))
+    assert values(results.read(), PRODUCT, "expected_demand") == [("a", 5), ("c", 4)]
+    results.replace(forecast(), revised=results.read())
+    assert results.read().count() == 0
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, monthly):
     batch = frame(spark, FORECAST, [(day(0), "S1", "P1", 2.0)])
     with pytest.raises(Exception, match="disk full"):
-        monthly.merge(batch, lambda rows: rows.where(F.raise_error("disk full").isNull()))
+        monthly.merge(batch.repartition(2).where(F.raise_error("disk full").isNull()))
     assert values(monthly.read(), "expected_demand") == [1, 1, 1]
-    monthly.merge(batch, highest)
+    monthly.merge(batch)
     assert values(monthly.read(), "expected_demand") == [1, 1, 2]
