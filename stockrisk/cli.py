@@ -35,6 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(options: Namespace) -> None:
     """Turn landing files into layers, a model and published stock-out risk."""
     settings = FlowSettings(
+        by_header=options.by_header,
         strict_dates=options.strict_dates,
         forest=ForestSettings(options.trees, options.depth, options.seed),
         risk=RiskSettings(options.scenarios, options.volatility, options.opening_stock, options.seed),
@@ -114,6 +115,7 @@ def _add_run_options(run: ArgumentParser) -> None:
     option("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
     option("--run-id", help="a name for the run; giving that of a stopped run resumes it")
     option("--retry-pause", type=float, default=180, help="seconds before a failed stage is tried again")
+    option("--by-header", action="store_true", help="find columns by each file's header, not by position")
     option("--strict-dates", action="store_true", help="fail on a malformed date instead of making it null")
     option("--trees", type=int, default=ForestSettings.num_trees, help="size of the demand forest")
     option("--depth", type=int, default=ForestSettings.max_depth, help="depth of its trees")

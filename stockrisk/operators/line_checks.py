@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, SALES_FIELDS, SERIES
-from stockrisk.functions.csv_fields import is_blank, split_fields, typed_fields
+from stockrisk.functions.csv_fields import field_text, is_blank, split_fields, typed_fields
 from stockrisk.functions.dates import readable_date
 from stockrisk.functions.numbers import is_plain_number
 from stockrisk.operators.cleaning import all_present, has_valid_units, parse_dates
@@ -28,7 +28,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     data = lines.where((F.col("line_no") != 1) & ~is_blank(text))
     fields = F.col("fields")
-    texts = [F.nullif(F.get(fields, index), F.lit("")) for index in range(len(SALES_FIELDS))]
+    texts = [field_text(fields, index) for index in range(len(SALES_FIELDS))]
     typed = data.select(*LINE_COLUMNS, split_fields(text).alias("fields")).select(
         "*", *typed_fields(texts, SALES_FIELDS)
     )

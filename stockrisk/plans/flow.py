@@ -9,17 +9,19 @@ import time
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from stockrisk.columns import SALES_FIELDS
 from stockrisk.operators.models import ForestSettings
 from stockrisk.operators.scenarios import RiskSettings
-from stockrisk.plans.layers import build_gold, build_silver, load_bronze
+from stockrisk.plans.layers import build_gold, build_silver, load_bronze, load_bronze_by_header
 from stockrisk.plans.publishing import publish_risk
 from stockrisk.plans.training import train_forest
 from stockrisk.plans.workspace import BRONZE, SILVER, Workspace
 from stockrisk.sources.journal import Journal
+from stockrisk.sources.landing import LINEAGE
 from stockrisk.sources.serving_tables import ServingTable
 
 STAGES = ("ingest", "clean", "features", "train", "risk")
@@ -29,9 +31,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FlowSettings:
-    """The choices of a run. A failed stage is tried ``retries`` more times, after a pause."""
+    """The choices of a run. A failed stage is tried ``retries`` more times, after a pause.
+
+    Files are loaded by the position of ``fields`` unless ``by_header`` is set. Then columns that
+    only some files have are carried into all layers, and their nulls cost no feature rows.
+    """
 
     fields: Mapping[str, str] = field(default_factory=SALES_FIELDS.copy)
+    by_header: bool = False
     strict_dates: bool = False
     forest: ForestSettings = ForestSettings()
     risk: RiskSettings = RiskSettings()
@@ -61,9 +68,9 @@ def run_flow(
     journal = workspace.journal(run_id)
     at = journal.run_time
     jobs = {
-        "ingest": lambda: load_bronze(workspace, landing, settings.fields, at),
+        "ingest": lambda: _load_bronze(workspace, landing, settings, at),
         "clean": lambda: build_silver(workspace, workspace.read(BRONZE), settings.strict_dates),
-        "features": lambda: build_gold(workspace, workspace.read(SILVER)),
+        "features": lambda: _build_gold(workspace, settings.fields),
         "train": lambda: train_forest(workspace, settings.forest),
         "risk": lambda: publish_risk(workspace, serving, at, settings.risk, settings.single_csv_file),
     }
@@ -74,6 +81,16 @@ def run_flow(
     return workspace
 
 
+def _load_bronze(workspace: Workspace, landing: str, settings: FlowSettings, at: datetime) -> None:
+    load = load_bronze_by_header if settings.by_header else load_bronze
+    load(workspace, landing, settings.fields, at)
+
+
+def _build_gold(workspace: Workspace, fields: Mapping[str, str]) -> None:
+    silver = workspace.read(SILVER)
+    build_gold(workspace, silver, optional=silver.drop(*fields, *LINEAGE).columns)
+
+
 def _run_stage(journal: Journal, stage: str, job: Callable[[], object], settings: FlowSettings) -> None:
     for retries_left in range(settings.retries, -1, -1):
         journal.start(stage)

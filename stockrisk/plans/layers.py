@@ -7,15 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stockrisk.columns import DATE, SALES_FIELDS
+from stockrisk.columns import DATE, SALES_FIELDS, quoted
+from stockrisk.functions.dates import run_time
 from stockrisk.operators.cleaning import clean_sales, has_valid_units
 from stockrisk.operators.features import LAGS, gold_features
 from stockrisk.operators.line_checks import LINE_COLUMNS, validate_lines
 from stockrisk.plans.workspace import BRONZE, FEATURES, SILVER, Workspace
-from stockrisk.sources.landing import add_lineage, read_sales_csv, write_landing_files
+from stockrisk.sources.headed_files import file_layouts, read_records, sales_by_header
+from stockrisk.sources.landing import LINEAGE, add_lineage, read_sales_csv, write_landing_files
 from stockrisk.sources.layers import write_layer
+from stockrisk.sources.scratch import store
 
 CHECKED_LINES = "bronze/checked_lines"
+FILE_LAYOUTS = "bronze/file_layouts"
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +40,22 @@ def load_bronze(
     return workspace.write(BRONZE, add_lineage(sales, at=at))
 
 
+def load_bronze_by_header(
+    workspace: Workspace,
+    landing: str,
+    fields: Mapping[str, str] = SALES_FIELDS,
+    at: datetime | None = None,
+) -> DataFrame:
+    """:func:`load_bronze` for files whose columns come in any order; unknown ones are kept as text.
+
+    Each file's missing and unknown columns are reported in ``FILE_LAYOUTS``.
+    """
+    records = store(read_records(workspace.spark, landing))
+    sales = sales_by_header(records, workspace.write(FILE_LAYOUTS, file_layouts(records, fields)), fields)
+    columns = map(quoted, [*sales.drop(*LINEAGE).columns, *LINEAGE])
+    return workspace.write(BRONZE, sales.withColumn("ingested_at", run_time(at)).select(*columns))
+
+
 def build_silver(workspace: Workspace, bronze: DataFrame, strict: bool = False) -> DataFrame:
     """Replace the silver layer with the cleaned ``bronze``, and log the row counts before and after.
 
