@@ -18,6 +18,7 @@ from stockrisk.operators.inventory import (
     units_since_count,
     with_receipts,
 )
+from stockrisk.operators.prediction import FORECAST_DAYS
 from stockrisk.operators.risk import daily_risk
 from stockrisk.operators.scenarios import RiskSettings
 
@@ -26,11 +27,16 @@ _WEEK = 7
 
 @dataclass(frozen=True)
 class PlanPeriod:
-    """The days that a plan covers; orders can be placed on the first and then at a fixed interval."""
+    """The days that a plan covers; orders can be placed on the first and then at a fixed interval.
+
+    A series with a long lead time is planned further, through the days that its first order serves.
+    A lead time above ``max_lead_days`` is taken for a mistake and reported.
+    """
 
     first_day: date
     n_days: int = 13 * _WEEK
     days_between_orders: int = _WEEK
+    max_lead_days: int = 10 * 365
 
     @property
     def last_day(self) -> date:
@@ -44,33 +50,43 @@ def last_sales_day(bronze: DataFrame) -> date | None:
 
 
 def usual_demand(sales: DataFrame, day: date, n_days: int = 8 * _WEEK) -> DataFrame:
-    """Each series' ``usual_units``: its mean corrected units in the ``n_days`` before ``day``."""
-    recent = keyed_sales(sales).where(F.datediff(F.lit(day), DATE).between(1, n_days))
-    return corrected_units(recent).groupBy(*SERIES).agg(F.avg("units").alias("usual_units"))
+    """Every series with sales before ``day``: its ``last_sale_date`` and its ``usual_units``.
+
+    These are its mean corrected units in the ``n_days`` before ``day``, or null without such sales.
+    """
+    age = F.datediff(F.lit(day), DATE)
+    earlier = keyed_sales(sales).where(age >= 1)
+    rows = corrected_units(earlier.where(age <= n_days)).unionByName(
+        earlier.where(age > n_days).select(*SERIES_DAY), allowMissingColumns=True
+    )
+    return rows.groupBy(*SERIES).agg(F.max(DATE).alias("last_sale_date"), F.avg("units").alias("usual_units"))
 
 
-def demand_during(future: DataFrame, usual: DataFrame, period: PlanPeriod) -> DataFrame:
-    """Stretch a forecast of at least a week over ``period``.
+def demand_during(future: DataFrame, basis: DataFrame, period: PlanPeriod) -> DataFrame:
+    """The demand on every planned day of every series that :func:`planning_basis` accepts.
 
-    Later days repeat the pattern of its last week at the level of :func:`usual_demand`. Otherwise a
-    running promotion, or the drift of a model that feeds on its own predictions, would be bought
-    for months. A series whose forecast ends before the period has stopped selling and is left out.
+    ``future`` forecasts at least a week. Later days repeat the pattern of its last week at the level
+    of :func:`usual_demand`. Otherwise a running promotion, or the drift of a model that feeds on its
+    own predictions, would be bought for months. A series without a current forecast, such as a new
+    listing, is planned at that level throughout.
     """
-    series = Window.partitionBy(*SERIES)
-    day, ends, expected = F.col("forecast_date"), F.col("forecast_ends"), F.col("expected_demand")
-    in_last_week = F.datediff(ends, day) < _WEEK
-    pattern = F.coalesce(F.try_divide(expected, F.avg(F.when(in_last_week, expected)).over(series)), F.lit(1))
-    repeats_until = F.when(in_last_week, F.lit(period.last_day))
-    dates = F.sequence(day, F.greatest(day, repeats_until), F.expr(f"INTERVAL {_WEEK} DAYS"))
-    later = F.when(F.col(DATE) > ends, F.col("pattern") * F.col("usual_units"))
+    days = F.sort_array(F.collect_list(F.struct("forecast_date", "expected_demand")))
+    forecasts = future.groupBy(*SERIES).agg(
+        F.max("forecast_date").alias("ends"), days["expected_demand"].alias("forecast")
+    )
+    past_end = F.datediff(DATE, "ends")
+    last_week = F.slice("forecast", -_WEEK, _WEEK)
+    weekly = F.aggregate(last_week, F.lit(0.0), lambda total, units: total + units)
+    pattern = F.try_divide(F.get(last_week, F.pmod(past_end - 1, F.lit(_WEEK))) * _WEEK, weekly)
+    forecast = F.get("forecast", F.size("forecast") - 1 + past_end)
+    expected = F.coalesce(forecast, F.coalesce(pattern, F.lit(1)) * F.col("usual_units"))
+    first_order_lasts = F.date_add(F.lit(period.first_day), F.col("lead_days") + period.days_between_orders - 1)
+    dates = F.sequence(F.lit(period.first_day), F.greatest(F.lit(period.last_day), first_order_lasts))
     return (
-        future.join(usual, list(SERIES), "left")
-        .withColumn("forecast_ends", F.max(day).over(series))
-        .withColumn("pattern", pattern)
-        .where(ends >= period.first_day)
+        basis.where(F.col("reason").isNull())
+        .join(forecasts.where(F.col("ends") >= period.first_day), list(SERIES), "left")
         .withColumn(DATE, F.explode(dates))
-        .where(F.col(DATE).between(period.first_day, period.last_day))
-        .select(*SERIES_DAY, F.coalesce(later, expected).alias("expected_demand"))
+        .select(*SERIES_DAY, expected.alias("expected_demand"))
     )
 
 
@@ -93,21 +109,22 @@ def stock_before(day: date, sales: DataFrame, stock_counts: DataFrame, arrivals:
     )
 
 
-def planning_basis(
-    demand: DataFrame, stock: DataFrame, supply_terms: DataFrame, period: PlanPeriod
-) -> DataFrame:
-    """Stock, supplier and lead time per series, with the ``reason`` if it cannot be planned."""
+def planning_basis(usual: DataFrame, stock: DataFrame, supply_terms: DataFrame, period: PlanPeriod) -> DataFrame:
+    """Every series that has sold or was counted, with its terms and the ``reason`` if it cannot be planned.
+
+    A series without sales in the last ``FORECAST_DAYS`` counts as no longer selling.
+    """
+    sells = F.datediff(F.lit(period.first_day), "last_sale_date") <= FORECAST_DAYS
     reason = (
-        F.when(F.col("opening_stock").isNull(), "no_count")
+        F.when(~sells.eqNullSafe(True), "not_selling")
+        .when(F.col("opening_stock").isNull(), "no_count")
         .when(F.col("lead_days").isNull(), "no_lead_time")
-        .when(F.col("lead_days") >= period.n_days, "lead_time_beyond_plan")
+        .when(F.col("lead_days") > period.max_lead_days, "implausible_lead_time")
     )
     return (
-        demand.select(*SERIES)
-        .distinct()
-        .join(stock, list(SERIES), "left")
+        usual.join(stock, list(SERIES), "full")
         .join(lead_times(supply_terms), PRODUCT, "left")
-        .select(*SERIES, "opening_stock", "supplier_id", "lead_days", reason.alias("reason"))
+        .select(*SERIES, "usual_units", "opening_stock", "supplier_id", "lead_days", reason.alias("reason"))
     )
 
 
@@ -121,42 +138,45 @@ def plan_orders(
     """The latest and smallest orders that cover the 95th percentile of cumulative demand.
 
     An order serves the days from its arrival until the next one could arrive. ``forecast_units`` is
-    their demand, and ``stockout_prob`` their highest risk if only open orders come. Demand that is
-    expected to find no stock before the first possible delivery is ``lost_units`` and not bought.
+    their demand. ``stockout_prob`` is their highest risk if only open orders come, and
+    ``remaining_prob`` that with the plan's own orders too. Demand that is expected to find no stock
+    before the first possible delivery is ``lost_units``: it is neither bought nor owed later.
     """
     series, so_far = Window.partitionBy(*SERIES), running(SERIES, [DATE])
-    expected = F.col("expected_demand")
+    units = F.col("expected_demand")
     supply = F.col("opening_stock") + F.col("received_to_date")
-    terms = ["supplier_id", "lead_days", "opening_stock"]
-    days = with_receipts(demand, arrivals).join(basis.where(F.col("reason").isNull()), list(SERIES))
-    risk = daily_risk(
-        days.withColumn("forecast_units", expected),
-        settings,
-        stock=supply,
-        keep=[*terms, "received_to_date", "forecast_units"],
-    )
-
-    units = F.col("forecast_units")
     high = high_demand(F.sum(units).over(so_far), F.sum(units * units).over(so_far), settings.volatility)
-    days_of_slack = F.datediff(DATE, F.lit(period.first_day)) - F.col("lead_days")
-    unserved = F.when(days_of_slack < 0, F.sum(units).over(so_far) - supply)
-    order_on = F.date_add(F.lit(period.first_day), days_of_slack - days_of_slack % period.days_between_orders)
-    cycles = (
-        risk.withColumns({"shortfall": high - supply, "unserved": unserved})
+    slack = F.datediff(DATE, F.lit(period.first_day)) - F.col("lead_days")
+    order_on = F.date_add(F.lit(period.first_day), slack - slack % period.days_between_orders)
+    needed = F.ceil(F.max("shortfall").over(series.orderBy("order_on")) - F.col("lost_units"))
+    days = (
+        with_receipts(demand, arrivals)
+        .join(basis.where(F.col("reason").isNull()), list(SERIES))
+        .withColumns(
+            {
+                "forecast_units": units,
+                "order_on": F.when(slack >= 0, order_on),
+                "shortfall": F.when(slack >= 0, high - supply),
+                "unserved": F.when(slack < 0, F.sum(units).over(so_far) - supply),
+            }
+        )
         .withColumn("lost_units", F.greatest(F.max("unserved").over(series), F.lit(0.0)))
-        .where(days_of_slack >= 0)
-        .groupBy(*SERIES, *terms, order_on.alias("order_on"))
+        .withColumn("bought", F.greatest(needed, F.lit(0)))
+    )
+
+    cycle = ["supplier_id", "lead_days", "opening_stock", "lost_units", "order_on", "bought"]
+    planned_supply = supply + F.col("lost_units") + F.col("bought")
+    kept = [*cycle, "received_to_date", "forecast_units"]
+    return (
+        daily_risk(days, settings, stock=supply, other_stock=planned_supply, keep=kept)
+        .where(F.col("order_on").isNotNull())
+        .groupBy(*SERIES, *cycle)
         .agg(
             F.max("received_to_date").alias("on_order"),
-            F.sum(units).alias("forecast_units"),
+            F.sum("forecast_units").alias("forecast_units"),
             F.max("stockout_prob").alias("stockout_prob"),
-            F.max("lost_units").alias("lost_units"),
-            F.ceil(F.max(F.col("shortfall") - F.col("lost_units"))).alias("needed"),
+            F.max("other_stockout_prob").alias("remaining_prob"),
         )
-    )
-    bought = F.greatest(F.max("needed").over(running(SERIES, ["order_on"])), F.lit(0))
-    return (
-        cycles.withColumn("bought", bought)
         .withColumn("order_units", F.col("bought") - F.lag("bought", 1, 0).over(series.orderBy("order_on")))
         .where(F.col("order_units") > 0)
         .select(
@@ -170,5 +190,14 @@ def plan_orders(
             "forecast_units",
             "lost_units",
             "stockout_prob",
+            "remaining_prob",
         )
     )
+
+
+def plan_outcomes(basis: DataFrame, orders: DataFrame) -> DataFrame:
+    """For every series, its ``order_units`` and its ``outcome``: ordered, enough_stock or why it is unplanned."""
+    totals = orders.groupBy(*SERIES).agg(F.sum("order_units").alias("order_units"))
+    planned = F.when(F.col("order_units") > 0, "ordered").otherwise("enough_stock")
+    outcomes = basis.join(totals, list(SERIES), "left").fillna(0, ["order_units"])
+    return outcomes.withColumn("outcome", F.coalesce("reason", planned)).drop("reason")

@@ -14,6 +14,7 @@ from stockrisk.operators.purchasing import (
     demand_during,
     last_sales_day,
     plan_orders,
+    plan_outcomes,
     planning_basis,
     stock_before,
     usual_demand,
@@ -22,7 +23,7 @@ from stockrisk.operators.scenarios import RiskSettings
 from stockrisk.plans.layers import build_gold
 from stockrisk.plans.publishing import publish_future_demand
 from stockrisk.plans.training import train_forest
-from stockrisk.plans.workspace import PURCHASE_PLAN, Workspace
+from stockrisk.plans.workspace import PURCHASE_OUTCOMES, PURCHASE_PLAN, Workspace
 from stockrisk.sources.scratch import materialize
 
 
@@ -43,8 +44,9 @@ def plan_restocking(
 ) -> DataFrame:
     """Replace the stored purchase plan, by default for the 13 weeks after the last sales.
 
-    Only sales dated before the period are learned from. Series that lack a count or a workable lead
-    time are set aside instead of being guessed at.
+    Only sales dated before the period are learned from. Every series that has sold or was counted is
+    accounted for in ``PURCHASE_OUTCOMES``. Those that cannot be planned are also set aside, instead
+    of being guessed at.
     """
     if period is None:
         last_day = last_sales_day(bronze)
@@ -53,10 +55,11 @@ def plan_restocking(
         period = PlanPeriod(last_day + timedelta(1))
     build_gold(workspace, clean_sales(bronze).where(F.col(DATE) < period.first_day), EVERY_LAG)
     train_forest(workspace)
-    usual = materialize(usual_demand(bronze, period.first_day))
-    demand = demand_during(publish_future_demand(workspace), usual, period)
     arrivals = materialize(accept_orders(workspace, restock_orders, supply_terms))
     stock = stock_before(period.first_day, bronze, stock_counts, arrivals)
-    basis = materialize(planning_basis(demand, stock, supply_terms, period))
+    basis = materialize(planning_basis(usual_demand(bronze, period.first_day), stock, supply_terms, period))
+    demand = demand_during(publish_future_demand(workspace), basis, period)
+    orders = workspace.write(PURCHASE_PLAN, plan_orders(demand, basis, arrivals, period, settings))
+    workspace.write(PURCHASE_OUTCOMES, plan_outcomes(basis, orders))
     workspace.set_aside("unplanned_series", basis.where(F.col("reason").isNotNull()))
-    return workspace.write(PURCHASE_PLAN, plan_orders(demand, basis, arrivals, period, settings))
+    return orders

@@ -13,10 +13,13 @@ from stockrisk.sources.scratch import new_folder
 
 BRONZE = "bronze/sales"
 SILVER = "silver/sales"
+ORDER_PROGRESS = "silver/order_progress"
 FEATURES = "gold/features"
 RISK = "gold/risk"
 FUTURE_DEMAND = "gold/future_demand"
 PURCHASE_PLAN = "gold/purchase_plan"
+PURCHASE_OUTCOMES = "gold/purchase_outcomes"
+CURRENT_STOCK = "gold/current_stock"
 RISK_EXPORT = "exports/risk"
 FOREST_MODEL = "models/demand_forest"
 LINEAR_MODEL = "models/demand_linear"

@@ -15,19 +15,23 @@ from stockrisk.operators.purchasing import (
     usual_demand,
 )
 from stockrisk.operators.scenarios import RiskSettings
+from stockrisk.plans.restocking import plan_restocking
+from stockrisk.plans.workspace import PURCHASE_OUTCOMES
 from stockrisk.queries.inventory import plan_restocking_from_sales
 from tests.comparison import values
-from tests.made_up import FORECAST, day, frame, instant, sale, table
+from tests.made_up import FORECAST, day, frame, instant, regular_sales, sale, table
 
 ARRIVALS = "sale_date date, store_id string, product_id string, arriving bigint"
 STOCK = "store_id string, product_id string, opening_stock bigint"
+USUAL = "store_id string, product_id string, last_sale_date date, usual_units double"
 FOUR_WEEKS = PlanPeriod(day(0), n_days=28)
 
 
 def plan(spark, demand: list[float], stock: int, lead_days: int, arriving: dict[int, int], volatility: float):
     days = frame(spark, FORECAST, [(day(offset), "S1", "P1", units) for offset, units in enumerate(demand)])
     terms = table(spark, "supply_terms", [("P1", 9, lead_days)])
-    basis = planning_basis(days, frame(spark, STOCK, [("S1", "P1", stock)]), terms, FOUR_WEEKS)
+    usual = frame(spark, USUAL, [("S1", "P1", day(-1), 1.0)])
+    basis = planning_basis(usual, frame(spark, STOCK, [("S1", "P1", stock)]), terms, FOUR_WEEKS)
     arrivals = frame(spark, ARRIVALS, [(day(offset), "S1", "P1", n) for offset, n in arriving.items()])
     return plan_orders(days, basis, arrivals, FOUR_WEEKS, RiskSettings(volatility=volatility))
 
@@ -39,6 +43,7 @@ def test_lost_demand_is_not_bought_and_open_orders_count(spark):
         (day(14), day(17), 40, 15, 1),
         (day(21), day(24), 40, 15, 1),
     ]
+    assert values(orders, "remaining_prob") == [0, 0, 0]
 
 
 def test_orders_cover_high_demand_on_every_day_with_no_unit_to_spare(spark):
@@ -56,11 +61,33 @@ def test_orders_cover_high_demand_on_every_day_with_no_unit_to_spare(spark):
 
 
 def test_series_that_cannot_be_planned_say_why(spark):
-    demand = frame(spark, FORECAST, [(day(0), "S1", product, 1.0) for product in "abcd"])
-    stock = frame(spark, STOCK, [("S1", product, 5) for product in "acd"])
-    terms = table(spark, "supply_terms", [("a", 1, 27), ("b", 1, 1), ("c", 1, -1), ("d", 1, 28)])
-    reasons = dict(values(planning_basis(demand, stock, terms, FOUR_WEEKS), PRODUCT, "reason"))
-    assert reasons == {"a": None, "b": "no_count", "c": "no_lead_time", "d": "lead_time_beyond_plan"}
+    last_sold = {"a": -14, "b": -1, "c": -1, "d": -1, "e": -15}
+    usual = frame(spark, USUAL, [("S1", product, day(offset), 1.0) for product, offset in last_sold.items()])
+    stock = frame(spark, STOCK, [("S1", product, 5) for product in "acdef"])
+    terms = table(spark, "supply_terms", [("a", 1, 400), ("b", 1, 1), ("c", 1, -1), ("d", 1, 2**31 - 1)])
+    reasons = [reason for _, reason in values(planning_basis(usual, stock, terms, FOUR_WEEKS), PRODUCT, "reason")]
+    assert reasons == [None, "no_count", "no_lead_time", "implausible_lead_time", "not_selling", "not_selling"]
+
+
+def test_every_series_is_ordered_for_or_needs_nothing_or_has_a_reason(spark, workspace):
+    sales = regular_sales(4, 40) + [sale(offset, 6, "S0", "new") for offset in (37, 38, 39)]
+    shelves = [("S0", "P0", 10), ("S1", "P1", 10), ("S2", "P2", 10**6), ("S0", "new", 0), ("S0", "unsold", 9)]
+    lead_days = {"P0": 2, "P1": 120, "P2": 2, "P3": 2, "new": 0}
+    orders = plan_restocking(
+        workspace,
+        table(spark, "daily_sales", [*sales, sale(3, 1, "S0", "gone")]),
+        table(spark, "stock_counts", [(store, product, day(39), n) for store, product, n in shelves]),
+        table(spark, "supply_terms", [(product, 1, n_days) for product, n_days in lead_days.items()]),
+        table(spark, "restock_orders", []),
+    )
+    unplanned = {"P3": "no_count", "gone": "not_selling", "unsold": "not_selling"}
+    planned = {"P0": "ordered", "P1": "ordered", "P2": "enough_stock", "new": "ordered"}
+    assert dict(values(workspace.read(PURCHASE_OUTCOMES), PRODUCT, "outcome")) == planned | unplanned
+    assert dict(values(workspace.read("set_aside/unplanned_series"), PRODUCT, "reason")) == unplanned
+    assert values(orders.where("product_id = 'P1'"), "order_on", "arrives_on") == [(day(40), day(160))]
+    # 91 days of 6 units are 546, and 1.645 deviations of their sum are 14.1 more.
+    assert sum(values(orders.where("product_id = 'new'"), "order_units")) == 561
+    assert min(values(orders, "stockout_prob")) == 1 and 0 < max(values(orders, "remaining_prob")) < 0.15
 
 
 def test_a_count_is_rolled_through_later_sales_and_deliveries(spark):
@@ -72,15 +99,19 @@ def test_a_count_is_rolled_through_later_sales_and_deliveries(spark):
     assert stock == {"P1": 16, "idle": 30, "fresh": 10}
 
 
-def test_a_forecast_continues_at_the_usual_level_unless_it_has_ended(spark):
+def test_a_forecast_continues_at_the_usual_level_which_also_replaces_an_ended_one(spark):
     rows = [(day(offset), "S1", "P1", float(offset)) for offset in range(-2, 12)]
     rows += [(day(offset), "S1", "gone", 1.0) for offset in range(-14, 0)]
     future = frame(spark, FORECAST, rows).withColumnRenamed(DATE, "forecast_date")
     sales = table(spark, "daily_sales", [sale(-57, 99), sale(-56, 3), sale(-1, 5), sale(-1, 5), sale(0, 99)])
-    demand = demand_during(future, usual_demand(sales, day(0)), FOUR_WEEKS)
+    sales = sales.union(table(spark, "daily_sales", [sale(-2, 7, product="gone")]))
+    basis = usual_demand(sales, day(0)).selectExpr("*", "0 AS lead_days", "string(NULL) AS reason")
+    demand = demand_during(future, basis, FOUR_WEEKS)
     # The last forecast week averages 8 units, twice the usual level.
-    expected = [*range(12), *[units / 2 for units in range(5, 12)] * 3]
-    assert values(demand, DATE, "expected_demand") == [(day(n), expected[n]) for n in range(28)]
+    expected = {"P1": [*range(12), *[units / 2 for units in range(5, 12)] * 3], "gone": [7] * 28}
+    assert values(demand, PRODUCT, DATE, "expected_demand") == [
+        (product, day(n), units[n]) for product, units in expected.items() for n in range(28)
+    ]
 
 
 def test_a_sale_dated_after_its_load_does_not_move_the_plan(spark):
