@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockrisk.queries import (
     dashboards,
+    deliveries,
     inventory,
     layers,
     models,
@@ -21,7 +22,20 @@ from stockrisk.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (layers, quality, sales, models, risk, scenarios, inventory, publishing, dashboards, streams, steps)
+_TOPICS = (
+    layers,
+    quality,
+    sales,
+    models,
+    risk,
+    scenarios,
+    inventory,
+    deliveries,
+    publishing,
+    dashboards,
+    streams,
+    steps,
+)
 
 
 def all_queries() -> dict[str, Query]:

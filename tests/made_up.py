@@ -58,6 +58,7 @@ SCHEMAS = {
     "stock_counts": {**_SERIES, "counted_on": _DAY, "on_hand": _INT},
     "supply_terms": {"product_id": _TEXT, "supplier_id": _LONG, "lead_days": _INT},
     "restock_orders": {"order_id": _LONG, **_SERIES, "ordered_on": _DAY, "units": _INT},
+    "order_receipts": {"receipt_id": _LONG, "order_id": _LONG, "received_on": _DAY, "units": _INT},
 }
 
 # Ids that differ only in ways which careless code would trim, fold, convert or cut.
@@ -261,6 +262,12 @@ def write_odd_tables(folder: Path) -> str:
             for product, lead_days in zip(ODD_PRODUCTS, [3, 0, None, -1, 2**31 - 1, 7, 2, 90])
         ],
         restock_orders=with_repeats(orders),
+        order_receipts=with_repeats(
+            [
+                (number, mostly(order[0], -1), mostly(day(chance.randrange(15, 35))), mostly(pick([20, 40]), 0))
+                for number, order in enumerate(chance.choices(orders, k=5 * len(orders)))
+            ]
+        ),
     )
 
 
