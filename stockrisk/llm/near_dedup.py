@@ -5,6 +5,7 @@
    which names their *family*. The sets of one family and size share their index entries, so a thousand
    variants of a page do not lengthen any list.
 3. Probing the lists, with blocks skipped by position, tells which other families a set must meet.
+   Each family then joins the largest of these, so that a crowd absorbs its strays.
 4. Two families meet in one task, or in a grid of tasks if they are large. There the overlaps of one
    set are counted and those of its kin derived from them. The task reports how many links each set
    has, and one edge per set that keeps its component together.
@@ -77,7 +78,7 @@ def _link(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
     itself = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *KEY)
     sets = rows.where(F.col("size") > 0).groupBy("digest", "family", "size")
     sets = store(sets.agg(F.min(itself).alias("first"), F.count("*").alias("copies")))
-    meetings = store(sets.join(_partner_families(rows, bounds), ["family", "size"]))
+    meetings = store(_meetings(sets, store(_partner_families(rows, bounds))))
     results = store(_play_matches(texts, meetings, n_words, bounds))
 
     labels = connected_components(results.select(F.col("digest").alias("a"), F.col("root").alias("b")))
@@ -162,6 +163,19 @@ def _partner_families(rows: DataFrame, bounds: Bounds) -> DataFrame:
     return shared_tokens.where(F.col("count") >= F.col("quorum")).select("family", "size", "partner")
 
 
+def _meetings(sets: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each set with every ``partner`` that it must meet, after families have joined their largest partner.
+
+    Otherwise all texts of a large family would travel once more for each stray set that resembles them.
+    """
+    options = partners.select("family", F.explode(F.array("family", "partner")).alias("host")).distinct()
+    options = options.join(sets.groupBy(F.col("family").alias("host")).count(), "host")
+    hosts = store(options.groupBy("family").agg(F.max(F.struct("count", "host"))["host"].alias("host")))
+    renamed = partners.join(hosts, "family").join(hosts.toDF("partner", "partner_host"), "partner")
+    routes = renamed.select("family", "size", "host", F.col("partner_host").alias("partner")).distinct()
+    return sets.join(routes, ["family", "size"]).drop("family").withColumnRenamed("host", "family")
+
+
 def _play_matches(texts: DataFrame, meetings: DataFrame, n_words: int, bounds: Bounds) -> DataFrame:
     """Per match and linked set: its ``n_links`` there, and the ``root`` of its component there."""
     # More sets make more and larger teams, which balances the length of a task against copies of texts.
@@ -169,7 +183,7 @@ def _play_matches(texts: DataFrame, meetings: DataFrame, n_words: int, bounds: B
     sides = meetings.groupBy("family", "partner").agg(n_teams.alias("n_teams"), F.count("*").alias("n_sets"))
     sides = sides.where((F.col("family") != F.col("partner")) | (F.col("n_sets") > 1)).drop("n_sets")
     both_sides = sides.join(sides.toDF("partner", "family", "n_other_teams"), ["family", "partner"])
-    seats = store(meetings.join(both_sides, ["family", "partner"]))
+    seats = store(meetings.join(lookup_side(both_sides), ["family", "partner"]))
 
     needed = lookup_side(seats.select("digest", *(f"first.{name}" for name in KEY)).distinct())
     players = texts.join(needed, KEY).select("digest", "text").dropDuplicates(["digest"])
