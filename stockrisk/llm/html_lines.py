@@ -54,6 +54,7 @@ _FURNITURE_WORDS = _names(
 # Class names that start like this describe a state or a topic, such as "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S+")
 _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -84,7 +85,7 @@ class Line:
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The visible lines of a page, and the elements that hold any. No markup is an error."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     return reader.lines, reader.elements
 
@@ -128,6 +129,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        """Drop markup that never ends, as browsers do; the inherited method needs quadratic time for it."""
+        if self.rawdata.startswith("<") and len(self.rawdata) > 1:
+            self.rawdata = ""
         super().close()
         self._end_line()
         self._leave("")

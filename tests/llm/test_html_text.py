@@ -17,6 +17,7 @@ PARAGRAPHS = "".join(f"<p>{block}</p>\n" for block in BLOCKS)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(8)) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader {n}</b><p>{prose(20 + n, 25)}</p></div>" for n in range(12))
 NOTICE, SMALL_PRINT = prose(40, 30), prose(41, 15)
+FRAGMENTS = "<p> </p> <div> </div> <a href> <li> <td> <tr> <h1> <svg> <![ </ x &".split()
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><p>{NOTICE}</p></header><nav>{MENU}</nav>
@@ -33,11 +34,13 @@ LAYOUTS = {
     "all in the body": f"""<div>{MENU}</div><div class="a">{SMALL_PRINT}</div><h1>Title</h1>{PARAGRAPHS}
         <div>{COMMENTS}</div><div class="e">{SMALL_PRINT}</div>""",
     "comments as articles": f"""<article><h1>Title</h1><div class="lead"><p>{BLOCKS[0]}</p></div>
-        <div class="text">{"<p>".join(["", *BLOCKS[1:]])}</div><article><p>{NOTICE}</p></article></article>""",
+        <div class="text">{"<p>".join(["", *BLOCKS[1:]])}</div>
+        <article><p>{NOTICE}</p></article></article>""",
     "layout table": f"""<table><tr><td>{MENU}<td><h2>Title</h2>{"<br><br>".join(BLOCKS)}
         <tr><td colspan=2>{SMALL_PRINT}</table>""",
     "a form around everything": f"""<form>{MENU}<div><h1>Title</h1>
-        {"".join(f"<div>{block}</div>" for block in BLOCKS)}</div><div id="footer">{SMALL_PRINT}</div></form>""",
+        {"".join(f"<div>{block}</div>" for block in BLOCKS)}</div>
+        <div id="footer">{SMALL_PRINT}</div></form>""",
     "in parts": f"""{MENU}<div><h1>Title</h1><div class="part">{"<p>".join(["", *BLOCKS[:3]])}</div>
         <div class="x">{SMALL_PRINT}</div><div class="part">{"<p>".join(["", *BLOCKS[3:]])}</div></div>""",
 }
@@ -57,6 +60,8 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
         ('<article><p>See</p><p><a href="/">this page</a></p></article>', "See\nthis page"),
         ("<article><ul><li>one<li>two</ul><pre>a   b</pre></article>", "one\ntwo\na b"),
         ("<p>a<![odd[ b ]]></p></div></body><p>c", "a\nc"),
+        pytest.param("<p>a < b</p>" + "<a " * 20_000, "a < b", id="unfinished tags"),
+        pytest.param(f"<p>a&#{'9' * 5_000};</p>", "a\N{REPLACEMENT CHARACTER}", id="absurd reference"),
         ("plain text", "plain text"),
         (f"<nav>{MENU}</nav><footer>{SMALL_PRINT}</footer>", ""),
         ("", ""),
@@ -67,7 +72,7 @@ def test_small_pages(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a href> <li> <td> <tr> <h1> <svg> <![ </ x &".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_is_no_error(parts):
     assert "\n\n" not in main_text(" ".join(parts))
 
