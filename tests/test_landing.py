@@ -1,5 +1,8 @@
 """Loading by position and by header, on made-up files with awkward quoting and layouts."""
 
+import csv
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +49,17 @@ def test_each_file_is_read_by_its_own_header(workspace, tmp_path, configure):
     ]
 
 
+def test_any_text_survives_standard_quoting_across_lines(workspace, tmp_path):
+    draw = random.Random(3)
+    texts = ["".join(draw.choices('a ,,""\n\r\\ñ', k=draw.randint(1, 8))) for _ in range(1_000)]
+    rows = [(units, *texts[2 * units : 2 * units + 2]) for units in range(500)]
+    (tmp_path / "landing").mkdir()
+    with open(tmp_path / "landing" / "a.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("units", "category", "note"), *rows])
+    bronze = load_bronze_by_header(workspace, str(tmp_path / "landing"))
+    assert values(bronze, "units", "category", "note") == rows
+
+
 def test_replayed_pieces_keep_their_header_and_one_record_per_line(spark, workspace, tmp_path):
     texts = ["units,category", *(f'{units},"cut off' for units in range(5))]
     lines = table(spark, "landing_lines", [("a.csv", *line, instant(0)) for line in enumerate(texts, 1)])
@@ -70,7 +84,9 @@ def test_landing_files_and_the_archive_form_one_layer(spark, request, tmp_path,
 
 
 def test_the_flow_loads_reordered_and_extra_columns_on_request(workspace, tmp_path):
-    landing = write_csv(tmp_path / "landing", "a.csv", *(f"{day(n)},S1,P1,{n},2.5,0,Toys,1" for n in range(8)))
+    landing = write_csv(
+        tmp_path / "landing", "a.csv", *(f"{day(n)},S1,P1,{n},2.5,0,Toys,1" for n in range(8))
+    )
     header = "units,till,revenue,category,on_promo,unit_price,product_id,store_id,sale_date"
     (tmp_path / "landing" / "b.csv").write_text(f"{header}\n8,left,1,Toys,0,2.5,P1,S1,{day(8)}\n")
     main(["run", landing, workspace.root, "--by-header", "--stages", "ingest", "clean", "features"])
