@@ -9,7 +9,7 @@ from stockrisk.columns import DATE, PRODUCT, SCENARIO, SERIES, SERIES_DAY
 from stockrisk.functions.noise import draw_key, random_bits
 from stockrisk.operators.cleaning import all_present, corrected_units, union_batches
 from stockrisk.operators.groups import RANK, Groups, percentile_of_ranked, rank_rows, running, spread
-from stockrisk.operators.inventory import latest_counts, lead_times, placed_orders
+from stockrisk.operators.inventory import known_lead_times, latest_counts, placed_orders
 from stockrisk.operators.scenarios import RiskSettings, expand_scenarios, perturb_demand
 
 _RECEIPT = ["receipt_id", "order_id", "received_on", "units"]
@@ -71,10 +71,11 @@ def current_stock(sales: DataFrame, stock_counts: DataFrame, orders: DataFrame,
         return F.when(F.col("counted_on").isNotNull(), total)
 
     received, sold = since_count("received", "received_on"), since_count("units", DATE)
+    count = ["counted_on", "counted_units"]
     left = F.col("counted_units") + received - sold
     return (
         moves.join(counts.withColumnRenamed("on_hand", "counted_units"), list(SERIES), "full")
-        .groupBy(*SERIES, "counted_on", "counted_units")
+        .groupBy(*SERIES, *count)
         .agg(
             F.max(DATE).alias("last_sale_date"),
             received.alias("received"),
@@ -82,7 +83,7 @@ def current_stock(sales: DataFrame, stock_counts: DataFrame, orders: DataFrame,
             F.when(left < 0, 0).otherwise(left).alias("on_hand"),
             F.coalesce(F.sum("open_units"), F.lit(0)).alias("on_order"),
         )
-        .select(*SERIES, "last_sale_date", "counted_on", "counted_units", "received", "sold", "on_hand", "on_order")
+        .select(*SERIES, "last_sale_date", *count, "received", "sold", "on_hand", "on_order")
     )
 
 
@@ -125,7 +126,7 @@ def risk_with_late_deliveries(
     after its shuffle.
     """
     due = F.unix_date("ordered_on").cast("long") + F.col("lead_days")
-    awaited = orders.where(F.col("open_units") > 0).join(lead_times(supply_terms), PRODUCT).where(due.isNotNull())
+    awaited = orders.where(F.col("open_units") > 0).join(known_lead_times(supply_terms), PRODUCT)
 
     def arrival(delay: Column | int) -> Column:
         return F.greatest(due + delay, F.unix_date(F.lit(as_of + timedelta(1)))).alias("day")
@@ -165,7 +166,7 @@ def risk_with_late_deliveries(
 
 def _orders_by_delay(orders: DataFrame, supply_terms: DataFrame, as_of: date) -> DataFrame:
     """Totals of the due orders per supplier and ``delay``, which is null while incomplete, ranked by it."""
-    due = orders.join(lead_times(supply_terms), PRODUCT)
+    due = orders.join(known_lead_times(supply_terms), PRODUCT)
     due = due.where(F.datediff(F.lit(as_of), "ordered_on") >= F.col("lead_days"))
     delay = F.datediff("completed_on", "ordered_on") - F.col("lead_days")
     totals = due.groupBy("supplier_id", delay.alias("delay"), delay.isNull().alias("incomplete")).agg(
@@ -181,7 +182,8 @@ def _orders_by_delay(orders: DataFrame, supply_terms: DataFrame, as_of: date) ->
 def _with_drawn_delays(awaited: DataFrame, history: DataFrame, settings: RiskSettings) -> DataFrame:
     """Each order once per scenario, with the ``delay`` of any one complete order of its supplier, or 0."""
     past = history.where(all_present("delay")).groupBy(F.struct("supplier_id").alias("supplier"))
-    past = past.agg(F.sort_array(F.collect_list(F.struct(RANK, "delay"))).alias("past"), F.max(RANK).alias("n"))
+    ranked_delays = F.sort_array(F.collect_list(F.struct(RANK, "delay")))
+    past = past.agg(ranked_delays.alias("past"), F.max(RANK).alias("n"))
     rank = F.pmod(random_bits(draw_key(settings.seed, "order_id"), F.col(SCENARIO)), F.col("n"))
     delay = F.get(F.filter("past", lambda step: step[RANK] > F.col("rank")), 0)["delay"]
     known = awaited.withColumn("supplier", F.struct("supplier_id")).join(past, "supplier", "left")

@@ -34,6 +34,11 @@ def lead_times(supply_terms: DataFrame) -> DataFrame:
     return supply_terms.select(PRODUCT, "supplier_id", lead_days.alias("lead_days"))
 
 
+def known_lead_times(supply_terms: DataFrame) -> DataFrame:
+    """The rows of :func:`lead_times` that have one."""
+    return lead_times(supply_terms).where(all_present("lead_days"))
+
+
 def placed_orders(restock_orders: DataFrame) -> DataFrame:
     """The complete orders for at least one unit, each once however often it was sent."""
     columns = ["order_id", *SERIES, "ordered_on", "units"]
@@ -42,9 +47,8 @@ def placed_orders(restock_orders: DataFrame) -> DataFrame:
 
 def orders_without_lead_time(restock_orders: DataFrame, supply_terms: DataFrame) -> DataFrame:
     """The placed orders that no plan counts on, because nobody knows when they will arrive."""
-    known = lead_times(supply_terms).where(all_present("lead_days"))
     orders = placed_orders(restock_orders)
-    return orders.join(known, PRODUCT, "left_anti").select(*orders.columns)
+    return orders.join(known_lead_times(supply_terms), PRODUCT, "left_anti").select(*orders.columns)
 
 
 def expected_arrivals(restock_orders: DataFrame, supply_terms: DataFrame) -> DataFrame:
@@ -176,7 +180,7 @@ def suggest_orders(
 
     Only series with a count and a lead time get a suggestion.
     """
-    terms = latest_counts(stock_counts).join(lead_times(supply_terms).where(all_present("lead_days")), PRODUCT)
+    terms = latest_counts(stock_counts).join(known_lead_times(supply_terms), PRODUCT)
     events = demand.unionByName(_daily_orders(restock_orders), allowMissingColumns=True)
     events = events.withColumn("first_date", F.min(DATE).over(Window.partitionBy(*SERIES)))
     expected = F.when(F.datediff(DATE, "first_date") <= F.col("lead_days"), F.col("expected_demand"))

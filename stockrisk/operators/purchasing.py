@@ -1,9 +1,10 @@
 """A dated purchase plan: what to order from whom, and when, so that stock covers high demand."""
 
+import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, PRODUCT, SERIES, SERIES_DAY
@@ -23,6 +24,7 @@ from stockrisk.operators.risk import daily_risk
 from stockrisk.operators.scenarios import RiskSettings
 
 _WEEK = 7
+_ORDER_RULES = "product_id string, pack_size int, min_order_units int, order_weekdays array<int>"
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ def demand_during(future: DataFrame, basis: DataFrame, period: PlanPeriod) -> Da
     pattern = F.try_divide(F.get(last_week, F.pmod(past_end - 1, F.lit(_WEEK))) * _WEEK, weekly)
     forecast = F.get("forecast", F.size("forecast") - 1 + past_end)
     expected = F.coalesce(forecast, F.coalesce(pattern, F.lit(1)) * F.col("usual_units"))
-    first_order_lasts = F.date_add(F.lit(period.first_day), F.col("lead_days") + period.days_between_orders - 1)
+    first_order_lasts = F.date_add("first_order_on", F.col("lead_days") + F.col("cycle_days") - 1)
     dates = F.sequence(F.lit(period.first_day), F.greatest(F.lit(period.last_day), first_order_lasts))
     return (
         basis.where(F.col("reason").isNull())
@@ -109,11 +111,30 @@ def stock_before(day: date, sales: DataFrame, stock_counts: DataFrame, arrivals:
     )
 
 
-def planning_basis(usual: DataFrame, stock: DataFrame, supply_terms: DataFrame, period: PlanPeriod) -> DataFrame:
+def planning_basis(
+    usual: DataFrame,
+    stock: DataFrame,
+    supply_terms: DataFrame,
+    period: PlanPeriod,
+    order_rules: DataFrame | None = None,
+) -> DataFrame:
     """Every series that has sold or was counted, with its terms and the ``reason`` if it cannot be planned.
 
-    A series without sales in the last ``FORECAST_DAYS`` counts as no longer selling.
+    A series without sales in the last ``FORECAST_DAYS`` counts as no longer selling. In ``order_rules``,
+    nulls, empty lists and numbers below 1 set no limit. A product with fixed order days is ordered on
+    the first of them and then at intervals of whole weeks.
     """
+    if order_rules is None:
+        order_rules = usual.sparkSession.createDataFrame([], _ORDER_RULES)
+    first_week = F.lit([period.first_day + timedelta(offset) for offset in range(_WEEK)])
+    allowed = F.get(F.filter(first_week, lambda day: F.array_contains("order_weekdays", F.dayofweek(day))), 0)
+    whole_weeks = math.ceil(period.days_between_orders / _WEEK) * _WEEK
+    rules = [
+        F.greatest("pack_size", F.lit(1)).alias("pack_size"),
+        F.greatest("min_order_units", F.lit(1)).alias("min_order_units"),
+        F.coalesce(allowed, F.lit(period.first_day)).alias("first_order_on"),
+        F.when(allowed.isNull(), period.days_between_orders).otherwise(whole_weeks).alias("cycle_days"),
+    ]
     sells = F.datediff(F.lit(period.first_day), "last_sale_date") <= FORECAST_DAYS
     reason = (
         F.when(~sells.eqNullSafe(True), "not_selling")
@@ -124,7 +145,9 @@ def planning_basis(usual: DataFrame, stock: DataFrame, supply_terms: DataFrame,
     return (
         usual.join(stock, list(SERIES), "full")
         .join(lead_times(supply_terms), PRODUCT, "left")
-        .select(*SERIES, "usual_units", "opening_stock", "supplier_id", "lead_days", reason.alias("reason"))
+        .join(order_rules, PRODUCT, "left")
+        .withColumn("reason", reason)
+        .select(*SERIES, "usual_units", "opening_stock", "supplier_id", "lead_days", *rules, "reason")
     )
 
 
@@ -135,7 +158,7 @@ def plan_orders(
     period: PlanPeriod,
     settings: RiskSettings = RiskSettings(),
 ) -> DataFrame:
-    """The latest and smallest orders that cover the 95th percentile of cumulative demand.
+    """The latest and smallest permitted orders that cover the 95th percentile of cumulative demand.
 
     An order serves the days from its arrival until the next one could arrive. ``forecast_units`` is
     their demand. ``stockout_prob`` is their highest risk if only open orders come, and
@@ -146,9 +169,9 @@ def plan_orders(
     units = F.col("expected_demand")
     supply = F.col("opening_stock") + F.col("received_to_date")
     high = high_demand(F.sum(units).over(so_far), F.sum(units * units).over(so_far), settings.volatility)
-    slack = F.datediff(DATE, F.lit(period.first_day)) - F.col("lead_days")
-    order_on = F.date_add(F.lit(period.first_day), slack - slack % period.days_between_orders)
-    needed = F.ceil(F.max("shortfall").over(series.orderBy("order_on")) - F.col("lost_units"))
+    slack = F.datediff(DATE, "first_order_on") - F.col("lead_days")
+    order_on = F.date_add("first_order_on", slack - slack % F.col("cycle_days"))
+    through_order = series.orderBy("order_on")
     days = (
         with_receipts(demand, arrivals)
         .join(basis.where(F.col("reason").isNull()), list(SERIES))
@@ -161,7 +184,9 @@ def plan_orders(
             }
         )
         .withColumn("lost_units", F.greatest(F.max("unserved").over(series), F.lit(0.0)))
-        .withColumn("bought", F.greatest(needed, F.lit(0)))
+        .withColumn("needed", F.ceil(F.max("shortfall").over(through_order) - F.col("lost_units")))
+        .withColumn("needs", F.sort_array(F.collect_set("needed").over(through_order)))
+        .withColumn("bought", F.aggregate("needs", F.lit(0).cast("long"), _topped_up))
     )
 
     cycle = ["supplier_id", "lead_days", "opening_stock", "lost_units", "order_on", "bought"]
@@ -196,8 +221,14 @@ def plan_orders(
 
 
 def plan_outcomes(basis: DataFrame, orders: DataFrame) -> DataFrame:
-    """For every series, its ``order_units`` and its ``outcome``: ordered, enough_stock or why it is unplanned."""
+    """Every series' ``order_units`` and ``outcome``: ordered, enough_stock, or why it is unplanned."""
     totals = orders.groupBy(*SERIES).agg(F.sum("order_units").alias("order_units"))
     planned = F.when(F.col("order_units") > 0, "ordered").otherwise("enough_stock")
     outcomes = basis.join(totals, list(SERIES), "left").fillna(0, ["order_units"])
     return outcomes.withColumn("outcome", F.coalesce("reason", planned)).drop("reason")
+
+
+def _topped_up(bought: Column, needed: Column) -> Column:
+    """The units bought in all, after the smallest permitted order that brings them to ``needed``."""
+    n_packs = F.ceil(F.greatest(needed - bought, "min_order_units") / F.col("pack_size"))
+    return F.when(needed > bought, bought + n_packs * F.col("pack_size")).otherwise(bought)

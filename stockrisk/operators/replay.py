@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockrisk.columns import DATE, PRODUCT, SERIES
 from stockrisk.operators.cleaning import all_present
 from stockrisk.operators.features import MOVING_AVERAGE
-from stockrisk.operators.inventory import high_demand, lead_times
+from stockrisk.operators.inventory import high_demand, known_lead_times
 from stockrisk.operators.scenarios import RiskSettings
 
 _TALLIES = ("n_days", "demand_units", "lost_units", "n_short_days", "n_orders")
@@ -53,7 +53,7 @@ def replay_reorder_rule(
         days.where(all_present(MOVING_AVERAGE))
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct(DATE, "units", MOVING_AVERAGE))).alias("days"))
-        .join(lead_times(supply_terms).where(all_present("lead_days")), PRODUCT)
+        .join(known_lead_times(supply_terms), PRODUCT)
         .select(*SERIES, "lead_days", F.aggregate("days", opening, live_through).alias("end"))
         .select(*SERIES, "lead_days", "end.*")
         .select(*SERIES, "lead_days", *_TALLIES, (F.col("stock_days") / F.col("n_days")).alias("mean_stock"))

@@ -63,8 +63,8 @@ def build_silver(workspace: Workspace, bronze: DataFrame, strict: bool = False)
     """
     if strict:
         clean_sales(bronze, strict=True).agg(F.max(DATE)).collect()
-    counts = Observation()
-    observed = bronze.observe(counts, F.count("*").alias("before"), F.count_if(has_valid_units()).alias("after"))
+    counts, n_valid = Observation(), F.count_if(has_valid_units())
+    observed = bronze.observe(counts, F.count("*").alias("before"), n_valid.alias("after"))
     silver = workspace.write(SILVER, clean_sales(observed))
     log.info("Cleaning kept %(after)d of %(before)d rows", counts.get)
     return silver

@@ -97,7 +97,9 @@ def _placeable(bronze: DataFrame) -> DataFrame:
 
 def _upsert_sales(workspace: Workspace, winners: DataFrame) -> DataFrame:
     """Rows remember the versions that inserted and last wrote them, which yields ``action``."""
-    table = VersionedTable(workspace.spark, workspace.uri(KEYED_SALES), SERIES_DAY, by_period(), _latest_loads)
+    table = VersionedTable(
+        workspace.spark, workspace.uri(KEYED_SALES), SERIES_DAY, by_period(), _latest_loads
+    )
     version = F.lit(table.version + 1)
     table.merge(winners.withColumns({"written_in": version, "inserted_in": version}))
     action = (

@@ -39,6 +39,7 @@ def plan_restocking(
     stock_counts: DataFrame,
     supply_terms: DataFrame,
     restock_orders: DataFrame,
+    order_rules: DataFrame | None = None,
     period: PlanPeriod | None = None,
     settings: RiskSettings = RiskSettings(),
 ) -> DataFrame:
@@ -57,7 +58,8 @@ def plan_restocking(
     train_forest(workspace)
     arrivals = materialize(accept_orders(workspace, restock_orders, supply_terms))
     stock = stock_before(period.first_day, bronze, stock_counts, arrivals)
-    basis = materialize(planning_basis(usual_demand(bronze, period.first_day), stock, supply_terms, period))
+    usual = usual_demand(bronze, period.first_day)
+    basis = materialize(planning_basis(usual, stock, supply_terms, period, order_rules))
     demand = demand_during(publish_future_demand(workspace), basis, period)
     orders = workspace.write(PURCHASE_PLAN, plan_orders(demand, basis, arrivals, period, settings))
     workspace.write(PURCHASE_OUTCOMES, plan_outcomes(basis, orders))

@@ -45,7 +45,7 @@ def assess_late_deliveries(
     """The risk of the stored stock and orders. Uncounted series and undatable orders are set aside."""
     stock, orders = workspace.read(CURRENT_STOCK), workspace.read(ORDER_PROGRESS)
     demand = store(accept_forecasts(workspace, forecasts).where(F.col(DATE) > as_of))
-    uncounted = demand.select(*SERIES).distinct().join(stock.where(all_present("on_hand")), list(SERIES), "anti")
-    workspace.set_aside("uncounted_series", uncounted)
+    uncounted = demand.join(stock.where(all_present("on_hand")), list(SERIES), "left_anti")
+    workspace.set_aside("uncounted_series", uncounted.select(*SERIES).distinct())
     workspace.set_aside("orders_without_lead_time", orders_without_lead_time(orders, supply_terms))
     return risk_with_late_deliveries(demand, stock, orders, supply_terms, as_of, settings)

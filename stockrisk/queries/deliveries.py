@@ -31,7 +31,7 @@ progress AS (
 
 
 def build_current_stock(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Store each series' stock: its last count, plus deliveries and minus sales since, and its open orders."""
+    """Store each series' stock: its last count, the deliveries and sales since, and its open orders."""
     return _publish_stock(Workspace.scratch(spark), data_dir, as_of)
 
 
@@ -75,7 +75,8 @@ SELECT supplier_id, count(*) AS n_due, count(delay) AS n_complete, count(*) FILT
     count(*) FILTER (received = 0) AS n_undelivered, sum(least(received, units)) / sum(units) AS fill_rate,
     avg(lead_days) FILTER (delay IS NOT NULL) AS agreed_days, avg(completed_on - ordered_on) AS actual_days,
     quantile_disc(delay, 0.95)::INTEGER AS delay_p95
-FROM (SELECT *, completed_on - ordered_on - lead_days AS delay FROM progress JOIN supply_terms USING (product_id))
+FROM (SELECT *, completed_on - ordered_on - lead_days AS delay
+    FROM progress JOIN supply_terms USING (product_id))
 WHERE lead_days BETWEEN 0 AND DATE '{AS_OF}' - ordered_on GROUP BY supplier_id
 """
 

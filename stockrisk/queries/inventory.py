@@ -7,7 +7,8 @@ from stockrisk.operators.forecasts import planned_demand
 from stockrisk.plans.restocking import plan_restocking
 from stockrisk.plans.workspace import Workspace
 from stockrisk.queries import shared_sql as sql
-from stockrisk.sources.layers import read_table
+from stockrisk.sources import files
+from stockrisk.sources.layers import read_table, table_uri
 
 
 def flag_over_and_understock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +120,12 @@ SELECT * FROM placed WHERE product_id NOT IN (SELECT product_id FROM supply_term
 
 def plan_restocking_from_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarter of weekly orders per supplier, from a model trained on the sales themselves."""
+    has_rules = files.exists(spark, table_uri(data_dir, "order_rules"))
     return plan_restocking(
         Workspace.scratch(spark),
         read_table(spark, data_dir, "daily_sales"),
         read_table(spark, data_dir, "stock_counts"),
         read_table(spark, data_dir, "supply_terms"),
         read_table(spark, data_dir, "restock_orders"),
+        read_table(spark, data_dir, "order_rules") if has_rules else None,
     )

@@ -264,7 +264,7 @@ def write_odd_tables(folder: Path) -> str:
         restock_orders=with_repeats(orders),
         order_receipts=with_repeats(
             [
-                (number, mostly(order[0], -1), mostly(day(chance.randrange(15, 35))), mostly(pick([20, 40]), 0))
+                (number, mostly(order[0], -1), mostly(day(pick(range(15, 35)))), mostly(pick([20, 40]), 0))
                 for number, order in enumerate(chance.choices(orders, k=5 * len(orders)))
             ]
         ),

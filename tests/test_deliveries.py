@@ -1,7 +1,5 @@
 """Current stock, supplier records, late deliveries and the reorder rule, on examples worked by hand."""
 
-from dataclasses import replace
-
 import pytest
 
 from stockrisk.operators.replay import replay_reorder_rule
@@ -32,7 +30,9 @@ def tables(tmp_path_factory) -> str:
         + [(7, "S1", "P3", day(0), 8)],
         order_receipts=numbered * 2,
         demand_forecasts=[
-            (day(TODAY + n), "S1", product, 10.0, instant(0)) for n in (0, 1, 2, 6) for product in ("P1", "P2", "P3")
+            (day(TODAY + n), "S1", product, 10.0, instant(0))
+            for n in (0, 1, 2, 6)
+            for product in ("P1", "P2", "P3")
         ],
     )
 
@@ -78,7 +78,7 @@ def test_an_open_order_is_late_as_often_as_past_ones_were(spark, workspace, tabl
 
 
 def test_odd_tables_give_one_complete_row_per_series_and_date(spark, odd_dir):
-    settings = replace(RiskSettings(), n_scenarios=10)
+    settings = RiskSettings(n_scenarios=10)
     rows = deliveries.risk_with_late_deliveries(spark, odd_dir, settings=settings).collect()
     assert len({row[:3] for row in rows}) == len(rows) > 0 and not any(None in row for row in rows)
 
@@ -86,6 +86,8 @@ def test_odd_tables_give_one_complete_row_per_series_and_date(spark, odd_dir):
 def test_the_reorder_rule_loses_what_comes_before_its_order(spark):
     # The target is 10. Stock closes at 6, 0 (3 lost), 4 and 8; the first evenings order 4, 6 and nothing.
     rows = [(day(n), "S1", "P1", units, 5.0) for n, units in enumerate([4, 9, 0, 2])]
-    days = frame(spark, "sale_date date, store_id string, product_id string, units int, moving_avg_7 double", rows)
+    days = frame(
+        spark, "sale_date date, store_id string, product_id string, units int, moving_avg_7 double", rows
+    )
     replayed = replay_reorder_rule(days, table(spark, "supply_terms", [("P1", 1, 1)]), volatility=0)
     assert replayed.collect() == [("S1", "P1", 1, 4, 15, 3, 1, 3, 4.5)]

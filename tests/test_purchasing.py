@@ -24,14 +24,24 @@ from tests.made_up import FORECAST, day, frame, instant, regular_sales, sale, ta
 ARRIVALS = "sale_date date, store_id string, product_id string, arriving bigint"
 STOCK = "store_id string, product_id string, opening_stock bigint"
 USUAL = "store_id string, product_id string, last_sale_date date, usual_units double"
+RULES = "product_id string, pack_size int, min_order_units int, order_weekdays array<int>"
 FOUR_WEEKS = PlanPeriod(day(0), n_days=28)
 
 
-def plan(spark, demand: list[float], stock: int, lead_days: int, arriving: dict[int, int], volatility: float):
+def plan(
+    spark,
+    demand: list[float],
+    stock: int,
+    lead_days: int,
+    arriving: dict[int, int],
+    volatility: float,
+    rule: tuple = (0, None, []),
+):
+    rules = frame(spark, RULES, [("P1", *rule)])
     days = frame(spark, FORECAST, [(day(offset), "S1", "P1", units) for offset, units in enumerate(demand)])
     terms = table(spark, "supply_terms", [("P1", 9, lead_days)])
     usual = frame(spark, USUAL, [("S1", "P1", day(-1), 1.0)])
-    basis = planning_basis(usual, frame(spark, STOCK, [("S1", "P1", stock)]), terms, FOUR_WEEKS)
+    basis = planning_basis(usual, frame(spark, STOCK, [("S1", "P1", stock)]), terms, FOUR_WEEKS, rules)
     arrivals = frame(spark, ARRIVALS, [(day(offset), "S1", "P1", n) for offset, n in arriving.items()])
     return plan_orders(days, basis, arrivals, FOUR_WEEKS, RiskSettings(volatility=volatility))
 
@@ -46,6 +56,14 @@ def test_lost_demand_is_not_bought_and_open_orders_count(spark):
     assert values(orders, "remaining_prob") == [0, 0, 0]
 
 
+def test_orders_keep_to_packs_minimums_and_order_days(spark):
+    # Day 0 is a Friday, so Monday comes first. The weeks need 70, 140, 210 and 240 units in all.
+    orders = plan(
+        spark, [10.0] * 28, stock=40, lead_days=1, arriving={}, volatility=0, rule=(12, 140, [4, 2])
+    )
+    assert values(orders, "order_on", "order_units") == [(day(3), 144), (day(17), 144)]
+
+
 def test_orders_cover_high_demand_on_every_day_with_no_unit_to_spare(spark):
     demand = [4.5 + offset % 7 * 3 for offset in range(28)]
     orders = plan(spark, demand, stock=150, lead_days=2, arriving={20: 30}, volatility=0.15)
@@ -65,8 +83,12 @@ def test_series_that_cannot_be_planned_say_why(spark):
     usual = frame(spark, USUAL, [("S1", product, day(offset), 1.0) for product, offset in last_sold.items()])
     stock = frame(spark, STOCK, [("S1", product, 5) for product in "acdef"])
     terms = table(spark, "supply_terms", [("a", 1, 400), ("b", 1, 1), ("c", 1, -1), ("d", 1, 2**31 - 1)])
-    reasons = [reason for _, reason in values(planning_basis(usual, stock, terms, FOUR_WEEKS), PRODUCT, "reason")]
-    assert reasons == [None, "no_count", "no_lead_time", "implausible_lead_time", "not_selling", "not_selling"]
+    reasons = [
+        reason for _, reason in values(planning_basis(usual, stock, terms, FOUR_WEEKS), PRODUCT, "reason")
+    ]
+    assert reasons == [
+        None, "no_count", "no_lead_time", "implausible_lead_time", "not_selling", "not_selling"
+    ]
 
 
 def test_every_series_is_ordered_for_or_needs_nothing_or_has_a_reason(spark, workspace):
@@ -105,7 +127,9 @@ def test_a_forecast_continues_at_the_usual_level_which_also_replaces_an_ended_on
     future = frame(spark, FORECAST, rows).withColumnRenamed(DATE, "forecast_date")
     sales = table(spark, "daily_sales", [sale(-57, 99), sale(-56, 3), sale(-1, 5), sale(-1, 5), sale(0, 99)])
     sales = sales.union(table(spark, "daily_sales", [sale(-2, 7, product="gone")]))
-    basis = usual_demand(sales, day(0)).selectExpr("*", "0 AS lead_days", "string(NULL) AS reason")
+    stock = frame(spark, STOCK, [("S1", "P1", 0), ("S1", "gone", 0)])
+    terms = table(spark, "supply_terms", [("P1", 1, 0), ("gone", 1, 0)])
+    basis = planning_basis(usual_demand(sales, day(0)), stock, terms, FOUR_WEEKS)
     demand = demand_during(future, basis, FOUR_WEEKS)
     # The last forecast week averages 8 units, twice the usual level.
     expected = {"P1": [*range(12), *[units / 2 for units in range(5, 12)] * 3], "gone": [7] * 28}

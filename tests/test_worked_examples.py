@@ -65,8 +65,12 @@ SCENARIOS = {
 }
 SHELVES = {"short": 19, "just": 20, "full": 40, "over": 41}
 STOCK = {
-    "demand_forecasts": [(day(n), "S1", name, 10.0, instant(0)) for name in [*SHELVES, "none"] for n in range(4)],
-    "stock_counts": [("S1", name, day(-1), units + more) for name, units in SHELVES.items() for more in (0, 50)],
+    "demand_forecasts": [
+        (day(n), "S1", name, 10.0, instant(0)) for name in [*SHELVES, "none"] for n in range(4)
+    ],
+    "stock_counts": [
+        ("S1", name, day(-1), units + more) for name, units in SHELVES.items() for more in (0, 50)
+    ],
     "supply_terms": [(name, 7, 2) for name in [*SHELVES, "none"]],
     "restock_orders": [(n, "S1", "short", day(-n), 2**n) for n in (0, 1, 2, 2, 3)],
 }
@@ -101,7 +105,9 @@ EXAMPLES = {
             (5, "a", day(30), "S1", 2),
         ],
     ),
-    quality.null_profile: (SALES, [("product_id", 1, 8), ("revenue", 2, 8), ("sale_date", 0, 8), ("units", 1, 8)]),
+    quality.null_profile: (
+        SALES, [("product_id", 1, 8), ("revenue", 2, 8), ("sale_date", 0, 8), ("units", 1, 8)]
+    ),
     quality.date_range: (SALES, [(day(0), day(30))]),
     quality.row_audit: (SALES, [(8, 6)]),
     quality.cleaning_audit: (SALES, [("a.csv", 6, 6, 0, 0, 1, 1), ("b.csv", 2, 0, 1, 1, 0, 0)]),
@@ -110,7 +116,9 @@ EXAMPLES = {
         [("S1", "B", day(1), day(1), 1, 1, 0, 0, 0), ("S1", "a", day(0), day(30), 4, 3, 1, 28, 28)],
     ),
     quality.late_arrival_profile: (SALES, [("S1", 7, 1, 2, 2)]),
-    sales.fit_series_trends: (SERIES, [("S1", "flat", day(0), 2, 5, 0, None), ("S1", "line", day(0), 3, 2, 2, 1)]),
+    sales.fit_series_trends: (
+        SERIES, [("S1", "flat", day(0), 2, 5, 0, None), ("S1", "line", day(0), 3, 2, 2, 1)]
+    ),
     sales.smooth_series_demand: (
         SERIES,
         [("S1", "flat", 2, 0.125, 5, 0), ("S1", "line", 3, 0.5, 5.5, sqrt((2**2 + 5**2) / 2))],
@@ -119,10 +127,16 @@ EXAMPLES = {
     dashboards.stockout_by_product: (RISK, [(1, "B", 0.5), (2, "a", 0.5), (3, None, None)]),
     dashboards.expected_stock_by_product: (RISK, [(1, None, -1), (2, "B", 4), (3, "a", 4)]),
     dashboards.demand_band_by_date: (RISK, [(day(0), 3, 6), (day(1), None, 1)]),
-    dashboards.risk_preview: (RISK, [(n, *RISK["risk_history"][row]) for n, row in enumerate([3, 0, 1, 2, 4], 1)]),
+    dashboards.risk_preview: (
+        RISK, [(n, *RISK["risk_history"][row]) for n, row in enumerate([3, 0, 1, 2, 4], 1)]
+    ),
     dashboards.product_risk_timeline: (RISK, [("B", day(0), 0.5, 4)]),
-    dashboards.risk_change_between_runs: (RISK, [(day(0), "S1", "a", FIRST_RUN, 0.25, SECOND_RUN, 0.75, 0.5)]),
-    dashboards.riskiest_products_per_store: (RISK, [("S1", 1, "a", day(0), 0.75), ("S1", 2, "B", day(0), 0.5)]),
+    dashboards.risk_change_between_runs: (
+        RISK, [(day(0), "S1", "a", FIRST_RUN, 0.25, SECOND_RUN, 0.75, 0.5)]
+    ),
+    dashboards.riskiest_products_per_store: (
+        RISK, [("S1", 1, "a", day(0), 0.75), ("S1", 2, "B", day(0), 0.5)]
+    ),
     dashboards.store_risk_by_date: (RISK, [("S1", day(0), 2, 1.25, 0.625)]),
     dashboards.risk_band_calibration: (RISK, [(FIRST_RUN, 2, 1, 1), (SECOND_RUN, 1, 0, 1)]),
     dashboards.forecast_accuracy_by_product: (
@@ -145,8 +159,8 @@ EXAMPLES = {
     inventory.suggest_purchase_orders: (
         STOCK,
         [
-            ("S1", name, 7, SHELVES[name], on_order, 30 + 1.645 * 0.15 * sqrt(300), suggested)
-            for name, on_order, suggested in [("full", 0, 0), ("just", 0, 15), ("over", 0, 0), ("short", 6, 10)]
+            ("S1", name, 7, SHELVES[name], on_order, 30 + 1.645 * 0.15 * sqrt(300), units)
+            for name, on_order, units in [("full", 0, 0), ("just", 0, 15), ("over", 0, 0), ("short", 6, 10)]
         ],
     ),
 }
