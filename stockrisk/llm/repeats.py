@@ -129,7 +129,9 @@ def _list_anchors(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
         firsts = run_starts(doc, anchor, start // PASSAGE_BYTES)
         n_seen, salt = _count_and_salt(anchor[firsts], np.diff(firsts, append=len(doc)))
         runs = _runs(batch, doc[firsts], start[firsts], np.add.reduceat(lengths, firsts))
-        yield pa.record_batch(runs | {"anchor": anchor[firsts].view(np.int64), "n_seen": n_seen, "salt": salt})
+        yield pa.record_batch(
+            runs | {"anchor": anchor[firsts].view(np.int64), "n_seen": n_seen, "salt": salt}
+        )
 
 
 def _anchor_changes(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:

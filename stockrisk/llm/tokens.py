@@ -1,6 +1,7 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -43,9 +44,9 @@ def tokenize_into_pieces(
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        encode = partial(_encode_words, remembered=remembered) if by_word else _encode
         for batch in by_text_size(batches):
-            texts = batch["text"]
-            ids, offsets = _encode_words(tokenizer, texts, remembered) if by_word else _encode(tokenizer, texts)
+            ids, offsets = encode(tokenizer, batch["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, max_length)
 

@@ -32,7 +32,9 @@ def by_brute_force(rows: Rows, items: Rows) -> list[tuple]:
         for at, word in enumerate(re.findall(r"[^\W_]+", (text or "").lower())):
             for item, needed, place in places.get(word, ()):
                 alignments[item, needed, at - place].append(at)
-        spans = (b - a for (_, needed, _), equal in alignments.items() for a, b in zip(equal, equal[needed - 1 :]))
+        spans = (
+            b - a for (_, needed, _), equal in alignments.items() for a, b in zip(equal, equal[needed - 1 :])
+        )
         results.append((doc_id, any(span < 16 for span in spans)))
     return results
 

@@ -15,7 +15,9 @@ def test_odd_rows_are_grouped_by_their_bytes_even_if_all_hashes_collide(spark, m
     groups = defaultdict(list)
     for doc_id, text in sorted(odd_rows(), key=lambda row: (row[0] is None, row[0] or 0)):
         groups[text or ""].append(doc_id)
-    expected = [(n, ids[0], len(ids), place == 0, "own") for ids in groups.values() for place, n in enumerate(ids)]
+    expected = [
+        (n, ids[0], len(ids), place == 0, "own") for ids in groups.values() for place, n in enumerate(ids)
+    ]
     copies = exact_dedup.find_copies(documents(spark, odd_rows(), clashing=True))
     assert bag(copies, "doc_id", "keep_id", "group_size", "kept", "hash") == bag(expected)
 

@@ -6,7 +6,12 @@ import pytest
 
 from stockrisk.llm import queries
 from stockrisk.llm.crf import forward_backward
-from stockrisk.llm.language_id import LanguageTagger, LanguageTraining, fit_language_tagger, identify_languages
+from stockrisk.llm.language_id import (
+    LanguageTagger,
+    LanguageTraining,
+    fit_language_tagger,
+    identify_languages,
+)
 from stockrisk.sources.layers import read_table
 from tests.llm.corpus import SYLLABLES, bag, documents, odd_rows, prose
 
@@ -17,7 +22,9 @@ COLUMNS = "doc_id long, text string, lang string"
 def tagger(spark) -> LanguageTagger:
     languages = ["aa"] * 150 + ["bb"] * 20 + ["cc"] * 3
     rows = [(n, f"{prose(n, 60, language)} ok", language) for n, language in enumerate(languages)]
-    odd = [(None, prose(0, 9), "aa"), (1, None, "dd"), (2, "123", "ee"), (3, prose(3, 60, "bb"), None), rows[0]]
+    odd = [
+        (None, prose(0, 9), "aa"), (1, None, "dd"), (2, "123", "ee"), (3, prose(3, 60, "bb"), None), rows[0]
+    ]
     return fit_language_tagger(spark.createDataFrame(rows + odd, COLUMNS), LanguageTraining(max_examples=60))
 
 
@@ -27,7 +34,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     labels, moves = np.zeros_like(scores), np.zeros_like(transitions)
     for start, end in pairwise(np.cumsum([0, *lengths[lengths > 0]])):
         paths = np.array(list(product(range(3), repeat=end - start)))
-        totals = scores[range(start, end), paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        totals = scores[range(start, end), paths].sum(axis=1)
+        totals += transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
         for path, chance in zip(paths, np.exp(totals) / np.exp(totals).sum()):
             labels[range(start, end), path] += chance
             np.add.at(moves, (path[:-1], path[1:]), chance)
@@ -42,7 +50,8 @@ def test_rare_languages_are_learned_and_staying_beats_switching(tagger):
 
 
 def test_words_of_mixed_text_are_labelled_with_the_help_of_their_neighbours(spark, tagger):
-    runs = [f"{prose(500, n, language)} ok {prose(501, n, language)}" for language, n in zip(SYLLABLES, (4, 10, 5))]
+    lengths = dict(zip(SYLLABLES, (4, 10, 5)))
+    runs = [f"{prose(500, n, language)} ok {prose(501, n, language)}" for language, n in lengths.items()]
     row = identify_languages(documents(spark, [(1, ", ".join(runs))]), tagger).first()
     assert row.segments == [("aa", 0, 9), ("bb", 9, 21), ("cc", 30, 11)]
     assert row.lang_pred == "bb" and row.score == pytest.approx(21 / 41, abs=0.02)

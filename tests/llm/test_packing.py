@@ -67,8 +67,11 @@ def test_assembled_sequences_give_back_every_piece(spark):
         ids = np.frombuffer(sequence.ids, ID_TYPE)
         assert len(ids) == (sequence.n_tokens if sequence.n_tokens.bit_count() == 1 else 100)
         assert set(ids[sequence.n_tokens :]) <= {7}
-        recovered += [(n, start, ids[offset:][:length].tobytes()) for offset, n, start, length in sequence.pieces]
-    assert bag(recovered) == bag((n, start, ids) for n, start, *_, ids in plain_pieces(rows, tokenizer_file(), 100))
+        recovered += [
+            (n, start, ids[offset:][:length].tobytes()) for offset, n, start, length in sequence.pieces
+        ]
+    pieces = plain_pieces(rows, tokenizer_file(), 100)
+    assert bag(recovered) == bag((n, start, ids) for n, start, *_, ids in pieces)
 
 
 def test_groups_are_packed_tightly_and_regardless_of_partitioning(spark):
@@ -92,7 +95,9 @@ def test_repeated_rows_null_lengths_and_an_empty_table(spark):
 
 def test_the_sample_documents(spark, sample_dir):
     rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    expected = [(*piece, zlib.crc32(ids), total) for *piece, total, ids in plain_pieces(rows, tokenizer_file(), 4096)]
+    expected = [
+        (*piece, zlib.crc32(ids), total) for *piece, total, ids in plain_pieces(rows, tokenizer_file(), 4096)
+    ]
     placed = queries.packed_pieces(spark, sample_dir).collect()
     assert bag(piece[:5] for piece in placed) == bag(expected)
     filled = sequence_lengths(placed)

@@ -17,9 +17,9 @@ def test_planted_documents_go_and_their_clean_originals_are_packed(spark, sample
     # The smallest tables label too few bad documents to learn every kind from.
     folder = str(Path(sample_dir).with_name("sf0.01"))
     tables = {name: read_table(spark, folder, name) for name in ("documents", "labels", "benchmark")}
-    good = tables["documents"].join(tables["labels"].where("quality = 1"), "doc_id").orderBy("doc_id").collect()
+    good = tables["documents"].join(tables["labels"].where("quality = 1"), "doc_id").orderBy("doc_id")
     # Made up for the test: fresh texts from every seventh word of good ones, and spoiled versions of them.
-    words = " ".join(row.text for row in good).split()
+    words = " ".join(row.text for row in good.collect()).split()
     clean = [" ".join(words[start::7][:400]) for start in range(6)]
     leak, junk = f"{clean[4]} {tables['benchmark'].first().text}", clean[5].upper().replace(" ", "!! ")
     planted = [clean[0], substitute(clean[1], 100, 300), leak, junk]
@@ -52,7 +52,8 @@ def test_filters_keep_the_right_odd_rows_with_all_their_columns(spark, sample_di
 def test_the_first_and_the_last_stage_take_odd_rows(spark, sample_dir):
     docs = documents(spark, odd_rows(), clashing=True)
     kept = STAGES["quality_classifier"](spark, docs, sample_dir)
-    assert kept.columns == docs.columns and bag(kept, "*") <= bag(docs.where("doc_id IS DISTINCT FROM 15"), "*")
+    assert kept.columns == docs.columns
+    assert bag(kept, "*") <= bag(docs.where("doc_id IS DISTINCT FROM 15"), "*")
     first_pieces = STAGES["packing"](spark, docs, sample_dir).where("start = 0")
     assert bag(first_pieces, "doc_id") == bag(docs, "doc_id")
 

@@ -45,11 +45,14 @@ def test_a_score_depends_on_the_text_alone(spark, model):
 
 def test_the_end_of_a_long_text_counts(spark, model):
     rows = [(1, prose(1, 5_000)), (2, prose(1, 5_000) + " again" * 40_000)]
-    assert [row.doc_id for row in quality.drop_low_quality(documents(spark, rows), model, 0.3).collect()] == [1]
+    kept = quality.drop_low_quality(documents(spark, rows), model, 0.3)
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_without_examples_every_score_is_one_half(spark):
-    untrained = quality.fit_quality_model(documents(spark, []), spark.createDataFrame([], "doc_id long, quality int"))
+    untrained = quality.fit_quality_model(
+        documents(spark, []), spark.createDataFrame([], "doc_id long, quality int")
+    )
     assert set(bag(quality.score_quality(documents(spark, odd_rows()), untrained), "score")) == {(0.5,)}
     assert quality.score_quality(documents(spark, []), untrained).count() == 0
 
@@ -57,11 +60,13 @@ def test_without_examples_every_score_is_one_half(spark):
 @pytest.mark.parametrize(("max_examples", "max_bytes", "n_taken"), [(5, 10_000, 5), (50, 35, 3)])
 def test_the_sample_keeps_to_both_bounds(spark, max_examples, max_bytes, n_taken):
     docs = documents(spark, [(n, "ten bytes.") for n in range(20)] + [(20, "x" * 40)], clashing=True)
-    assert len(fetch_examples(docs, draw_lots(docs, "label").orderBy("lot"), max_examples, max_bytes)) == n_taken
+    ranked = draw_lots(docs, "label").orderBy("lot")
+    assert len(fetch_examples(docs, ranked, max_examples, max_bytes)) == n_taken
 
 
 def test_held_out_sample_documents(spark, sample_dir):
-    rows = queries.quality_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id").collect()
+    labels = read_table(spark, sample_dir, "labels")
+    rows = queries.quality_scores(spark, sample_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     right = [row.predicted == row.quality for row in rows if row.held_out]
     assert sum(right) >= 0.9 * len(right)

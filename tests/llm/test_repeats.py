@@ -12,6 +12,8 @@ from stockrisk.llm.suffix_array import SuffixArray
 from stockrisk.sources.layers import read_table
 from tests.llm.corpus import Rows, bag, documents, odd_rows, prose
 
+PASSAGES = st.lists(st.sampled_from([0, 1, 97, 255]), max_size=40).map(bytes)
+
 
 def by_brute_force(rows: Rows, window: int) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
@@ -23,7 +25,9 @@ def by_brute_force(rows: Rows, window: int) -> list[tuple]:
             if counts[text[at : at + window]] > 1:
                 removed[at : at + window] = b"\1" * window
         spans = tuple((run.start(), len(run[0])) for run in re.finditer(b"\1+", removed))
-        results.append((doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, removed) if not gone)))
+        results.append(
+            (doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, removed) if not gone))
+        )
     return results
 
 
@@ -34,7 +38,7 @@ def assert_like_brute_force(spark, rows: Rows, window: int) -> None:
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 97, 255]), max_size=40).map(bytes), min_size=1), st.integers(1, 12))
+@given(st.lists(PASSAGES, min_size=1), st.integers(1, 12))
 def test_suffixes_are_sorted_and_their_common_prefixes_measured(passages, depth):
     suffixes = SuffixArray(passages, depth)
     at = {
@@ -45,7 +49,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(passages, depth)
     assert sorted(suffixes.positions) == sorted(at)
     ordered = [at[position] for position in suffixes.positions]
     assert ordered == sorted(ordered)
-    assert suffixes.common_prefixes()[1:].tolist() == [len(commonprefix(two)) for two in zip(ordered, ordered[1:])]
+    assert suffixes.common_prefixes()[1:].tolist() == [
+        len(commonprefix(two)) for two in zip(ordered, ordered[1:])
+    ]
 
 
 @pytest.mark.parametrize("window", [200, 5])

@@ -39,4 +39,6 @@ def test_folding_drops_case_and_the_punctuation_of_any_script():
 
 def test_regrouped_batches_never_cut_a_run():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 2], [2, 2], [2, 3, 4], [5])]
-    assert [batch["key"].to_pylist() for batch in whole_runs(batches, "key")] == [[1], [2, 2, 2, 2, 3], [4, 5]]
+    assert [
+        batch["key"].to_pylist() for batch in whole_runs(batches, "key")
+    ] == [[1], [2, 2, 2, 2, 3], [4, 5]]
