@@ -252,13 +252,15 @@ def _remove_runs(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
 
 def _covered_spans(runs: list[dict], window: int) -> list[tuple[int, int]]:
     """Start and length of the maximal stretches of bytes that the windows of ordered runs cover."""
-    spans = []
+    starts, ends = [], []
     for run in runs:
-        start, end = run["start"], run["start"] + run["n_windows"] + window - 1
-        if spans and start <= sum(spans[-1]):
-            start, _ = spans.pop()
-        spans.append((start, end - start))
-    return spans
+        end = run["start"] + run["n_windows"] + window - 1
+        if ends and run["start"] <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(run["start"])
+            ends.append(end)
+    return [(start, end - start) for start, end in zip(starts, ends)]
 
 
 def _without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:

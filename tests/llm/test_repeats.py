@@ -74,6 +74,13 @@ def test_buckets_that_span_many_chunks_lose_no_repeat(spark, monkeypatch):
     assert_like_brute_force(spark, rows, 200)
 
 
+def test_repeats_found_both_within_and_across_chunks_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 5_000)
+    pages = [prose(n, 300) for n in range(12)]
+    texts = [text for page in pages for text in (page, page, page[:700], page[:900])]
+    assert_like_brute_force(spark, list(enumerate(texts)), 200)
+
+
 def test_an_empty_table(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
