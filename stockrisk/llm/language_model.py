@@ -80,12 +80,14 @@ def fit_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
         ngrams = (_Ngrams(batch["text"], order).keys for batch in by_text_size(batches))
         for keys, counts in tally(ngrams, _NGRAMS_AT_ONCE):
             shards, offsets = _shard_ranges(keys, n_shards)
-            packed = {"keys": to_binary(keys, offsets), "counts": to_binary(counts.astype(np.uint32), offsets)}
+            packed = {
+                "keys": to_binary(keys, offsets), "counts": to_binary(counts.astype(np.uint32), offsets)
+            }
             yield pa.record_batch({"shard": shards} | packed)
 
-    counted = texts.mapInArrow(count, "shard long, keys binary, counts binary").groupBy("shard")
+    counted = _task_per_shard(texts.mapInArrow(count, "shard long, keys binary, counts binary"), n_shards)
     columns = "shard long, bits binary, words binary, word_counts binary, n_tokens long, n_words long"
-    shards = store(counted.applyInArrow(_build_shard, columns))
+    shards = store(counted.groupBy("shard").applyInArrow(_build_shard, columns))
     size = sum(F.octet_length(name).cast("long") for name in _Shard._fields)
     totals = shards.agg(F.sum(size), F.sum("n_tokens"), F.sum("n_words")).first()
     n_bytes, n_tokens, n_words = (total or 0 for total in totals)
@@ -93,7 +95,10 @@ def fit_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, smoothing: float = 30.0, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    docs: DataFrame,
+    model: LanguageModel,
+    smoothing: float = 30.0,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -128,7 +133,7 @@ class _Ngrams:
 
 
 class _Shard(NamedTuple):
-    """The filter of one range of keys, with its sorted word keys and their counts, which fill equal widths."""
+    """The filter of one range of keys, with its sorted word keys and their counts of equal width."""
 
     bits: bytes = bytes(8)
     words: bytes = b""
@@ -249,7 +254,7 @@ def _score_by_exchange(texts: DataFrame, shards: DataFrame, scorer: _Scorer) ->
 
     questions = batches.groupBy("batch").applyInArrow(ask, "shard long, batch long, keys binary")
     # Each shard, which has no batch, is sorted ahead of the questions to it.
-    queue = shards.unionByName(questions, allowMissingColumns=True).repartition("shard")
+    queue = _task_per_shard(shards.unionByName(questions, allowMissingColumns=True), scorer.n_shards)
     replies = queue.sortWithinPartitions("shard", F.asc_nulls_first("batch")).mapInArrow(
         answer, "batch long, shard long, levels binary, counts binary"
     )
@@ -258,6 +263,11 @@ def _score_by_exchange(texts: DataFrame, shards: DataFrame, scorer: _Scorer) ->
     return scores.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
 
 
+def _task_per_shard(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Shards are few and equally large, so hashing them to tasks would only make those uneven."""
+    return rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(n_shards, "shard")
+
+
 def _n_parts(texts: DataFrame, bytes_per_part: int) -> int:
     """Into how many parts of that size the texts divide, with an allowance for each row."""
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 8)).first()[0]
