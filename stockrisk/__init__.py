@@ -2,7 +2,8 @@
 
 ``functions`` holds column expressions, ``operators`` DataFrame transformations, ``sources``
 readers and writers, ``plans`` batch jobs over stored tables, ``streaming`` their incremental
-counterparts, and ``queries`` ready-made runs over a folder of Parquet tables.
+counterparts, and ``queries`` ready-made runs over a folder of Parquet tables. ``llm``, which
+stands apart, prepares text corpora.
 """
 
 __version__ = "0.1.0"

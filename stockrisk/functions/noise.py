@@ -25,6 +25,9 @@ BITS, ERRORS = "_bits", "_errors"
 _HALF = 32
 _STEPS = 2**_HALF
 
+# Spark compiles an array whose elements are spelled out, whereas it interprets a lambda.
+_MAX_SPELLED_OUT = 200
+
 # Gives a matrix of demand, with a row per forecast row and a column per scenario, from columns by name.
 Sampler = Callable[[Mapping[str, np.ndarray]], np.ndarray]
 
@@ -39,10 +42,12 @@ def random_bits(key: Column, scenario: Column) -> Column:
     return F.xxhash64(key.bitwiseXOR(scenario))
 
 
-def scenario_bits(key: Column, n_scenarios: int) -> Column:
-    """The :func:`random_bits` of all scenarios as an array."""
-    scenarios = F.sequence(F.lit(0).cast("long"), F.lit(n_scenarios - 1))
-    return F.transform(scenarios, lambda scenario: random_bits(key, scenario))
+def scenario_bits(key: str, n_scenarios: int) -> Column:
+    """The :func:`random_bits` of all scenarios as an array, from the column ``key``."""
+    if n_scenarios <= _MAX_SPELLED_OUT:
+        return F.expr(f"array({', '.join(f'xxhash64({key} ^ {number})' for number in range(n_scenarios))})")
+    scenarios = F.sequence(F.lit(0), F.lit(n_scenarios - 1))
+    return F.transform(scenarios, lambda scenario: random_bits(F.col(key), scenario))
 
 
 def standard_normal(bits: Column) -> Column:

@@ -157,7 +157,7 @@ def _map_pools(
         closes_pool |= ~F.lead(DATE).over(window).eqNullSafe(F.col(DATE))
     marked = rows.withColumns({_OPENS_PATH: F.row_number().over(window) == 1, _CLOSES_POOL: closes_pool})
     ordered = marked.sortWithinPartitions(*path, DATE, TURN)
-    drawn = ordered.withColumn(BITS, scenario_bits(F.col(DRAW), n_scenarios))
+    drawn = ordered.withColumn(BITS, scenario_bits(DRAW, n_scenarios))
     return drawn.mapInArrow(lambda batches: work(_whole_pools(batches)), schema)
 
 

@@ -3,7 +3,7 @@
 Errors grow with the forecast, so they are kept per demand level. Those of a level are ranked and dealt
 in turn into *hands* of bounded size, each of which thus spans the whole distribution. A forecast row
 draws a rank and is joined with the hand that holds it; its scenarios then draw from that hand. Every
-error has exactly its true chance in every scenario, and none passes through the driver.
+error has exactly its true chance in every scenario, and they are never collected.
 """
 
 from collections.abc import Mapping

@@ -103,7 +103,9 @@ def test_all_64_bits_count_and_draws_reach_far_into_the_tails():
 
 
 def test_draws_are_standard_normal_and_independent(spark):
-    bits = spark.range(10_000).select(scenario_bits(F.xxhash64("id"), 100)).toArrow()[0]
+    keys = spark.range(10_000).select(F.xxhash64("id").alias("key"))
+    bits = keys.select(scenario_bits("key", 100)).toArrow()[0]
+    assert keys.select(scenario_bits("key", 1_000)).first()[0][:100] == bits[0].as_py()
     z = deviations(np.stack(bits.to_numpy()))
     shares = [0.001, 0.05, 0.25, 0.5, 0.75, 0.95, 0.999]
     assert np.quantile(z, shares) == pytest.approx([NormalDist().inv_cdf(p) for p in shares], abs=0.03)
