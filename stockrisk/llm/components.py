@@ -9,10 +9,10 @@ from stockrisk.sources.scratch import store
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that the edges (``a``, ``b``) link to another one the ``label`` of its component.
 
-    In every round each node takes the name of its best-ranked neighbour, and edges within one name
-    vanish. The first round ranks nodes by value, which collapses stars around their smallest node at
-    once. Later ranks are random, so that even long chains need only logarithmically many rounds.
-    Every round is stored, and consists of aggregates and joins that a hub of any degree can pass.
+    In every pass each node takes the name of its best-ranked neighbour, and edges within one name
+    vanish. The first pass ranks nodes by value, which collapses stars around their smallest node at
+    once. Later ranks are random, so that even long chains need only logarithmically many passes.
+    Every pass is stored, and consists of aggregates and joins that a hub of any degree can pass.
     """
     renamings = []
     while not renamings or not edges.isEmpty():
@@ -30,9 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _best_neighbours(edges: DataFrame, n_rounds_done: int) -> DataFrame:
+def _best_neighbours(edges: DataFrame, n_passes_done: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        draw = F.xxhash64(F.lit(n_rounds_done), end) if n_rounds_done else F.lit(0)
+        draw = F.xxhash64(F.lit(n_passes_done), end) if n_passes_done else F.lit(0)
         return F.struct(draw.alias("draw"), F.col(end).alias("name"))
 
     best = F.least(ranked("a"), ranked("b")).alias("best")
