@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrisk.llm import decontamination, exact_dedup, near_dedup, packing, quality
+from stockrisk.llm.documents import limit_batches
 from stockrisk.llm.queries import QUALITY_THRESHOLD, SEQUENCE_LENGTH, quality_model, token_pieces
 from stockrisk.sources.layers import read_table
 from stockrisk.sources.scratch import store
@@ -17,6 +18,7 @@ from stockrisk.sources.scratch import store
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the labelled documents in ``sf_dir``."""
+    limit_batches(spark)
     return quality.drop_low_quality(docs, quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
@@ -27,16 +29,19 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a shingle similarity of 0.8, keep one row: that with the smallest id."""
+    limit_batches(spark)
     return near_dedup.drop_near_copies(docs, threshold=0.8, n_words=5)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a passage of the benchmark in ``sf_dir``."""
+    limit_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids``, their checksum and their place."""
+    limit_batches(spark)
     placed = packing.pack_pieces(token_pieces(docs), SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
     return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrisk.columns import quoted
@@ -15,6 +15,17 @@ from stockrisk.sources.scratch import store
 # texts apart even where ids are missing or repeat.
 KEY = ["_id", "_check"]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python one slice at a time, unless the session sets a batch size itself.
+
+    By default a batch may have 64 MB, and each task keeps several copies of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+
 
 def key_columns() -> list[Column]:
     """The ``KEY`` of a row of documents."""

@@ -21,7 +21,7 @@ from stockrisk.llm import (
     sharding,
     tokens,
 )
-from stockrisk.llm.documents import text_bytes
+from stockrisk.llm.documents import limit_batches, text_bytes
 from stockrisk.sources.layers import read_table
 from stockrisk.sources.scratch import store
 
@@ -37,13 +37,13 @@ SEQUENCE_LENGTH = 4096
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page, without the menus, adverts and comments around it."""
-    pages = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    pages = html_text.extract_main_text(_texts(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every 200-byte string that occurs twice out of the documents, and report what each one loses."""
-    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), window=200).select(
+    return repeats.remove_repeats(_texts(spark, data_dir), window=200).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -54,7 +54,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 40 shards of near-equal bytes, with equal texts side by side."""
-    docs = sharding.measure_documents(read_table(spark, data_dir, "documents"), RECORD_OVERHEAD)
+    docs = sharding.measure_documents(_texts(spark, data_dir), RECORD_OVERHEAD)
     listing = store(docs.select("doc_id", "size", "group_key", F.crc32(text_bytes()).alias("text_crc32")))
     return sharding.assign_shards(listing, N_SHARDS).select(
         "doc_id",
@@ -69,18 +69,18 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link documents that share at least 80% of their five-word shingles, and name each one's component."""
-    return near_dedup.link_near_copies(read_table(spark, data_dir, "documents"), threshold=0.8, n_words=5)
+    return near_dedup.link_near_copies(_texts(spark, data_dir), threshold=0.8, n_words=5)
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The quality classifier, fitted without the labels of the held-out fifth of the documents."""
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
-    return quality.fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+    return quality.fit_quality_model(_texts(spark, data_dir), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every document with a classifier that is trained on the labelled ones."""
-    scored = quality.score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    scored = quality.score_quality(_texts(spark, data_dir), quality_model(spark, data_dir))
     accepted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", accepted.alias("predicted"))
 
@@ -88,7 +88,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in white space, and name the one of each group that stays."""
     content = exact_dedup.without_white_space()
-    docs = read_table(spark, data_dir, "documents")
+    docs = _texts(spark, data_dir)
     docs = docs.select("doc_id", "text", F.sha2(content, 256).alias("text_sha256"))
     copies = exact_dedup.find_copies(docs, content, prefer=exact_dedup.longest_text())
     return copies.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
@@ -105,7 +105,7 @@ WINDOW ranked AS (PARTITION BY content ORDER BY n_points DESC, doc_id)
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a bigram model of six sevenths of the corpus, and a unigram baseline."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    docs, held_out = _texts(spark, data_dir), _in_fold(2, of=7)
     model = language_model.fit_language_model(docs.where(~held_out), order=2)
     return language_model.score_texts(docs, model).select(
         "doc_id",
@@ -120,14 +120,14 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold a passage of a benchmark item, even with a few words replaced."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (_texts(spark, data_dir, name) for name in ("documents", "benchmark"))
     flagged = decontamination.flag_contaminated(docs, benchmark)
     return flagged.select("doc_id", "contaminated", F.size("overlaps").alias("n_items"), "overlaps")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the main language of every document with a word tagger trained on two thirds of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    docs, held_out = _texts(spark, data_dir), _in_fold(1, of=3)
     tagged = language_id.identify_languages(docs, language_id.fit_language_tagger(docs.where(~held_out)))
     return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -143,11 +143,16 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan training sequences of 4,096 tokens: where each piece of each document goes."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    pieces = token_pieces(_texts(spark, data_dir))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack_pieces(digests, SEQUENCE_LENGTH)
 
 
+def _texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    limit_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """Whether a document belongs to one of several folds that its id alone decides. A null id is in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

@@ -3,22 +3,30 @@
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from stockrisk.llm.arrays import Batches, by_text_size, expand_ranges, offsets_of, owners_of, to_binary
+from stockrisk.llm.arrays import (
+    Batches,
+    by_text_size,
+    expand_ranges,
+    locate,
+    offsets_of,
+    owners_of,
+    to_binary,
+)
 from stockrisk.llm.documents import text_or_empty
 from stockrisk.llm.words import split_words
 
 # Ids are stored back to back in this form: little-endian, unsigned, 32 bits.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words of ordinary length. Frequent words come early.
-MAX_REMEMBERED_WORDS = 800_000
-_MAX_REMEMBERED_LENGTH = 32
+# A worker remembers words until it holds this many of their ids. Frequent words come early.
+MAX_REMEMBERED_IDS = 8_000_000
 _WORDS_PER_CALL = 500
 
 
@@ -60,32 +68,54 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(ids), offsets_of([len(text_ids) for text_ids in ids])
 
 
+class _Glossary(NamedTuple):
+    """Sorted word hashes, each with the start and length of its stretch of ``ids``."""
+
+    hashes: np.ndarray = np.empty(0, np.uint64)
+    starts: np.ndarray = np.empty(0, np.int32)
+    lengths: np.ndarray = np.empty(0, np.int32)
+    ids: np.ndarray = np.empty(0, ID_TYPE)
+
+    def extended(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> Self:
+        """With more words, given in the order of their hashes."""
+        places = self.hashes.searchsorted(hashes)
+        return self._replace(
+            hashes=np.insert(self.hashes, places, hashes),
+            starts=np.insert(self.starts, places, len(self.ids) + offsets_of(lengths)[:-1]),
+            lengths=np.insert(self.lengths, places, lengths),
+            ids=np.concatenate([self.ids, ids]),
+        )
+
+
 def _encode_words(
-    tokenizer: Tokenizer, texts: pa.Array, remembered: dict[str, bytes]
+    tokenizer: Tokenizer, texts: pa.Array, remembered: dict[str, np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """:func:`_encode` from the ids of single words."""
     words = split_words(texts)
     vocabulary = words.vocabulary()
-    spellings = vocabulary.spellings()
-    entries = list(map(remembered.get, spellings))
-    unknown = [index for index, entry in enumerate(entries) if entry is None]
-    for index, entry in zip(unknown, _ids_per_word(tokenizer, [spellings[index] for index in unknown])):
-        entries[index] = entry
-        if len(remembered) < MAX_REMEMBERED_WORDS and len(spellings[index]) <= _MAX_REMEMBERED_LENGTH:
-            remembered[spellings[index]] = entry
-
-    entry_lengths = np.fromiter(map(len, entries), np.int64, len(entries)) // ID_TYPE.itemsize
-    lengths = entry_lengths[vocabulary.codes]
-    places = expand_ranges(offsets_of(entry_lengths)[vocabulary.codes], lengths)
-    return np.frombuffer(b"".join(entries), ID_TYPE)[places], offsets_of(lengths)[words.offsets]
-
-
-def _ids_per_word(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    glossary, by_hash = _Glossary(**remembered), vocabulary.hashes.argsort()
+    known, _ = locate(glossary.hashes, vocabulary.hashes[by_hash])
+    new, spellings = by_hash[~known], vocabulary.spellings()
+    new_ids = _ids_per_word(tokenizer, [spellings[entry] for entry in new.tolist()])
+    glossary = glossary.extended(vocabulary.hashes[new], *new_ids)
+    if len(glossary.ids) <= MAX_REMEMBERED_IDS:
+        remembered.update(glossary._asdict())
+
+    places = np.empty_like(by_hash)
+    places[by_hash] = glossary.hashes.searchsorted(vocabulary.hashes[by_hash])
+    starts, lengths = (column[places][vocabulary.codes] for column in (glossary.starts, glossary.lengths))
+    return glossary.ids[expand_ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
+
+
+def _ids_per_word(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, and how many each one has."""
+    ids, lengths = [np.empty(0, ID_TYPE)], np.zeros(len(words), dtype=np.int64)
     for first in range(0, len(words), _WORDS_PER_CALL):
         some = words[first : first + _WORDS_PER_CALL]
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        yield from to_binary(np.array(encoding.ids, ID_TYPE), offsets).to_pylist()
+        ids.append(np.array(encoding.ids, ID_TYPE))
+        np.add.at(lengths, first + np.array(encoding.word_ids, dtype=np.int64), 1)
+    return np.concatenate(ids), lengths
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, max_length: int) -> pa.RecordBatch:
