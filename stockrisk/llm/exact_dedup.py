@@ -3,6 +3,7 @@
 Documents are grouped by a 128-bit hash of their content, which moves no text. Only the members of
 groups of two or more are read again, to compare their bytes, so a hash collision never merges
 different documents. Groups are aggregated and joined back, never gathered: one may hold most rows.
+Each aggregate is stored first, since Spark splits a hot key only in a join that has shuffles of its own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -54,14 +55,14 @@ def _groups(docs: DataFrame, carried: Column, content: Column | None, prefer: Co
     content = text_bytes() if content is None else F.coalesce(content.cast("binary"), F.lit(b""))
     listing = store(docs.select(*key_columns(), carried, content_hash(content).alias("hash"), _rank(prefer)))
 
-    shared = listing.groupBy("hash").count().where(F.col("count") > 1)
-    suspects = listing.join(shared, "hash", "left_semi").groupBy(*KEY, "hash")
-    suspects = lookup_side(suspects.agg(F.min("rank").alias("rank")))
+    shared = lookup_side(listing.groupBy("hash").count().where(F.col("count") > 1))
+    suspects = listing.join(shared, "hash", "left_semi").groupBy(*KEY)
+    suspects = lookup_side(suspects.agg(F.min("hash").alias("hash"), F.min("rank").alias("rank")))
     members = docs.select(*key_columns(), "text").join(suspects, KEY)
     members = store(members.select(*KEY, "hash", "rank", content.alias("bytes")))
 
     groups = members.groupBy("hash", "bytes").agg(F.min("rank").alias("keeper"), F.count("*").alias("n_rows"))
-    verdicts = members.join(groups, ["hash", "bytes"]).select(*KEY, "keeper", "n_rows").distinct()
+    verdicts = members.join(store(groups), ["hash", "bytes"]).select(*KEY, "keeper", "n_rows").distinct()
     keeper = F.coalesce("keeper", "rank")
     return listing.join(verdicts, KEY, "left").withColumns(
         {
