@@ -29,6 +29,7 @@ from stockrisk.llm.crf import forward_backward
 from stockrisk.llm.documents import map_texts, text_or_empty
 from stockrisk.llm.examples import draw_lots, fetch_examples
 from stockrisk.llm.words import LETTERS, Vocabulary, Words, split_folded
+from stockrisk.operators.selection import keep_greatest
 from stockrisk.sources.scratch import store
 
 UNDETERMINED = "und"
@@ -100,9 +101,11 @@ class LanguageTagger:
 def fit_language_tagger(docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageTagger:
     """Learn from the ``text`` and ``lang`` of documents; those without a language or a letter are ignored."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
-    ranked = draw_lots(labelled, F.col("lang").alias("label")).withColumn("turn", turn)
-    ranked = ranked.where(F.col("turn") <= training.max_per_language).orderBy("turn", "lot", "label")
+    # The documents of a language compete for a fixed number of seats, and only the winners are ranked.
+    lots = draw_lots(labelled, F.col("lang").alias("label"))
+    lots = lots.withColumn("seat", F.pmod("lot", F.lit(training.max_per_language)))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("seat"))
+    ranked = keep_greatest(lots, ["label", "seat"], ["lot"]).withColumn("turn", turn).orderBy("turn", "label")
     examples = fetch_examples(labelled, ranked, training.max_examples, training.max_bytes).sort_by("label")
 
     languages = sorted(set(examples["label"].to_pylist())) or [UNDETERMINED]
@@ -165,7 +168,9 @@ def _lexicons(labelled: DataFrame, languages: list[str], size: int) -> list[np.n
             for language in np.unique(labels):
                 hashes = words.hashes[np.repeat(labels == language, words.counts)]
                 distinct, counts = np.unique(hashes.view(np.int64), return_counts=True)
-                yield pa.record_batch({"language": np.full(len(counts), language), "word": distinct, "n": counts})
+                yield pa.record_batch(
+                    {"language": np.full(len(counts), language), "word": distinct, "n": counts}
+                )
 
     language = F.array_position(F.lit(languages), F.col("lang")) - 1
     texts = labelled.select(language.alias("language"), text_or_empty().alias("text")).where("language >= 0")
@@ -192,7 +197,9 @@ def _maximise_likelihood(
         positions, lengths = _splice(labels, random)
         codes, truth = vocabulary.codes[positions], np.eye(len(tagger.languages))[labels[positions]]
         active = features[expand_ranges(feature_offsets[codes], n_features[codes])]
-        scores = np.add.reduceat(tagger.weights.take(active, axis=1), offsets_of(n_features[codes])[:-1], axis=1)
+        scores = np.add.reduceat(
+            tagger.weights.take(active, axis=1), offsets_of(n_features[codes])[:-1], axis=1
+        )
         posterior = forward_backward(scores.T, tagger.transitions, lengths)
 
         used, which = np.unique(active, return_inverse=True)
