@@ -83,10 +83,11 @@ def _link(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
 
     labels = connected_components(results.select(F.col("digest").alias("a"), F.col("root").alias("b")))
     link_counts = results.groupBy("digest").agg(F.sum("n_links").alias("n_other_links"))
-    labelled = sets.join(labels.toDF("digest", "label"), "digest").select("digest", "label", "first")
-    firsts = labelled.groupBy("label").agg(F.min("first").alias("component_first"))
+    labelled = store(sets.join(labels.toDF("digest", "label"), "digest").select("digest", "label", "first"))
+    # A join with a stored side has shuffles of its own, in which Spark can split a hot component or set.
+    firsts = store(labelled.groupBy("label").agg(F.min("first").alias("component_first")))
     linked = labelled.join(firsts, "label").select("digest", "component_first").join(link_counts, "digest")
-    outcomes = sets.select("digest", "first", "copies").join(linked, "digest", "left")
+    outcomes = store(sets.select("digest", "first", "copies").join(linked, "digest", "left"))
     return rows.join(outcomes, "digest", "left").select(
         *KEY,
         "doc_id",
@@ -154,9 +155,8 @@ def _partner_families(rows: DataFrame, bounds: Bounds) -> DataFrame:
                 hits = pa.table({"entry": entry[two_rows], "partner": family[other[two_rows]]})
                 hits = hits.group_by(hits.column_names, use_threads=False).aggregate([])
                 entry, partner = numbers(hits, "entry", "partner")
-                yield pa.record_batch(
-                    {"family": family[entry], "size": size[entry], "quorum": quorum[entry], "partner": partner}
-                )
+                probers = {"family": family[entry], "size": size[entry], "quorum": quorum[entry]}
+                yield pa.record_batch(probers | {"partner": partner})
 
     hits = shared_lists.mapInArrow(probe, "family long, size long, quorum long, partner long")
     shared_tokens = hits.groupBy(*hits.columns).count()
@@ -169,7 +169,7 @@ def _meetings(sets: DataFrame, partners: DataFrame) -> DataFrame:
     Otherwise all texts of a large family would travel once more for each stray set that resembles them.
     """
     options = partners.select("family", F.explode(F.array("family", "partner")).alias("host")).distinct()
-    options = options.join(sets.groupBy(F.col("family").alias("host")).count(), "host")
+    options = options.join(store(sets.groupBy(F.col("family").alias("host")).count()), "host")
     hosts = store(options.groupBy("family").agg(F.max(F.struct("count", "host"))["host"].alias("host")))
     renamed = partners.join(hosts, "family").join(hosts.toDF("partner", "partner_host"), "partner")
     routes = renamed.select("family", "size", "host", F.col("partner_host").alias("partner")).distinct()
@@ -199,7 +199,9 @@ def _play_matches(texts: DataFrame, meetings: DataFrame, n_words: int, bounds: B
     return (
         spread(lineups, _MATCH)
         .sortWithinPartitions(*_MATCH, "digest")
-        .mapInArrow(partial(_play, n_words=n_words, bounds=bounds), "digest binary, root binary, n_links long")
+        .mapInArrow(
+            partial(_play, n_words=n_words, bounds=bounds), "digest binary, root binary, n_links long"
+        )
     )
 
 
