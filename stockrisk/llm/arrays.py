@@ -56,23 +56,27 @@ def run_lengths(*columns: np.ndarray) -> np.ndarray:
     return np.diff(run_starts(*columns), append=len(columns[0]))
 
 
-def tally(chunks: Iterable[np.ndarray], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted distinct values with their counts, for every ``limit`` or so values of a stream."""
+def sorted_blocks(chunks: Iterable[np.ndarray], limit: int) -> Iterator[np.ndarray]:
+    """Every ``limit`` unsigned 64-bit values of a stream, sorted. Each block overwrites the one before."""
+    block, n_held = np.empty(limit, dtype=np.uint64), 0
+    for chunk in chunks:
+        while len(chunk):
+            n_taken = min(len(chunk), limit - n_held)
+            block[n_held : n_held + n_taken] = chunk[:n_taken]
+            chunk, n_held = chunk[n_taken:], (n_held + n_taken) % limit
+            if n_held == 0:
+                block.sort()
+                yield block
+    if n_held:
+        block[:n_held].sort()
+        yield block[:n_held]
 
-    def flush() -> tuple[np.ndarray, np.ndarray]:
-        values = np.concatenate(pending)
-        pending.clear()
-        values.sort()
-        starts = run_starts(values)
-        return values[starts], np.diff(starts, append=len(values))
 
-    pending = []
-    for chunk in chunks:
-        pending.append(chunk)
-        if sum(map(len, pending)) >= limit:
-            yield flush()
-    if pending:
-        yield flush()
+def tally(chunks: Iterable[np.ndarray], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct values of each of the :func:`sorted_blocks`, with their counts."""
+    for values in sorted_blocks(chunks, limit):
+        starts = run_starts(values)
+        yield values[starts], np.diff(starts, append=len(values))
 
 
 def locate(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

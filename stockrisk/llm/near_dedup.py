@@ -24,19 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockrisk.llm.arrays import (
-    Batches,
-    by_text_size,
-    numbers,
-    offsets_of,
-    run_starts,
-    text_slices,
-    whole_runs,
-)
+from stockrisk.llm.arrays import Batches, by_text_size, numbers, offsets_of, run_starts, whole_runs
 from stockrisk.llm.components import connected_components
 from stockrisk.llm.documents import KEY, keep_chosen, key_columns, lookup_side, text_or_empty
 from stockrisk.llm.set_relations import Bounds, OverlapIndex, probe_lists
 from stockrisk.llm.shingles import FIRST_FREQUENT_TOKEN, frequency_levels, ordered_tokens, shingle_sets
+from stockrisk.llm.words import WORD_SLICE_BYTES
 from stockrisk.operators.groups import spread
 from stockrisk.sources.scratch import store
 
@@ -102,7 +95,7 @@ def _describe_sets(texts: DataFrame, n_words: int, bounds: Bounds) -> DataFrame:
     levels = texts.sparkSession.sparkContext.broadcast(frequency_levels(texts, n_words))
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, WORD_SLICE_BYTES):
             sets = shingle_sets(batch["text"], n_words)
             sizes = np.array([len(shingles) for shingles in sets])
             lengths = bounds.prefix_length(sizes)
@@ -207,8 +200,8 @@ def _play_matches(texts: DataFrame, meetings: DataFrame, n_words: int, bounds: B
 
 def _play(batches: Batches, n_words: int, bounds: Bounds) -> Iterator[pa.RecordBatch]:
     for batch in whole_runs(batches, *_MATCH):
-        texts = batch["text"]
-        sets = (shingles for part in text_slices(texts) for shingles in shingle_sets(texts[part], n_words))
+        parts = by_text_size([batch], WORD_SLICE_BYTES)
+        sets = (shingles for part in parts for shingles in shingle_sets(part["text"], n_words))
         home_family, home_team, away_family, away_team = match = numbers(batch, *_MATCH)
         one_team = (home_family == away_family) & (home_team == away_team)
         away, copies = numbers(batch, "away", "copies")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockrisk.llm.documents import map_texts, text_or_empty
 from stockrisk.llm.examples import draw_lots, fetch_examples
-from stockrisk.llm.words import Vocabulary, Words, hash_pattern, split_words
+from stockrisk.llm.words import WORD_SLICE_BYTES, Vocabulary, Words, hash_pattern, split_words
 
 _BUCKET_BITS = 19
 _NGRAM_SIZES = (3, 4, 5)
@@ -55,7 +55,7 @@ class QualityModel:
         def probabilities(texts: pa.Array) -> pa.Array:
             return pa.array(0.5 + 0.5 * np.tanh((_mean_per_text(texts, margins.value) + bias) / 2))
 
-        return map_texts(text_or_empty(), probabilities, "double")
+        return map_texts(text_or_empty(), probabilities, "double", WORD_SLICE_BYTES)
 
 
 def fit_quality_model(

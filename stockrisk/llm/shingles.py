@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockrisk.llm.arrays import Batches, by_text_size, numbers, run_starts, tally
-from stockrisk.llm.words import hash_pattern, split_words
+from stockrisk.llm.arrays import Batches, by_text_size, numbers, run_starts, sorted_blocks
+from stockrisk.llm.words import WORD_SLICE_BYTES, hash_pattern, split_words
 
 # Frequencies are summed in 2^22 slots, whatever the size of the corpus.
 _SLOT_BITS = 22
@@ -46,9 +46,11 @@ def frequency_levels(texts: DataFrame, n_words: int) -> np.ndarray:
     """
 
     def recurring(batches: Batches) -> Iterator[pa.RecordBatch]:
-        sets = (np.concatenate(shingle_sets(batch["text"], n_words)) for batch in by_text_size(batches))
-        for shingles, counts in tally(sets, _SHINGLES_AT_ONCE):
-            yield pa.record_batch({"slot": _slots(shingles[counts > 1]), "n_docs": counts[counts > 1]})
+        parts = by_text_size(batches, WORD_SLICE_BYTES)
+        sets = (np.concatenate(shingle_sets(part["text"], n_words)) for part in parts)
+        for block in sorted_blocks(sets, _SHINGLES_AT_ONCE):
+            shingles, n_repeats = np.unique(block[1:][block[1:] == block[:-1]], return_counts=True)
+            yield pa.record_batch({"slot": _slots(shingles), "n_docs": n_repeats + 1})
 
     reports = texts.select("text").mapInArrow(recurring, "slot long, n_docs long")
     totals = reports.groupBy("slot").agg(F.sum("n_docs").alias("n_docs")).toArrow()

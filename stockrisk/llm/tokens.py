@@ -2,31 +2,21 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 from pathlib import Path
-from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from stockrisk.llm.arrays import (
-    Batches,
-    by_text_size,
-    expand_ranges,
-    locate,
-    offsets_of,
-    owners_of,
-    to_binary,
-)
+from stockrisk.llm.arrays import Batches, by_text_size, expand_ranges, offsets_of, owners_of, to_binary
 from stockrisk.llm.documents import text_or_empty
-from stockrisk.llm.words import split_words
+from stockrisk.llm.words import WORD_SLICE_BYTES, split_words
 
 # Ids are stored back to back in this form: little-endian, unsigned, 32 bits.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers words until it holds this many of their ids. Frequent words come early.
-MAX_REMEMBERED_IDS = 8_000_000
 _WORDS_PER_CALL = 500
 
 
@@ -44,16 +34,18 @@ def tokenize_into_pieces(
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
-    # A worker keeps a broadcast value between tasks, and with it the words that it has added to it.
+    # A worker keeps a broadcast value between tasks, and with it the glossary that it has added to it.
     shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), {}))
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        definition, remembered = shared.value
+        definition, kept = shared.value
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = partial(_encode_words, remembered=remembered) if by_word else _encode
-        for batch in by_text_size(batches):
+        if by_word and not kept:
+            kept["glossary"] = Glossary(max(tokenizer.get_vocab().values()))
+        encode = partial(encode_by_word, glossary=kept["glossary"]) if by_word else _encode
+        for batch in by_text_size(batches, WORD_SLICE_BYTES):
             ids, offsets = encode(tokenizer, batch["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, max_length)
@@ -68,43 +60,63 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(ids), offsets_of([len(text_ids) for text_ids in ids])
 
 
-class _Glossary(NamedTuple):
-    """Sorted word hashes, each with the start and length of its stretch of ``ids``."""
-
-    hashes: np.ndarray = np.empty(0, np.uint64)
-    starts: np.ndarray = np.empty(0, np.int32)
-    lengths: np.ndarray = np.empty(0, np.int32)
-    ids: np.ndarray = np.empty(0, ID_TYPE)
-
-    def extended(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> Self:
-        """With more words, given in the order of their hashes."""
-        places = self.hashes.searchsorted(hashes)
-        return self._replace(
-            hashes=np.insert(self.hashes, places, hashes),
-            starts=np.insert(self.starts, places, len(self.ids) + offsets_of(lengths)[:-1]),
-            lengths=np.insert(self.lengths, places, lengths),
-            ids=np.concatenate([self.ids, ids]),
-        )
+class Glossary:
+    """The ids of words that a worker has met, in a hash table that never grows and is never copied.
 
+    A word may sit in one of two slots. It stays for good, as frequent words come early. One that finds
+    no room is simply tokenised again when it recurs.
+    """
 
-def _encode_words(
-    tokenizer: Tokenizer, texts: pa.Array, remembered: dict[str, np.ndarray]
+    def __init__(self, largest_id: int, n_slots: int = 1 << 21, max_ids: int = 8_000_000):
+        self._hashes = np.zeros(n_slots, dtype=np.uint64)
+        self._lengths = np.zeros(n_slots, dtype=np.int32)
+        # The first place among the ids stays unused, so that a start of 0 marks a free slot.
+        self._starts = np.zeros(n_slots, dtype=np.int32)
+        self._ids = np.zeros(1 + max_ids, dtype=np.min_scalar_type(largest_id))
+        self._n_used = 1
+
+    def recall(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words are known, all the ids of these, and how many each one has."""
+        first, second = self._choices(hashes)
+        slots = np.where(self._hashes[first] == hashes, first, second)
+        known = (self._hashes[slots] == hashes) & (self._starts[slots] > 0)
+        starts, lengths = self._starts[slots[known]], self._lengths[slots[known]]
+        return known, self._ids[expand_ranges(starts, lengths)], lengths
+
+    def learn(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Add those of some distinct new words for which there is room."""
+        offsets = self._n_used + offsets_of(lengths)
+        if offsets[-1] > len(self._ids):
+            return
+        self._ids[self._n_used : offsets[-1]] = ids
+        self._n_used = offsets[-1]
+        waiting = np.arange(len(hashes))
+        for slots in self._choices(hashes):
+            hopeful = waiting[self._starts[slots[waiting]] == 0]
+            taken, first = np.unique(slots[hopeful], return_index=True)
+            seated = hopeful[first]
+            self._hashes[taken], self._starts[taken] = hashes[seated], offsets[seated]
+            self._lengths[taken] = lengths[seated]
+            waiting = waiting[self._hashes[slots[waiting]] != hashes[waiting]]
+
+    def _choices(self, hashes: np.ndarray) -> list[np.ndarray]:
+        return [(half % len(self._hashes)).view(np.int64) for half in (hashes, hashes >> 32)]
+
+
+def encode_by_word(
+    tokenizer: Tokenizer, texts: pa.Array, glossary: Glossary
 ) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`_encode` from the ids of single words."""
+    """The ids of all texts and the offsets of each text's ids, put together from those of single words."""
     words = split_words(texts)
     vocabulary = words.vocabulary()
-    glossary, by_hash = _Glossary(**remembered), vocabulary.hashes.argsort()
-    known, _ = locate(glossary.hashes, vocabulary.hashes[by_hash])
-    new, spellings = by_hash[~known], vocabulary.spellings()
-    new_ids = _ids_per_word(tokenizer, [spellings[entry] for entry in new.tolist()])
-    glossary = glossary.extended(vocabulary.hashes[new], *new_ids)
-    if len(glossary.ids) <= MAX_REMEMBERED_IDS:
-        remembered.update(glossary._asdict())
-
-    places = np.empty_like(by_hash)
-    places[by_hash] = glossary.hashes.searchsorted(vocabulary.hashes[by_hash])
-    starts, lengths = (column[places][vocabulary.codes] for column in (glossary.starts, glossary.lengths))
-    return glossary.ids[expand_ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
+    known, known_ids, known_lengths = glossary.recall(vocabulary.hashes)
+    new_ids, new_lengths = _ids_per_word(tokenizer, list(compress(vocabulary.spellings(), (~known).tolist())))
+    glossary.learn(vocabulary.hashes[~known], new_ids, new_lengths)
+
+    ids, lengths = np.concatenate([known_ids, new_ids]), np.concatenate([known_lengths, new_lengths])
+    places = (np.where(known, known.cumsum(), len(known_lengths) + (~known).cumsum()) - 1)[vocabulary.codes]
+    starts, lengths = offsets_of(lengths)[places], lengths[places]
+    return ids[expand_ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
 
 
 def _ids_per_word(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:

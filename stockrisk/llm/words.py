@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 from stockrisk.llm.arrays import GOLDEN, eight_bytes, expand_ranges, mix, offsets_of, owners_of
 
+# The arrays that describe words take some thirty times the bytes of their text, so slices are small.
+WORD_SLICE_BYTES = 1 << 20
+
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 

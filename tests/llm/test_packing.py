@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from stockrisk.llm import queries
 from stockrisk.llm.packing import assemble_sequences, first_fit, pack_pieces
-from stockrisk.llm.tokens import ID_TYPE, tokenize_into_pieces
+from stockrisk.llm.tokens import ID_TYPE, Glossary, encode_by_word, tokenize_into_pieces
 from stockrisk.sources.layers import read_table
 from tests.llm.corpus import Rows, bag, documents, odd_rows
 
@@ -59,6 +60,16 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, name, by_word):
     assert bag(pieces, "*") == bag(plain_pieces(rows, tokenizer_file(name), 64))
 
 
+@pytest.mark.parametrize(("n_slots", "max_ids"), [(7, 100_000), (1_000, 300), (100_000, 1_000_000)])
+def test_a_crowded_or_full_glossary_changes_no_id(n_slots, max_ids):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    glossary = Glossary(tokenizer.get_vocab_size(), n_slots, max_ids)
+    for text in [text or "" for _, text in odd_rows()] * 2:
+        ids, offsets = encode_by_word(tokenizer, pa.array([text]), glossary)
+        assert ids.dtype == ID_TYPE and offsets.tolist() == [0, len(ids)]
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_assembled_sequences_give_back_every_piece(spark):
     rows = [row for row in odd_rows() if row[0] != 17]
     placed = pack_pieces(tokenize_into_pieces(documents(spark, rows), tokenizer_file(), 100, 2), 100, 8)

@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockrisk.llm.arrays import whole_runs
+from stockrisk.llm.arrays import sorted_blocks, whole_runs
 from stockrisk.llm.words import LETTERS, split_folded, split_words
 from tests.llm.corpus import words_of
 
@@ -42,3 +42,12 @@ def test_regrouped_batches_never_cut_a_run():
     assert [
         batch["key"].to_pylist() for batch in whole_runs(batches, "key")
     ] == [[1], [2, 2, 2, 2, 3], [4, 5]]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 9), max_size=12), max_size=5), st.integers(1, 7))
+def test_blocks_hold_every_value_of_a_stream_once(chunks, limit):
+    values = [value for chunk in chunks for value in chunk]
+    expected = [sorted(values[start : start + limit]) for start in range(0, len(values), limit)]
+    blocks = sorted_blocks((np.array(chunk, np.uint64) for chunk in chunks), limit)
+    assert [block.tolist() for block in blocks] == expected
