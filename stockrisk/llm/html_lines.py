@@ -48,11 +48,15 @@ _FURNITURE_WORDS = _names(
     "aside complementary recommended related share sharing side sidebar social widget "
     "alert banner consent cookie cookies dialog gdpr modal notice popup "
     "ad ads advert advertisement adverts promo sponsor sponsored "
-    "login newsletter search signup subscribe "
-    "comment comments discussion replies reply"
+    "login newsletter search signup subscribe"
+)
+_COMMENT_WORDS = _names("comment comments discussion replies reply")
+# What names such as "topnav" or "commentlist" add to a telling word.
+_AFFIXES = re.compile(r"^(?:main|page|site|sub|top)|(?:area|bar|block|box|links|list|slot|unit|wrap)$")
+# Class names like "has-sidebar", "tag-cookies" or "comments-open" describe a state or a topic.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"\b(?:has|with|without|no|category|tag)[-_]\S+|(?<!\S)\S+[-_](?:enabled|disabled|open|closed|free)\b"
 )
-# Class names that start like this describe a state or a topic, such as "has-sidebar" or "tag-cookies".
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S+")
 _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -60,7 +64,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element around the lines ``start`` up to ``stop``; ``role`` is "header", "furniture" or empty."""
+    """An element around the lines ``start`` up to ``stop``.
+
+    ``role`` is what its markup declares: "main", "header", "comments", "furniture" or nothing.
+    """
 
     tag: str
     classes: str
@@ -142,7 +149,8 @@ class _LineReader(HTMLParser):
         hides = tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if tag not in _BLOCKS:
             # Within running text or code, a name such as "comment" is only styling.
-            hides = hides or (role == "furniture" and not self._pieces and not self._n_open["pre"])
+            opens_line = not self._pieces and not self._n_open["pre"]
+            hides = hides or (role in ("furniture", "comments") and opens_line)
             if not (hides or self._n_open[tag] or (tag == "a" and "href" in attributes)):
                 return
         parent = self._innermost
@@ -172,12 +180,26 @@ class _LineReader(HTMLParser):
 
 
 def _role(tag: str, attributes: dict[str, str]) -> str:
+    if tag == "main" or attributes.get("role") == "main":
+        return "main"
     if tag in _FURNITURE_TAGS:
         return "furniture"
-    words = {tag} & _HEADER_WORDS
-    if attributes and tag not in ("html", "body", "main"):
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words |= {word.lower() for word in _WORD_IN_NAME.findall(_DESCRIPTIVE_CLASS.sub("", names))}
-    if words & _FURNITURE_WORDS:
+    words = _telling_words(tag, attributes) if attributes and tag not in ("html", "body") else set()
+    if words & _COMMENT_WORDS:
+        return "comments"
+    if words & _FURNITURE_WORDS or attributes.get("aria-hidden") == "true":
         return "furniture"
-    return "header" if words & _HEADER_WORDS else ""
+    return "header" if tag == "header" or words & _HEADER_WORDS else ""
+
+
+def _telling_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words in an element's names. A heading's id and a long label merely repeat its text."""
+    label = attributes.get("aria-label", "")
+    names = [
+        attributes.get("class", ""),
+        attributes.get("role", ""),
+        "" if tag in HEADINGS else attributes.get("id", ""),
+        "" if len(label.split()) > 2 else label,
+    ]
+    words = {word.lower() for word in _WORD_IN_NAME.findall(_DESCRIPTIVE_CLASS.sub("", " ".join(names)))}
+    return words | {_AFFIXES.sub("", word) for word in words}

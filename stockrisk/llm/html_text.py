@@ -6,15 +6,18 @@ with a Gaussian kernel, and a threshold divides the lines into a dense and a spa
 
 Smoothing blurs the edges of a region: it would lose a short first paragraph and gain the footer. So
 the dense lines vote for the element that holds them, and the content region is cut at its borders.
-Other boxes inside the region keep only their dense lines.
+Other boxes inside the region keep only their dense lines. A headline above the region extends it to
+the further parts of the story that it heads.
 """
 
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stockrisk.llm.arrays import offsets_of
 from stockrisk.llm.documents import map_texts, text_or_empty
 from stockrisk.llm.html_lines import HEADINGS, Element, Line, read_lines
 
@@ -24,6 +27,21 @@ _PROMINENCE = 5.0
 # Outside paragraphs and headings, a line with a larger share of link text is navigation.
 _MAX_LINK_SHARE = 0.7
 
+# So many lines of navigation are a menu, and a title above a menu is that of the site.
+_MENU_LINES = 3
+
+_WHOLE_PAGE = ("", "html", "body")
+
+# The boxes of one story meet within so many enclosing elements.
+_STORY_DEPTH = 3
+
+# Headings that announce readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|\d+ responses?|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.5, threshold: float = 1.0) -> DataFrame:
     """Replace the ``html`` column by ``text``, as :func:`main_text` gives it. Nothing is shuffled.
@@ -48,6 +66,7 @@ def main_text(html: str, smoothing: float = 1.5, threshold: float = 1.0) -> str:
     lines, elements = read_lines(html)
     prose = np.array([len(line.text) - line.n_link_chars for line in lines], dtype=float)
     furniture, header = _declared_surroundings(elements, prose)
+    furniture |= _announced_comments(lines)
     prose[furniture | header] = 0
     if not prose.any():
         return ""
@@ -63,11 +82,13 @@ def main_text(html: str, smoothing: float = 1.5, threshold: float = 1.0) -> str:
         # Where the markup does not vouch for other boxes, their lines must be dense in their own right.
         dense &= ratios >= np.average(ratios, weights=weights * own) / 2
     region = _enclosed(content, len(lines)) & (own | dense)
-    return "\n".join(
-        line.text
-        for line, inside, in_header in zip(lines, region & ~furniture, header)
-        if inside and (line.element.tag in HEADINGS or not (in_header or _is_navigation(line)))
-    )
+    region |= _rest_of_story(content[0], lines, ~furniture, dense)
+
+    headings = np.array([line.element.tag in HEADINGS for line in lines])
+    navigation = np.array([_is_navigation(line, in_text) for line, in_text in zip(lines, own)])
+    kept = region & ~furniture & (headings | ~(header | navigation))
+    kept &= ~_bare_headings(lines, kept & headings, kept & ~headings)
+    return "\n".join(lines[index].text for index in np.flatnonzero(kept))
 
 
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -87,23 +108,66 @@ def _enclosed(elements: list[Element], n_lines: int) -> np.ndarray:
 
 def _declared_surroundings(elements: list[Element], prose: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which lines are declared furniture, and which lie in a header that may hold the article's title."""
-    landmarks = _enclosed([element for element in elements if element.tag in ("h1", "main")], len(prose))
-    half = prose.sum() / 2
+    declared = [element for element in elements if element.role not in ("", "main")]
+    wrappers = _wrappers(declared, elements, prose)
     furniture, headers = [], []
-    for element in (element for element in elements if element.role):
-        span = slice(element.start, element.stop)
-        if element.tag != "header" and landmarks[span].any() and prose[span].sum() > half:
-            continue  # A form, a layout class or an unclosed tag around the whole article.
-        in_page_part = element.parent.tag not in ("", "html", "body")
+    for element in (element for element in declared if element not in wrappers):
+        in_page_part = element.parent.tag not in _WHOLE_PAGE
         (headers if element.role == "header" and in_page_part else furniture).append(element)
     return _enclosed(furniture, len(prose)), _enclosed(headers, len(prose))
 
 
+def _wrappers(declared: list[Element], elements: list[Element], prose: np.ndarray) -> set[Element]:
+    """Those declared elements that are a form, a layout class or an unclosed tag around the whole article."""
+    headlines = _enclosed([element for element in elements if element.tag == "h1"], len(prose))
+    articles = _enclosed([element for element in elements if element.tag == "article"], len(prose))
+    main = _enclosed([element for element in elements if element.role == "main"], len(prose))
+    depth = np.zeros(len(prose), dtype=int)
+    for element in declared:
+        depth[element.start : element.stop] += 1
+    undeclared, half = prose[depth == 0].sum(), prose.sum() / 2
+    marked_elsewhere = (headlines | articles | main)[depth == 0].any()
+
+    def wraps(element: Element) -> bool:
+        span = slice(element.start, element.stop)
+        if (headlines[span] | main[span]).any() and prose[span].sum() > half:
+            return True
+        if marked_elsewhere or element.role == "comments" or element.tag not in ("div", "form", "article"):
+            return False
+        if (headlines[span] & articles[span] | main[span]).any():
+            return True
+        # Without any mark, it must have furniture of its own and far more text than the rest of the page.
+        nested = depth[span] > depth[span].min()
+        return nested.any() and prose[span][~nested].sum() > max(half, _PROMINENCE * undeclared)
+
+    return {element for element in declared if element.tag != "header" and wraps(element)}
+
+
+def _announced_comments(lines: list[Line]) -> np.ndarray:
+    """Which lines lie between a heading such as "12 comments" and the end of its box."""
+    comments = np.zeros(len(lines), dtype=bool)
+    for index, line in enumerate(lines):
+        if line.element.tag in HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(line.text):
+            comments[index : line.element.container.stop] = True
+    return comments
+
+
 def _prominence(lines: list[Line], elements: list[Element], prose: np.ndarray) -> np.ndarray:
-    declared = [element for element in elements if element.tag in ("article", "main")]
+    """The weight of each line's text. Outside the page's one declared article it has none."""
     headlines = [line for line, n_chars in zip(lines, prose) if n_chars and line.element.tag == "h1"]
+    articles = [element for element in elements if element.tag == "article"]
+    mains = [element for element in elements if element.role == "main"]
     beside_headline = _enclosed([_holder(line) for line in headlines], len(lines))
-    return _PROMINENCE ** (_enclosed(declared, len(lines)).astype(int) + beside_headline)
+    weights = _PROMINENCE ** (_enclosed(articles + mains, len(lines)).astype(int) + beside_headline)
+    for candidates in (mains, articles):
+        filled = [element for element in candidates if prose[element.start : element.stop].any()]
+        if len(filled) == 1 and all(_holds(filled[0], line.element.start) for line in headlines):
+            return weights * _enclosed(filled, len(lines))
+    return weights
+
+
+def _holds(element: Element, line_number: int) -> bool:
+    return element.start <= line_number < element.stop
 
 
 def _holder(line: Line) -> Element:
@@ -134,6 +198,60 @@ def _content_elements(core: Element, elements: list[Element]) -> list[Element]:
     return [core, *titles, *parts]
 
 
+def _rest_of_story(part: Element, lines: list[Line], eligible: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The headline above a ``part`` that has none, and the other lines under that headline.
+
+    These are the paragraphs of the box that holds both, and its boxes that are dense or built like the part.
+    """
+    rest = np.zeros(len(lines), dtype=bool)
+    first = _headline_above(part, lines, eligible)
+    if first is None:
+        return rest
+    rest[first] = True
+    story = next(outer for outer in _outwards(part) if _holds(outer, first))
+    if story.tag in _WHOLE_PAGE or part.tag == "article":
+        return rest
+    holders = {index: _holder(lines[index]) for index in range(first + 1, story.stop) if eligible[index]}
+    filled = {box for index, box in holders.items() if dense[index] and box.parent is part.parent}
+    boxed_paragraphs = part.classes or part.stop - part.start == 1
+    for index, box in holders.items():
+        loose = box is story and lines[index].element.tag != "div"
+        twin = boxed_paragraphs and all(map(_alike, _outwards(box), _outwards(part)))
+        rest[index] = loose or twin or box in filled
+    return rest
+
+
+def _headline_above(part: Element, lines: list[Line], eligible: np.ndarray) -> int | None:
+    """The line of the headline that belongs to ``part`` but stands outside it."""
+    headlines = [index for index in range(part.stop) if eligible[index] and lines[index].element.tag == "h1"]
+    if not headlines or _holds(part, first := headlines[-1]):
+        return None
+    n_links = sum(_is_navigation(line, in_text=False) for line in lines[first : part.start])
+    if lines[first].n_link_chars or n_links >= _MENU_LINES:
+        return None
+    if lines[part.start].element.tag in HEADINGS and lines[first].element.parent is not part.parent:
+        return None
+    return first if any(_holds(outer, first) for outer in _outwards(part)) else None
+
+
+def _outwards(element: Element) -> list[Element]:
+    """An element and the ``_STORY_DEPTH`` nearest around it."""
+    chain = [element]
+    while len(chain) <= _STORY_DEPTH and chain[-1].parent is not None:
+        chain.append(chain[-1].parent)
+    return chain
+
+
+def _bare_headings(lines: list[Line], headings: np.ndarray, body: np.ndarray) -> np.ndarray:
+    """The headings, after the text has begun, of boxes of which nothing else is kept, such as link lists."""
+    bare, n_before = np.zeros(len(lines), dtype=bool), offsets_of(body)
+    for index in np.flatnonzero(headings):
+        box = lines[index].element.container
+        heads_something = not headings[index : box.stop].all()
+        bare[index] = heads_something and 0 < n_before[box.start] == n_before[box.stop]
+    return bare
+
+
 def _alike(one: Element, other: Element) -> bool:
     return (one.tag, one.classes) == (other.tag, other.classes)
 
@@ -144,5 +262,7 @@ def _in_other_box(line: Line, core: Element) -> bool:
     return box.tag == "div" and not _alike(box, core) and line.element.tag in ("p", "div")
 
 
-def _is_navigation(line: Line) -> bool:
-    return line.element.tag != "p" and line.n_link_chars > _MAX_LINK_SHARE * len(line.text)
+def _is_navigation(line: Line, in_text: bool) -> bool:
+    """Whether a line is mostly links. Only a paragraph of the text itself may be."""
+    mostly_links = line.n_link_chars > _MAX_LINK_SHARE * len(line.text)
+    return mostly_links and not (in_text and line.element.tag == "p")

@@ -18,6 +18,7 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in ra
 COMMENTS = "".join(f"<div><b>reader {n}</b><p>{prose(20 + n, 25)}</p></div>" for n in range(12))
 NOTICE, SMALL_PRINT = prose(40, 30), prose(41, 15)
 FRAGMENTS = "<p> </p> <div> </div> <a href> <li> <td> <tr> <h1> <svg> <![ </ x &".split()
+FRAGMENTS += "<main> </main> <article> </article> <form> <nav> </nav> <header> </h1> <h2> Comments".split()
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><p>{NOTICE}</p></header><nav>{MENU}</nav>
@@ -43,6 +44,29 @@ LAYOUTS = {
         <div id="footer">{SMALL_PRINT}</div></form>""",
     "in parts": f"""{MENU}<div><h1>Title</h1><div class="part">{"<p>".join(["", *BLOCKS[:3]])}</div>
         <div class="x">{SMALL_PRINT}</div><div class="part">{"<p>".join(["", *BLOCKS[3:]])}</div></div>""",
+    "a headline with an anchor": f"""<article><h1 id="search-and-share">Title</h1>{PARAGRAPHS}</article>""",
+    "a layout class around everything": f"""<div class="layout-sidebar-left"><div class="post"><h2>Title</h2>
+        {PARAGRAPHS}</div><div class="sidebar">{MENU}</div></div><div>{SMALL_PRINT}</div>""",
+    "more comments than article": f"""<div class="content-sidebar-wrap"><article><h1>Title</h1>{PARAGRAPHS}
+        </article></div><div id="comments">{COMMENTS * 5}</div>""",
+    "classes that tell a state": f"""<article class="comments-open"><h2>Title</h2>
+        <div class="text share-enabled">{PARAGRAPHS}</div></article>""",
+    "a headline in its own box": f"""{MENU}<div><div class="t"><h1>Title</h1></div>
+        <div class="ad">{NOTICE}</div><div class="b">{PARAGRAPHS}</div></div><div>{SMALL_PRINT}</div>""",
+    "a headline above the article": f"""<main><header><h1>Title</h1></header>
+        <article>{PARAGRAPHS}</article></main><div><p>{prose(42, 4_000)}</p></div>""",
+    "a site name as the only h1": f"""<div><div><h1>Site</h1></div>{MENU}
+        <div class="c"><h2>Title</h2>{PARAGRAPHS}</div></div>""",
+    "a box per paragraph": f"""{MENU}<div id="x"><h1>Title</h1>
+        {"".join(f"<div><div><p>{block}</p></div></div>" for block in BLOCKS)}</div><div>{NOTICE}</div>""",
+    "unlike parts": f"""{MENU}<div><h1>Title</h1><div class="q">{"<p>".join(["", *BLOCKS[:3]])}</div>
+        <div class="z">{"<p>".join(["", *BLOCKS[3:]])}</div><div class="d">{COMMENTS}</div></div>""",
+    "comments known by their heading": f"""<article><h1>Title</h1>{PARAGRAPHS}
+        <section><h2>Comments (12)</h2>{COMMENTS}</section></article>""",
+    "boxes of links in the article": f"""<article><h1>Title</h1><div><p><a href="/">{NOTICE}</a></p></div>
+        {PARAGRAPHS}<div><h3>More</h3>{MENU}</div></article>""",
+    "labels and compound names": f"""<article><h1>Title</h1><div aria-label="Advertisement">{NOTICE}</div>
+        <div class="adbox">{NOTICE}</div>{PARAGRAPHS}<ol class="commentlist"><li>{NOTICE}</ol></article>""",
 }
 
 
@@ -63,6 +87,7 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
         pytest.param("<p>a < b</p>" + "<a " * 20_000, "a < b", id="unfinished tags"),
         pytest.param(f"<p>a&#{'9' * 5_000};</p>", "a\N{REPLACEMENT CHARACTER}", id="absurd reference"),
         ("plain text", "plain text"),
+        (f"<div>{NOTICE}</div><article><p>Hi.</p></article><div>{SMALL_PRINT}</div>", "Hi."),
         (f"<nav>{MENU}</nav><footer>{SMALL_PRINT}</footer>", ""),
         ("", ""),
     ],
