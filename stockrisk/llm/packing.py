@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockrisk.llm.arrays import Batches
+from stockrisk.llm.arrays import Batches, numbers
 from stockrisk.llm.documents import packed
 from stockrisk.llm.tokens import ID_TYPE
 from stockrisk.sources.scratch import store
@@ -74,9 +74,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 4096,
         next_id = key[0].as_py() << _SEQUENCE_BITS
         # Only repeated rows can swell a group to several times its expected size.
         for group in _at_most(batches, 4 * pieces_per_group):
-            ordered = group.sort_by([("size", "descending"), ("tie_break", "ascending")])
-            bins, offsets = first_fit(ordered["size"].to_pylist(), capacity)
-            yield pa.record_batch({"_row": ordered["_row"], "sequence_id": next_id + bins, "offset": offsets})
+            bins, offsets = _first_fit_decreasing(group, capacity)
+            placed = pa.table({"_row": group["_row"], "sequence_id": next_id + bins, "offset": offsets})
+            yield from placed.to_batches()
             next_id += int(bins.max()) + 1
 
     schema = StructType([dealt.schema["_row"]]).add("sequence_id", "long").add("offset", "long")
@@ -100,13 +100,23 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _at_most(batches: Batches, n_rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of ``n_rows``, and a shorter last one."""
+def _first_fit_decreasing(group: pa.Table, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bin and offset of each row. Only the sizes are sorted, so the ids are never copied."""
+    sizes, tie_breaks = numbers(group, "size", "tie_break")
+    order = np.lexsort((tie_breaks, -sizes))
+    bins, offsets = first_fit(sizes[order].tolist(), capacity)
+    turns = order.argsort()
+    return bins[turns], offsets[turns]
+
+
+def _at_most(batches: Batches, n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``n_rows``, and a shorter last one."""
     pending = []
     for batch in batches:
-        rest = pa.concat_batches([*pending, batch])
+        rest = pa.Table.from_batches([*pending, batch])
         while len(rest) > n_rows:
             yield rest[:n_rows]
             rest = rest[n_rows:]
-        pending = [rest]
-    yield from pending
+        pending = rest.to_batches()
+    if pending:
+        yield pa.Table.from_batches(pending)
