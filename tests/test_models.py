@@ -14,10 +14,11 @@ from stockrisk.operators import groups
 from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.evaluation import regression_metrics
 from stockrisk.operators.groups import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
-from stockrisk.operators.models import FOREST_INPUTS, LINEAR_INPUTS, feature_importance, score
+from stockrisk.operators.models import FOREST_INPUTS, LINEAR_INPUTS, ForestSettings, feature_importance, score
 from stockrisk.operators.resampling import observed_errors
 from stockrisk.operators.risk import stockout_risk
 from stockrisk.operators.scenarios import RiskSettings
+from stockrisk.plans import training
 from stockrisk.plans.layers import build_gold
 from stockrisk.plans.training import train_forest, train_linear
 from stockrisk.plans.workspace import FOREST_MODEL, Workspace
@@ -186,6 +187,22 @@ def test_tuning_chooses_on_the_end_of_the_training_period(spark, regular_dir, ex
     assert {(row.is_best, row.test_rmse) for row in trials[1:]} == {(False, None)}
 
 
+def test_tuning_grows_one_forest_for_all_depths_and_gets_those_of_separate_fits(
+    spark, regular_dir, workspace, monkeypatch
+):
+    grown, grow = [], training.fit_random_forest
+    monkeypatch.setattr(training, "fit_random_forest", lambda *args: grown.append(args[1]) or grow(*args))
+    build_gold(workspace, clean_sales(read_table(spark, regular_dir, "daily_sales")))
+    shallow, deep = ForestSettings(20, 3), ForestSettings(20, 6)
+    tuning = training.tune_forest(workspace, [shallow, deep])
+    assert grown == [deep, tuning.best]
+    trial = tuning.trials[shallow]
+    alone = training.Fit.of(grow(trial.holdout.train, shallow), trial.holdout)
+    pruned_trees, own_trees = (fit.model.stages[-1].toDebugString.splitlines()[1:] for fit in (trial, alone))
+    assert pruned_trees == own_trees
+    assert trial.errors.rmse == pytest.approx(alone.errors.rmse, rel=1e-12)
+
+
 def test_resampled_errors_are_those_made_at_the_same_level(spark, any_group_size):
     held_out = [(2.0, 2.0 + error) for error in (-1, 0, 0, 3)] + [(100.0, 90.0)] * 9 + [(100.0, 150.0)]
     errors = observed_errors(frame(spark, "prediction double, label double", held_out))
