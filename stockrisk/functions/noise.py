@@ -14,12 +14,17 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Array columns that samplers read: the random bits of every scenario, and errors to choose from.
 BITS, ERRORS = "_bits", "_errors"
+# In place of the errors, their ranks in an :func:`error_tally`: the first, the step, and their number.
+ERROR_RANKS = "_error_ranks"
+
+# A tally has about a million blocks of ranks at most.
+_BLOCK_BITS = 20
 
 # The radius and the angle of a normal draw each take half of the 64 random bits.
 _HALF = 32
@@ -83,9 +88,37 @@ def resample_errors(rows: Mapping[str, np.ndarray]) -> np.ndarray:
     Rows with fewer errors than others have theirs followed by NaN.
     """
     n_errors = np.count_nonzero(~np.isnan(rows[ERRORS]), axis=1, keepdims=True)
-    picks = (rows[BITS] & (_STEPS - 1)) * n_errors >> _HALF
+    picks = _picks(rows[BITS], n_errors)
     return np.maximum(rows["expected_demand"][:, None] + np.take_along_axis(rows[ERRORS], picks, axis=1), 0.0)
 
 
+def error_tally(values: np.ndarray, counts: np.ndarray) -> tuple:
+    """Ranked errors, each value held once, as plain arrays that any worker can receive.
+
+    A value has the ranks from the previous end up to its own. Most blocks of ``2**shift`` ranks share
+    one value, which spares the search for it; the other blocks are marked NaN.
+    """
+    ends = np.cumsum(counts)
+    shift = max(0, int(ends[-1]).bit_length() - _BLOCK_BITS)
+    starts = np.arange(0, ends[-1], 1 << shift)
+    first = ends.searchsorted(starts, "right")
+    return values, ends, shift, np.where(ends[first] >= starts + (1 << shift), values[first], np.nan)
+
+
+def resample_tally(tally: Broadcast, rows: Mapping[str, np.ndarray]) -> np.ndarray:
+    """:func:`resample_errors` for rows that have ``ERROR_RANKS`` in a broadcast :func:`error_tally`."""
+    values, ends, shift, of_blocks = tally.value
+    first, step, n_errors = np.hsplit(rows[ERROR_RANKS], 3)
+    ranks = first + step * _picks(rows[BITS], n_errors)
+    errors = of_blocks.take(ranks >> shift)
+    mixed = np.flatnonzero(np.isnan(errors))
+    errors.put(mixed, values[ends.searchsorted(ranks.take(mixed), "right")])
+    return np.maximum(rows["expected_demand"][:, None] + errors, 0.0)
+
+
+def _picks(bits: np.ndarray, n_choices: np.ndarray) -> np.ndarray:
+    return (bits & (_STEPS - 1)) * n_choices >> _HALF
+
+
 # Tasks receive this module's code with their closure, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockrisk.columns import DATE, DEMAND_PERCENTILES, RISK_MEASURES
-from stockrisk.functions.noise import BITS, ERRORS, Sampler, scenario_bits
+from stockrisk.functions.noise import BITS, ERROR_RANKS, ERRORS, Sampler, scenario_bits
 
 DRAW = "_draw"
 TURN = "_turn"
@@ -231,7 +231,7 @@ def _arrays(rows: pa.RecordBatch) -> Arrays:
     """The columns that tasks work on; those of equally long arrays become matrices."""
     present = set(rows.column_names)
     arrays = {name: rows[name].to_numpy(zero_copy_only=False) for name in present.intersection(_TASK_INPUTS)}
-    for name in present.intersection([BITS, ERRORS]):
+    for name in present.intersection([BITS, ERRORS, ERROR_RANKS]):
         arrays[name] = rows[name].flatten().to_numpy().reshape(len(rows), -1)
     return arrays
 

@@ -3,37 +3,62 @@
 Errors grow with the forecast, so they are kept per demand level. Those of a level are ranked and dealt
 in turn into *hands* of bounded size, each of which thus spans the whole distribution. A forecast row
 draws a rank and is joined with the hand that holds it; its scenarios then draw from that hand. Every
-error has exactly its true chance in every scenario, and they are never collected.
+error has exactly its true chance in every scenario.
+
+A hand is many times the size of its row, so joining it is the last resort. Units are whole and a
+forest has finitely many predictions, so its errors repeat. While their distinct values are few enough
+to broadcast with their counts, a row only notes the ranks of its hand. The scenarios are the same.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrisk.functions.noise import ERRORS
-from stockrisk.functions.numbers import quotient
+from stockrisk.functions.noise import (
+    ERROR_RANKS,
+    ERRORS,
+    Sampler,
+    error_tally,
+    resample_errors,
+    resample_tally,
+)
+from stockrisk.functions.numbers import is_finite, quotient
+from stockrisk.operators import groups
 from stockrisk.operators.groups import RANK, SIZE, Groups, broadcast_if_few, rank_rows
 from stockrisk.sources.scratch import store
 
 _HAND_SIZE = 128
 
+# A tallied value takes 16 bytes, far less than a row of a broadcast table.
+_VALUES_PER_BROADCAST_ROW = 16
+
 
 @dataclass(frozen=True, eq=False)
 class ObservedErrors:
-    """The stored ``hands``, and the number of errors per level. Whole units span at most 31 levels."""
+    """The number of errors per level, how to ``sample`` dealt rows, and the stored ``hands`` if needed.
+
+    Whole units span at most 31 levels.
+    """
 
-    hands: DataFrame
     sizes: Mapping[int, int]
+    sample: Sampler
+    hands: DataFrame | None = None
 
     def deal(self, forecast: DataFrame, key: Column) -> DataFrame:
-        """Add a hand of ``ERRORS`` that ``key`` draws. A level without errors borrows from the nearest."""
+        """Add the hand that ``key`` draws. A level without errors borrows from the nearest."""
         known = sorted(self.sizes)
         nearest = [min(known, key=lambda other: abs(other - level)) for level in range(known[-1] + 1)]
         own_level = F.least(demand_level(F.col("expected_demand")), F.lit(known[-1]))
         size = F.lit([self.sizes[level] for level in nearest])[own_level]
         rank = F.pmod(F.xxhash64(key, F.lit("hand")), size) + 1
+        if self.hands is None:
+            n_below = [sum(self.sizes[other] for other in known if other < level) for level in nearest]
+            first, step = _hand_of(rank - 1, size), _n_hands(size)
+            ranks = F.array(F.lit(n_below)[own_level] + first, step, quotient(size - 1 - first, step) + 1)
+            return forecast.withColumn(ERROR_RANKS, ranks)
         drawn = forecast.withColumns({"_level": F.lit(nearest)[own_level], "_hand": _hand_of(rank, size)})
         hands = broadcast_if_few(self.hands, sum(self.sizes.values()))
         return drawn.join(hands, ["_level", "_hand"], "left").drop("_level", "_hand")
@@ -44,14 +69,18 @@ def observed_errors(scored: DataFrame) -> ObservedErrors:
     prediction = F.col("prediction")
     error = (F.col("label") - prediction).alias("error")
     errors = store(scored.select(demand_level(prediction).alias("_level"), error))
-    sizes = dict(errors.groupBy("_level").count().collect())
-    if not sizes:
+    counts = store(errors.groupBy("_level", "error").count())
+    are_finite = F.every(is_finite(F.col("error")).eqNullSafe(True))
+    per_level = counts.groupBy("_level").agg(F.sum("count"), F.count("*"), are_finite).collect()
+    if not per_level:
         raise ValueError("There are no held-out predictions to take errors from")
-    ranked = rank_rows(errors, Groups.measure(errors, ["_level"]), ["error"])
-    padding = F.array_repeat(F.lit(float("nan")), (_HAND_SIZE - F.count("*")).cast("int"))
-    hand = F.concat(F.sort_array(F.collect_list("error")), padding).alias(ERRORS)
-    hands = ranked.groupBy("_level", _hand_of(F.col(RANK), F.col(SIZE)).alias("_hand")).agg(hand)
-    return ObservedErrors(store(hands), sizes)
+    levels, n_errors, n_values, finite = zip(*per_level)
+    sizes = dict(zip(levels, n_errors))
+    if sum(n_values) > groups.MAX_BROADCAST_ROWS * _VALUES_PER_BROADCAST_ROW or not all(finite):
+        return ObservedErrors(sizes, resample_errors, _stored_hands(errors))
+    ranked = counts.toArrow().sort_by([("_level", "ascending"), ("error", "ascending")])
+    tally = error_tally(ranked["error"].to_numpy(), ranked["count"].to_numpy())
+    return ObservedErrors(sizes, partial(resample_tally, scored.sparkSession.sparkContext.broadcast(tally)))
 
 
 def demand_level(expected: Column) -> Column:
@@ -59,5 +88,16 @@ def demand_level(expected: Column) -> Column:
     return F.length(F.bin(F.floor(F.greatest(expected, F.lit(1.0))))) - 1
 
 
+def _stored_hands(errors: DataFrame) -> DataFrame:
+    ranked = rank_rows(errors, Groups.measure(errors, ["_level"]), ["error"])
+    padding = F.array_repeat(F.lit(float("nan")), (_HAND_SIZE - F.count("*")).cast("int"))
+    hand = F.concat(F.sort_array(F.collect_list("error")), padding).alias(ERRORS)
+    return store(ranked.groupBy("_level", _hand_of(F.col(RANK), F.col(SIZE)).alias("_hand")).agg(hand))
+
+
 def _hand_of(rank: Column, n_errors: Column) -> Column:
-    return rank % (quotient(n_errors - 1, _HAND_SIZE) + 1)
+    return rank % _n_hands(n_errors)
+
+
+def _n_hands(n_errors: Column) -> Column:
+    return quotient(n_errors - 1, _HAND_SIZE) + 1

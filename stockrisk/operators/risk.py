@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, PRODUCT, RISK_MEASURES, SERIES, SERIES_ROW
-from stockrisk.functions.noise import NormalNoise, resample_errors
+from stockrisk.functions.noise import NormalNoise
 from stockrisk.operators.groups import RANK, Groups, rank_rows, spread
 from stockrisk.operators.paths import (
     DRAW,
@@ -53,7 +53,7 @@ def stockout_risk(
         ranked = rank_rows(series.gather(forecast), series.refine(forecast, DATE), ["expected_demand"])
         forecast = ranked.withColumnRenamed(RANK, SERIES_ROW)
     rows = _prepared(forecast, keys, settings.seed, turn=F.col(SERIES_ROW))
-    draws = Draws(settings.noise.sample if errors is None else resample_errors, settings.n_scenarios)
+    draws = Draws(settings.noise.sample if errors is None else errors.sample, settings.n_scenarios)
 
     def dealt(part: DataFrame) -> DataFrame:
         return part if errors is None else errors.deal(part, F.col(DRAW))

@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.linalg import Vectors
 
 from stockrisk.columns import SERIES, SERIES_DAY, SERIES_ROW
+from stockrisk.functions import noise
 from stockrisk.operators import groups
 from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.evaluation import regression_metrics
@@ -226,6 +227,20 @@ def test_one_huge_error_in_thousands_is_drawn_at_its_true_rate(spark, monkeypatc
     assert np.mean(chances) == pytest.approx(1 / 5_000, rel=0.2)
 
 
+def test_repeating_errors_are_resampled_without_a_join_and_give_the_same_scenarios(spark, monkeypatch):
+    held_out = [(level, level + min(n % 90, 40) - 2) for level in (2.5, 20.25) for n in range(701)]
+    scored = frame(spark, "prediction double, label double", held_out)
+    forecast = frame(spark, FORECAST, [(day(n // 5), "S1", f"P{n % 5}", n % 70 + 0.5) for n in range(200)])
+    monkeypatch.setattr(noise, "_BLOCK_BITS", 7)
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 100)
+    errors = observed_errors(scored)
+    assert errors.hands is None
+    tallied = stockout_risk(forecast, errors=errors)
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 0)
+    joined = stockout_risk(forecast, errors=observed_errors(scored))
+    assert values(tallied, *tallied.columns) == values(joined, *joined.columns)
+
+
 def test_model_risk_runs_the_stock_down_by_the_predictions(spark, regular_dir, fit, gold):
     risk = queries.sales_to_risk(spark, regular_dir)
     assert_risk_laws(risk)
