@@ -1,5 +1,6 @@
 """Training and using the demand models, on made-up sales with a planted signal."""
 
+import threading
 from datetime import timedelta
 from math import inf
 
@@ -177,6 +178,14 @@ def test_each_fold_is_tested_up_to_the_next_cutoff(spark, regular_dir, examples)
         assert fold.mae <= fold.rmse < rmse(test, train.label.mean())
 
 
+def test_folds_too_large_to_share_the_memory_take_turns(spark, regular_dir, fit, monkeypatch):
+    threads = []
+    monkeypatch.setattr(training, "_FITTED_ROWS_PER_CORE", 10)
+    monkeypatch.setattr(training, "_fit_forest", lambda *_: threads.append(threading.get_ident()) or fit)
+    queries.backtest_demand_forest(spark, regular_dir)
+    assert threads == [threads[0]] * 3
+
+
 def test_tuning_chooses_on_the_end_of_the_training_period(spark, regular_dir, examples):
     train, test = divide(examples, 80)
     fitted, validation = divide(train, 80)
