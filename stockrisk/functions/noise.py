@@ -4,8 +4,8 @@ A draw is a pure function of the seed, the forecast row and the scenario: Spark'
 those values, mapped to a distribution. Unlike ``randn`` it does not depend on partitioning, so retried
 tasks, reruns and differently sized clusters all see the same scenarios.
 
-The mapping to normal noise is stated twice: as a Spark column, for tables with one row per scenario,
-and over a NumPy matrix, for the risk jobs, which never build those rows. The two agree up to rounding.
+Draws are stated twice: as a Spark column, for tables with one row per scenario, and over a NumPy
+matrix, for the risk jobs, which never build those rows. The two agree up to rounding.
 """
 
 import math
@@ -33,6 +33,10 @@ _STEPS = 2**_HALF
 # Spark compiles an array whose elements are spelled out, whereas it interprets a lambda.
 _MAX_SPELLED_OUT = 200
 
+# The primes of the XXH64 specification, and the seed that ``xxhash64`` uses.
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+_HASH_SEED = 42
+
 # Gives a matrix of demand, with a row per forecast row and a column per scenario, from columns by name.
 Sampler = Callable[[Mapping[str, np.ndarray]], np.ndarray]
 
@@ -55,6 +59,30 @@ def scenario_bits(key: str, n_scenarios: int) -> Column:
     return F.transform(scenarios, lambda scenario: random_bits(F.col(key), scenario))
 
 
+def bit_matrix(keys: np.ndarray, n_scenarios: int) -> np.ndarray:
+    """:func:`scenario_bits` with one matrix row per key, so that a task need only be sent the keys."""
+    first, second, third, fourth, fifth = _PRIMES
+    bits = (keys[:, None] ^ np.arange(n_scenarios)).view(np.uint64)
+    spare = np.empty_like(bits)
+
+    def rotate(places: int) -> None:
+        np.right_shift(bits, 64 - places, out=spare)
+        np.bitwise_or(np.left_shift(bits, places, out=bits), spare, out=bits)
+
+    bits *= second
+    rotate(31)
+    bits *= first
+    bits ^= _HASH_SEED + fifth + bits.itemsize
+    rotate(27)
+    bits *= first
+    bits += fourth
+    for places, prime in ((33, second), (29, third)):
+        bits ^= np.right_shift(bits, places, out=spare)
+        bits *= prime
+    bits ^= np.right_shift(bits, 32, out=spare)
+    return bits.view(np.int64)
+
+
 def standard_normal(bits: Column) -> Column:
     """A standard normal value from the two halves of ``bits`` (Box and Muller, 1958)."""
     radius = F.sqrt(-2.0 * F.log((F.shiftrightunsigned(bits, _HALF) + 0.5) / _STEPS))
@@ -76,10 +104,18 @@ class NormalNoise:
     def sample(self, rows: Mapping[str, np.ndarray]) -> np.ndarray:
         """The :data:`Sampler` of this noise."""
         expected, bits = rows["expected_demand"][:, None], rows[BITS]
-        radius = np.sqrt(-2.0 * np.log((((bits >> _HALF) & (_STEPS - 1)) + 0.5) / _STEPS))
-        z = radius * np.cos(((bits & (_STEPS - 1)) + 0.5) * (math.pi / _STEPS))
-        deviation = np.maximum(expected * self.volatility, self.min_deviation)
-        return np.maximum(expected + deviation * z, 0.0)
+        # In place, since fresh memory for each step costs more than its arithmetic.
+        radius = (bits.view(np.uint64) >> _HALF).view(np.int64) + 0.5
+        radius /= _STEPS
+        np.log(radius, out=radius)
+        radius *= -2.0
+        angle = (bits & (_STEPS - 1)) + 0.5
+        angle *= math.pi / _STEPS
+        demand = np.sqrt(radius, out=radius)
+        demand *= np.cos(angle, out=angle)
+        demand *= np.maximum(expected * self.volatility, self.min_deviation)
+        demand += expected
+        return np.maximum(demand, 0.0, out=demand)
 
 
 def resample_errors(rows: Mapping[str, np.ndarray]) -> np.ndarray:

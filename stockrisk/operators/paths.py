@@ -6,7 +6,7 @@ rows as a matrix with one column per scenario. The figures are those of the oper
 :mod:`stockrisk.operators.scenarios`.
 
 Input rows carry a date, an ``expected_demand``, a ``DRAW`` key and a ``TURN``, which orders the rows
-of one date. Spark derives the random bits from the key after the sort, so they are never shuffled.
+of one date. The random bits are derived from the key slice by slice, so they are never moved.
 """
 
 import sys
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockrisk.columns import DATE, DEMAND_PERCENTILES, RISK_MEASURES
-from stockrisk.functions.noise import BITS, ERROR_RANKS, ERRORS, Sampler, scenario_bits
+from stockrisk.functions.noise import BITS, ERROR_RANKS, ERRORS, Sampler, bit_matrix
 
 DRAW = "_draw"
 TURN = "_turn"
@@ -33,7 +33,7 @@ N_ROWS = "_n_rows"
 
 # A pool is the consecutive rows that give one result row: a day of a path, or a whole path.
 _OPENS_PATH, _CLOSES_POOL = "_opens_path", "_closes_pool"
-_TASK_INPUTS = ("expected_demand", STOCK, OTHER_STOCK, EARLIER_DEMAND, _OPENS_PATH, _CLOSES_POOL)
+_TASK_INPUTS = ("expected_demand", DRAW, STOCK, OTHER_STOCK, EARLIER_DEMAND, _OPENS_PATH, _CLOSES_POOL)
 
 # Small enough for a slice's matrices to stay in the processor's cache.
 _DRAWS_PER_SLICE = 32_000
@@ -56,7 +56,7 @@ class Draws:
 
     def demand(self, rows: Arrays) -> np.ndarray:
         """One row per forecast row and one column per scenario."""
-        return self.sample(rows | {BITS: rows[BITS][:, : self.n_scenarios]})
+        return self.sample(rows | {BITS: bit_matrix(rows[DRAW], self.n_scenarios)})
 
 
 def assess_paths(
@@ -87,7 +87,7 @@ def assess_paths(
             yield pa.RecordBatch.from_arrays(columns, names=[*labels, *names, N_ROWS])
 
     added = [*(f"{name} double" for name in names), f"{N_ROWS} bigint"]
-    return _map_pools(rows, path, draws.n_scenarios, assess, _schema(rows, labels, added), per_date=True)
+    return _map_pools(rows, path, assess, _schema(rows, labels, added), per_date=True)
 
 
 def total_demand(rows: DataFrame, path: Sequence[str], variants: Mapping[str, Draws]) -> DataFrame:
@@ -112,8 +112,7 @@ def total_demand(rows: DataFrame, path: Sequence[str], variants: Mapping[str, Dr
             yield paths
 
     schema = _schema(rows, [DATE, *path, DRAW], [f"{name} array<double>" for name in variants])
-    n_scenarios = max(draws.n_scenarios for draws in variants.values())
-    return _map_pools(rows, path, n_scenarios, add_up, schema, per_date=False)
+    return _map_pools(rows, path, add_up, schema, per_date=False)
 
 
 def count_demand_in_bands(rows: DataFrame, piece: Sequence[str], draws: Draws) -> DataFrame:
@@ -139,13 +138,12 @@ def count_demand_in_bands(rows: DataFrame, piece: Sequence[str], draws: Draws) -
                 yield count(batch.slice(start, size))
 
     schema = _schema(rows, [DATE, *piece], ["demand double", "n_draws bigint"])
-    return _map_pools(rows, piece, draws.n_scenarios, count_each, schema, per_date=False)
+    return _map_pools(rows, piece, count_each, schema, per_date=False)
 
 
 def _map_pools(
     rows: DataFrame,
     path: Sequence[str],
-    n_scenarios: int,
     work: Callable[[Batches], Batches],
     schema: StructType,
     per_date: bool,
@@ -157,8 +155,7 @@ def _map_pools(
         closes_pool |= ~F.lead(DATE).over(window).eqNullSafe(F.col(DATE))
     marked = rows.withColumns({_OPENS_PATH: F.row_number().over(window) == 1, _CLOSES_POOL: closes_pool})
     ordered = marked.sortWithinPartitions(*path, DATE, TURN)
-    drawn = ordered.withColumn(BITS, scenario_bits(DRAW, n_scenarios))
-    return drawn.mapInArrow(lambda batches: work(_whole_pools(batches)), schema)
+    return ordered.mapInArrow(lambda batches: work(_whole_pools(batches)), schema)
 
 
 def _schema(rows: DataFrame, labels: Sequence[str], added: Sequence[str]) -> StructType:
@@ -231,7 +228,7 @@ def _arrays(rows: pa.RecordBatch) -> Arrays:
     """The columns that tasks work on; those of equally long arrays become matrices."""
     present = set(rows.column_names)
     arrays = {name: rows[name].to_numpy(zero_copy_only=False) for name in present.intersection(_TASK_INPUTS)}
-    for name in present.intersection([BITS, ERRORS, ERROR_RANKS]):
+    for name in present.intersection([ERRORS, ERROR_RANKS]):
         arrays[name] = rows[name].flatten().to_numpy().reshape(len(rows), -1)
     return arrays
 

@@ -12,7 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, PRODUCT, SCENARIO, SERIES, SERIES_DAY, SERIES_ROW
-from stockrisk.functions.noise import BITS, NormalNoise, random_bits, scenario_bits, standard_normal
+from stockrisk.functions.noise import (
+    BITS,
+    NormalNoise,
+    bit_matrix,
+    random_bits,
+    scenario_bits,
+    standard_normal,
+)
 from stockrisk.operators import scenarios
 from stockrisk.operators.forecasts import planned_demand
 from stockrisk.operators.groups import GROUP_LIMIT_SETTING, Groups
@@ -265,3 +272,11 @@ def test_each_cell_of_the_grid_is_the_risk_under_its_assumptions(spark, odd_dir)
         cell = grid.where((F.col("volatility") == volatility) & (F.col("opening_stock") == stock))
         alone = last_dates(forecast, RiskSettings(volatility=volatility, opening_stock=stock))
         assert_same_rows(cell.select(compared), alone.select(compared))
+
+
+def test_tasks_are_sent_one_key_per_row_and_derive_the_same_bits_from_it(spark, capsys):
+    keys = [-(2**63), -1, 0, 7, 0x0123456789ABCDEF, 2**63 - 1]
+    rows = frame(spark, "key long", [(key,) for key in keys]).withColumn("bits", scenario_bits("key", 100))
+    assert dict(zip(keys, bit_matrix(np.array(keys), 100).tolist())) == dict(rows.collect())
+    stockout_risk(frame(spark, FORECAST, TEN_A_DAY)).explain()
+    assert BITS not in capsys.readouterr().out
