@@ -98,6 +98,11 @@ def labelled(gold: DataFrame) -> DataFrame:
     return gold.where(all_present(NEXT_UNITS)).withColumn("label", F.col(NEXT_UNITS)).drop(NEXT_UNITS)
 
 
+def series_ends(gold: DataFrame) -> DataFrame:
+    """The rows of :func:`gold_features` that have no next row; unlike :func:`last_rows` it sorts nothing."""
+    return gold.where(F.col(NEXT_UNITS).isNull()) if NEXT_UNITS in gold.columns else last_rows(gold)
+
+
 def labelled_features(sales: DataFrame) -> DataFrame:
     """Features and next-row labels straight from cleaned sales."""
     return labelled(gold_features(sales))

@@ -79,7 +79,7 @@ def demand_during(future: DataFrame, basis: DataFrame, period: PlanPeriod) -> Da
     past_end = F.datediff(DATE, "ends")
     last_week = F.slice("forecast", -_WEEK, _WEEK)
     weekly = F.aggregate(last_week, F.lit(0.0), lambda total, units: total + units)
-    pattern = F.try_divide(F.get(last_week, F.pmod(past_end - 1, F.lit(_WEEK))) * _WEEK, weekly)
+    pattern = F.try_divide(F.get("last_week", F.pmod(past_end - 1, F.lit(_WEEK))) * _WEEK, "weekly")
     forecast = F.get("forecast", F.size("forecast") - 1 + past_end)
     expected = F.coalesce(forecast, F.coalesce(pattern, F.lit(1)) * F.col("usual_units"))
     first_order_lasts = F.date_add("first_order_on", F.col("lead_days") + F.col("cycle_days") - 1)
@@ -87,6 +87,7 @@ def demand_during(future: DataFrame, basis: DataFrame, period: PlanPeriod) -> Da
     return (
         basis.where(F.col("reason").isNull())
         .join(forecasts.where(F.col("ends") >= period.first_day), list(SERIES), "left")
+        .withColumns({"last_week": last_week, "weekly": weekly})
         .withColumn(DATE, F.explode(dates))
         .select(*SERIES_DAY, expected.alias("expected_demand"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, PRODUCT, SERIES_DAY, STORE
 from stockrisk.operators.cleaning import gather_series
+from stockrisk.operators.features import series_ends
 from stockrisk.operators.forecasts import latest_forecasts, planned_demand, unusable_forecasts
 from stockrisk.operators.models import predict_demand
 from stockrisk.operators.prediction import FORECAST_DAYS, forecast_future
@@ -80,7 +81,8 @@ def accept_forecasts(workspace: Workspace, forecasts: DataFrame) -> DataFrame:
 def publish_future_demand(workspace: Workspace, n_days: int = FORECAST_DAYS) -> DataFrame:
     """Replace the stored forecast of future days, from the saved model and a gold layer with every lag."""
     model = load_model(workspace.spark, workspace.uri(FOREST_MODEL))
-    return workspace.write(FUTURE_DEMAND, forecast_future(model, workspace.read(FEATURES), n_days))
+    ends = series_ends(workspace.read(FEATURES))
+    return workspace.write(FUTURE_DEMAND, forecast_future(model, ends, n_days))
 
 
 def _run_name(at: datetime) -> str:

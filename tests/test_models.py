@@ -15,12 +15,13 @@ from stockrisk.functions import noise
 from stockrisk.operators import groups
 from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.evaluation import regression_metrics
+from stockrisk.operators.features import last_rows
 from stockrisk.operators.groups import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
 from stockrisk.operators.models import FOREST_INPUTS, LINEAR_INPUTS, ForestSettings, feature_importance, score
 from stockrisk.operators.resampling import observed_errors
 from stockrisk.operators.risk import stockout_risk
 from stockrisk.operators.scenarios import RiskSettings
-from stockrisk.plans import training
+from stockrisk.plans import publishing, training
 from stockrisk.plans.layers import build_gold
 from stockrisk.plans.training import train_forest, train_linear
 from stockrisk.plans.workspace import FOREST_MODEL, Workspace
@@ -149,6 +150,15 @@ def test_future_days_feed_on_earlier_predictions(spark, regular_dir, fit, gold):
     assert values(future, *future.columns) == expected
 
 
+def test_only_the_last_row_of_each_series_is_taken_up_for_a_forecast(spark, workspace, monkeypatch):
+    sales = [*regular_sales(3, 30), sale(40, 5, "S0", "P0", unit_price=None)]
+    features = build_gold(workspace, clean_sales(table(spark, "daily_sales", sales)))
+    monkeypatch.setattr(publishing, "load_model", lambda *_: None)
+    monkeypatch.setattr(publishing, "forecast_future", lambda model, rows, n_days: rows)
+    taken_up = publishing.publish_future_demand(workspace)
+    assert values(taken_up, *SERIES, SERIES_ROW) == values(last_rows(features), *SERIES, SERIES_ROW)
+
+
 def test_a_promotion_changes_only_that_input(spark, regular_dir, fit, gold):
     last = gold.groupby(list(SERIES)).last()
     answers = queries.promo_what_if(spark, regular_dir).collect()
