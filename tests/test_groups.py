@@ -1,6 +1,7 @@
 """Oversized groups give the results of a plain window, without landing in one task."""
 
 import random
+import re
 from itertools import accumulate
 
 import numpy as np
@@ -84,3 +85,10 @@ def test_copies_of_one_row_are_shared_among_the_tasks(spark, configure, operator
     per_task = values(operator(sales).groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 4000 - n_lost
     assert max(per_task) < 0.4 * 4000
+
+
+@pytest.mark.parametrize("n_rows", [5_000_000, 50_000_000, 300_000_000])
+def test_more_rows_are_gathered_into_more_tasks_instead_of_larger_ones(spark, capsys, n_rows):
+    Groups(["id"], n_rows).gather(spark.range(10)).explain()
+    n_tasks = int(re.search(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)[1])
+    assert n_rows / n_tasks <= 500_000
