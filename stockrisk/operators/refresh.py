@@ -59,29 +59,23 @@ def restart_points(counts: DataFrame, new_counts: DataFrame) -> DataFrame:
 def needed_sales(history: DataFrame, restarts: DataFrame) -> DataFrame:
     """The rows of ``history``, which is partitioned by ``MONTH``, from each series' restart point on.
 
-    Months before the earliest restart are pruned. Nearly all series restart in the last months, and
-    one bound covers them. The few that reach further back, as many as can be broadcast, are picked out
-    during the scan. Only then is the exact bound of every series joined in.
+    Months before the earliest restart are pruned, and most other rows that are not needed go during the
+    scan. Only then is the exact bound of every series joined in.
     """
-    read_from, month = F.col("read_from"), F.col(MONTH)
-    bounds = restarts.select(*SERIES, read_from)
-    months = rank_rows(bounds.groupBy(read_from).count(), Groups(()), [read_from], weight="count")
-    few_reach_further = F.col(RANK) - F.col("count") <= MAX_BROADCAST_ROWS
-    earliest, common_start, n_series = months.agg(
-        F.min(read_from), F.max(F.when(few_reach_further, read_from)), F.sum("count")
-    ).first()
+    scanned, n_series = _roughly_from(history, F.col(MONTH), restarts, "read_from")
     return (
-        history.where(month >= F.lit(earliest))
-        .join(F.broadcast(bounds.where(read_from < common_start)), list(SERIES), "left")
-        .where(month >= F.coalesce(read_from, F.lit(common_start)))
-        .drop("read_from")
-        .join(broadcast_if_few(bounds, n_series or 0), list(SERIES))
-        .where(month >= read_from)
-        .select(history["*"])
+        scanned.join(broadcast_if_few(restarts.select(*SERIES, "read_from"), n_series), list(SERIES))
+        .where(F.col(MONTH) >= F.col("read_from"))
+        .select(*map(quoted, history.columns))
         .drop(MONTH)
     )
 
 
+def possibly_stale(features: DataFrame, restarts: DataFrame) -> DataFrame:
+    """All stored ``features`` that :func:`changed_features` replaces and few others, without a shuffle."""
+    return _roughly_from(features, _day_number(F.col(DATE)), restarts, "first_new_day")[0]
+
+
 def changed_features(history: DataFrame, restarts: DataFrame) -> DataFrame:
     """The feature rows of the restarted series from their first new day, as a full build has them."""
     features = build_features(materialize(needed_sales(history, restarts)))
@@ -93,5 +87,26 @@ def changed_features(history: DataFrame, restarts: DataFrame) -> DataFrame:
     )
 
 
+def _roughly_from(rows: DataFrame, day: Column, restarts: DataFrame, bound: str) -> tuple[DataFrame, int]:
+    """At least the rows whose ``day`` has reached their series' ``bound``, and the number of such series.
+
+    Nearly all series restart near the end, and one bound covers them. The few that reach further back,
+    as many as can be broadcast, keep their own.
+    """
+    start = F.col(bound)
+    bounds = restarts.select(*SERIES, start)
+    starts = rank_rows(bounds.groupBy(start).count(), Groups(()), [start], weight="count")
+    few_reach_further = F.col(RANK) - F.col("count") <= MAX_BROADCAST_ROWS
+    earliest, common_start, n_series = starts.agg(
+        F.min(start), F.max(F.when(few_reach_further, start)), F.sum("count")
+    ).first()
+    kept = (
+        rows.where(day >= F.lit(earliest))
+        .join(F.broadcast(bounds.where(start < common_start)), list(SERIES), "left")
+        .where(day >= F.coalesce(start, F.lit(common_start)))
+    )
+    return kept.select(*map(quoted, rows.columns)), n_series or 0
+
+
 def _day_number(day: Column) -> Column:
     return F.coalesce(F.unix_date(day), F.lit(_UNDATED))

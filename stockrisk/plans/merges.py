@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from stockrisk.columns import SALES_FIELDS, SERIES_DAY, quoted
 from stockrisk.operators.cleaning import all_present, clean_sales
 from stockrisk.operators.features import MOVING_AVERAGE, build_features
-from stockrisk.operators.refresh import MONTH, changed_features, monthly_counts, restart_points, with_month
+from stockrisk.operators.refresh import (
+    MONTH,
+    changed_features,
+    monthly_counts,
+    possibly_stale,
+    restart_points,
+    with_month,
+)
 from stockrisk.operators.risk_reports import current_risk
 from stockrisk.operators.selection import keep_greatest
 from stockrisk.plans.workspace import Workspace
@@ -81,12 +88,12 @@ def refresh_features(workspace: Workspace, bronze: DataFrame, batch_id: str) ->
     history = workspace.spark.read.schema(batch.schema).parquet(workspace.uri(SALES_BATCHES)).drop("batch_id")
     table = live_features(workspace)
     if not table.version:
-        table.replace(build_features(history.drop(MONTH)))
+        table.replace(build_features(history.drop(MONTH)), rebalance=False)
         return _feature_changes(table.read().limit(0), table.read())
 
     restarts = store(restart_points(workspace.read(BATCH_COUNTS), new_counts))
     fresh = store(changed_features(history, restarts))
-    stale = table.lookup(fresh)
+    stale = table.lookup(fresh, lambda stored: possibly_stale(stored, restarts))
     table.replace(fresh)
     return _feature_changes(stale, fresh)
 

@@ -70,19 +70,26 @@ class VersionedTable:
         changed = [folders for folders in partitions.values() if len(folders) > 1]
         return settled.unionByName(self.reduce(self._scan(schema, changed))) if changed else settled
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that share their key with a row of ``wanted``, in one scan of their partitions."""
+    def lookup(self, wanted: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows that share their key with a row of ``wanted``, in one scan of their partitions.
+
+        ``narrow`` may drop stored rows of keys that are surely not wanted, which spares them the shuffle.
+        """
         schema, partitions = self._contents(self.version)
         touched = wanted.select(self.partition.cast("string")).distinct().collect()
         stored = self._scan(schema, (partitions.get(name, []) for (name,) in touched))
+        stored = narrow(stored) if narrow else stored
         keys = wanted.select(*self.keys).distinct()
         return self.reduce(stored.join(keys, list(self.keys), "left_semi").select(stored["*"]))
 
-    def merge(self, batch: DataFrame) -> None:
-        """Add a batch that is already reduced. Stored rows are read only when a compaction is due."""
+    def merge(self, batch: DataFrame, rebalance: bool = True) -> None:
+        """Add a batch that is already reduced. Stored rows are read only when a compaction is due.
+
+        A large batch that comes evenly out of a shuffle needs no further one to ``rebalance`` it.
+        """
         version = self.version
         partitions = self._contents(version)[1] if version else {}
-        for name, folder in self._write(batch).items():
+        for name, folder in self._write(batch, rebalance).items():
             partitions.setdefault(name, []).append(folder)
 
         crowded = (name for name, folders in partitions.items() if len(folders) > MAX_FOLDERS_PER_PARTITION)
@@ -110,9 +117,10 @@ class VersionedTable:
         half = len(folders) // 2
         return folders[next((age for age in range(half) if sizes[age] <= sum(sizes[age + 1 :])), half) :]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, str]:
         change = uuid.uuid4().hex
-        gathered = balance_for_writing(rows.withColumn(_PARTITION, self.partition), [_PARTITION])
+        placed = rows.withColumn(_PARTITION, self.partition)
+        gathered = balance_for_writing(placed, [_PARTITION]) if rebalance else placed
         gathered.write.partitionBy(_PARTITION).parquet(files.join(self.uri, "data", change))
         return self._folders_of(change)
 
@@ -152,16 +160,16 @@ class DerivedTable:
     def read(self) -> DataFrame:
         return _without_marks(self.revisions.read())
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        return _without_marks(self.revisions.lookup(wanted))
+    def lookup(self, wanted: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        return _without_marks(self.revisions.lookup(wanted, narrow))
 
-    def replace(self, rows: DataFrame, revised: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, revised: DataFrame | None = None, rebalance: bool = True) -> None:
         """Make ``rows`` the only ones of their keys. Keys in ``revised`` that have none are removed."""
         batch = rows.withColumn(_IS_MARK, F.lit(False))
         if revised is not None:
             marks = revised.select(*self.revisions.keys, F.lit(True).alias(_IS_MARK)).distinct()
             batch = batch.unionByName(marks, allowMissingColumns=True)
-        self.revisions.merge(batch.withColumn(_REVISION, F.lit(self.version + 1)))
+        self.revisions.merge(batch.withColumn(_REVISION, F.lit(self.version + 1)), rebalance)
 
     def _last_revisions(self, rows: DataFrame) -> DataFrame:
         last = rows.groupBy(*self.revisions.keys).agg(F.max(_REVISION).alias(_REVISION))

@@ -105,3 +105,15 @@ def test_only_the_months_that_new_rows_depend_on_are_read_again(spark, monkeypat
     for name, offset in first_new.items():
         changed |= (F.col("product_id") == name) & (F.col("sale_date") >= day(offset))
     assert_same_rows(refresh.changed_features(by_month, restarts), build_features(history).where(changed))
+
+
+@pytest.mark.parametrize(("max_broadcast_rows", "first_kept"), [(0, 40), (100, 58)])
+def test_features_before_the_new_rows_go_during_the_scan(spark, monkeypatch, max_broadcast_rows, first_kept):
+    monkeypatch.setattr(refresh, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    old = [sale(n, n, product=name) for name in ("daily", "late") for n in range(60)]
+    new = [sale(58, 1, product="daily"), sale(40, 1, product="late")]
+    history, batch = (clean_sales(table(spark, "daily_sales", rows)) for rows in (old + new, new))
+    restarts = refresh.restart_points(refresh.monthly_counts(history), refresh.monthly_counts(batch))
+    kept = refresh.possibly_stale(build_features(history), restarts)
+    starts = kept.groupBy("product_id").agg(F.min("sale_date"))
+    assert dict(starts.collect()) == {"daily": day(first_kept), "late": day(40)}
