@@ -69,7 +69,9 @@ def fit_linear(train: DataFrame, inputs: Sequence[str] = LINEAR_INPUTS) -> Pipel
 
 def score(model: PipelineModel, rows: DataFrame, output: str = "prediction") -> DataFrame:
     """Add the model's prediction as ``output``."""
-    return model.transform(rows).drop("features").withColumnRenamed("prediction", output)
+    assembler, predictor = model.stages
+    packed = rows.withColumn("features", _input_vector(assembler.getInputCols()))
+    return predictor.transform(packed).drop("features").withColumnRenamed("prediction", output)
 
 
 def predict_demand(model: PipelineModel, features: DataFrame) -> DataFrame:

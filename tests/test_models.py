@@ -84,6 +84,13 @@ def test_metrics_agree_with_the_standard_evaluator(fit):
         assert value == pytest.approx(RegressionEvaluator(metricName=name).evaluate(scored))
 
 
+def test_scoring_packs_its_inputs_directly_and_agrees_with_the_whole_model(fit, capsys):
+    scored = score(fit.model, fit.holdout.test)
+    assert values(scored, *scored.columns) == values(fit.model.transform(fit.holdout.test), *scored.columns)
+    scored.explain()
+    assert "VectorAssembler" not in capsys.readouterr().out
+
+
 def test_constant_labels_have_no_r2(spark):
     scored = frame(spark, "label double, prediction double", [(0.1, 2.1)] * 3)
     assert tuple(regression_metrics(scored).first()) == (3, 2.0, 2.0, None)
