@@ -8,6 +8,7 @@ the probability of good quality. Features are hashed, so the model has a fixed s
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,10 @@ def fit_quality_model(
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
     ranked = draw_lots(docs, "doc_id").join(known, "doc_id").orderBy("lot", "label")
     examples = fetch_examples(docs, ranked, training.max_examples, training.max_bytes)
-    return descend(examples["text"].combine_chunks(), examples["label"].to_pylist(), training)
+    model = descend(examples["text"].combine_chunks(), examples["label"].to_pylist(), training)
+    del examples
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -87,7 +91,7 @@ def descend(texts: pa.Array, labels: list[int], training: QualityTraining) -> Qu
     embeddings = np.zeros((_STUTTER_BUCKET + 1, training.dimensions), dtype=np.float32)
     output = random.normal(0, (2 * training.dimensions) ** -0.5, (2, training.dimensions)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
-    bags = [_bag_of_features(texts[row : row + 1]) for row in range(len(texts))]
+    bags = _bags_of_features(texts)
 
     for step in range(training.n_steps if bags else 0):
         if step % len(bags) == 0:
@@ -107,6 +111,23 @@ def descend(texts: pa.Array, labels: list[int], training: QualityTraining) -> Qu
     return QualityModel(embeddings, output, bias)
 
 
+def _bags_of_features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The bag of each text, all in one buffer.
+
+    One large buffer goes back to the system when it is freed. The memory of thousands of small arrays
+    would stay with the process for the rest of the job.
+    """
+    buffer, bounds = bytearray(), [0]
+    for row in range(len(texts)):
+        for part in _bag_of_features(texts[row : row + 1]):
+            buffer += part.data
+            bounds.append(len(buffer))
+    whole = np.frombuffer(buffer, np.uint8)
+    parts = [whole[start:end] for start, end in pairwise(bounds)]
+    bags = zip(parts[::2], parts[1::2])
+    return [(buckets.view(np.int32), shares.view(np.float32)) for buckets, shares in bags]
+
+
 def _bag_of_features(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of a single text, and the share of each in its vector."""
     words = split_words(text)

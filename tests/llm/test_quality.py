@@ -1,5 +1,6 @@
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from stockrisk.llm import quality, queries
@@ -70,3 +71,12 @@ def test_held_out_sample_documents(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     right = [row.predicted == row.quality for row in rows if row.held_out]
     assert sum(right) >= 0.9 * len(right)
+
+
+def test_the_features_of_all_examples_share_one_buffer():
+    texts = pa.array([example(0)[0], "", example(1)[0]])
+    bags = quality._bags_of_features(texts)
+    assert len({id(part.base) for bag in bags for part in bag}) == 1
+    for row, bag in enumerate(bags):
+        alone = quality._bag_of_features(texts[row : row + 1])
+        assert [part.tolist() for part in bag] == [part.tolist() for part in alone]
