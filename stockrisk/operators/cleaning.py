@@ -62,7 +62,11 @@ def drop_incomplete(rows: DataFrame, subset: list[str] | None = None) -> DataFra
 
 def keyed_sales(sales: DataFrame) -> DataFrame:
     """The valid sales that can be placed: they have a store, a product and a readable date."""
-    return parse_dates(keep_valid_units(sales), strict=False).where(all_present(*SERIES_DAY))
+    dated = parse_dates(keep_valid_units(sales), strict=False)
+    if isinstance(sales.schema[DATE].dataType, StringType):
+        # Filters stay above an explode. Otherwise each one on the date would read the text once more.
+        dated = dated.withColumn(DATE, F.explode(F.array(DATE)))
+    return dated.where(all_present(*SERIES_DAY))
 
 
 def corrected_units(sales: DataFrame) -> DataFrame:

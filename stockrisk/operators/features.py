@@ -86,11 +86,25 @@ def add_label(features: DataFrame, horizon: int = 1, series: Series = SERIES) ->
 
 
 def gold_features(sales: DataFrame, lags: Sequence[int] = LAGS, optional: Sequence[str] = ()) -> DataFrame:
-    """:func:`build_features` with ``NEXT_UNITS``, in one shuffle. ``optional`` columns may be null."""
+    """:func:`build_features` with ``NEXT_UNITS``, in one shuffle. ``optional`` columns may be null.
+
+    Where all units are known, a row after one with all lags has them too, and stays if its own columns
+    are complete. The sort that gives the lags then also gives the next units. An oversized series needs
+    a second pass, since its next complete row may lie any number of stretches ahead.
+    """
     keyed = sales.where(all_present(*SERIES))
     series = Groups.measure(keyed, SERIES)
-    required = [*keyed.drop(*optional).columns, *(f"lag_{offset}" for offset in lags)]
-    return _add_later_units(build_features(keyed, series, lags, required), NEXT_UNITS, 1, series)
+    own = keyed.drop(*optional)
+    required = [*own.columns, *(f"lag_{offset}" for offset in lags)]
+    if series.oversized is not None or keyed.where(_lacks_a_value(keyed.select("units"))).count():
+        return _add_later_units(build_features(keyed, series, lags, required), NEXT_UNITS, 1, series)
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        next_units = F.expr(f"lead(if({_lacks_a_value(own)}, NULL, units)) IGNORE NULLS").over(window)
+        calendar = calendar_columns(F.col(DATE))
+        return {**history_columns(window, lags), **calendar, NEXT_UNITS: next_units.cast("double")}
+
+    return drop_incomplete(_along_series(keyed, series, columns), required)
 
 
 def labelled(gold: DataFrame) -> DataFrame:
@@ -179,6 +193,13 @@ def _add_later_units(rows: DataFrame, name: str, horizon: int, series: Series) -
     return _along_series(rows, series, later, after=horizon)
 
 
+def _lacks_a_value(rows: DataFrame) -> str:
+    """SQL that is true for a row with a null or NaN; only in SQL can ``lead`` skip nulls."""
+    nulls = [f"{quoted(name)} IS NULL" for name in rows.columns]
+    nans = [f"isnan({quoted(name)})" for name, kind in rows.dtypes if kind in ("float", "double")]
+    return " OR ".join([*nulls, *nans]) or "false"
+
+
 def _keys(series: Series) -> Sequence[str]:
     return series.keys if isinstance(series, Groups) else series
 

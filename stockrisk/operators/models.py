@@ -40,10 +40,15 @@ def training_examples(gold: DataFrame, inputs: Sequence[str] = FOREST_INPUTS) ->
     A seeded forest still samples by partition and row order. Both are derived here from the data
     alone, so the same features give the same model on any cluster, under any settings and after any
     task retry. Rows are dealt one by one, so the size of a series does not matter.
+
+    A row's task and turn are hashed from its ids ahead of the shuffle, so that only numbers are moved
+    and a single one is sorted. Its 64 bits are taken to tell the rows of one task apart.
     """
-    row = [*SERIES, SERIES_ROW]
-    dealt = labelled(gold).repartition(_n_training_tasks(gold.count()), *row)
-    return dealt.sortWithinPartitions(F.xxhash64(*row), *row).select(DATE, *inputs, "label")
+    row, kept = [*SERIES, SERIES_ROW], [DATE, *inputs, "label"]
+    n_tasks = _n_training_tasks(gold.count())
+    task, turn = F.pmod(F.hash(*row), F.lit(n_tasks)).alias("_task"), F.xxhash64(*row).alias("_turn")
+    dealt = labelled(gold).select(*kept, task, turn).repartitionById(n_tasks, "_task")
+    return dealt.select(*kept, "_turn").sortWithinPartitions("_turn").select(*kept)
 
 
 def assemble_features(rows: DataFrame, inputs: Sequence[str] = FOREST_INPUTS) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from stockrisk.columns import DATE, PRODUCT, SERIES, SERIES_DAY
 from stockrisk.functions.dates import utc_date
-from stockrisk.operators.cleaning import corrected_units, keyed_sales
+from stockrisk.operators.cleaning import (
+    all_present,
+    corrected_units,
+    keep_valid_units,
+    keyed_sales,
+    parse_dates,
+)
 from stockrisk.operators.groups import running
 from stockrisk.operators.inventory import (
     high_demand,
@@ -47,8 +53,9 @@ class PlanPeriod:
 
 def last_sales_day(bronze: DataFrame) -> date | None:
     """The latest day with sales, ignoring rows dated after their own load, which are typos."""
-    plausible = keyed_sales(bronze).where(F.col(DATE) <= utc_date(F.col("ingested_at")))
-    return plausible.agg(F.max(DATE)).first()[0]
+    sales = keep_valid_units(bronze).where(all_present(*SERIES))
+    days = parse_dates(sales.groupBy(DATE).agg(F.max("ingested_at").alias("last_load")), strict=False)
+    return days.agg(F.max(F.when(F.col(DATE) <= utc_date(F.col("last_load")), F.col(DATE)))).first()[0]
 
 
 def usual_demand(sales: DataFrame, day: date, n_days: int = 8 * _WEEK) -> DataFrame:

@@ -1,6 +1,7 @@
 """Purchase planning from end to end: sales to model, forecast, risk and dated orders."""
 
 from datetime import timedelta
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from stockrisk.operators.purchasing import (
 from stockrisk.operators.scenarios import RiskSettings
 from stockrisk.plans.layers import build_gold
 from stockrisk.plans.publishing import publish_future_demand
-from stockrisk.plans.training import train_forest
+from stockrisk.plans.training import side_by_side, train_forest
 from stockrisk.plans.workspace import PURCHASE_OUTCOMES, PURCHASE_PLAN, Workspace
 from stockrisk.sources.scratch import materialize
 
@@ -54,13 +55,21 @@ def plan_restocking(
         if last_day is None:
             raise ValueError("There are no dated sales to plan from")
         period = PlanPeriod(last_day + timedelta(1))
-    build_gold(workspace, clean_sales(bronze).where(F.col(DATE) < period.first_day), EVERY_LAG)
-    train_forest(workspace)
-    arrivals = materialize(accept_orders(workspace, restock_orders, supply_terms))
-    stock = stock_before(period.first_day, bronze, stock_counts, arrivals)
-    usual = usual_demand(bronze, period.first_day)
-    basis = materialize(planning_basis(usual, stock, supply_terms, period, order_rules))
-    demand = demand_during(publish_future_demand(workspace), basis, period)
+
+    def forecast() -> DataFrame:
+        build_gold(workspace, clean_sales(bronze).where(F.col(DATE) < period.first_day), EVERY_LAG)
+        train_forest(workspace)
+        return publish_future_demand(workspace)
+
+    def take_stock() -> tuple[DataFrame, DataFrame]:
+        arrivals = materialize(accept_orders(workspace, restock_orders, supply_terms))
+        stock = stock_before(period.first_day, bronze, stock_counts, arrivals)
+        usual = usual_demand(bronze, period.first_day)
+        return arrivals, materialize(planning_basis(usual, stock, supply_terms, period, order_rules))
+
+    # Neither needs the other, so each takes the cores that the other leaves idle between its stages.
+    future, (arrivals, basis) = side_by_side(workspace.spark, call, [forecast, take_stock])
+    demand = demand_during(future, basis, period)
     orders = workspace.write(PURCHASE_PLAN, plan_orders(demand, basis, arrivals, period, settings))
     workspace.write(PURCHASE_OUTCOMES, plan_outcomes(basis, orders))
     workspace.set_aside("unplanned_series", basis.where(F.col("reason").isNotNull()))

@@ -179,7 +179,19 @@ def backtest_forest(
             for split, following in zip(splits, splits[1:])
         ]
         spark = features.sparkSession
-        return _side_by_side(spark, evaluate, [*folds, splits[-1]], _fits_at_once(spark, splits[-1].n_train))
+        return side_by_side(spark, evaluate, [*folds, splits[-1]], _fits_at_once(spark, splits[-1].n_train))
+
+
+def side_by_side(
+    spark: SparkSession,
+    work: Callable[[_Item], _Result],
+    items: Iterable[_Item],
+    n_at_once: int = _CONCURRENT_FITS,
+) -> list[_Result]:
+    """The results of ``work`` on all ``items``, whose Spark jobs share the executors."""
+    with ThreadPoolExecutor(n_at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]
 
 
 @contextmanager
@@ -209,8 +221,8 @@ def _fit_grid(holdout: Holdout, grid: Sequence[ForestSettings]) -> dict[ForestSe
         return settings, Fit.of(prune_forest(spark, grown[deepest(settings)], settings.max_depth), holdout)
 
     n_at_once = _fits_at_once(spark, holdout.n_train)
-    grown = dict(_side_by_side(spark, grow, sorted(set(map(deepest, grid))), n_at_once))
-    return dict(_side_by_side(spark, evaluate, grid))
+    grown = dict(side_by_side(spark, grow, sorted(set(map(deepest, grid))), n_at_once))
+    return dict(side_by_side(spark, evaluate, grid))
 
 
 def _fits_at_once(spark: SparkSession, n_rows: int) -> int:
@@ -227,14 +239,3 @@ def _save(workspace: Workspace, place: str, fit: Fit, run: LoggedRun, **weights:
         run.metrics.update({f"{kind}.{name}": value for name, value in values.items()})
     persist_model(workspace.spark, fit.model, workspace.uri(place))
     run.params["model_uri"] = workspace.uri(place)
-
-
-def _side_by_side(
-    spark: SparkSession,
-    work: Callable[[_Item], _Result],
-    items: Iterable[_Item],
-    n_at_once: int = _CONCURRENT_FITS,
-) -> list[_Result]:
-    with ThreadPoolExecutor(n_at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in started]

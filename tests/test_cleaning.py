@@ -3,15 +3,23 @@
 import csv
 import random
 from datetime import date
+from itertools import combinations, product
 from math import nan
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from stockrisk.functions import dates
 from stockrisk.functions.csv_fields import split_fields
 from stockrisk.functions.numbers import parse_number
-from stockrisk.operators.cleaning import clean_sales, corrected_units, drop_incomplete, union_batches
+from stockrisk.operators.cleaning import (
+    clean_sales,
+    corrected_units,
+    drop_incomplete,
+    keyed_sales,
+    union_batches,
+)
 from tests.comparison import assert_same_rows, values
 from tests.made_up import UNREADABLE_DATES, csv_line, day, frame, instant, sale, table
 
@@ -41,6 +49,31 @@ def test_unreadable_dates_become_null_and_their_rows_stay(spark):
     assert values(silver, "sale_date") == [None] * len(UNREADABLE_DATES)
 
 
+def test_the_usual_spelling_of_a_day_needs_no_pattern(spark, monkeypatch):
+    monkeypatch.setattr(dates, "_READABLE_DATE", "matches no date")
+    assert values(cleaned(spark, sale(0, 1)), "sale_date") == [day(0)]
+
+
+def test_near_misses_of_the_usual_spelling_are_judged_as_by_the_pattern(spark):
+    texts = {
+        day_text[:i] + first + day_text[i + 1 : j] + second + day_text[j + 1 :]
+        for day_text in ("2024-02-19", "0001-01-01", "9999-12-31")
+        for i, j in combinations(range(10), 2)
+        for first, second in product(["", *"019-+ T\t\0:/é"], repeat=2)
+    }
+    text = F.col("text")
+    by_pattern = F.when(text.rlike(dates._READABLE_DATE), F.substring(F.ltrim(text), 1, 10).try_cast("date"))
+    rows = frame(spark, "text string", [(written,) for written in texts])
+    assert values(rows.where(~dates.readable_date(text).eqNullSafe(by_pattern)), "text") == []
+
+
+def test_filters_on_the_day_do_not_read_its_text_again(spark, odd_dir, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 5)
+    sales = keyed_sales(spark.read.parquet(f"{odd_dir}/daily_sales.parquet"))
+    sales.where(F.col("sale_date").between(day(0), day(9))).explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
+
+
 def test_strict_mode_names_the_malformed_date_but_accepts_a_missing_one(spark):
     assert values(cleaned(spark, sale(0, 1, sale_date=None), strict=True), "sale_date") == [None]
     with pytest.raises(SparkRuntimeException, match="2024-02-30"):

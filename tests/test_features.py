@@ -1,10 +1,19 @@
 """Lags, moving averages, calendar fields, labels and the split by date."""
 
+from math import nan
+
 import pytest
 from pyspark.sql import functions as F
 
 from stockrisk.operators.cleaning import clean_sales
-from stockrisk.operators.features import add_label, add_lags, add_moving_average, build_features
+from stockrisk.operators.features import (
+    add_label,
+    add_lags,
+    add_moving_average,
+    build_features,
+    gold_features,
+    labelled_features,
+)
 from stockrisk.operators.splits import date_cutoff
 from stockrisk.sources.layers import read_table
 from tests.comparison import assert_same_rows, values
@@ -50,6 +59,27 @@ def test_an_incomplete_row_feeds_lags_but_is_no_label(spark, any_group_size):
     assert values(add_label(features), "label") == [20.0]
 
 
+def test_one_sort_gives_the_lags_and_the_next_units(spark, odd_dir, capsys):
+    sales = clean_sales(read_table(spark, odd_dir, "daily_sales"))
+    gold, features = gold_features(sales), build_features(sales)
+    assert gold.columns == [*features.columns, "next_units"]
+    assert_same_rows(gold.drop("next_units"), features)
+    assert_same_rows(labelled_features(sales), add_label(features))
+    gold.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+
+
+def test_the_next_units_are_those_of_the_next_row_that_stays(spark, any_group_size):
+    incomplete = [sale(8, 18, revenue=None), sale(9, 20, unit_price=nan), sale(11, 24, on_promo=None)]
+    gold = gold_features(silver(spark, [*RISING[:8], *incomplete, sale(10, 22)]))
+    assert values(gold, "units", "next_units") == [(16, 22.0), (22, None)]
+
+
+def test_a_row_that_lags_unknown_units_gives_no_next_units(spark):
+    sales = silver(spark, RISING[:5]).replace(6, None, subset=["units"])
+    assert values(gold_features(sales, lags=[1]), "units", "next_units") == [(4, 10.0), (10, None)]
+
+
 def test_only_the_chosen_columns_need_be_complete(spark):
     sales = silver(spark, RISING).withColumn("tags", F.lit(None).cast("map<string, string>"))
     assert build_features(sales).count() == 0

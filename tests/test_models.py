@@ -9,15 +9,23 @@ import pandas as pd
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from stockrisk.columns import SERIES, SERIES_DAY, SERIES_ROW
 from stockrisk.functions import noise
 from stockrisk.operators import groups
 from stockrisk.operators.cleaning import clean_sales
 from stockrisk.operators.evaluation import regression_metrics
-from stockrisk.operators.features import last_rows
+from stockrisk.operators.features import labelled, last_rows
 from stockrisk.operators.groups import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
-from stockrisk.operators.models import FOREST_INPUTS, LINEAR_INPUTS, ForestSettings, feature_importance, score
+from stockrisk.operators.models import (
+    FOREST_INPUTS,
+    LINEAR_INPUTS,
+    ForestSettings,
+    feature_importance,
+    score,
+    training_examples,
+)
 from stockrisk.operators.resampling import observed_errors
 from stockrisk.operators.risk import stockout_risk
 from stockrisk.operators.scenarios import RiskSettings
@@ -136,6 +144,16 @@ def test_oversized_series_do_not_change_the_forest(spark, configure):
     assert predictions[0] == predictions[1]
 
 
+def test_examples_are_dealt_by_their_ids_without_moving_them(spark, workspace, capsys):
+    features = build_gold(workspace, clean_sales(table(spark, "daily_sales", regular_sales(60, 300))))
+    dealt, row = training_examples(features), [*SERIES, SERIES_ROW]
+    by_ids = labelled(features).repartition(2, *row).sortWithinPartitions(F.xxhash64(*row), *row)
+    placed = [F.spark_partition_id(), *dealt.columns]
+    assert dealt.select(*placed).collect() == by_ids.select(*placed).collect()
+    dealt.explain()
+    assert "product_id" not in capsys.readouterr().out.split("Exchange")[0]
+
+
 def test_the_reloaded_model_scores_every_feature_row(spark, regular_dir, fit, gold):
     expected = [(*row[list(SERIES_DAY)], predict(fit, row)) for _, row in gold.iterrows()]
     forecast = queries.predict_demand(spark, regular_dir)

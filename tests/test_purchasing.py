@@ -1,6 +1,7 @@
 """The purchase plan against worked examples and a day-by-day ledger."""
 
 from math import sqrt
+from threading import Barrier
 
 import pytest
 
@@ -15,6 +16,7 @@ from stockrisk.operators.purchasing import (
     usual_demand,
 )
 from stockrisk.operators.scenarios import RiskSettings
+from stockrisk.plans import restocking
 from stockrisk.plans.restocking import plan_restocking
 from stockrisk.plans.workspace import PURCHASE_OUTCOMES
 from stockrisk.queries.inventory import plan_restocking_from_sales
@@ -143,6 +145,26 @@ def test_a_sale_dated_after_its_load_does_not_move_the_plan(spark):
     assert last_sales_day(sales) == day(3)
 
 
+def test_one_valid_and_plausible_sale_makes_a_day_the_last(spark):
+    plausible = [sale(5, 1, sale_date=f" {day(5)} 08:30"), sale(5, 1, ingested_at=instant(4)), sale(3, 1)]
+    unusable = [sale(6, -1), sale(7, 1, store=None), sale(8, 1, sale_date="soon")]
+    assert last_sales_day(table(spark, "daily_sales", plausible + unusable)) == day(5)
+    assert last_sales_day(table(spark, "daily_sales", unusable)) is None
+
+
+def test_stock_is_rolled_forward_while_the_forecast_is_prepared(spark, regular_dir, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    def meet(*_):
+        both.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr(restocking, "build_gold", meet)
+    monkeypatch.setattr(restocking, "stock_before", meet)
+    with pytest.raises(InterruptedError):
+        plan_restocking_from_sales(spark, regular_dir)
+
+
 def test_the_plan_buys_about_what_will_be_sold(spark, regular_dir):
     orders = plan_restocking_from_sales(spark, regular_dir).toArrow().to_pandas()
     assert set(orders.product_id) == {f"P{number}" for number in range(1, 11)}
